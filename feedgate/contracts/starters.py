@@ -7,6 +7,9 @@ from typing import Any
 
 from feedgate.contracts.model import TABLE_KEYS, Contract
 
+# Some text, one @, and a domain with a dot.
+EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+$"
+
 # Formats, fields and rules of the three starter feeds. Settings left out take their defaults.
 _STARTER_FEEDS: dict[str, dict[str, Any]] = {
     "customer": {
@@ -19,7 +22,7 @@ _STARTER_FEEDS: dict[str, dict[str, Any]] = {
             {"name": "created_ts", "type": "timestamp"},
         ],
         "validations": [
-            {"col": "email", "rule": "regex", "pattern": r"^[^@]+@[^@]+\.[^@]+$"},
+            {"col": "email", "rule": "regex", "pattern": EMAIL_PATTERN},
             {"col": "age", "rule": "range", "min": 0, "max": 120},
         ],
         "ingestion": {"dedup_keys": ["customer_id"], "dedup_order_col": "created_ts"},

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from feedgate.operators.joins import lookup_join
 from feedgate.operators.registry import IS_PROCESSED
 from feedgate.storage.scratch import pin
 
-# Densities within about half a percent of each other share a bin of the histogram.
-_BINS_PER_LOG_UNIT = 200
+# Densities within about two percent of each other share a bin of the histogram.
+_BINS_PER_LOG_UNIT = 50
+# Loads whose density is further than this factor from the median are not learned from.
+_OUTLIER_FACTOR = 1.5
 
 
 def sized_loads(audit: DataFrame, registry: DataFrame) -> DataFrame:
@@ -23,23 +27,25 @@ def sized_loads(audit: DataFrame, registry: DataFrame) -> DataFrame:
 def learn_row_density(loads: DataFrame) -> DataFrame:
     """Each dataset's usual `rows_per_byte`.
 
-    The estimate is the median density weighted by file size, which is the line through the
-    origin with the least absolute error. Unlike an average, it is not dragged down by the very
-    loads that it is meant to catch. It is read off a histogram with a bounded number of bins.
+    The estimate is the mean density of the loads near the median. Unlike a plain average, it is
+    not dragged down by the very loads that it is meant to catch. Both are read off a histogram
+    with a bounded number of bins, so the loads are scanned once and never sorted.
     """
-    density_bin = F.expr(f"round(ln(record_count / file_size) * {_BINS_PER_LOG_UNIT}) AS bin")
+    density_bin = F.expr(f"round(ln(greatest(density, 1e-30)) * {_BINS_PER_LOG_UNIT}) AS bin")
     bins = (
         loads.where("file_size > 0")
+        .withColumn("density", F.expr("greatest(record_count, 0) / file_size"))
         .groupBy("dataset", density_bin)
-        .agg(F.sum("record_count").alias("records"), F.sum("file_size").alias("bytes"))
+        .agg(F.count("*").alias("loads"), F.sum("density").alias("densities"))
     )
     dataset = Window.partitionBy("dataset")
-    upper_half = 2 * F.sum("bytes").over(dataset.orderBy("bin")) >= F.sum("bytes").over(dataset)
+    upper_half = 2 * F.sum("loads").over(dataset.orderBy("bin")) > F.sum("loads").over(dataset)
     return (
-        bins.withColumn("upper_half", upper_half)
-        .where("upper_half")
+        bins.withColumn("upper_bin", F.when(upper_half, F.col("bin")))
+        .withColumn("distance", F.abs(F.col("bin") - F.min("upper_bin").over(dataset)))
+        .where(F.col("distance") <= math.log(_OUTLIER_FACTOR) * _BINS_PER_LOG_UNIT)
         .groupBy("dataset")
-        .agg(F.expr("greatest(min(records / bytes), 0D) AS rows_per_byte"))
+        .agg(F.expr("sum(densities) / sum(loads) AS rows_per_byte"))
     )
 
 

@@ -99,7 +99,7 @@ def _join_hours(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     next_start = F.min(F.expr("if(_repeats, effective_to, effective_from)")).over(later)
     return (
         changes.withColumn("_inner_hour", inner_hour)
-        .withColumn("_repeats", repeats)
+        .withColumn("_repeats", F.col("_opens_group") & repeats)
         .withColumn("effective_to", F.coalesce("effective_to", next_start))
         .where("NOT _repeats")
     )

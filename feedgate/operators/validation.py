@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.columns import ERRORS
-from feedgate.contracts.rules import Rule
+from feedgate.contracts.rules import REGEX, Rule
+from feedgate.errors import ContractError
 from feedgate.session import contract_semantics
 
 IS_VALID = "_is_valid"
@@ -29,6 +31,16 @@ class Validator:
         # Drops the nulls of passed rules and repeated texts at once, and keeps the order.
         self._errors = F.array_except(F.array(*findings), F.array(nothing))
 
+    def check_against(self, rows: DataFrame) -> None:
+        """Raise `ContractError` if a rule could not run on rows like these. Reads no data."""
+        try:
+            self.valid(rows)
+            for rule in self._rules:
+                if rule.kind is REGEX:
+                    rows.sparkSession._jvm.java.util.regex.Pattern.compile(rule.settings["pattern"])
+        except (AnalysisException, IllegalArgumentException) as error:
+            raise ContractError(str(error).partition(";\n")[0]) from error
+
     def with_errors(self, rows: DataFrame, name: str = ERRORS) -> DataFrame:
         """All rows, each with the distinct texts of the rules it breaks, in rule order."""
         return self._apply(rows, added={name: self._errors})

@@ -7,7 +7,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedgate.contracts.loading import MetadataFolder
@@ -123,9 +122,9 @@ def _checked(contract: Contract, store: Store) -> Layers:
     """A dataset's layers, once Spark has agreed that its rules fit its columns."""
     layers = Layers(contract, store)
     try:
-        layers.validator.valid(empty_frame(store.spark, contract.bronze_schema))
-    except AnalysisException as error:
-        raise ContractError(f"{contract.dataset}: {error.getMessage()}") from error
+        layers.validator.check_against(empty_frame(store.spark, contract.bronze_schema))
+    except ContractError as error:
+        raise ContractError(f"{contract.dataset}: {error}") from error
     return layers
 
 

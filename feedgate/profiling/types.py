@@ -39,17 +39,19 @@ def cells_by_position(lines: DataFrame, delimiter: str) -> DataFrame:
 
 
 def propose_types(
-    cells: DataFrame, by: str, candidates: Mapping[str, str] = PLAIN_TYPES, percent: int = 95
+    cells: DataFrame,
+    by: str,
+    candidates: Mapping[str, str] = PLAIN_TYPES,
+    percent: int = 95,
+    weight: str = "1",
 ) -> DataFrame:
-    """Per value of `by`, the first candidate that enough non-empty `text`s fit, else string."""
-    counts = (
-        cells.where("text <> ''")
-        .groupBy(by)
-        .agg(
-            F.expr("count(1) AS filled_count"),
-            *[F.expr(f"count_if({test}) AS `{name}`") for name, test in candidates.items()],
-        )
-    )
+    """Per value of `by`, the first candidate that enough non-empty `text`s fit, else string.
+
+    `weight` names the column that says how many cells a row stands for, if they were counted.
+    """
+    fitting = [F.expr(f"sum(if({test}, {weight}, 0)) AS `{t}`") for t, test in candidates.items()]
+    counts = cells.where("text <> ''").groupBy(by)
+    counts = counts.agg(F.expr(f"sum({weight}) AS filled_count"), *fitting)
     proposal = "named_struct('proposed_type', '{}', 'fit_count', `{}`)".format
     choices = " ".join(
         f"WHEN 100 * `{name}` >= {percent} * filled_count THEN {proposal(name, name)}"

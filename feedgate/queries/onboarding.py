@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.columns import INGEST_TS, LINEAGE
+from feedgate.operators.frames import local_frame
 from feedgate.profiling import allowed_values, columns, types
+from feedgate.profiling.drafting import draft_contract, feed_names
 from feedgate.queries.snapshot import BRONZE_KEYS, Snapshot
+from feedgate.session import run_concurrently
 
 TRAIN_UNTIL = datetime(2026, 5, 1, tzinfo=UTC)
 
@@ -52,3 +57,32 @@ def learn_allowed_values(
     rules = rules.withColumn("validation", allowed_values.as_validation())
     stored = snapshot.new_store().table("learned_validations").replace(rules)
     return stored.drop("validation").withColumn("allowed_values", F.concat_ws(",", "allowed_values"))
+
+
+def draft_contract_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft a contract for each landing folder from its raw files, ignoring existing contracts.
+
+    One row per feed: the draft as JSON, its outline, and how many of the feed's records it accepts.
+    """
+    landing = Snapshot(spark, data_dir).landing.with_blobs_as_lines()
+    jobs = [partial(draft_contract, landing, dataset) for dataset in feed_names(landing.listing)]
+    drafts = [
+        (
+            draft.contract.dataset,
+            draft.contract.file_format.value,
+            len(draft.contract.fields),
+            len(draft.contract.validations),
+            ",".join(draft.contract.dedup_keys) or None,
+            draft.record_count,
+            draft.valid_count,
+            json.dumps(draft.document, ensure_ascii=False),
+        )
+        for draft in run_concurrently(spark, jobs)
+        if draft
+    ]
+    return local_frame(
+        spark,
+        drafts,
+        "dataset string, file_format string, field_count int, rule_count int, dedup_keys string, "
+        "record_count bigint, valid_count bigint, contract_json string",
+    )

@@ -58,7 +58,7 @@ class CapturedLanding(Landing):
 
     def _parse(self, contract: Contract, files: Pinned) -> DataFrame:
         if contract.file_format == FileFormat.JSON and contract.multiline:
-            return parse_json_documents(self._whole_texts(contract, files, "UTF-8"), contract)
+            return parse_json_documents(self._whole_texts(contract.landing_folder, files), contract)
         if contract.file_format == FileFormat.DELIMITED and (
             contract.multiline or contract.encoding.upper() not in ("UTF-8", "UTF8")
         ):
@@ -87,15 +87,15 @@ class CapturedLanding(Landing):
         split = split_records(text, contract.delimiter) if contract.multiline else split_lines(text)
         records = F.posexplode(F.filter(split, lambda record: ~is_blank(record)))
         return (
-            self._whole_texts(contract, files, contract.encoding)
+            self._whole_texts(contract.landing_folder, files, contract.encoding)
             .select(*files.frame.columns, records.alias("position", TEXT))
             .where(F.col("position") >= (1 if contract.header else 0))
             .drop("position")
         )
 
-    def _whole_texts(self, contract: Contract, files: Pinned, encoding: str) -> DataFrame:
-        blobs = self.blob_table.where(is_below([contract.landing_folder]))
-        wanted = lookup_join(blobs.withColumnRenamed("file_path", SOURCE_FILE), files, [SOURCE_FILE])
+    def _whole_texts(self, folder: str, files: Pinned, encoding: str = "UTF-8") -> DataFrame:
+        blobs = self.blob_table.where(is_below([folder])).withColumnRenamed("file_path", SOURCE_FILE)
+        wanted = lookup_join(blobs, files, [SOURCE_FILE])
         with contract_semantics(blobs.sparkSession):
             return wanted.withColumn(TEXT, F.decode("file_bytes", encoding)).drop("file_bytes")
 

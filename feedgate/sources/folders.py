@@ -15,7 +15,7 @@ from feedgate.operators.frames import empty_frame, local_frame, union_all
 from feedgate.operators.joins import lookup_join
 from feedgate.session import scoped_settings
 from feedgate.sources import file_tasks, parsing
-from feedgate.sources.landing import ENTRY_COLUMNS, LINE_COLUMNS, Landing, is_data_file
+from feedgate.sources.landing import ENTRY_COLUMNS, LINE_COLUMNS, Landing
 from feedgate.storage.files import Files, escape_glob
 from feedgate.storage.scratch import Pinned, pin
 
@@ -53,18 +53,16 @@ class FolderLanding(Landing):
         return listed.mapInArrow(file_tasks.list_folders, ENTRY_COLUMNS)
 
     def lines(self, folders: Sequence[str]) -> DataFrame:
-        scans = [empty_frame(self.spark, StructType.fromDDL(LINE_COLUMNS))]
-        for folder in folders:
-            for batch in self.batches(pin(self.entries([folder]).where(is_data_file()))):
-                text = self._load(self.spark.read.format("text"), folder, batch.select("file_path"))
-                scans.append(
-                    text.select(
-                        _path_of_row(folder).alias("file_path"),
-                        F.expr(_LINE_ORDER).alias("line_no"),
-                        F.col("value").alias("line_text"),
-                    )
-                )
-        return union_all(scans)
+        scans = [
+            self._load(self.spark.read.format("text"), folder, files).select(
+                _path_of_row(folder).alias("file_path"),
+                F.expr(_LINE_ORDER).alias("line_no"),
+                F.col("value").alias("line_text"),
+            )
+            for folder in folders
+            for files in self._all_batches(folder)
+        ]
+        return union_all(scans or [empty_frame(self.spark, StructType.fromDDL(LINE_COLUMNS))])
 
     def batches(self, files: Pinned) -> Iterator[Pinned]:
         if files.rows <= self._files_per_batch:
@@ -94,21 +92,26 @@ class FolderLanding(Landing):
         return pin(moves.mapInArrow(file_tasks.move_files, schema).where("failure IS NOT NULL"))
 
     def _parse(self, contract: Contract, files: Pinned) -> DataFrame:
-        def scan(reader: DataFrameReader, columns: Column) -> DataFrame:
-            folder = contract.landing_folder
-            rows = self._load(reader, folder, files.select(SOURCE_FILE))
-            named = rows.select(columns, _path_of_row(folder).alias(SOURCE_FILE))
-            return lookup_join(named, files, [SOURCE_FILE])
-
-        text = F.col("value").alias(parsing.TEXT)
+        folder = contract.landing_folder
         if contract.file_format == FileFormat.FIXED:
-            return parsing.parse_records(scan(self.spark.read.format("text"), text), contract)
+            return parsing.parse_records(self._texts(folder, files), contract)
         is_document = contract.file_format == FileFormat.JSON and contract.multiline
         if is_document and contract.keeps_corrupt_records:
             # The JSON source would repeat the whole document in each of its rows.
-            whole = self.spark.read.format("text").option("wholetext", True)
-            return parsing.parse_json_documents(scan(whole, text), contract)
-        return scan(self._reader(contract), parsing.expand_once(F.struct("*")))
+            return parsing.parse_json_documents(self._whole_texts(folder, files), contract)
+        return self._scan(self._reader(contract), folder, files, parsing.expand_once(F.struct("*")))
+
+    def _whole_texts(self, folder: str, files: Pinned) -> DataFrame:
+        return self._texts(folder, files, whole=True)
+
+    def _texts(self, folder: str, files: Pinned, whole: bool = False) -> DataFrame:
+        reader = self.spark.read.format("text").option("wholetext", whole)
+        return self._scan(reader, folder, files, F.col("value").alias(parsing.TEXT))
+
+    def _scan(self, reader: DataFrameReader, folder: str, files: Pinned, read: Column) -> DataFrame:
+        rows = self._load(reader, folder, files.select(SOURCE_FILE))
+        named = rows.select(read, _path_of_row(folder).alias(SOURCE_FILE))
+        return lookup_join(named, files, [SOURCE_FILE])
 
     def _reader(self, contract: Contract) -> DataFrameReader:
         spots_malformed = contract.keeps_corrupt_records or contract.read_mode != ReadMode.PERMISSIVE

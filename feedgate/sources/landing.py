@@ -58,6 +58,10 @@ class Landing(ABC):
     def _parse(self, contract: Contract, files: Pinned) -> DataFrame:
         """All records of the files, malformed or not, each with the columns of its file's row."""
 
+    @abstractmethod
+    def _whole_texts(self, folder: str, files: Pinned) -> DataFrame:
+        """Each file's row with its whole content, read as UTF-8, in `_text`."""
+
     def batches(self, files: Pinned) -> Iterator[Pinned]:
         """Split files, in path order, into groups that one job can read."""
         if files.rows:
@@ -77,14 +81,19 @@ class Landing(ABC):
 
     def data_lines(self, folder: str) -> DataFrame:
         """The lines of exactly the data files in a folder."""
-        files = pin(self.entries([folder]).where(is_data_file()).select("file_path"))
-        return lookup_join(self.lines([folder]), files, ["file_path"], "left_semi")
+        return lookup_join(self.lines([folder]), self._paths(folder), ["file_path"], "left_semi")
+
+    def documents(self, folder: str) -> DataFrame:
+        """The data files in a folder as `_source_file` and their whole `_text`."""
+        batches = self._all_batches(folder)
+        return union_all(
+            self._whole_texts(folder, files.select(**{SOURCE_FILE: "file_path"})) for files in batches
+        )
 
     def scan(self, contract: Contract) -> DataFrame:
         """The `records` of all of a dataset's data files, whether processed or not."""
-        files = pin(self.data_files([contract]).select("file_path"))
-        batches = list(self.batches(files)) or [files]
-        return union_all(self.records(contract, batch) for batch in batches)
+        batches = self._all_batches(contract.landing_folder)
+        return union_all(self.records(contract, files) for files in batches)
 
     def records(self, contract: Contract, files: Pinned) -> DataFrame:
         """Read many files in one scan, typed as the contract declares.
@@ -103,3 +112,11 @@ class Landing(ABC):
         elif contract.read_mode == ReadMode.FAILFAST and not contract.keeps_corrupt_records:
             names = [*names, CORRUPT_RECORD]
         return rows.selectExpr(*map(quoted, names), *lineage)
+
+    def _paths(self, folder: str) -> Pinned:
+        return pin(self.entries([folder]).where(is_data_file()).select("file_path"))
+
+    def _all_batches(self, folder: str) -> list[Pinned]:
+        """A folder's data files in batches; one empty batch if it has none."""
+        files = self._paths(folder)
+        return list(self.batches(files)) or [files]

@@ -68,14 +68,18 @@ def parse_json_documents(texts: DataFrame, contract: Contract) -> DataFrame:
     documents = texts.withColumn(TEXT, without_byte_order_mark(TEXT)).where(_holds_json())
     if contract.keeps_corrupt_records:
         # Going through each element's text blames a bad cell on that element alone.
-        elements = F.coalesce(F.from_json(TEXT, "array<string>"), F.array(TEXT))
-        return parse_records(documents.withColumn(TEXT, F.explode(elements)), contract)
+        return parse_records(documents.withColumn(TEXT, F.explode(json_elements())), contract)
     record = cell_schema(contract.cell_fields)
     parsed = F.from_json(TEXT, T.ArrayType(record), parser_options(contract))
     records = F.coalesce(parsed, F.array(F.lit(None).cast(record)))
     return documents.select("*", F.inline(records)).drop(TEXT)
 
 
+def json_elements() -> Column:
+    """The texts of the elements if `_text` is a JSON array, else just that text."""
+    return F.coalesce(F.from_json(TEXT, "array<string>"), F.array(TEXT))
+
+
 def fixed_width_cell(line: str, field: Field) -> Column:
     """The characters of a line that belong to a field; '' where the line is too short."""
     cell = F.substring(line, field.start, field.length)

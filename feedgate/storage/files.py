@@ -19,7 +19,8 @@ class Files:
     """Paths on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_fs = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop_fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def qualified(self, path: str) -> str:
@@ -59,6 +60,9 @@ class Files:
             return False
         unfinished = f"{path}.{uuid.uuid4().hex}.part"
         system, target = self._resolve(unfinished)
+        if system.getUri().getScheme() == "file":
+            # Hadoop's checksum side file would make the text unreadable once a person edits it.
+            system = self._hadoop_fs.FileSystem.getLocal(self._configuration).getRaw()
         stream = system.create(target, False)
         try:
             stream.write(text.encode())

@@ -26,7 +26,7 @@ class Progress:
 def for_each_batch(
     stream: DataFrame,
     progress: Progress,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, str], object],
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream whose handler gets each batch and an id to name its table writes with.

@@ -46,4 +46,5 @@ def track_daily_quality(
     )
     state = {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}
     with scoped_settings(rows.sparkSession, state):
-        return for_each_batch(days, progress, metrics.replace, output_mode="complete")
+        # Totals may be written twice, and a replayed batch has to run for its state to be saved.
+        return for_each_batch(days, progress, lambda totals, _: metrics.replace(totals), "complete")
