@@ -3,24 +3,30 @@
 from feedgate.contracts.loading import MetadataFolder
 from feedgate.contracts.model import Contract
 from feedgate.contracts.rules import Rule, RuleKind, parse_rules
-from feedgate.errors import ContractError, IngestionError
+from feedgate.errors import ContractError
 from feedgate.operators.validation import Validator
-from feedgate.plans.ingest import DatasetResult, ingest, run
+from feedgate.plans.archive import archive_leftovers
+from feedgate.plans.ingest import ingest, run
 from feedgate.plans.layers import Layer, Layers
-from feedgate.plans.reprocess import rebuild, replay_quarantine
+from feedgate.plans.reprocess import purge_abandoned, rebuild, replay_quarantine
+from feedgate.plans.results import DatasetResult, IngestionError
 from feedgate.plans.setup import set_up
 from feedgate.session import build_session
 from feedgate.sources.captured import CapturedLanding
 from feedgate.sources.folders import FolderLanding
+from feedgate.storage.catalog import CatalogStore
+from feedgate.storage.folders import FolderStore
 from feedgate.storage.ledger import Ledger
 from feedgate.storage.tables import Store
 
 __all__ = [
     "CapturedLanding",
+    "CatalogStore",
     "Contract",
     "ContractError",
     "DatasetResult",
     "FolderLanding",
+    "FolderStore",
     "IngestionError",
     "Layer",
     "Layers",
@@ -30,9 +36,11 @@ __all__ = [
     "RuleKind",
     "Store",
     "Validator",
+    "archive_leftovers",
     "build_session",
     "ingest",
     "parse_rules",
+    "purge_abandoned",
     "rebuild",
     "replay_quarantine",
     "run",

@@ -5,48 +5,86 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 from feedgate.contracts.inventory import find_problems
 from feedgate.contracts.loading import MetadataFolder
+from feedgate.contracts.model import Contract
 from feedgate.contracts.starters import Deployment
-from feedgate.errors import ContractError, IngestionError
+from feedgate.errors import ContractError, WriteRefused
+from feedgate.monitoring.impact import verdict_changes
+from feedgate.operators.validation import Validator
+from feedgate.plans.archive import archive_leftovers
 from feedgate.plans.ingest import RUN_MODES, run
-from feedgate.plans.layers import Layers
+from feedgate.plans.layers import Layer, Layers
 from feedgate.plans.reports import write_reports
-from feedgate.plans.reprocess import rebuild, replay_quarantine
+from feedgate.plans.reprocess import purge_abandoned, rebuild, replay_quarantine
+from feedgate.plans.results import DatasetResult, IngestionError
 from feedgate.plans.setup import set_up
 from feedgate.profiling.drafting import draft_contract
 from feedgate.session import build_session
 from feedgate.sources.folders import FolderLanding
+from feedgate.storage.catalog import CatalogStore
+from feedgate.storage.folders import FolderStore, FolderTable
 from feedgate.storage.tables import Store
 
-Command = Callable[[SparkSession, argparse.Namespace], bool]
-
 _OPTIONS = {
-    "metadata": dict(required=True, help="folder with one JSON contract per dataset"),
-    "store": dict(required=True, help="root folder of the tables"),
-    "mount": dict(default="", help="prefix for the landing and archive paths of contracts"),
-    "dataset": dict(required=True, help="name of a dataset"),
-    "table": dict(required=True, help="name of a table, such as lake.intake.customer_bronze"),
-    "landing-root": dict(default=Deployment.landing_root, help="parent of the landing folders"),
-    "archive-root": dict(default=Deployment.archive_root, help="parent of the archive folders"),
-    "catalog": dict(default=Deployment.catalog, help="catalog of the datasets' tables"),
-    "schema": dict(default=Deployment.schema, help="schema of the datasets' tables"),
+    "metadata": {"required": True, "help": "folder with one JSON contract per dataset"},
+    "rule-kinds": {"type": pkgutil.resolve_name, "help": "custom rule kinds, as module:MAPPING"},
+    "mount": {"default": "", "help": "prefix for the landing and archive paths of contracts"},
+    "dataset": {"required": True, "help": "name of a dataset"},
+    "draft": {"required": True, "help": "a contract file, relative to the metadata folder"},
+    "table": {"required": True, "help": "name of a table, such as lake.intake.customer_bronze"},
+    "landing-root": {"default": Deployment.landing_root, "help": "parent of the landing folders"},
+    "archive-root": {"default": Deployment.archive_root, "help": "parent of the archive folders"},
+    "catalog": {"default": Deployment.catalog, "help": "catalog of the datasets' tables"},
+    "schema": {"default": Deployment.schema, "help": "schema of the datasets' tables"},
 }
-_DEPLOYMENT_OPTIONS = ("landing-root", "archive-root", "catalog", "schema")
+_CONTRACTS = ("metadata", "rule-kinds")
+_DEPLOYMENT = ("landing-root", "archive-root", "catalog", "schema")
+
+
+@dataclass(frozen=True)
+class _Call:
+    """A session and the parsed options, with the things that the options name."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    def metadata(self) -> MetadataFolder:
+        return MetadataFolder.read(self.spark, self.options.metadata)
+
+    def contracts(self, dataset: str | None = None) -> list[Contract]:
+        return self.metadata().contracts(dataset, self.options.rule_kinds)
+
+    def landing(self) -> FolderLanding:
+        return FolderLanding(self.spark, self.options.mount)
+
+    def store(self) -> Store:
+        if self.options.namespace:
+            return CatalogStore(self.spark, self.options.namespace, self.options.table_format)
+        return FolderStore(self.spark, self.options.store)
+
+    def layers(self) -> Layers:
+        (contract,) = self.contracts(self.options.dataset)
+        return Layers(contract, self.store())
+
+    def deployment(self) -> Deployment:
+        given = self.options
+        return Deployment(given.landing_root, given.archive_root, given.catalog, given.schema)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        return 0 if options.command(spark or build_session(), options) else 1
-    except (ContractError, FileNotFoundError) as error:
+        return 0 if options.command(_Call(spark or build_session(), options)) else 1
+    except (ContractError, FileNotFoundError, WriteRefused) as error:
         print(error, file=sys.stderr)
         return 1
 
@@ -55,102 +93,134 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("feedgate", description="Ingest file feeds by contract.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *options: str) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable[[_Call], bool], *options: str, has_store: bool = True
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
+        if has_store:
+            place = subparser.add_mutually_exclusive_group(required=True)
+            place.add_argument("--store", help="keep tables as Parquet folders below this one")
+            place.add_argument("--namespace", help="use the catalog; system tables go here")
+            subparser.add_argument("--table-format", default="parquet", help="of catalog tables")
         return subparser
 
-    add("setup", _setup, "metadata", "store", *_DEPLOYMENT_OPTIONS)
-    add("check", _check, "metadata")
-    add("draft", _draft, "dataset", "mount", *_DEPLOYMENT_OPTIONS)
-    ingestion = add("run", _run, "metadata", "store", "mount")
+    add("setup", _setup, "metadata", *_DEPLOYMENT)
+    add("draft", _draft, "dataset", "mount", *_DEPLOYMENT, has_store=False)
+    add("check", _check, *_CONTRACTS, has_store=False)
+    ingestion = add("run", _run, *_CONTRACTS, "mount")
     ingestion.add_argument("--mode", choices=RUN_MODES, default="ALL", type=str.upper)
     ingestion.add_argument("--dataset", default="", help="the dataset to load in mode ONE")
     ingestion.add_argument("--archive", action=argparse.BooleanOptionalAction, default=True)
-    ingestion.add_argument("--stop-on-failure", action="store_true", help="end at the first bad file")
-    add("rebuild", _rebuild, "metadata", "store", "dataset")
-    add("replay", _replay, "metadata", "store", "dataset")
-    add("report", _report, "metadata", "store", "mount")
-    add("compact", _compact, "store", "table")
+    ingestion.add_argument("--stop-on-failure", action="store_true", help="end at a bad file")
+    add("archive", _archive, *_CONTRACTS, "mount")
+    add("report", _report, *_CONTRACTS, "mount")
+    add("preview", _preview, *_CONTRACTS, "dataset", "draft")
+    add("rebuild", _rebuild, *_CONTRACTS, "dataset")
+    add("replay", _replay, *_CONTRACTS, "dataset")
+    add("purge", _purge, *_CONTRACTS, "dataset")
+    add("compact", _compact, "table")
     return parser
 
 
-def _setup(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _setup(call: _Call) -> bool:
     """Create the system tables and starter contracts that are missing."""
-    _print([asdict(set_up(Store(spark, options.store), options.metadata, _deployment(options)))])
+    _print([asdict(set_up(call.store(), call.options.metadata, call.deployment()))])
     return True
 
 
-def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """List the defects of all contracts and drafts."""
-    findings = sorted(find_problems(MetadataFolder.read(spark, options.metadata)).collect())
-    _print(finding.asDict() for finding in findings)
-    return {finding.problem for finding in findings} == {"OK"}
-
-
-def _draft(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _draft(call: _Call) -> bool:
     """Print a contract drafted from the files in a new dataset's landing folder."""
-    draft = draft_contract(FolderLanding(spark, options.mount), options.dataset, _deployment(options))
+    draft = draft_contract(call.landing(), call.options.dataset, call.deployment())
     if draft is None:
-        raise FileNotFoundError(f"The landing folder of {options.dataset} holds no records")
+        raise FileNotFoundError(f"The landing folder of {call.options.dataset} holds no records")
     print(json.dumps(draft.document, indent=2, ensure_ascii=False))
     print(f"{draft.valid_count} of {draft.record_count} records are valid", file=sys.stderr)
     return True
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
+def _check(call: _Call) -> bool:
+    """List the defects of all contracts and drafts, and try the active contracts' rules."""
+    findings = sorted(find_problems(call.metadata(), call.options.rule_kinds).collect())
+    _print(finding.asDict() for finding in findings)
+    for contract in call.contracts():
+        Validator(contract.rules).check_fits(contract, call.spark)
+    return all(finding.problem == "OK" for finding in findings)
+
+
+def _run(call: _Call) -> bool:
     """Ingest the pending files of all datasets, or of one."""
+    options = call.options
     try:
         results = run(
-            MetadataFolder.read(spark, options.metadata),
-            FolderLanding(spark, options.mount),
-            Store(spark, options.store),
+            call.metadata(),
+            call.landing(),
+            call.store(),
             mode=options.mode,
             dataset=options.dataset,
             archive=options.archive,
             stop_on_failure=options.stop_on_failure,
+            extra_kinds=options.rule_kinds,
         )
     except IngestionError as error:
         results = error.results
-    _print(map(asdict, results))
-    return not any(result.failed_files for result in results)
+    return _print_results(results)
 
 
-def _rebuild(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rebuild a dataset's Silver and Quarantine from Bronze under its present contract."""
-    rebuild(_layers(spark, options))
+def _archive(call: _Call) -> bool:
+    """Move processed files that are still in the landing area to their archive."""
+    return _print_results(archive_leftovers(call.contracts(), call.landing(), call.store()))
+
+
+def _report(call: _Call) -> bool:
+    """Refresh the monitoring reports, as tables in the store."""
+    tables = write_reports(call.contracts(), call.landing(), call.store())
+    _print({"table": name, "rows": report.count()} for name, report in tables.items())
     return True
 
 
-def _replay(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Release the quarantined rows that pass a dataset's present contract."""
-    replay_quarantine(_layers(spark, options))
+def _preview(call: _Call) -> bool:
+    """Show which of a dataset's stored rows a draft contract would judge differently."""
+    layers = call.layers()
+    draft = call.metadata().draft(call.options.draft, call.options.rule_kinds)
+    Validator(draft.rules).check_fits(draft, call.spark)
+    changes = verdict_changes(layers.committed()[Layer.BRONZE], layers.contract, draft)
+    _print(change.asDict() for change in changes.toLocalIterator())
     return True
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Refresh the monitoring reports, as tables in the store."""
-    contracts = MetadataFolder.read(spark, options.metadata).contracts()
-    tables = write_reports(contracts, FolderLanding(spark, options.mount), Store(spark, options.store))
-    _print({"table": name, "rows": report.count()} for name, report in tables.items())
+def _rebuild(call: _Call) -> bool:
+    """Rebuild a dataset's Silver and Quarantine from Bronze under its present contract."""
+    rebuild(call.layers())
+    return True
+
+
+def _replay(call: _Call) -> bool:
+    """Release the quarantined rows that pass a dataset's present contract."""
+    replay_quarantine(call.layers())
     return True
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Rewrite a table's many small appends as few files, while no run writes to it."""
-    Store(spark, options.store).table(options.table).compact()
+def _purge(call: _Call) -> bool:
+    """Rewrite a dataset's tables without the rows of attempts that never committed."""
+    purge_abandoned(call.layers())
     return True
 
 
-def _deployment(options: argparse.Namespace) -> Deployment:
-    return Deployment(options.landing_root, options.archive_root, options.catalog, options.schema)
+def _compact(call: _Call) -> bool:
+    """Rewrite a table's many small appends as few files, and list the folders no longer in use."""
+    table = call.store().table(call.options.table)
+    table.compact()
+    if isinstance(table, FolderTable):
+        _print({"superseded": folder} for folder in table.superseded_folders())
+    return True
 
 
-def _layers(spark: SparkSession, options: argparse.Namespace) -> Layers:
-    (contract,) = MetadataFolder.read(spark, options.metadata).contracts(options.dataset)
-    return Layers(contract, Store(spark, options.store))
+def _print_results(results: Sequence[DatasetResult]) -> bool:
+    _print(map(asdict, results))
+    return not any(result.failed_files for result in results)
 
 
 def _print(records: Iterable[dict]) -> None:

@@ -24,6 +24,7 @@ def describe_contracts(metadata: MetadataFolder) -> DataFrame:
     if files.isEmpty():
         raise ContractError(f"{metadata.path} holds no contract")
     stored_columns = f"concat(transform(fields, field -> field.name), array{LINEAGE})"
+    has_order = f"array_contains({stored_columns}, ingestion.dedup_order_col)"
     return _documents(files).selectExpr(
         "contract_path",
         "body.dataset",
@@ -38,8 +39,7 @@ def describe_contracts(metadata: MetadataFolder) -> DataFrame:
         f"coalesce(body.mode, '{Contract.mode}') AS read_mode",
         f"coalesce(ingestion.write_mode, '{Contract.write_mode}') AS write_mode",
         "size(validations) AS rule_count",
-        "(json_array_length(ingestion.dedup_keys) > 0"
-        f" AND array_contains({stored_columns}, ingestion.dedup_order_col)) IS TRUE AS dedup_active",
+        f"(json_array_length(ingestion.dedup_keys) > 0 AND {has_order}) IS TRUE AS dedup_active",
     )
 
 
@@ -84,9 +84,8 @@ def _documents(files: DataFrame) -> DataFrame:
     # Parsed as the first of two array elements, so that text after the object is an error too.
     strict = "map('allowSingleQuotes', 'false')"
     pair = f"from_json(concat('[', body_text, ', null]'), '{_OBJECTS}', {strict})"
-    bodies = files.selectExpr(
-        "file_path AS contract_path", f"explode(array(if(size({pair}) = 2, {pair}[0], NULL))) AS body"
-    )
+    body = f"if(size({pair}) = 2, {pair}[0], NULL)"
+    bodies = files.selectExpr("file_path AS contract_path", f"explode(array({body})) AS body")
     sections = bodies.selectExpr(
         "*",
         "lower(body.file_format) AS file_format",
@@ -119,9 +118,11 @@ def _structure_problems() -> list[Column]:
 
 def _rule_problems(kinds: Mapping[str, RuleKind]) -> list[Column]:
     declared = "exists(concat(schema, fixed_layout), field -> lower(field.name) <=> lower(it.col))"
+    unknown_rule = f"nvl(it.rule, '') NOT IN {tuple(kinds)}"
+    unknown_column = f"it.col IS NOT NULL AND NOT {declared}"
     return [
-        _problems("UNKNOWN_RULE", "validations", f"nvl(it.rule, '') NOT IN {tuple(kinds)}", "it.rule"),
-        _problems("UNKNOWN_COLUMN", "validations", f"it.col IS NOT NULL AND NOT {declared}", "it.col"),
+        _problems("UNKNOWN_RULE", "validations", unknown_rule, "it.rule"),
+        _problems("UNKNOWN_COLUMN", "validations", unknown_column, "it.col"),
         *[
             _problems(
                 "MISSING_SETTING",

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contracts.model import Contract
@@ -58,21 +59,42 @@ class MetadataFolder:
 
         Fails if there is none, if one is unsound or if two share a dataset.
         """
-        files = self.active_files()
+        texts = self._active_texts
         if dataset is not None:
-            files = files.where(F.get_json_object("body_text", "$.dataset") == dataset)
-        found = files.select("file_path", "body_text").take(MAX_CONTRACTS + 1)
-        if not found:
+            texts = [row for row in texts if row.dataset == dataset]
+        if not texts:
             wanted = "" if dataset is None else f" for dataset {dataset!r}"
             raise ContractError(f"{self.path} holds no contract{wanted}")
-        if len(found) > MAX_CONTRACTS:
-            raise ContractError(f"{self.path} holds more than {MAX_CONTRACTS} contracts")
         by_dataset: dict[str, Contract] = {}
-        for file_path, body_text in sorted(found):
-            try:
-                contract = Contract.from_json(body_text, extra_kinds)
-            except ContractError as error:
-                raise ContractError(f"{file_path}: {error}") from error
+        for row in texts:
+            contract = _parse(row.file_path, row.body_text, extra_kinds)
             if by_dataset.setdefault(contract.dataset, contract) is not contract:
-                raise ContractError(f"{file_path}: {contract.dataset!r} already has a contract")
+                raise ContractError(f"{row.file_path}: {contract.dataset!r} already has a contract")
         return list(by_dataset.values())
+
+    def draft(self, name: str, extra_kinds: Mapping[str, RuleKind] | None = None) -> Contract:
+        """The contract in any one file, active or not, such as `drafts/orders.json`."""
+        return _parse(name, self.text(name), extra_kinds)
+
+    def text(self, name: str) -> str:
+        """The text of one file, named relative to the folder."""
+        found = self.files.where(F.col("file_path") == f"{self.path.rstrip('/')}/{name}").first()
+        if found is None:
+            raise ContractError(f"{self.path} holds no file {name}")
+        return found.body_text
+
+    @cached_property
+    def _active_texts(self) -> list[Row]:
+        dataset = F.get_json_object("body_text", "$.dataset").alias("dataset")
+        files = self.active_files().select("file_path", "body_text", dataset)
+        found = files.take(MAX_CONTRACTS + 1)
+        if len(found) > MAX_CONTRACTS:
+            raise ContractError(f"{self.path} holds more than {MAX_CONTRACTS} contracts")
+        return sorted(found)
+
+
+def _parse(name: str, text: str, extra_kinds: Mapping[str, RuleKind] | None) -> Contract:
+    try:
+        return Contract.from_json(text, extra_kinds)
+    except ContractError as error:
+        raise ContractError(f"{name}: {error}") from error

@@ -92,6 +92,7 @@ class Contract:
     archive_path: str | None = None
     delimiter: str = ","
     header: bool = True
+    bind_by_name: bool = False
     encoding: str = "UTF-8"
     multiline: bool = False
     mode: ReadMode = ReadMode.PERMISSIVE
@@ -103,6 +104,8 @@ class Contract:
     dedup_keys: tuple[str, ...] = ()
     dedup_order_col: str | None = None
     dedup_scope: DedupScope = DedupScope.FILE
+    defer_merges_below: float = 0.0
+    load_redeliveries: bool = False
 
     def __post_init__(self) -> None:
         names = [name.lower() for name in self.quarantine_schema.names]
@@ -118,6 +121,8 @@ class Contract:
             raise ContractError(f"{self.silver_mode} needs dedup_keys and dedup_order_col")
         if not self.delimiter:
             raise ContractError("the delimiter is empty")
+        if self.bind_by_name and not self.has_header:
+            raise ContractError("bind_by_name needs delimited files with a header")
 
     @classmethod
     def from_json(cls, text: str, extra_kinds: Mapping[str, RuleKind] | None = None) -> Contract:
@@ -159,6 +164,18 @@ class Contract:
         """The archive path with exactly one closing slash, if files are archived."""
         return self.archive_path.rstrip("/") + "/" if self.archive_path else None
 
+    @property
+    def has_header(self) -> bool:
+        """Whether each file starts with a header; only delimited files can."""
+        return self.file_format == FileFormat.DELIMITED and self.header
+
+    @property
+    def needs_whole_files(self) -> bool:
+        """Whether records are anything other than the lines of UTF-8 text."""
+        if self.file_format == FileFormat.DELIMITED:
+            return self.multiline or self.encoding.upper() not in ("UTF-8", "UTF8")
+        return self.file_format == FileFormat.JSON and self.multiline
+
     @property
     def read_mode(self) -> ReadMode:
         """The mode in effect: JSON and fixed-width files are always read permissively."""
@@ -255,6 +272,12 @@ def _flag(value: Any) -> bool:
     return str(value).lower() == "true"
 
 
+def _share(value: Any) -> float:
+    if not isinstance(value, int | float) or not 0 <= value <= 1:
+        raise ContractError(f"expected a number from 0 to 1, not {value!r}")
+    return float(value)
+
+
 def _position(value: Any) -> int:
     if not str(value).isdecimal() or int(value) < 1:
         raise ContractError(f"start and length count from 1, not {value!r}")
@@ -265,6 +288,7 @@ _READ_SETTINGS = {
     "archive_path": str,
     "delimiter": lambda text: str(text).replace("\\t", "\t"),
     "header": _flag,
+    "bind_by_name": _flag,
     "encoding": str,
     "multiline": _flag,
     "mode": lambda name: _choice(ReadMode, name),
@@ -277,4 +301,6 @@ _INGESTION_SETTINGS = {
     "dedup_keys": _list,
     "dedup_order_col": str,
     "dedup_scope": lambda name: _choice(DedupScope, name),
+    "defer_merges_below": _share,
+    "load_redeliveries": _flag,
 }

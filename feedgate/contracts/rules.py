@@ -57,12 +57,12 @@ class Rule:
             return self.kind.describe(self)
         return f"{self.column_name}:{self.kind.code}"
 
-    def finding(self) -> Column:
-        """The rule's error text where a row breaks it, else null."""
+    def broken(self) -> Column:
+        """True where a row breaks the rule; false or null where it passes."""
         broken = self.kind.broken(self)
         if self.column_name and self.settings.get("when_not_null"):
-            broken = self.value.isNotNull() & broken
-        return F.when(broken, self.error_text)
+            return self.value.isNotNull() & broken
+        return broken
 
 
 def _outside_range(rule: Rule) -> Column:

@@ -1,27 +1,13 @@
 """Exceptions that callers of the library are expected to handle."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from typing import TYPE_CHECKING
-
-if TYPE_CHECKING:
-    from feedgate.plans.ingest import DatasetResult
-
 
 class ContractError(ValueError):
     """A contract is missing or unsound; raised before any data is written."""
 
 
-class SchemaConflict(ValueError):
-    """An append would give a stored column another type."""
-
+class WriteRefused(ValueError):
+    """A table must not take some rows; it has not been changed."""
 
-class IngestionError(RuntimeError):
-    """A run stopped at a failed file. The failure is already in the system tables."""
 
-    def __init__(self, results: Sequence[DatasetResult]):
-        self.results = list(results)
-        super().__init__(
-            "; ".join(f"{r.dataset}: {r.first_failure}" for r in results if r.failed_files)
-        )
+class SchemaConflict(WriteRefused):
+    """A write would give a stored column another type."""

@@ -6,6 +6,8 @@ texts of any length.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ QUOTED_RUN = r'"(?:[^"\\]++|\\[\s\S]?+)*+"?+'
 
 def literal_pattern(text: str) -> str:
     """A regular expression that matches exactly this text."""
-    return "".join(f"\\x{{{ord(character):x}}}" for character in text)
+    return re.sub(r"([^\w\s])", r"\\\1", text)
 
 
 def is_blank(text: str | Column) -> Column:
@@ -23,9 +25,10 @@ def is_blank(text: str | Column) -> Column:
     return F.ltrim(text) == ""
 
 
-def without_byte_order_mark(text: str | Column) -> Column:
-    """The text without a leading byte-order mark."""
-    return F.regexp_replace(text, "\\A\ufeff", "")
+def without_byte_order_mark(name: str) -> Column:
+    """A text column without a leading byte-order mark."""
+    text = F.col(name)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_lines(text: Column) -> Column:
@@ -46,7 +49,8 @@ def split_cells(record: Column, delimiter: str) -> Column:
     separator = literal_pattern(delimiter)
     terminated = F.concat(record, F.lit(delimiter))
     cell = rf"(?!\z)({_cell_pattern(delimiter)})(?:{separator}|\z)"
-    return F.regexp_extract_all(terminated, F.lit(cell), 1)
+    around_quotes = F.regexp_extract_all(terminated, F.lit(cell), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, separator))
 
 
 def unquote(cell: Column) -> Column:
@@ -55,6 +59,11 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), inside).otherwise(cell)
 
 
+def as_column_name(cell: Column) -> Column:
+    """The name in a header's cell: lower case, without surrounding spaces and quotes."""
+    return F.lower(F.btrim(cell, F.lit(' "')))
+
+
 def _cell_pattern(delimiter: str, also_ends_at: str = "") -> str:
     first, separator = literal_pattern(delimiter[0]), literal_pattern(delimiter)
     return rf"(?:{QUOTED_RUN})*+(?:[^{first}{also_ends_at}]++|(?!{separator}){first})*+"

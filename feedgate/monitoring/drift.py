@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts.model import Contract
 from feedgate.functions.names import value_for
-from feedgate.functions.text import literal_pattern, without_byte_order_mark
+from feedgate.functions.text import as_column_name, literal_pattern, without_byte_order_mark
+from feedgate.operators.joins import lookup_join
 from feedgate.operators.lines import first_lines
 from feedgate.sources.landing import Landing
+from feedgate.storage.scratch import checkpointed, pin
 
 
 def header_drift(landing: Landing, contracts: Sequence[Contract]) -> DataFrame:
@@ -21,19 +23,18 @@ def header_drift(landing: Landing, contracts: Sequence[Contract]) -> DataFrame:
     """
     separators = {c.dataset: literal_pattern(c.delimiter) for c in contracts}
     declared = {c.dataset: [field.name.lower() for field in c.cell_fields] for c in contracts}
-    headers = first_lines(_lines(landing, contracts)).join(landing.data_files(contracts), "file_path")
+    files = landing.data_files(contracts)
+    headers = first_lines(_lines(landing, contracts)).join(files, "file_path")
     cells = F.split(without_byte_order_mark("line_text"), value_for("dataset", separators))
-    names = headers.select(
-        "dataset",
-        "file_path",
-        F.transform(cells, lambda cell: F.lower(F.btrim(cell, F.lit(' "')))).alias("found"),
-        value_for("dataset", declared, "array<string>").alias("declared"),
-    )
-    places = names.withColumn("column_name", F.explode(F.array_union("found", "declared"))).withColumns(
-        {
-            "header_ordinal": F.expr("int(nullif(array_position(found, column_name), 0))"),
-            "schema_ordinal": F.expr("int(nullif(array_position(declared, column_name), 0))"),
-        }
+    places = (
+        headers.withColumn("found", F.transform(cells, as_column_name))
+        .withColumn("declared", value_for("dataset", declared, "array<string>"))
+        .withColumn("column_name", F.explode(F.array_union("found", "declared")))
+        .selectExpr(
+            "*",
+            "int(nullif(array_position(found, column_name), 0)) AS header_ordinal",
+            "int(nullif(array_position(declared, column_name), 0)) AS schema_ordinal",
+        )
     )
     return places.where("NOT header_ordinal <=> schema_ordinal").selectExpr(
         "dataset",
@@ -51,30 +52,30 @@ def json_key_drift(landing: Landing, contract: Contract) -> DataFrame:
     """Per JSON Lines file and top-level key, found or declared: how many objects have it."""
     declared = F.lit([field.name for field in contract.cell_fields])
     # Objects with the same keys are counted together before any key gets a row of its own.
-    shapes = (
+    shapes = checkpointed(
         _lines(landing, [contract])
         .selectExpr("file_path", "explode(array(json_object_keys(line_text))) AS found")
         .where("found IS NOT NULL")
         .groupBy("file_path", "found")
         .count()
     )
+    files = (
+        shapes.groupBy("file_path")
+        .agg(F.expr("sum(count) AS object_count"))
+        .join(landing.data_files([contract]), "file_path", "left_semi")
+    )
     keys = (
         shapes.withColumn("key_name", F.explode(F.array_union("found", declared)))
         .groupBy("file_path", "key_name")
-        .agg(
-            F.expr("sum(count) AS concerned"),
-            F.expr("sum(if(array_contains(found, key_name), count, 0)) AS present_count"),
-        )
+        .agg(F.expr("sum(if(array_contains(found, key_name), count, 0)) AS present_count"))
     )
-    # A declared key concerns every object of its file.
-    counted = keys.withColumn("object_count", F.max("concerned").over(Window.partitionBy("file_path")))
     drift = (
         F.when(~F.array_contains(declared, F.col("key_name")), "ADDED")
         .when(F.expr("present_count = 0"), "MISSING")
         .when(F.expr("present_count < object_count"), "SOMETIMES")
         .otherwise("NONE")
     )
-    return counted.join(landing.data_files([contract]), "file_path", "left_semi").select(
+    return lookup_join(keys, pin(files), ["file_path"]).select(
         "file_path", "key_name", "object_count", "present_count", drift.alias("drift")
     )
 

@@ -11,7 +11,13 @@ from feedgate.columns import RUN_ID
 from feedgate.functions.instants import MICROS_PER_SECOND
 from feedgate.operators.frames import count_by, union_all
 from feedgate.operators.joins import lookup_join
-from feedgate.operators.registry import FILE_KEY, IS_DISCOVERED, IS_FAILED, IS_PROCESSED, first_loads
+from feedgate.operators.registry import (
+    FILE_KEY,
+    IS_DISCOVERED,
+    IS_FAILED,
+    IS_PROCESSED,
+    first_loads,
+)
 from feedgate.storage.ledger import SUCCESS
 from feedgate.storage.scratch import pin
 

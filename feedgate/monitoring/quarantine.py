@@ -78,7 +78,8 @@ def sample_per_reason(rejected: DataFrame, columns: Sequence[str], size: int = 2
     shown = [*map(quoted, columns), ERRORS]
     groups = rejected.groupBy(*shown).count().withColumn("error_text", F.explode(ERRORS))
     uniform = f"(shiftrightunsigned(xxhash64(seed, nth), 11) + 0.5D) / {2**53}L"
-    spacings = f"transform(sequence(0, least(count, {size}) - 1), nth -> -ln({uniform}) / (count - nth))"
+    copies = f"sequence(0, least(count, {size}) - 1)"
+    spacings = f"transform({copies}, nth -> -ln({uniform}) / (count - nth))"
     lots = (
         groups.withColumn("seed", F.xxhash64("error_text", *shown))
         .withColumn("spacings", F.expr(spacings))
@@ -99,7 +100,7 @@ def fix_order(rejected: DataFrame, max_local: int = MAX_LOCAL_COMBINATIONS) -> D
     Each fix merges combinations, and is a Spark job for as long as over `max_local` remain.
     """
     fixes: list[tuple[str, int]] = []
-    remaining = _combinations(rejected.selectExpr(f"array_sort({ERRORS}) AS open", "1L AS rows"))
+    remaining = _combinations(rejected.selectExpr(f"sort_array({ERRORS}) AS open", "1L AS rows"))
     while remaining.rows > max_local:
         text, released = _best_fix(remaining.frame)
         fixes.append((text, released))

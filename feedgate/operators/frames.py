@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from feedgate.functions.names import quoted
 
@@ -19,15 +20,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
     """Union with a first column that says which frame each row came from."""
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of a schema, in its order; those that the rows lack are null."""
+    present = {name.lower() for name in rows.columns}
+
+    def taken(field: StructField) -> str:
+        missing = f"CAST(NULL AS {field.dataType.simpleString()})"
+        value = quoted(field.name) if field.name.lower() in present else missing
+        return f"{value} AS {quoted(field.name)}"
+
+    return rows.selectExpr(*map(taken, schema))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
-    return spark.range(0).where("false").selectExpr(*nulls)
+    return conformed(spark.range(0).where("false").select(), schema)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -32,35 +32,44 @@ class HistorySpec:
     arrival: str = INGEST_TS
 
 
-def observations(rows: DataFrame, spec: HistorySpec) -> DataFrame:
-    """The one report that counts per key and time. Rows without a time say nothing."""
+def reports(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The columns that a history is made of. Rows without a time say nothing."""
     columns = map(quoted, [*spec.keys, spec.time, spec.arrival, *spec.tracked])
-    timed = rows.where(f"{quoted(spec.time)} IS NOT NULL").selectExpr(*columns)
-    return latest_per_key(timed, [*spec.keys, spec.time], [spec.arrival, *spec.tracked])
+    return rows.where(f"{quoted(spec.time)} IS NOT NULL").selectExpr(*columns)
+
+
+def observations(reported: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Of `reports`, the one that counts per key and time."""
+    return latest_per_key(reported, [*spec.keys, spec.time], [spec.arrival, *spec.tracked])
 
 
 def build_history(rows: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Versions with `effective_from`, an exclusive `effective_to` and `is_current`.
+    """The `versions` that some rows report, however often and in whatever order."""
+    return versions(observations(reports(rows, spec), spec), spec)
+
+
+def versions(observed: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Turn `observations` into periods: `effective_from`, exclusive `effective_to`, `is_current`.
 
     No task ever holds more of one key than the calendar allows. By date, a key has one
     observation per day, and its versions also get a `version_no`. By timestamp it may have any
     number, so each hour is worked out on its own and only the hours' edges meet.
     """
     keys = [quoted(key) for key in spec.keys]
-    states = observations(rows, spec).selectExpr(
+    states = observed.selectExpr(
         *keys,
         f"{quoted(spec.time)} AS effective_from",
         f"struct({', '.join(map(quoted, spec.tracked))}) AS _state",
     )
     if isinstance(states.schema["effective_from"].dataType, DateType):
         in_order = Window.partitionBy(*keys).orderBy("effective_from")
-        versions = _changes(states, keys)
+        periods = _changes(states, keys)
         identity = [*keys, F.row_number().over(in_order).alias("version_no")]
     else:
         hourly = states.withColumn("_hour", period_number("effective_from", SECONDS_PER_HOUR))
-        versions = _join_hours(_changes(hourly, [*keys, "_hour"]), keys)
+        periods = _join_hours(_changes(hourly, [*keys, "_hour"]), keys)
         identity = keys
-    return versions.select(
+    return periods.select(
         *identity,
         "_state.*",
         "effective_from",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,11 +17,14 @@ _SLICE = "_slice"
 _SLICES = "_slices"
 _SLICES_PER_PARTITION = 4
 
+_SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
+
 
 def fits_broadcast(side: Pinned) -> bool:
     """Whether a measured table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = side.frame.sparkSession._jsparkSession.sessionState().conf()
-    return side.size_in_bytes <= settings.autoBroadcastJoinThreshold()
+    threshold = side.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = _SIZE.fullmatch(threshold.strip().lower()).groups()
+    return side.size_in_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def null_safe_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str) -> DataFrame:

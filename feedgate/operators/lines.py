@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import is_blank
 from feedgate.operators.joins import lookup_join
-from feedgate.storage.scratch import pin
+from feedgate.storage.scratch import checkpointed, pin
 
-LINES_PER_BLOCK = 100_000
+_HASH_SEEDS = (0, 1, 2)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -19,30 +19,29 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def copied_files(
-    files: DataFrame, lines: DataFrame, min_lines: int = 2, lines_per_block: int = LINES_PER_BLOCK
+    files: DataFrame, lines: DataFrame, min_lines: int = 2, blocks: int | None = None
 ) -> DataFrame:
     """Files with the same lines, in the same order, as an older file of their folder.
 
     A first pass, which shuffles no lines, finds the files that share a digest of their lines in
     any order. Only those are compared in order, by a 192-bit digest of each line and its rank.
-    No file is ever gathered in one task.
+    The ranking is divided among `blocks` tasks, by default as many as Spark sees fit, so no file
+    is ever gathered in one task.
     """
     contents = lines.groupBy("file_path").agg(
-        F.expr("count(1) AS line_count"),
-        F.expr("sum(CAST(hash(line_text) AS bigint)) AS any_order"),
-        F.expr("min(line_no) AS first_no"),
-        F.expr("max(line_no) AS last_no"),
+        F.expr("count(1) AS line_count"), F.expr("sum(bigint(hash(line_text))) AS any_order")
     )
     alike = ["folder", "line_count", "any_order"]
-    summaries = pin(
+    summaries = checkpointed(
         files.select("file_path", "folder", "modified_at")
         .join(contents, "file_path")
-        .where(f"line_count >= {min_lines}")
+        .where(F.col("line_count") >= min_lines)
     )
-    shared = pin(summaries.frame.groupBy(*alike).count().where("count > 1"))
-    candidates = lookup_join(summaries.frame, shared, alike, "left_semi")
-    digests = _ordered_digests(lines, candidates, lines_per_block)
-    compared = pin(candidates.join(digests, "file_path")).frame
+    shared = pin(summaries.groupBy(*alike).count().where("count > 1"))
+    candidates = pin(lookup_join(summaries, shared, alike, "left_semi"))
+    their_lines = lookup_join(lines, candidates.select("file_path"), ["file_path"], "left_semi")
+    digests = _ordered_digests(their_lines, blocks)
+    compared = checkpointed(candidates.frame.join(digests, "file_path"))
     same = [*alike, "in_order"]
     originals = compared.groupBy(*same).agg(
         F.expr("min(struct(modified_at, file_path)).file_path AS original_path")
@@ -54,19 +53,28 @@ def copied_files(
     )
 
 
-def _ordered_digests(lines: DataFrame, files: DataFrame, lines_per_block: int) -> DataFrame:
-    """Per file, a digest that depends on the order of its lines but not on their numbers.
+def _ordered_digests(lines: DataFrame, blocks: int | None) -> DataFrame:
+    """Per file, a digest that depends on the order of its lines but not on their numbers."""
+    hashes = [f"xxhash64({seed}, line_text) AS hash_{seed}" for seed in _HASH_SEEDS]
+    ranked = _with_ranks(lines.selectExpr("file_path", "line_no", *hashes), blocks)
+    parts = ", ".join(f"bit_xor(xxhash64(hash_{seed}, rank))" for seed in _HASH_SEEDS)
+    return ranked.groupBy("file_path").agg(F.expr(f"concat_ws(':', {parts}) AS in_order"))
+
+
+def _with_ranks(lines: DataFrame, blocks: int | None) -> DataFrame:
+    """Give each line its `rank` in its file, from 0 and without gaps.
 
-    Line numbers may have gaps, so lines are ranked: within blocks of numbers, and then shifted
-    by the sizes of the blocks before.
+    The lines are sorted into blocks of even size, whatever the sizes of files and gaps. A rank is
+    a line's place in its block, shifted by the lines that its file has in the blocks before.
     """
-    span = f"(last_no - first_no) DIV ceil(line_count / {lines_per_block}) + 1 AS span"
-    blocked = lookup_join(lines, pin(files.selectExpr("file_path", "first_no", span)), ["file_path"])
-    blocked = blocked.withColumn("block", F.expr("(line_no - first_no) DIV span"))
-    block = ["file_path", "block"]
-    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("block"))
-    offsets = blocked.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("offset"))
-    rank = F.col("offset") + F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-    ranked = blocked.join(offsets, block).withColumn("rank", rank)
-    parts = ", ".join(f"bit_xor(xxhash64({seed}, rank, line_text))" for seed in range(3))
-    return ranked.groupBy("file_path").agg(F.expr(f"concat_ws(':', {parts}) AS in_order"))
+    order = ["file_path", "line_no"]
+    placed = checkpointed(
+        lines.repartitionByRange(*([blocks] if blocks else []), *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    )
+    in_order = Window.partitionBy("file_path").orderBy("block")
+    lines_before = F.sum(F.count("*")).over(in_order) - F.count("*")
+    part = ["file_path", "block"]
+    shifts = placed.groupBy(*part).agg((lines_before - F.min("place")).alias("shift"))
+    return placed.join(shifts, part).withColumn("rank", F.expr("place + shift"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.names import quoted
 from feedgate.operators.dedup import latest_per_key
-from feedgate.operators.frames import union_all
+from feedgate.operators.frames import union_all, union_labelled
 from feedgate.operators.joins import fits_broadcast, lookup_join, null_safe_join
 from feedgate.storage.scratch import pin
 
@@ -41,14 +41,11 @@ def upsert(
         unchanged = lookup_join(target, changed_keys, keys, "left_anti")
         untouched.append(unchanged.withColumn(MERGE_ACTION, F.lit("KEEP")))
         target = lookup_join(target, changed_keys, keys, "left_semi")
-    contenders = union_all(
-        rows.withColumn(_IS_STORED, F.lit(is_stored))
-        for rows, is_stored in ((target, True), (latest.frame, False))
-    )
+    contenders = union_labelled(_IS_STORED, {True: target, False: latest.frame})
     winners = latest_per_key(
         contenders, keys, [*order_by, _IS_STORED], **totals, **{_WAS_STORED: F.max(_IS_STORED)}
     )
-    action = f"CASE WHEN {_IS_STORED} THEN 'KEEP' WHEN {_WAS_STORED} THEN 'UPDATE' ELSE 'INSERT' END"
+    action = f"if({_IS_STORED}, 'KEEP', if({_WAS_STORED}, 'UPDATE', 'INSERT'))"
     merged = winners.withColumn(MERGE_ACTION, F.expr(action)).drop(_IS_STORED, _WAS_STORED)
     return union_all([merged, *untouched])
 

@@ -20,6 +20,10 @@ IS_DISCOVERED = f"status = '{DISCOVERED}'"
 IS_PROCESSED = f"status = '{PROCESSED}'"
 IS_FAILED = f"status = '{FAILED}'"
 
+# An attempt at a new delivery under a processed path has this in its run id, followed by the
+# file's time and size. That tells it from a second attempt at the earlier delivery.
+_REDELIVERY = ".redelivery-"
+
 
 def pending(files: DataFrame, registry: DataFrame) -> DataFrame:
     """The files without a PROCESSED event; failed and stopped attempts do not count."""
@@ -52,40 +56,50 @@ def file_states(registry: DataFrame) -> DataFrame:
 
 
 def redelivered(files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Processed paths whose file has changed since, which no run would load again."""
-    last_load = (
-        registry.where(IS_PROCESSED)
-        .groupBy(*FILE_KEY)
-        .agg(F.expr("max(struct(discovered_at, file_size)) AS load"))
-    )
+    """Processed paths whose file has changed since. By default no run loads them again."""
     return (
-        files.join(last_load, FILE_KEY)
-        .selectExpr(
-            *FILE_KEY,
-            "file_size AS listed_size",
-            "load.file_size AS processed_size",
-            "file_size <> load.file_size AS size_changed",
-            "modified_at > load.discovered_at AS modified_later",
-        )
+        _against_last_load(files, registry)
         .where("size_changed OR modified_later")
+        .withColumnRenamed("file_size", "listed_size")
+        .select(*FILE_KEY, "listed_size", "processed_size", "size_changed", "modified_later")
     )
 
 
+def new_attempts(files: DataFrame, registry: DataFrame, reloading: Sequence[str]) -> DataFrame:
+    """A fresh `run_id` for each pending file, and each redelivered one of `reloading` datasets."""
+    attempts = pending(files, registry).withColumn("run_id", F.expr("uuid()"))
+    if not reloading:
+        return attempts
+    compared = _against_last_load(files.where(F.col("dataset").isin(*reloading)), registry)
+    run_id = F.expr(f"concat(uuid(), '{_REDELIVERY}', unix_micros(modified_at), '-', file_size)")
+    changed = compared.where("size_changed OR modified_later").withColumn("run_id", run_id)
+    return attempts.unionByName(changed.select(attempts.columns))
+
+
 def first_loads(registry: DataFrame) -> DataFrame:
-    """Per file, the `run_id` of the attempt that committed first."""
+    """Per delivery of a file, the `run_id` of the attempt that committed first."""
+    delivery = F.expr(f"split_part(run_id, '{_REDELIVERY}', 2) AS delivery")
     return (
         registry.where(IS_PROCESSED)
-        .groupBy(*FILE_KEY)
+        .groupBy(*FILE_KEY, delivery)
         .agg(F.expr("min(struct(discovered_at, run_id)).run_id AS run_id"))
+        .drop("delivery")
     )
 
 
 def committed_attempts(registry: DataFrame, dataset: str) -> Pinned:
-    """The one attempt per file of a dataset whose rows readers should see."""
+    """The one attempt per delivery of a dataset whose rows readers should see."""
     loads = first_loads(registry.where(F.col("dataset") == dataset))
     return pin(loads.selectExpr(f"file_path AS {SOURCE_FILE}", f"run_id AS {RUN_ID}"))
 
 
+def abandoned_attempts(registry: DataFrame, dataset: str) -> Pinned:
+    """The `_run_id`s of a dataset's attempts that failed, stopped or lost a race for their file."""
+    events = registry.where(F.col("dataset") == dataset)
+    uncommitted = events.join(first_loads(events), "run_id", "left_anti")
+    return pin(uncommitted.selectExpr(f"run_id AS {RUN_ID}").distinct())
+
+
 def committed_rows(rows: DataFrame, attempts: Pinned) -> DataFrame:
     """Hide the rows that failed, stopped or concurrent attempts left behind."""
     return lookup_join(rows, attempts, [RUN_ID, SOURCE_FILE], "left_semi")
@@ -109,3 +123,18 @@ def archive_moves(
         "concat(archive, file_name, '.', run_id) AS archive_target",
         "(listed_size = file_size AND modified_at <= discovered_at) IS TRUE AS move_due",
     )
+
+
+def _against_last_load(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """The processed files, each with how it differs from what was loaded last."""
+    last_loads = (
+        registry.where(IS_PROCESSED)
+        .groupBy(*FILE_KEY)
+        .agg(F.expr("max(struct(discovered_at, file_size)) AS load"))
+    )
+    return files.join(last_loads, FILE_KEY).selectExpr(
+        *files.columns,
+        "load.file_size AS processed_size",
+        "file_size <> load.file_size AS size_changed",
+        "modified_at > load.discovered_at AS modified_later",
+    )

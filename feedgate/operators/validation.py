@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.columns import ERRORS
+from feedgate.contracts.model import Contract
 from feedgate.contracts.rules import REGEX, Rule
 from feedgate.errors import ContractError
+from feedgate.operators.frames import empty_frame
 from feedgate.session import contract_semantics
 
 IS_VALID = "_is_valid"
@@ -19,27 +21,32 @@ IS_VALID = "_is_valid"
 class Validator:
     """Applies a list of rules as one flat, code-generated projection.
 
-    The plan grows linearly with the number of rules and needs no shuffle. Deciding whether a
-    row is valid stops at its first error; the full list is only built where it is asked for.
+    The plan grows linearly with the number of rules and needs no shuffle. Whether a row is valid
+    is a plain condition, which stops at the first error and which Parquet can often use to skip
+    clean data. The full list of errors is only built where it is asked for.
     """
 
     def __init__(self, rules: Iterable[Rule]):
         self._rules = tuple(rules)
+        checks = [(rule.broken(), rule.error_text) for rule in self._rules]
+        self._is_invalid = _any_of([broken for broken, _ in checks])
+        self._is_valid = ~self._is_invalid.eqNullSafe(True)
         nothing = F.lit(None).cast("string")
-        findings = [rule.finding() for rule in self._rules] or [nothing]
-        self._is_valid = F.coalesce(*findings).isNull()
+        findings = F.array(nothing, *[F.when(broken, text) for broken, text in checks])
         # Drops the nulls of passed rules and repeated texts at once, and keeps the order.
-        self._errors = F.array_except(F.array(*findings), F.array(nothing))
+        self._errors = F.array_except(findings, F.array(nothing))
 
-    def check_against(self, rows: DataFrame) -> None:
-        """Raise `ContractError` if a rule could not run on rows like these. Reads no data."""
+    def check_fits(self, contract: Contract, spark: SparkSession) -> None:
+        """Raise `ContractError` if a rule could not run on a contract's rows. Reads no feed."""
+        patterns = [rule.settings["pattern"] for rule in self._rules if rule.kind is REGEX]
         try:
-            self.valid(rows)
-            for rule in self._rules:
-                if rule.kind is REGEX:
-                    rows.sparkSession._jvm.java.util.regex.Pattern.compile(rule.settings["pattern"])
+            self.valid(empty_frame(spark, contract.bronze_schema))
+            for pattern in patterns:
+                # Spark itself would compile a pattern only once it has a value to match.
+                spark._jvm.java.util.regex.Pattern.compile(pattern)
         except (AnalysisException, IllegalArgumentException) as error:
-            raise ContractError(str(error).partition(";\n")[0]) from error
+            complaint = str(error).partition(";\n")[0]
+            raise ContractError(f"{contract.dataset}: {complaint}") from error
 
     def with_errors(self, rows: DataFrame, name: str = ERRORS) -> DataFrame:
         """All rows, each with the distinct texts of the rules it breaks, in rule order."""
@@ -55,7 +62,7 @@ class Validator:
 
     def invalid(self, rows: DataFrame) -> DataFrame:
         """The rows that break any rule, with their `_errors`."""
-        return self._apply(rows, keep=~self._is_valid, added={ERRORS: self._errors})
+        return self._apply(rows, keep=self._is_invalid, added={ERRORS: self._errors})
 
     def _apply(
         self, rows: DataFrame, keep: Column | None = None, added: dict[str, Column] | None = None
@@ -71,3 +78,11 @@ class Validator:
             if added:
                 checked = checked.withColumns(added)
         return checked.drop(*helpers) if helpers else checked
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Join conditions with OR as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])

@@ -1,180 +1,101 @@
-"""Loading one batch of a dataset's files.
+"""A batch: files of any number of datasets that are registered and committed together.
 
-However many files a batch has, they are parsed in one scan and stored by a fixed number of
-writes. The effect is still that of taking them one by one in path order: every file has a run
-id of its own and succeeds or fails on its own.
+Finding the pending files takes one scan of the registry, and logging a batch one write per kind
+of entry, however many datasets and files there are. In between, datasets load side by side.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
+from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.columns import CORRUPT_RECORD, INGEST_TS, RUN_ID, SOURCE_FILE
-from feedgate.contracts.model import ReadMode, WriteMode
-from feedgate.errors import SchemaConflict
-from feedgate.functions.names import quoted
-from feedgate.operators.frames import count_by
-from feedgate.operators.joins import lookup_join
-from feedgate.plans.isolation import JOB_FAILURES, failure_message, read_failures
+from feedgate.columns import RUN_ID
+from feedgate.operators.frames import count_by, union_all
+from feedgate.operators.registry import FILE_KEY, new_attempts
 from feedgate.plans.layers import Layers
+from feedgate.plans.load import DatasetLoad, Loaded
+from feedgate.session import run_concurrently
+from feedgate.sources.batching import in_batches
 from feedgate.sources.landing import Landing
-from feedgate.storage.ledger import Ledger
-from feedgate.storage.scratch import Pinned, pin, staging
+from feedgate.storage.ledger import ATTEMPT_COLUMNS, REGISTRY, Ledger
+from feedgate.storage.scratch import Pinned, Stage, pin, staging
 
-logger = logging.getLogger(__name__)
 
-ATTEMPT_COLUMNS = ("run_id", "dataset", "file_path", "file_name", "file_size")
-
-
-class BatchLoad:
+class Batch:
     """One attempt at each of some files: `store` their rows, then `commit` them.
 
     Until the commit the rows are hidden from `Layers.committed` and the files stay pending, so
     a run may die at any point.
     """
 
-    def __init__(self, layers: Layers, landing: Landing, attempts: Pinned, stop_on_failure: bool):
-        self._layers = layers
-        self._contract = layers.contract
-        self._ledger = Ledger(layers.store)
+    def __init__(
+        self, datasets: Sequence[Layers], landing: Landing, attempts: Pinned, stop_on_failure: bool
+    ):
+        self._datasets = {layers.contract.dataset: layers for layers in datasets}
         self._landing = landing
         self._attempts = attempts
         self._stop_on_failure = stop_on_failure
-        self._started_at = datetime.now(UTC)
-        self._registered = False
+        self._ledger = Ledger(datasets[0].store)
 
     def store(self) -> Pinned:
-        """Write Bronze, Silver and Quarantine, and return the outcome of each attempt."""
-        contract = self._contract
-        try:
-            self._check_tables()
-            if contract.write_mode == WriteMode.ERROR and self._layers.bronze.exists():
-                return self._give_up(self._refusal())
-            if contract.write_mode == WriteMode.APPEND and contract.read_mode != ReadMode.FAILFAST:
-                return self._store_directly()
-            return self._store_screened()
-        except (*JOB_FAILURES, SchemaConflict) as error:
-            logger.error("Loading %s failed: %s", contract.dataset, failure_message(error))
-            return self._give_up(failure_message(error))
+        """Register the attempts, write Bronze, Silver and Quarantine, and return the outcomes."""
+        spark = self._landing.spark
+        shares, _ = run_concurrently(spark, [self._bytes_per_dataset, self._register_all])
+        with staging(spark) as stage:
+            loads = [partial(self._load, dataset, size, stage) for dataset, size in shares]
+            return _outcomes(run_concurrently(spark, loads))
 
     def commit(self, outcomes: Pinned) -> None:
-        self._ledger.record_outcomes(outcomes.frame, outcomes.metrics["failed_files"] > 0)
-
-    def _check_tables(self) -> None:
-        layers, contract = self._layers, self._contract
-        if contract.write_mode == WriteMode.APPEND:
-            layers.bronze.check_accepts(contract.bronze_schema)
-        layers.silver.check_accepts(contract.bronze_schema)
-        layers.quarantine.check_accepts(contract.quarantine_schema)
-
-    def _store_directly(self) -> Pinned:
-        """Bronze takes every row, so it doubles as the parsed copy that later steps read."""
-        self._register()
-        return self._distribute(self._parse_into(self._layers.bronze.append))
-
-    def _store_screened(self) -> Pinned:
-        """Which rows Bronze takes depends on what the files hold, so they are staged first."""
-        with staging(self._layers.store.spark) as stage:
-            parsed = self._parse_into(stage)
-            if self._contract.read_mode == ReadMode.FAILFAST:
-                self._fail_malformed_files(parsed)
-            if self._contract.write_mode == WriteMode.ERROR:
-                self._fail(F.when(F.col("file_path") > self._sound_path(F.min), self._refusal()))
-            self._register()
-            sound = self._sound().select(**{RUN_ID: "run_id"})
-            rows = lookup_join(parsed, sound, [RUN_ID], "left_semi").selectExpr(
-                *map(quoted, self._contract.bronze_schema.names)
-            )
-            self._write_bronze(rows)
-            return self._distribute(rows)
-
-    def _parse_into(self, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write the parsed files; if that fails, once more without those that cannot be read."""
-        try:
-            return write(self._parse(self._sound()))
-        except JOB_FAILURES:
-            logger.warning("Looking for unreadable files of %s", self._contract.dataset)
-        self._fail(read_failures(self._parse, self._sound()))
-        return write(self._parse(self._sound()))
-
-    def _parse(self, attempts: Pinned) -> DataFrame:
-        records = self._landing.records(self._contract, attempts)
-        fields = [quoted(name) for name in records.columns if name not in (SOURCE_FILE, RUN_ID)]
-        loaded_at = f"TIMESTAMP '{self._started_at.isoformat()}' AS {INGEST_TS}"
-        return records.selectExpr(*fields, SOURCE_FILE, loaded_at, RUN_ID)
-
-    def _write_bronze(self, rows: DataFrame) -> None:
-        bronze, mode = self._layers.bronze, self._contract.write_mode
-        if mode == WriteMode.APPEND:
-            bronze.append(rows)
-        elif mode == WriteMode.OVERWRITE or not bronze.exists():
-            # Each file overwrites the one before; under the guards, the first creates the table.
-            survivor = self._sound_path(F.max if mode == WriteMode.OVERWRITE else F.min)
-            if survivor is not None:
-                bronze.replace(rows.where(F.col(SOURCE_FILE) == survivor))
-
-    def _distribute(self, rows: DataFrame) -> Pinned:
-        rejected = self._layers.distribute(rows)
-        counts = count_by(RUN_ID, record_count=rows, invalid_count=rejected)
-        counted = self._attempts.frame.join(counts, F.expr(f"run_id = {RUN_ID}"), "left")
-        return _outcomes(counted.drop(RUN_ID).fillna(0, ["record_count", "invalid_count"]))
-
-    def _give_up(self, message: str) -> Pinned:
-        self._fail(F.lit(message))
-        self._register()
-        zeros = ("0L AS record_count", "0L AS invalid_count")
-        return _outcomes(self._attempts.frame.selectExpr("*", *zeros))
-
-    def _fail_malformed_files(self, parsed: DataFrame) -> None:
-        message = F.format_string(
-            "Mode FAILFAST met %d malformed record(s), such as: %s",
-            F.count(CORRUPT_RECORD),
-            F.min(CORRUPT_RECORD),
-        )
-        malformed = (
-            parsed.where(f"{CORRUPT_RECORD} IS NOT NULL")
-            .groupBy(F.col(RUN_ID).alias("run_id"))
-            .agg(message.alias("malformed"))
-        )
-        self._fail(F.col("malformed"), self._attempts.frame.join(malformed, "run_id", "left"))
-
-    def _fail(self, reason: Column, attempts: DataFrame | None = None) -> None:
-        """Fail the attempts that have a reason; a strict run drops all after the first of them."""
-        attempts = self._attempts.frame if attempts is None else attempts
-        marked = attempts.select(*ATTEMPT_COLUMNS, F.coalesce("failure", reason).alias("failure"))
-        self._attempts = pin(marked, first=F.expr("min(if(failure IS NULL, NULL, file_path))"))
-        first_failed = self._attempts.metrics["first"]
-        if self._stop_on_failure and first_failed is not None:
-            self._attempts = self._attempts.where(F.col("file_path") <= first_failed)
-
-    def _register(self) -> None:
-        if not self._registered:
+        """Log the outcomes. With that, readers see the rows of the successful attempts."""
+        self._ledger.record_outcomes(outcomes.frame, outcomes.metrics["failures"] > 0)
+
+    def _bytes_per_dataset(self) -> list[tuple[str, int]]:
+        """The datasets that have files in this batch, the one with the most to read first."""
+        if len(self._datasets) == 1:
+            return [(dataset, self._attempts.metrics["listed_bytes"]) for dataset in self._datasets]
+        sizes = self._attempts.frame.groupBy("dataset").sum("file_size").collect()
+        return sorted(sizes, key=itemgetter(1), reverse=True)
+
+    def _register_all(self) -> None:
+        if not self._stop_on_failure:
             self._ledger.record_start(self._attempts.frame)
-            self._registered = True
-
-    def _sound(self) -> Pinned:
-        return self._attempts.where("failure IS NULL")
-
-    def _sound_path(self, pick: Callable[[str], Column]) -> str | None:
-        return self._sound().frame.agg(pick("file_path")).first()[0]
-
-    def _refusal(self) -> str:
-        return f"{self._contract.bronze_table} already exists and the write mode is error"
-
 
-def _outcomes(counted: DataFrame) -> Pinned:
-    return pin(
-        counted,
-        processed_files=F.expr("count_if(failure IS NULL)"),
-        failed_files=F.count("failure"),
-        records=F.sum("record_count"),
-        invalid_records=F.sum("invalid_count"),
-        first_failure=F.expr(
-            "min_by(concat(file_path, ': ', failure), if(failure IS NULL, NULL, file_path))"
-        ),
-    )
+    def _load(self, dataset: str, listed_bytes: int, stage: Stage) -> Loaded:
+        layers, share = self._datasets[dataset], self._attempts.where(F.col("dataset") == dataset)
+        load = DatasetLoad(layers, self._landing, share, listed_bytes, stage, self._stop_on_failure)
+        load.screen()
+        if self._stop_on_failure:
+            # Only now is it known which files come after a failure and are not to be attempted.
+            self._ledger.record_start(load.attempts.frame)
+        return load.write()
+
+
+def pending_batches(
+    datasets: Sequence[Layers], landing: Landing, stop_on_failure: bool = False
+) -> Iterator[Batch]:
+    """Give each pending file of these datasets of one store a fresh run id, batch by batch."""
+    if not datasets:
+        return
+    contracts = [layers.contract for layers in datasets]
+    is_concerned = F.col("dataset").isin([contract.dataset for contract in contracts])
+    registry = Ledger(datasets[0].store).read(REGISTRY).where(is_concerned)
+    reloading = [contract.dataset for contract in contracts if contract.load_redeliveries]
+    attempts = new_attempts(landing.data_files(contracts), registry, reloading)
+    untried = attempts.selectExpr(*ATTEMPT_COLUMNS, "string(NULL) AS failure")
+    for files in in_batches(untried, landing.batch_limits, F.concat_ws("\0", *FILE_KEY)):
+        if files.rows:
+            yield Batch(datasets, landing, files, stop_on_failure)
+
+
+def _outcomes(loads: Sequence[Loaded]) -> Pinned:
+    """Count each attempt's rows as they were stored, from their run ids alone."""
+    counts = count_by(
+        RUN_ID,
+        record_count=union_all(load.records.select(RUN_ID) for load in loads),
+        invalid_count=union_all(load.rejected.select(RUN_ID) for load in loads),
+    ).withColumnRenamed(RUN_ID, "run_id")
+    counted = union_all(load.attempts for load in loads).join(counts, "run_id", "left")
+    return pin(counted.fillna(0, ["record_count", "invalid_count"]), failures=F.count("failure"))

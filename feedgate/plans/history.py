@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedgate.functions.names import quoted
-from feedgate.operators.history import HistorySpec, build_history, observations
-from feedgate.operators.joins import lookup_join, null_safe_join
+from feedgate.operators.frames import union_labelled
+from feedgate.operators.history import HistorySpec, observations, reports, versions
+from feedgate.operators.joins import lookup_join
 from feedgate.storage.scratch import checkpointed, pin
 from feedgate.storage.tables import Store
 
@@ -32,14 +33,17 @@ class HistoryTable:
         Merging a batch twice, or again after a stop, changes nothing further.
         """
         spec = self._spec
+        batch = reports(rows, spec)
         if not self._versions.exists():
-            self._observations.append(observations(rows, spec))
-            self._versions.replace(build_history(self._observations.read(), spec))
+            observed = self._observations.replace(observations(batch, spec))
+            self._versions.replace(versions(observed, spec))
             return
-        batch = checkpointed(observations(rows, spec))
         keys = pin(batch.selectExpr(*map(quoted, spec.keys)).distinct())
         earlier = lookup_join(self._observations.read(batch.schema), keys, spec.keys, "left_semi")
-        added = self._observations.append(null_safe_join(batch, earlier, batch.columns, "left_anti"))
-        reworked = build_history(earlier.unionByName(added), spec)
+        # Of two equal reports the stored one wins, so nothing is stored twice.
+        contenders = union_labelled("_is_stored", {True: earlier, False: batch})
+        observed = checkpointed(observations(contenders, spec))
+        self._observations.append(observed.where("NOT _is_stored").drop("_is_stored"))
+        reworked = versions(observed, spec)
         untouched = lookup_join(self._versions.read(reworked.schema), keys, spec.keys, "left_anti")
         self._versions.replace(untouched.unionByName(reworked))

@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from feedgate.contracts.loading import MetadataFolder
 from feedgate.contracts.model import Contract
 from feedgate.contracts.rules import RuleKind
-from feedgate.errors import ContractError, IngestionError
-from feedgate.operators.frames import empty_frame
-from feedgate.operators.registry import pending
-from feedgate.plans.batch import ATTEMPT_COLUMNS, BatchLoad
+from feedgate.plans.archive import archive_files
+from feedgate.plans.batch import pending_batches
 from feedgate.plans.layers import Layers
+from feedgate.plans.results import DatasetResult, IngestionError, summarise
 from feedgate.session import run_concurrently
 from feedgate.sources.folders import FolderLanding
 from feedgate.sources.landing import Landing
-from feedgate.storage.ledger import REGISTRY, Ledger
-from feedgate.storage.scratch import Pinned, pin
 from feedgate.storage.tables import Store
 
 logger = logging.getLogger(__name__)
@@ -29,32 +23,6 @@ logger = logging.getLogger(__name__)
 RUN_MODES = ("ALL", "ONE")
 
 
-@dataclass
-class DatasetResult:
-    """What one run did for one dataset. The system tables have the details per file."""
-
-    dataset: str
-    processed_files: int = 0
-    failed_files: int = 0
-    records: int = 0
-    invalid_records: int = 0
-    first_failure: str | None = None
-
-    def add(
-        self,
-        processed_files: int = 0,
-        failed_files: int = 0,
-        records: int = 0,
-        invalid_records: int = 0,
-        first_failure: str | None = None,
-    ) -> None:
-        self.processed_files += processed_files
-        self.failed_files += failed_files
-        self.records += records
-        self.invalid_records += invalid_records
-        self.first_failure = self.first_failure or first_failure
-
-
 def run(
     metadata: MetadataFolder,
     landing: Landing,
@@ -94,62 +62,22 @@ def ingest(
     """
     if archive and not isinstance(landing, FolderLanding):
         raise ValueError("Only the files of a FolderLanding can be archived")
-    checked = run_concurrently(store.spark, [partial(_checked, c, store) for c in contracts])
-    loads = [partial(_load, layers, landing, archive, stop_on_failure) for layers in checked]
-    if not stop_on_failure:
-        return run_concurrently(store.spark, loads)
-    results = []
-    for load in loads:
-        results.append(load())
-        if results[-1].failed_files:
-            raise IngestionError(results)
-    return results
-
-
-def pending_batches(
-    layers: Layers, landing: Landing, stop_on_failure: bool = False
-) -> Iterator[BatchLoad]:
-    """Give each pending file of a dataset a fresh run id, and group the files into batches."""
-    contract = layers.contract
-    registry = Ledger(layers.store).read(REGISTRY).where(F.col("dataset") == contract.dataset)
-    files = pending(landing.data_files([contract]), registry).withColumn("run_id", F.expr("uuid()"))
-    attempts = pin(files.selectExpr(*ATTEMPT_COLUMNS, "string(NULL) AS failure"))
-    for batch in landing.batches(attempts):
-        yield BatchLoad(layers, landing, batch, stop_on_failure)
-
-
-def _checked(contract: Contract, store: Store) -> Layers:
-    """A dataset's layers, once Spark has agreed that its rules fit its columns."""
-    layers = Layers(contract, store)
-    try:
-        layers.validator.check_against(empty_frame(store.spark, contract.bronze_schema))
-    except ContractError as error:
-        raise ContractError(f"{contract.dataset}: {error}") from error
-    return layers
-
-
-def _load(layers: Layers, landing: Landing, archive: bool, stop_on_failure: bool) -> DatasetResult:
-    result = DatasetResult(layers.contract.dataset)
-    for batch in pending_batches(layers, landing, stop_on_failure):
-        outcomes = batch.store()
-        batch.commit(outcomes)
-        result.add(**outcomes.metrics)
-        if archive and layers.contract.archive_folder:
-            _archive(layers, landing, outcomes, result)
-        if stop_on_failure and result.failed_files:
-            break
-    logger.log(logging.WARNING if result.failed_files else logging.INFO, "%s", result)
-    return result
-
-
-def _archive(
-    layers: Layers, landing: FolderLanding, outcomes: Pinned, result: DatasetResult
-) -> None:
-    """Move committed files. A failed move is logged, but its file stays processed."""
-    committed = outcomes.where("failure IS NULL").select(*ATTEMPT_COLUMNS)
-    unmoved = landing.archive(layers.contract, committed.frame)
-    if unmoved.rows:
-        failures = unmoved.frame.selectExpr("*", "0 AS record_count", "0 AS invalid_count")
-        Ledger(layers.store).record_outcomes(failures, any_failed=True)
-        first = failures.agg(F.min_by("failure", "file_path")).first()[0]
-        result.add(failed_files=unmoved.rows, first_failure=first)
+    datasets = [Layers(contract, store) for contract in contracts]
+    run_concurrently(store.spark, [layers.check_rules for layers in datasets])
+    results = {contract.dataset: DatasetResult(contract.dataset) for contract in contracts}
+    groups = [[layers] for layers in datasets] if stop_on_failure else [datasets]
+    for group in groups:
+        for batch in pending_batches(group, landing, stop_on_failure):
+            outcomes = batch.store()
+            _, reports = run_concurrently(
+                store.spark, [partial(batch.commit, outcomes), partial(summarise, outcomes.frame)]
+            )
+            if archive:
+                committed = outcomes.frame.where("failure IS NULL")
+                reports += archive_files(committed, contracts, landing, store)
+            for report in reports:
+                logger.log(logging.WARNING if report.failed_files else logging.INFO, "%s", report)
+                results[report.dataset] += report
+            if stop_on_failure and any(report.failed_files for report in reports):
+                raise IngestionError(list(results.values()))
+    return list(results.values())

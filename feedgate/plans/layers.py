@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from feedgate.columns import INGEST_TS
 from feedgate.contracts.model import Contract, SilverMode
 from feedgate.operators.dedup import dedup_by_contract
-from feedgate.operators.merge import rows_with_new_keys, upsert
+from feedgate.operators.frames import conformed
+from feedgate.operators.merge import rows_with_new_keys
 from feedgate.operators.registry import committed_attempts, committed_rows
 from feedgate.operators.validation import Validator
+from feedgate.plans.current import CurrentTable
 from feedgate.session import run_concurrently
 from feedgate.storage.ledger import REGISTRY, Ledger
 from feedgate.storage.tables import Store
@@ -45,6 +47,16 @@ class Layers:
         order = dict.fromkeys([self.contract.dedup_order_col, INGEST_TS, *fields])
         return [name for name in order if name not in self.contract.dedup_keys]
 
+    @property
+    def current(self) -> CurrentTable:
+        """Silver as a table of the latest row per dedup key, for feeds that are upserted."""
+        keys, defer_below = self.contract.dedup_keys, self.contract.defer_merges_below
+        return CurrentTable(self.silver, keys, self.merge_order, defer_below)
+
+    def check_rules(self) -> None:
+        """Raise `ContractError` unless Spark agrees that the contract's rules fit its columns."""
+        self.validator.check_fits(self.contract, self.store.spark)
+
     def stored(self, layer: Layer, all_columns: bool = False) -> DataFrame:
         """Every row of a layer, committed or not; none if nothing has been written.
 
@@ -63,11 +75,16 @@ class Layers:
         A merged Silver table is not filtered, because merging a file twice changes nothing.
         """
         attempts = committed_attempts(Ledger(self.store).read(REGISTRY), self.contract.dataset)
-        views = {layer: self.stored(layer) for layer in Layer}
-        for layer, rows in views.items():
-            if layer != Layer.SILVER or self.contract.silver_mode == SilverMode.APPEND:
-                views[layer] = committed_rows(rows, attempts)
-        return views
+        mode = self.contract.silver_mode
+
+        def view(layer: Layer) -> DataFrame:
+            if layer != Layer.SILVER or mode == SilverMode.APPEND:
+                return committed_rows(self.stored(layer), attempts)
+            if mode == SilverMode.UPSERT and self.silver.exists():
+                return conformed(self.current.read(), self.contract.bronze_schema)
+            return self.stored(layer)
+
+        return {layer: view(layer) for layer in Layer}
 
     def distribute(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Validate Bronze rows into Silver and Quarantine; returns the stored rejects."""
@@ -86,10 +103,9 @@ class Layers:
         contract = self.contract
         if contract.silver_mode == SilverMode.APPEND:
             self.silver.append(dedup_by_contract(valid, contract), write_id)
-            return
-        target = self.stored(Layer.SILVER, all_columns=contract.silver_mode == SilverMode.UPSERT)
-        merge = (target, valid, contract.dedup_keys, self.merge_order)
-        if contract.silver_mode == SilverMode.INSERT_NEW:
-            self.silver.append(rows_with_new_keys(*merge), write_id)
+        elif contract.silver_mode == SilverMode.INSERT_NEW:
+            held = self.stored(Layer.SILVER)
+            new = rows_with_new_keys(held, valid, contract.dedup_keys, self.merge_order)
+            self.silver.append(new, write_id)
         else:
-            self.silver.replace(upsert(*merge), write_id)
+            self.current.merge(valid, write_id)

@@ -52,7 +52,7 @@ def _run_reports(
 
 def _drift_reports(contracts: Sequence[Contract], landing: Landing) -> dict[str, DataFrame]:
     reports = {}
-    if headed := [c for c in contracts if c.file_format == FileFormat.DELIMITED and c.header]:
+    if headed := [c for c in contracts if c.has_header]:
         reports["header_drift"] = drift.header_drift(landing, headed)
     if fixed := [c for c in contracts if c.file_format == FileFormat.FIXED]:
         reports["record_length_drift"] = drift.record_length_drift(landing, fixed)

@@ -1,20 +1,23 @@
-"""Applying a changed contract to rows that are already stored."""
+"""Reworking rows that are already stored. No run may write to the dataset meanwhile."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from feedgate.columns import ERRORS
+from feedgate.columns import ERRORS, RUN_ID
 from feedgate.contracts.model import SilverMode
 from feedgate.functions.names import quoted
 from feedgate.operators.dedup import dedup_by_contract, latest_per_key
 from feedgate.operators.frames import empty_frame, union_all
 from feedgate.operators.joins import lookup_join
-from feedgate.operators.registry import committed_attempts, committed_rows
+from feedgate.operators.registry import abandoned_attempts, committed_attempts, committed_rows
 from feedgate.plans.layers import Layer, Layers
 from feedgate.session import run_concurrently
 from feedgate.storage.ledger import REGISTRY, Ledger
-from feedgate.storage.scratch import pin
+from feedgate.storage.scratch import Pinned, pin
+from feedgate.storage.tables import Table
 
 
 def rebuild(layers: Layers) -> DataFrame:
@@ -57,6 +60,28 @@ def replay_quarantine(layers: Layers) -> None:
     layers.quarantine.replace(layers.validator.invalid(held))
 
 
+def purge_abandoned(layers: Layers) -> None:
+    """Rewrite the layers without the rows of failed, stopped and outraced attempts.
+
+    Afterwards even readers who do not consult the registry see each file once. Rows whose run id
+    the registry does not know stay. So does a merged Silver table, where a retry adds nothing
+    and the abandoned attempt's row may be the only one of its key.
+    """
+    contract = layers.contract
+    abandoned = abandoned_attempts(Ledger(layers.store).read(REGISTRY), contract.dataset)
+    tables = [layers.bronze, layers.quarantine]
+    if contract.silver_mode == SilverMode.APPEND:
+        tables.append(layers.silver)
+    purges = [partial(_purge, table, abandoned) for table in tables if table.exists()]
+    run_concurrently(layers.store.spark, purges)
+
+
+def _purge(table: Table, abandoned: Pinned) -> None:
+    rows = table.read()
+    if not lookup_join(rows.select(RUN_ID), abandoned, [RUN_ID], "left_semi").isEmpty():
+        table.replace(lookup_join(rows, abandoned, [RUN_ID], "left_anti"))
+
+
 def _not_yet_in_silver(released: DataFrame, layers: Layers) -> DataFrame:
     # Equal rows of one attempt pass or fail together, so Silver has all copies of a row or none.
     if not layers.silver.exists():

@@ -6,6 +6,7 @@ import json
 from dataclasses import dataclass
 
 from feedgate.contracts.starters import Deployment, starter_documents
+from feedgate.storage.files import Files
 from feedgate.storage.ledger import Ledger
 from feedgate.storage.tables import Store
 
@@ -23,10 +24,11 @@ def set_up(store: Store, metadata_folder: str, deployment: Deployment | None = N
 
     Nothing that exists is changed, so it is safe to run with every deployment.
     """
-    store.files.make_folder(metadata_folder)
+    files = Files(store.spark)
+    files.make_folder(metadata_folder)
     written = []
     for dataset, document in starter_documents(deployment or Deployment()).items():
         path = f"{metadata_folder.rstrip('/')}/{dataset}.json"
-        if store.files.create_text(path, json.dumps(document, indent=2) + "\n"):
+        if files.create_text(path, json.dumps(document, indent=2) + "\n"):
             written.append(path)
     return SetupResult(written, Ledger(store).create_missing())

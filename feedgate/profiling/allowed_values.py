@@ -58,4 +58,5 @@ def learn_value_sets(counts: DataFrame, percent: int = 98, max_values: int = 20)
 
 def as_validation() -> Column:
     """A row of `learn_value_sets` as JSON that can be pasted into a contract's `validations`."""
-    return F.expr("to_json(named_struct('col', column_name, 'rule', 'in', 'values', allowed_values))")
+    rule = F.expr("named_struct('col', column_name, 'rule', 'in', 'values', allowed_values)")
+    return F.to_json(rule)

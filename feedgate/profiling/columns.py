@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from feedgate.columns import INGEST_TS
 from feedgate.functions.instants import utc_date
-from feedgate.functions.names import column, quoted
+from feedgate.functions.names import column
 from feedgate.operators.frames import union_labelled
 
 # A key sketch is exact up to 2^14 keys; beyond that its standard error is under one percent.
@@ -42,17 +42,16 @@ def key_cardinality(bronze: Mapping[str, DataFrame], keys: Mapping[str, str]) ->
     Theta sketches depend only on the set of keys, not on their order or repeats, and the
     months' sketches merge into the total without a second scan.
     """
-    hashed = {
-        dataset: rows.select(
-            F.trunc(utc_date(INGEST_TS), "month").alias("month"),
-            F.expr(f"nvl2({quoted(keys[dataset])}, xxhash64({quoted(keys[dataset])}), NULL) AS key"),
-        )
-        for dataset, rows in bronze.items()
-    }
+
+    def hashed(rows: DataFrame, key: Column) -> DataFrame:
+        month = F.trunc(utc_date(INGEST_TS), "month").alias("month")
+        return rows.select(month, F.when(key.isNotNull(), F.xxhash64(key)).alias("key"))
+
+    tables = {dataset: hashed(rows, column(keys[dataset])) for dataset, rows in bronze.items()}
     months = (
-        union_labelled("dataset", hashed)
+        union_labelled("dataset", tables)
         .groupBy("dataset", "month")
-        .agg(F.expr("count(1) AS rows"), F.expr(f"theta_sketch_agg(key, {_SKETCH_LOG_SIZE}) AS keys"))
+        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("key", _SKETCH_LOG_SIZE).alias("keys"))
     )
     estimate = f"theta_sketch_estimate(theta_union_agg(keys, {_SKETCH_LOG_SIZE}))"
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts.model import FileFormat
+from feedgate.functions.names import quoted
 from feedgate.functions.text import QUOTED_RUN, split_cells, unquote, without_byte_order_mark
 from feedgate.operators.lines import first_lines
 from feedgate.storage.scratch import pin
@@ -25,7 +26,8 @@ _MIN_OPEN_QUOTES = 0.02
 # JSON keys that fewer objects have are taken for drift rather than for fields.
 _MIN_KEY_SUPPORT = 0.5
 
-_COLUMN_NAME = re.compile(r"[^\W\d][\w .-]*")
+# A name starts with a letter. With three digits in a row it is more likely an id in a record.
+_COLUMN_NAME = re.compile(r"(?!.*\d{3})[^\W\d][\w .-]*")
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def header_names(lines: DataFrame, dialect: Dialect) -> list[str] | None:
     firsts = first_lines(lines).groupBy(F.transform(cells, unquote).alias("cells")).count()
     texts = [cell.strip() for cell in firsts.orderBy(F.desc("count"), "cells").first().cells]
     names = [re.sub(r"\W+", "_", text).strip("_").lower() for text in texts]
-    are_names = all(_COLUMN_NAME.fullmatch(text) and not re.search(r"\d{3}", text) for text in texts)
+    are_names = all(map(_COLUMN_NAME.fullmatch, texts))
     return names if are_names and all(names) and len(set(names)) == len(names) else None
 
 
@@ -86,7 +88,8 @@ def json_names(objects: DataFrame) -> list[str]:
     """The top-level keys that most of the JSON texts in `text` have, in their usual order."""
     shapes = objects.groupBy(F.array_distinct(F.json_object_keys("text")).alias("keys")).count()
     # A null key stands for the object itself, so one pass also counts the objects.
-    keys = shapes.selectExpr("count", "posexplode(array_prepend(keys, string(NULL))) AS (place, key)")
+    listed = "posexplode(array_prepend(keys, string(NULL))) AS (place, key)"
+    keys = shapes.selectExpr("count", listed)
     counted = pin(
         keys.groupBy("key").agg(
             F.expr("sum(count) AS objects"), F.expr("sum(place * count) / sum(count) AS place")
@@ -102,10 +105,12 @@ def _vote(lines: DataFrame) -> dict[str, Any]:
     """Per feature: its `usual` value other than 0, the lines `agreeing`, and all that have one."""
     features = _line_features()
     measured = lines.select(*[value.cast("int").alias(name) for name, value in features.items()])
-    counts = measured.unpivot([], None, "feature", "value").where("value > 0")
+    alike = measured.groupBy(*map(quoted, features)).count()
     votes = (
-        counts.groupBy("feature", "value")
-        .count()
+        alike.unpivot("count", None, "feature", "value")
+        .where("value > 0")
+        .groupBy("feature", "value")
+        .agg(F.sum("count").alias("count"))
         .groupBy("feature")
         .agg(
             F.expr("max(struct(count, value)).value AS usual"),
@@ -118,17 +123,20 @@ def _vote(lines: DataFrame) -> dict[str, Any]:
 
 def _line_features() -> dict[str, Column]:
     line = F.col("line_text")
-    bare = F.regexp_replace(line, QUOTED_RUN, "")
+    bare = F.when(line.contains('"'), F.regexp_replace(line, QUOTED_RUN, "")).otherwise(line)
+    is_object = F.ltrim(line).startswith("{") & F.rtrim(line).endswith("}")
+    is_undecodable = ~F.is_valid_utf8(line) | line.contains("\ufffd")
 
     def occurrences(text: Column, character: str) -> Column:
-        return F.length(text) - F.length(F.replace(text, F.lit(character)))
+        found = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+        return F.when(~is_object, found)
 
     return {
         "length": F.length(line),
-        "json_object": line.rlike(r"\A\s*\{") & F.json_object_keys(line).isNotNull(),
-        "json_fragment": line.rlike(r'\A\s*(?:[\[\]{},\s]++\z|"[^"]*"\s*:|\[\s*\{)'),
+        "json_object": is_object,
+        "json_fragment": line.rlike(r'\A\s*(?:[\[\]{},\s]++\z|"[^"]*"\s*:|\[\s*\{|\{\s*")'),
         "open_quote": occurrences(F.replace(line, F.lit('\\"')), '"') % 2,
-        "non_ascii": line.rlike(r"[^\x00-\x7f]"),
-        "undecodable": line.rlike("\ufffd"),
+        "non_ascii": (F.octet_length(line) != F.length(line)) | is_undecodable,
+        "undecodable": is_undecodable,
         **{delimiter: occurrences(bare, delimiter) for delimiter in DELIMITERS},
     }

@@ -27,7 +27,14 @@ from feedgate.operators.validation import IS_VALID, Validator
 from feedgate.profiling.allowed_values import learn_value_sets
 from feedgate.profiling.dialect import Dialect, header_names, json_names, sniff
 from feedgate.profiling.layout import find_slices
-from feedgate.profiling.types import ISO_DATE, PLAIN_TYPES, TIME_OF_DAY, fits, propose_types
+from feedgate.profiling.types import (
+    ISO_DATE,
+    PLAIN_TYPES,
+    STARTS_LIKE_NUMBER,
+    TIME_OF_DAY,
+    fits,
+    propose_types,
+)
 from feedgate.sources.landing import Landing, is_data_file
 from feedgate.sources.parsing import json_elements
 from feedgate.storage.scratch import checkpointed
@@ -53,6 +60,7 @@ _CANDIDATE_TYPES = {
     "flag": fits("(?i:t|true|y|yes|1|f|false|n|no|0)"),
     "email": fits(EMAIL_PATTERN),
 }
+_IS_NUMBER = fits(r"[+-]?[0-9]{1,38}(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?", only_if=STARTS_LIKE_NUMBER)
 _SHAPE_CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
 
 
@@ -80,7 +88,7 @@ def feed_names(listing: DataFrame, deployment: Deployment | None = None) -> list
 def draft_contract(
     landing: Landing, dataset: str, deployment: Deployment | None = None
 ) -> Draft | None:
-    """Draft the contract of the files in a dataset's landing folder; None if they show no fields."""
+    """Draft a contract from the files in a dataset's landing folder; None without any fields."""
     document = (deployment or Deployment()).place(dataset)
     lines = landing.data_lines(document["landing_path"])
     dialect = sniff(lines)
@@ -124,7 +132,8 @@ def _structure(landing: Landing, folder: str, lines: DataFrame, dialect: Dialect
         settings["header"] = header is not None
         names = header or [f"field_{n}" for n in range(1, dialect.width + 1)]
     elif dialect.multiline:
-        names = json_names(landing.documents(folder).select(F.explode(json_elements()).alias("text")))
+        objects = landing.documents(folder).select(F.explode(json_elements()).alias("text"))
+        names = json_names(objects)
     else:
         names = json_names(lines.selectExpr("line_text AS text"))
     return settings | {"schema": [{"name": name, "type": "string"} for name in names]}
@@ -138,10 +147,11 @@ def _profile_fields(texts: DataFrame) -> Mapping[str, Row]:
     shape = F.mask("text", *map(F.lit, _SHAPE_CLASSES))
     summary = counts.groupBy("column_name").agg(F.sum("count").alias("record_count"))
     types = propose_types(filled, "column_name", _CANDIDATE_TYPES, _FIT_PERCENT, weight="count")
+    shapes = _usual(filled, shape, "shapes", percent=_PATTERN_PERCENT, max_values=1)
     summary = (
         summary.join(types, "column_name")
         .join(_usual(filled, F.col("text"), "codes"), "column_name", "left")
-        .join(_usual(filled, shape, "shapes", percent=_PATTERN_PERCENT, max_values=1), "column_name", "left")
+        .join(shapes, "column_name", "left")
         .join(_magnitudes(filled), "column_name", "left")
     )
     return {profile.column_name: profile for profile in summary.collect()}
@@ -151,15 +161,17 @@ def _usual(counts: DataFrame, value: Column, name: str, **coverage: int) -> Data
     values = counts.groupBy("column_name", value.alias("value")).agg(
         F.sum("count").alias("trained"), F.lit(0).alias("tested")
     )
-    return learn_value_sets(values, **coverage).selectExpr("column_name", f"allowed_values AS {name}")
+    usual = learn_value_sets(values, **coverage)
+    return usual.selectExpr("column_name", f"allowed_values AS {name}")
 
 
 def _magnitudes(counts: DataFrame) -> DataFrame:
     """Per field, powers of ten, or zero, between which nearly all of its numbers lie."""
+    magnitude = F.expr("nvl(sign(number) * pow(10, ceil(log10(abs(number)))), 0) AS bin")
     bins = (
-        counts.withColumn("number", F.expr("try_cast(text AS decimal(38, 10))"))
-        .where("number IS NOT NULL")
-        .groupBy("column_name", F.expr("nvl(sign(number) * pow(10, ceil(log10(abs(number)))), 0) AS bin"))
+        counts.where(_IS_NUMBER)
+        .withColumn("number", F.expr("try_cast(text AS double)"))
+        .groupBy("column_name", magnitude)
         .agg(F.sum("count").alias("count"))
     )
     field = Window.partitionBy("column_name")
@@ -212,8 +224,11 @@ def _rule(field: Document, profile: Row, is_key: bool) -> Document | None:
 
 def _shape_pattern(shape: str) -> str:
     """The pattern for a shape such as 'A999'."""
-    runs = [(_SHAPE_CLASSES.get(kind, re.escape(kind)), len(list(run))) for kind, run in groupby(shape)]
-    return "^" + "".join(kind if size == 1 else f"{kind}{{{size}}}" for kind, size in runs) + "$"
+    parts = []
+    for character, run in groupby(shape):
+        part, repeats = _SHAPE_CLASSES.get(character, literal_pattern(character)), len(list(run))
+        parts.append(part if repeats == 1 else f"{part}{{{repeats}}}")
+    return f"^{''.join(parts)}$"
 
 
 def _try_out(landing: Landing, document: Document) -> Draft:

@@ -7,13 +7,16 @@ on is no boundary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedgate.functions.text import literal_pattern
+
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
 _HOUR, _SIXTY = r"(?:[01]\d|2[0-3])", r"[0-5]\d"
 
@@ -29,21 +32,20 @@ TIME_FORMATS = {
     "yyyyMMdd": f"{_YEAR}{_MONTH}{_DAY}",
 }
 
-# Further signs that a position can show, as patterns that match there.
+# The signs that a position can show in the shape of a line, where 9 stands for any digit. Each
+# pattern starts at the character before the position.
 _SIGNS = {
-    "line_start": r"\A",
-    "blank": " ",
-    "break": r"(?<=[^ ]) |(?<=\d)\p{L}",
-    "mid_word": r"(?<=\p{L})\p{L}",
-    **TIME_FORMATS,
+    "blank": ". ",
+    "break": r"[^ ] |9\p{L}",
+    "mid_word": r"\p{L}\p{L}",
+    **{name: "." + literal_pattern(re.sub("[a-zA-Z]", "9", name)) for name in TIME_FORMATS},
 }
+_CONTEXT_LENGTH = 1 + max(map(len, TIME_FORMATS))
 
 _SOME_LINES = 0.05
 _MOST_LINES = 0.6
 _NEARLY_ALL_LINES = 0.995
 
-Evidence = Mapping[tuple[str, int], float]
-
 
 @dataclass(frozen=True)
 class Slice:
@@ -53,13 +55,18 @@ class Slice:
     length: int
     time_format: str | None = None
 
+    @property
+    def positions(self) -> range:
+        return range(self.start, self.start + self.length)
+
 
 def find_slices(lines: DataFrame, width: int) -> list[Slice]:
     """Cut a layout of the given width into fields, judging by all lines of that width."""
-    evidence = _evidence(lines.where(F.length("line_text") == width))
+    whole_lines = lines.where(F.length("line_text") == width)
+    shares = _shares_of_signs(whole_lines, width)
 
     def places(sign: str, share: float) -> set[int]:
-        return {at for at in range(1, width + 1) if evidence.get((sign, at), 0) >= share}
+        return {row.position for row in shares if row[sign] >= share}
 
     blank = places("blank", _NEARLY_ALL_LINES)
     cuts = places("break", _MOST_LINES) - places("mid_word", _SOME_LINES) | {1, width + 1}
@@ -67,9 +74,14 @@ def find_slices(lines: DataFrame, width: int) -> list[Slice]:
         # Nothing says to which neighbour unused positions belong, so each gets half.
         if cuts.isdisjoint([*gutter, gutter[-1] + 1]):
             cuts.add(gutter[len(gutter) // 2])
-    times = {time.start: time for time in _time_slices(evidence, width)}
-    for start, time in times.items():
-        cuts = cuts - set(range(start, start + time.length)) | {start, start + time.length}
+    shaped_like_times = [
+        Slice(start, len(time_format), time_format)
+        for time_format in TIME_FORMATS
+        for start in sorted(places(time_format, _MOST_LINES))
+    ]
+    times = {time.start: time for time in _real_times(whole_lines, shaped_like_times)}
+    for time in times.values():
+        cuts = cuts.difference(time.positions) | {time.start, time.positions.stop}
     return [
         times.get(start, Slice(start, end - start))
         for start, end in pairwise(sorted(cuts))
@@ -83,35 +95,42 @@ def _runs(places: set[int]) -> list[list[int]]:
     return [[at for _, at in run] for _, run in runs]
 
 
-def _time_slices(evidence: Evidence, width: int) -> list[Slice]:
-    found, taken = [], set()
-    for time_format in TIME_FORMATS:
-        for start in range(1, width + 1):
-            span = range(start, start + len(time_format))
-            if evidence.get((time_format, start), 0) >= _MOST_LINES and taken.isdisjoint(span):
-                found.append(Slice(start, len(time_format), time_format))
-                taken.update(span)
-    return found
-
+def _shares_of_signs(lines: DataFrame, width: int) -> list[Row]:
+    """One row per `position`, with the share of lines that show each sign there.
 
-def _evidence(lines: DataFrame) -> Evidence:
-    """The share of lines that show each sign at each position: at most signs times width rows."""
-    marks = F.posexplode(F.array(*map(_marks, _SIGNS.values()))).alias("sign", "marks")
-    counts = (
-        lines.select(marks)
-        .groupBy("sign", "marks")
+    Many lines have the same shape, and many shapes the same surroundings at a position, so the
+    patterns are matched against far fewer texts than there are lines.
+    """
+    shape = F.concat(F.lit(" "), F.mask("line_text", F.lit("a"), F.lit("a"), F.lit("9")))
+    contexts = (
+        lines.groupBy(shape.alias("shape"))
         .count()
-        .selectExpr("sign", "count", "posexplode(split(marks, '')) AS (offset, mark)")
-        .where("mark = '^'")
-        .groupBy("sign", "offset")
-        .sum("count")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(width))))
+        .groupBy("position", F.expr(f"substr(shape, position, {_CONTEXT_LENGTH}) AS context"))
+        .agg(F.sum("count").alias("lines"))
     )
-    names = list(_SIGNS)
-    seen = {(names[sign], offset + 1): count for sign, offset, count in counts.collect()}
-    return {place: count / seen["line_start", 1] for place, count in seen.items()}
 
+    def share(pattern: str) -> Column:
+        shows = F.col("context").rlike(rf"(?s)\A(?:{pattern})")
+        return F.sum(shows.cast("int") * F.col("lines")) / F.sum("lines")
 
-def _marks(pattern: str) -> Column:
-    """The line with '^' where a match starts and '.' elsewhere; most lines give the same marks."""
-    hits = F.regexp_replace("line_text", f"(?s)(?={pattern}).", "\n")
-    return F.translate(F.regexp_replace(hits, r"[^\n]", "."), "\n", "^")
+    signs = [share(pattern).alias(sign) for sign, pattern in _SIGNS.items()]
+    return contexts.groupBy("position").agg(*signs).collect()
+
+
+def _real_times(lines: DataFrame, candidates: Sequence[Slice]) -> list[Slice]:
+    """The candidates that mostly hold plausible values and overlap no earlier one that does."""
+    if not candidates:
+        return []
+
+    def share(candidate: Slice) -> Column:
+        cell = F.substring("line_text", candidate.start, candidate.length)
+        return F.avg(cell.rlike(rf"\A{TIME_FORMATS[candidate.time_format]}").cast("int"))
+
+    found, taken = [], set()
+    shares = lines.agg(*map(share, candidates)).first()
+    for candidate, plausible in zip(candidates, shares, strict=True):
+        if plausible >= _MOST_LINES and taken.isdisjoint(candidate.positions):
+            found.append(candidate)
+            taken.update(candidate.positions)
+    return found

@@ -8,27 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import split_cells, unquote
+from feedgate.session import contract_semantics
 
 # A leading zero marks a code, not a number.
 WHOLE_NUMBER = r"[+-]?(0|[1-9][0-9]*)"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_OF_DAY = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+STARTS_LIKE_NUMBER = "text BETWEEN '+' AND ':'"
 
 
-def fits(pattern: str, type_name: str | None = None) -> str:
-    """SQL that says whether `text` matches a pattern in full and is a value of a type."""
-    matches = rf"text RLIKE r'\A(?:{pattern})\z'"
-    return f"{matches} AND try_cast(text AS {type_name}) IS NOT NULL" if type_name else matches
+def fits(pattern: str, type_name: str | None = None, only_if: str = "true") -> str:
+    """SQL that says whether `text` matches a pattern in full and is a value of a type.
+
+    `only_if` is a cheap condition that the pattern implies; it spares most cells the match.
+    """
+    matches = rf"{only_if} AND text RLIKE r'\A(?:{pattern})\z'"
+    return f"{matches} AND CAST(text AS {type_name}) IS NOT NULL" if type_name else matches
 
 
 # Candidate types from the narrowest to the widest, with the test that a cell must pass.
 PLAIN_TYPES: Mapping[str, str] = {
-    "boolean": fits("(?i:true|false)"),
-    "int": fits(WHOLE_NUMBER, "int"),
-    "bigint": fits(WHOLE_NUMBER, "bigint"),
-    "double": fits(rf"{WHOLE_NUMBER}(\.[0-9]+)?([eE][+-]?[0-9]+)?"),
-    "date": fits(ISO_DATE, "date"),
-    "timestamp": fits(f"{ISO_DATE} {TIME_OF_DAY}", "timestamp"),
+    "boolean": fits("(?i:true|false)", only_if="octet_length(text) IN (4, 5)"),
+    "int": fits(WHOLE_NUMBER, "int", f"octet_length(text) <= 11 AND {STARTS_LIKE_NUMBER}"),
+    "bigint": fits(WHOLE_NUMBER, "bigint", STARTS_LIKE_NUMBER),
+    "double": fits(rf"{WHOLE_NUMBER}(\.[0-9]+)?([eE][+-]?[0-9]+)?", only_if=STARTS_LIKE_NUMBER),
+    "date": fits(ISO_DATE, "date", "octet_length(text) = 10"),
+    "timestamp": fits(f"{ISO_DATE} {TIME_OF_DAY}", "date", "octet_length(text) = 19"),
 }
 
 
@@ -50,8 +55,9 @@ def propose_types(
     `weight` names the column that says how many cells a row stands for, if they were counted.
     """
     fitting = [F.expr(f"sum(if({test}, {weight}, 0)) AS `{t}`") for t, test in candidates.items()]
-    counts = cells.where("text <> ''").groupBy(by)
-    counts = counts.agg(F.expr(f"sum({weight}) AS filled_count"), *fitting)
+    filled = cells.where("text <> ''")
+    with contract_semantics(cells.sparkSession):
+        counts = filled.groupBy(by).agg(F.expr(f"sum({weight}) AS filled_count"), *fitting)
     proposal = "named_struct('proposed_type', '{}', 'fit_count', `{}`)".format
     choices = " ".join(
         f"WHEN 100 * `{name}` >= {percent} * filled_count THEN {proposal(name, name)}"

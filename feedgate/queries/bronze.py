@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from feedgate.columns import INGEST_TS, RUN_ID, SOURCE_FILE
 from feedgate.contracts.model import Contract, Field, WriteMode
-from feedgate.operators.frames import union_labelled
+from feedgate.operators.frames import count_by, union_labelled
 from feedgate.operators.registry import IS_PROCESSED, committed_attempts, committed_rows
 from feedgate.plans.ingest import ingest
 from feedgate.plans.layers import Layer, Layers
-from feedgate.plans.reprocess import rebuild
+from feedgate.plans.reprocess import purge_abandoned, rebuild
 from feedgate.queries.snapshot import BRONZE_KEYS, Snapshot
 from feedgate.queries.views import plain, records_view, rows_per_file
 from feedgate.session import run_concurrently
@@ -58,7 +59,8 @@ def bronze_write_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     events, guards = snapshot.contracts["events"], (WriteMode.IGNORE, WriteMode.ERROR)
     runs = [partial(_guarded_run, snapshot, replace(events, write_mode=mode)) for mode in guards]
-    return union_labelled("write_mode", dict(zip(map(str, guards), run_concurrently(spark, runs))))
+    outcomes = run_concurrently(spark, runs)
+    return union_labelled("write_mode", dict(zip(map(str, guards), outcomes, strict=True)))
 
 
 def bronze_committed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +74,36 @@ def bronze_committed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver and Quarantine of four datasets from Bronze under today's contracts."""
-    snapshot = Snapshot(spark, data_dir)
+    return _for_each_bronze_table(Snapshot(spark, data_dir), _rebuilt)
+
+
+def bronze_purge_abandoned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite four Bronze tables without the rows of attempts that never committed.
+
+    Returns each file's stored rows before and after.
+    """
+    return _for_each_bronze_table(Snapshot(spark, data_dir), _purged)
+
+
+def _for_each_bronze_table(snapshot: Snapshot, job: Callable[[Layers], DataFrame]) -> DataFrame:
+    """Run a job that returns counts per file on each dataset that has stored Bronze rows."""
     contracts = [snapshot.contracts[dataset] for dataset in BRONZE_KEYS]
     store = snapshot.new_store([contract.bronze_table for contract in contracts])
-    counts = run_concurrently(spark, [partial(_rebuilt, Layers(c, store)) for c in contracts])
-    labelled = union_labelled("dataset", dict(zip(BRONZE_KEYS, counts)))
-    return labelled.withColumnRenamed("file_path", "source_file")
+    jobs = [partial(job, Layers(contract, store)) for contract in contracts]
+    counts = dict(zip(BRONZE_KEYS, run_concurrently(snapshot.spark, jobs), strict=True))
+    return union_labelled("dataset", counts).withColumnRenamed(SOURCE_FILE, "source_file")
+
+
+def _purged(layers: Layers) -> DataFrame:
+    before = layers.stored(Layer.BRONZE)
+    purge_abandoned(layers)
+    return count_by(SOURCE_FILE, rows_before=before, rows_after=layers.stored(Layer.BRONZE))
 
 
 def _rebuilt(layers: Layers) -> DataFrame:
     taken = rebuild(layers)
-    stored = {layer: layers.stored(layer) for layer in (Layer.SILVER, Layer.QUARANTINE)}
-    return rows_per_file({Layer.BRONZE: taken, **stored})
+    silver, quarantine = layers.stored(Layer.SILVER), layers.stored(Layer.QUARANTINE)
+    return count_by(SOURCE_FILE, bronze_rows=taken, silver_rows=silver, quarantine_rows=quarantine)
 
 
 def _guarded_run(snapshot: Snapshot, contract: Contract) -> DataFrame:

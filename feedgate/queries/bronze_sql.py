@@ -76,3 +76,17 @@ REBUILT_COUNTS = " UNION ALL ".join(
         _rebuilt("transfer", rules.TRANSFER_ERRORS, "DISTINCT transfer_id"),
     ]
 )
+
+
+def _purged(dataset: str) -> str:
+    return f"""
+    SELECT '{dataset}' AS dataset, _source_file AS source_file, count(*) AS rows_before,
+           count(*) FILTER (run_id IS NULL) AS rows_after
+    FROM {dataset}_bronze LEFT JOIN (
+        SELECT run_id FROM ingestion_file_registry WHERE dataset = '{dataset}'
+        EXCEPT SELECT run_id FROM ({FIRST_LOADS}) WHERE dataset = '{dataset}'
+    ) ON run_id = _run_id
+    GROUP BY _source_file"""
+
+
+ROWS_AFTER_PURGE = " UNION ALL ".join(map(_purged, ("customer", "account", "events", "transfer")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedgate.contracts import inventory
 from feedgate.operators.frames import union_labelled
@@ -36,8 +35,7 @@ def setup_system_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.new_store([AUDIT])
     metadata = f"{store.root}{METADATA_FOLDER}"
-    customer = snapshot.metadata.files.where(F.col("file_path") == f"{METADATA_FOLDER}customer.json")
-    store.files.create_text(f"{metadata}customer.json", customer.first().body_text)
+    store.files.create_text(f"{metadata}customer.json", snapshot.metadata.text("customer.json"))
     set_up(store, metadata)
     set_up(store, metadata)
     described = {name: _describe(store.table(name).read()) for name in SYSTEM_SCHEMAS}

@@ -15,6 +15,7 @@ from feedgate.plans.layers import Layer, Layers
 from feedgate.queries.snapshot import Snapshot
 from feedgate.queries.views import outcome_view
 from feedgate.storage.ledger import AUDIT, Ledger
+from feedgate.storage.tables import Store
 
 
 def ingest_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,9 @@ def ingest_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(Snapshot(spark, data_dir), mode="ALL")
 
 
-def ingest_one_dataset(spark: SparkSession, data_dir: str, dataset: str = " transfer ") -> DataFrame:
+def ingest_one_dataset(
+    spark: SparkSession, data_dir: str, dataset: str = " transfer "
+) -> DataFrame:
     """Ingest one dataset and leave the others untouched. Spaces around its name are ignored."""
     return _run(Snapshot(spark, data_dir), mode="ONE", dataset=dataset)
 
@@ -52,6 +55,19 @@ def ingest_strict_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_view(snapshot.ingest(strict)).drop("corrupt_record")
 
 
+def ingest_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the customer feed by its headers, so that swapped columns reach the right fields."""
+    snapshot = Snapshot(spark, data_dir)
+    return outcome_view(snapshot.ingest(replace(snapshot.contracts["customer"], bind_by_name=True)))
+
+
+def ingest_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the pending customer files and the new deliveries that reuse a processed path."""
+    snapshot = Snapshot(spark, data_dir)
+    contract = replace(snapshot.contracts["customer"], load_redeliveries=True)
+    return run_report([contract], snapshot.ingest(contract).store)
+
+
 def _run(snapshot: Snapshot, mode: str, dataset: str = "") -> DataFrame:
     store = snapshot.new_store()
     results = run(snapshot.metadata, snapshot.landing, store, mode=mode, dataset=dataset)

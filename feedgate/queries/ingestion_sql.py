@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from feedgate.queries import rules_sql as rules
 from feedgate.queries import scans_sql as scans
-from feedgate.queries.files_sql import PENDING_FILES
+from feedgate.queries.files_sql import PENDING_FILES, REDELIVERED_FILES
 
 
-def pending_paths(dataset: str) -> str:
-    return f"SELECT file_path FROM ({PENDING_FILES}) WHERE dataset = '{dataset}'"
+def pending_paths(dataset: str, files: str = PENDING_FILES) -> str:
+    return f"SELECT file_path FROM ({files}) WHERE dataset = '{dataset}'"
 
 
 def pending_rows(dataset: str, records: str, errors: str = "''") -> str:
@@ -17,16 +17,18 @@ def pending_rows(dataset: str, records: str, errors: str = "''") -> str:
     SELECT *, {errors} AS errors FROM ({records}) WHERE source_file IN ({pending_paths(dataset)})"""
 
 
-def file_counts(dataset: str, records: str, errors: str, dedup_key: str | None = None) -> str:
-    """What loading each pending file of a dataset would count, were no file to fail."""
-    kept = f"DISTINCT {dedup_key}" if dedup_key else "*"
+def file_counts(
+    dataset: str, records: str, errors: str, key: str | None = None, files: str = PENDING_FILES
+) -> str:
+    """What loading each of a dataset's `files` would count, with dedup by `key`, if none failed."""
+    kept = f"DISTINCT {key}" if key else "*"
     return f"""
     SELECT '{dataset}' AS dataset, file_path, 'SUCCESS' AS status, count(errors) AS record_count,
            count(*) FILTER (errors = '') AS valid_count,
            count(*) FILTER (errors <> '') AS invalid_count,
            count({kept}) FILTER (errors = '') AS silver_count
-    FROM ({pending_paths(dataset)})
-    LEFT JOIN ({pending_rows(dataset, records, errors)}) ON source_file = file_path
+    FROM ({pending_paths(dataset, files)})
+    LEFT JOIN (SELECT *, {errors} AS errors FROM ({records})) ON source_file = file_path
     GROUP BY file_path"""
 
 
@@ -34,15 +36,18 @@ def _layered(rows: str) -> str:
     return f"SELECT if(errors = '', 'silver', 'quarantine') AS layer, * FROM ({rows})"
 
 
+def _customer_outcomes(records: str) -> str:
+    return f"""
+    {_layered(pending_rows("customer", records, rules.CUSTOMER_ERRORS))}
+    QUALIFY errors <> '' OR 1 = row_number() OVER (
+        PARTITION BY errors, source_file, customer_id
+        ORDER BY created_ts DESC, name DESC, email DESC, age DESC)"""
+
+
 ACCOUNT_OUTCOMES = _layered(pending_rows("account", scans.ACCOUNT_RECORDS, rules.ACCOUNT_ERRORS))
 EVENT_OUTCOMES = _layered(pending_rows("events", scans.EVENT_RECORDS, rules.EVENT_ERRORS))
-
-CUSTOMER_OUTCOMES = f"""
-{_layered(pending_rows("customer", scans.CUSTOMER_RECORDS, rules.CUSTOMER_ERRORS))}
-QUALIFY errors <> '' OR 1 = row_number() OVER (
-    PARTITION BY errors, source_file, customer_id
-    ORDER BY created_ts DESC, name DESC, email DESC, age DESC)
-"""
+CUSTOMER_OUTCOMES = _customer_outcomes(scans.CUSTOMER_RECORDS)
+CUSTOMER_OUTCOMES_BY_HEADER = _customer_outcomes(scans.CUSTOMER_RECORDS_BY_HEADER)
 
 _BLANKS_AS_NULLS = f"""
 SELECT * REPLACE (nullif(account_id, '') AS account_id, nullif(status, '') AS status)
@@ -57,7 +62,9 @@ _STRICT_ACCOUNT_ERRORS = rules.errors(
     ),
     rules.ACCOUNT_STATUS,
 )
-STRICT_ACCOUNT_OUTCOMES = _layered(pending_rows("account", _BLANKS_AS_NULLS, _STRICT_ACCOUNT_ERRORS))
+STRICT_ACCOUNT_OUTCOMES = _layered(
+    pending_rows("account", _BLANKS_AS_NULLS, _STRICT_ACCOUNT_ERRORS)
+)
 
 _LEGACY_ERRORS = rules.errors(
     *rules.not_null("customer_id", "name"),
@@ -73,8 +80,15 @@ _NOTE_ERRORS = rules.errors(*rules.not_null("note_id", "customer_id"))
 
 ACCOUNT_COUNTS = file_counts("account", scans.ACCOUNT_RECORDS, rules.ACCOUNT_ERRORS)
 EVENT_COUNTS = file_counts("events", scans.EVENT_RECORDS, rules.EVENT_ERRORS)
-CUSTOMER_COUNTS = file_counts("customer", scans.CUSTOMER_CELLS, rules.CUSTOMER_ERRORS, "customer_id")
-TRANSFER_COUNTS = file_counts("transfer", scans.TRANSFER_CELLS, rules.TRANSFER_ERRORS, "transfer_id")
+TRANSFER_COUNTS = file_counts(
+    "transfer", scans.TRANSFER_CELLS, rules.TRANSFER_ERRORS, "transfer_id"
+)
+
+_CUSTOMER_FEED = ("customer", scans.CUSTOMER_CELLS, rules.CUSTOMER_ERRORS, "customer_id")
+CUSTOMER_COUNTS = file_counts(*_CUSTOMER_FEED)
+CUSTOMER_COUNTS_WITH_REDELIVERIES = file_counts(
+    *_CUSTOMER_FEED, files=f"({PENDING_FILES}) UNION ALL BY NAME ({REDELIVERED_FILES})"
+)
 
 RELAXED_STRICT_COUNTS = f"""
 SELECT *, file_path IN (SELECT source_file FROM ({scans.STRICT_CELLS}) WHERE malformed) AS fails

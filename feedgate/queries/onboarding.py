@@ -55,8 +55,8 @@ def learn_allowed_values(
     )
     rules = allowed_values.learn_value_sets(counts)
     rules = rules.withColumn("validation", allowed_values.as_validation())
-    stored = snapshot.new_store().table("learned_validations").replace(rules)
-    return stored.drop("validation").withColumn("allowed_values", F.concat_ws(",", "allowed_values"))
+    stored = snapshot.new_store().table("learned_validations").replace(rules).drop("validation")
+    return stored.withColumn("allowed_values", F.concat_ws(",", "allowed_values"))
 
 
 def draft_contract_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

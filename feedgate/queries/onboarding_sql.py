@@ -19,16 +19,19 @@ TRANSFER_PROFILE = " UNION ALL ".join(
 
 PROPOSED_TYPES = rf"""
 WITH filled AS (
-    SELECT * FROM (SELECT unnest(cells) AS cell, CAST(generate_subscripts(cells, 1) AS int) AS ordinal
+    SELECT * FROM (SELECT unnest(cells) AS cell,
+                          CAST(generate_subscripts(cells, 1) AS int) AS ordinal
                    FROM ({TRANSFER_CELLS}))
     WHERE cell <> ''
 ), tests AS (
     SELECT ordinal, unnest(range(7)) AS preference,
-           unnest(['boolean', 'int', 'bigint', 'double', 'date', 'timestamp', 'string']) AS candidate,
+           unnest(['boolean', 'int', 'bigint', 'double', 'date', 'timestamp', 'string'])
+               AS candidate,
            unnest([
                lower(cell) IN ('true', 'false'),
                regexp_full_match(cell, '[+-]?(0|[1-9]\d*)') AND try_cast(cell AS int) IS NOT NULL,
-               regexp_full_match(cell, '[+-]?(0|[1-9]\d*)') AND try_cast(cell AS bigint) IS NOT NULL,
+               regexp_full_match(cell, '[+-]?(0|[1-9]\d*)')
+                   AND try_cast(cell AS bigint) IS NOT NULL,
                regexp_full_match(cell, '[+-]?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'),
                strftime(try_cast(cell AS date), '%Y-%m-%d') = cell,
                strftime(try_cast(cell AS timestamp), '%Y-%m-%d %H:%M:%S') = cell,

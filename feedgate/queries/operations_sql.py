@@ -29,7 +29,8 @@ FROM (SELECT dataset, CAST(ingested_at AS date) AS load_date,
 
 AUDIT_AGAINST_BRONZE = f"""
 SELECT dataset, run_id, record_count AS audited_rows, coalesce(stored_rows, 0) AS bronze_rows,
-       CASE WHEN audited_rows IS NULL THEN 'NOT_AUDITED' WHEN audited_rows = bronze_rows THEN 'MATCH'
+       CASE WHEN audited_rows IS NULL THEN 'NOT_AUDITED'
+            WHEN audited_rows = bronze_rows THEN 'MATCH'
             WHEN bronze_rows = 0 THEN 'NOT_IN_BRONZE' ELSE 'COUNT_DIFFERS' END AS verdict
 FROM ({_SUCCESSES}) FULL JOIN ({_BRONZE_RUNS}) USING (dataset, run_id)
 WHERE dataset IN ('customer', 'account', 'events', 'transfer')
@@ -37,7 +38,8 @@ WHERE dataset IN ('customer', 'account', 'events', 'transfer')
 
 RATE_ALERTS = f"""
 WITH loads AS (
-    SELECT *, sum(invalid_count) OVER past AS past_invalid, sum(record_count) OVER past AS past_records
+    SELECT *, sum(invalid_count) OVER past AS past_invalid,
+           sum(record_count) OVER past AS past_records
     FROM ({_SUCCESSES}) WHERE record_count > 0
     WINDOW past AS (PARTITION BY dataset ORDER BY load_date
                     RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
@@ -45,7 +47,8 @@ WITH loads AS (
 SELECT run_id, dataset, file_path, invalid_count / record_count AS invalid_share,
        past_invalid / past_records AS baseline_share,
        CASE WHEN invalid_count = record_count THEN 'ALL_QUARANTINED'
-            WHEN invalid_count >= 5 AND invalid_count * past_records > 3 * past_invalid * record_count
+            WHEN invalid_count >= 5
+             AND invalid_count * past_records > 3 * past_invalid * record_count
             THEN 'SPIKE' END AS alert
 FROM loads WHERE alert IS NOT NULL
 """
@@ -97,7 +100,8 @@ FROM ingestion_errors GROUP BY ALL
 """
 
 RECOVERY_TIMES = """
-SELECT dataset, file_path, count(*) AS failures, min(discovered_at) AS first_failed_at, recovered_at,
+SELECT dataset, file_path, count(*) AS failures, min(discovered_at) AS first_failed_at,
+       recovered_at,
        (epoch_us(recovered_at) - epoch_us(min(discovered_at))) // 1000000 AS delay_seconds
 FROM (SELECT *, min(discovered_at) FILTER (status = 'PROCESSED')
                     OVER (PARTITION BY dataset, file_path) AS recovered_at

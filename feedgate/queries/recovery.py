@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contracts.model import Contract, ReadMode
-from feedgate.errors import IngestionError
 from feedgate.operators.frames import count_by, union_all, union_labelled
 from feedgate.operators.registry import IS_FAILED, IS_PROCESSED, pending
-from feedgate.plans.ingest import ingest, pending_batches
+from feedgate.plans.batch import pending_batches
+from feedgate.plans.ingest import ingest
 from feedgate.plans.layers import Layer, Layers
+from feedgate.plans.results import IngestionError
 from feedgate.queries.snapshot import Snapshot
 from feedgate.queries.views import rows_per_file, with_counts
 from feedgate.storage.ledger import AUDIT, ERROR_LOG, FAILED, PROCESSED, REGISTRY, SUCCESS, Ledger
@@ -53,7 +54,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     contract = snapshot.contracts["customer"]
     layers = Layers(contract, snapshot.new_store())
-    for batch in pending_batches(layers, snapshot.landing):
+    for batch in pending_batches([layers], snapshot.landing):
         batch.store()
     ingest([contract], snapshot.landing, layers.store)
     visible = with_counts(_pending_at_start(snapshot, contract), rows_per_file(layers.committed()))
@@ -84,11 +85,11 @@ def ingest_isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger(snapshot.ingest(snapshot.contracts["customer_strict"]).store)
     audit = ledger.read(AUDIT)
     events = ledger.read(REGISTRY).join(audit, "run_id", "left_semi")
-    errors = ledger.read(ERROR_LOG)
+    errors = ledger.read(ERROR_LOG).withColumnRenamed("error_message", "message")
     trail = {
         "registry": events.select("file_path", "status", "file_size", "processed_at"),
         "audit": audit.select("file_path", "status", "record_count", "message"),
-        "errors": errors.selectExpr("file_path", "error_type AS status", "error_message AS message"),
+        "errors": errors.selectExpr("file_path", "error_type AS status", "message"),
     }
     return union_labelled("log_table", trail).selectExpr(
         "file_path",

@@ -38,7 +38,8 @@ FROM files LEFT JOIN attempted USING (file_path)
 
 FAILURE_TRAIL = f"""
 WITH files AS (
-    SELECT *, status = 'FAILED' AS failed FROM ({STRICT_COUNTS}) JOIN landing_files USING (file_path)
+    SELECT *, status = 'FAILED' AS failed
+    FROM ({STRICT_COUNTS}) JOIN landing_files USING (file_path)
 )
 SELECT file_path, 'audit' AS log_table, status AS entry, CAST(NULL AS bigint) AS file_size,
        record_count, false AS has_processed_at, failed AS has_message

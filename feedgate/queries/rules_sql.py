@@ -40,6 +40,9 @@ _EURO_RATE = ("EXPR_FAIL:currency <> 'EUR' OR fx_rate = 1", "currency = 'EUR' AN
 
 CUSTOMER_RULES = [_regex("email", r"^[^@]+@[^@]+\.[^@]+$"), ("age:RANGE", "age < 0 OR age > 120")]
 CUSTOMER_ERRORS = errors(*not_null("customer_id", "name"), *CUSTOMER_RULES)
+DRAFT_CUSTOMER_ERRORS = errors(
+    *not_null("customer_id", "name"), CUSTOMER_RULES[0], ("age:RANGE", "age < 0 OR age > 130")
+)
 ACCOUNT_STATUS = ("status:IN_SET", "status NOT IN ('A', 'I')")
 ACCOUNT_ERRORS = errors(*not_null("account_id", "status"), ACCOUNT_STATUS)
 EVENT_ERRORS = errors(*not_null("event_id", "event_type"))

@@ -74,7 +74,8 @@ def _delimited(lines: str, delimiter: str, columns: Mapping[str, str], header: b
     SELECT file_path AS source_file, {fields}, line_text, cells,
            len(cells) <> {len(columns)} OR {any_lost} AS malformed
     FROM (SELECT *, [if(cell[1] = '"', replace(cell[2:-2], '\"', '"'), cell) FOR cell
-                     IN regexp_extract_all(line_text || '{delimiter}', '{cell_pattern}', 1)] AS cells
+                     IN regexp_extract_all(line_text || '{delimiter}', '{cell_pattern}', 1)]
+                    AS cells
           FROM ({lines}) WHERE NOT regexp_full_match(line_text, ' *')
           QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no) > {int(header)})"""
 
@@ -110,6 +111,21 @@ WELL_FORMED_AGENCY_RECORDS = f"{_fields_only(AGENCY_CELLS)} WHERE NOT malformed"
 LEGACY_RECORDS = _fields_only(LEGACY_CELLS)
 NOTE_RECORDS = _fields_only(_NOTE_CELLS)
 
+_FIELDS_BY_NAME = ", ".join(
+    _read(f"cells[list_position(names, '{name}')]", kind) + f" AS {name}"
+    for name, kind in CUSTOMER_COLUMNS.items()
+)
+CUSTOMER_RECORDS_BY_HEADER = f"""
+WITH headers AS (
+    SELECT file_path AS source_file, ltrim(arg_min(line_text, line_no), chr(65279)) AS header,
+           [lower(trim(cell, ' "')) FOR cell IN string_split(header, ',')] AS names
+    FROM landing_lines WHERE NOT regexp_full_match(line_text, ' *') GROUP BY file_path
+)
+SELECT source_file, {_FIELDS_BY_NAME}
+FROM ({CUSTOMER_CELLS}) JOIN headers USING (source_file)
+WHERE ltrim(line_text, chr(65279)) <> header
+"""
+
 CUSTOMER_RECORDS_WITH_PARSE_ERRORS = f"""
 SELECT * EXCLUDE (line_text, cells, malformed), if(malformed, line_text, NULL) AS corrupt_record,
        concat_ws('|', if(customer_id IS NULL, 'customer_id:NOT_NULL', NULL),
@@ -125,7 +141,8 @@ def json_object(text: str) -> str:
 
 
 _EVENT_FIELDS = f"""
-    file_path AS source_file, event ->> 'event_id' AS event_id, event ->> 'event_type' AS event_type,
+    file_path AS source_file,
+    event ->> 'event_id' AS event_id, event ->> 'event_type' AS event_type,
     CASE WHEN json_type(event, '$.event_ts') IN ('BIGINT', 'UBIGINT')
          THEN to_timestamp(try_cast(event ->> 'event_ts' AS bigint))
          ELSE {_read("(event ->> 'event_ts')", "timestamptz")} END AS event_ts,

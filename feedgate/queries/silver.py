@@ -36,8 +36,9 @@ SECOND_BATCH_FROM = datetime(2026, 4, 1, tzinfo=UTC)
 
 def dedup_latest_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of each customer within each load, and how many there were."""
-    valid = _valid_rows(Snapshot(spark, data_dir), "customer").select(plain(RUN_ID), *CUSTOMER_FIELDS)
-    return latest_per_key(valid, ["customer_id", "run_id"], ["created_ts"], versions=F.count("*"))
+    valid = _valid_rows(Snapshot(spark, data_dir), "customer")
+    shown = valid.select(plain(RUN_ID), *CUSTOMER_FIELDS)
+    return latest_per_key(shown, ["customer_id", "run_id"], ["created_ts"], versions=F.count("*"))
 
 
 def dedup_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ from feedgate.contracts.loading import CONTRACT_FILE_COLUMNS, MetadataFolder
 from feedgate.contracts.model import Contract
 from feedgate.plans.ingest import ingest
 from feedgate.plans.layers import Layers
-from feedgate.sources.captured import BLOB_COLUMNS, CapturedLanding
-from feedgate.sources.landing import ENTRY_COLUMNS, LINE_COLUMNS
+from feedgate.sources.captured import CapturedLanding
+from feedgate.sources.landing import BLOB_COLUMNS, ENTRY_COLUMNS, LINE_COLUMNS
 from feedgate.storage.files import escape_glob
+from feedgate.storage.folders import FolderStore
 from feedgate.storage.ledger import REGISTRY, SYSTEM_SCHEMAS
 from feedgate.storage.scratch import new_folder
-from feedgate.storage.tables import Store
 
 METADATA_FOLDER = "/metadata/"
 
@@ -83,10 +83,10 @@ class Snapshot:
         """The data files of all active contracts."""
         return self.landing.data_files(list(self.contracts.values()))
 
-    def new_store(self, starting_with: Sequence[str] = ()) -> Store:
+    def new_store(self, starting_with: Sequence[str] = ()) -> FolderStore:
         """A store that holds the snapshot's registry and the named tables, and nothing else."""
         adopted = {name: self.path(name) for name in (REGISTRY, *starting_with)}
-        return Store(self.spark, new_folder(self.spark, "store"), adopted)
+        return FolderStore(self.spark, new_folder(self.spark, "store"), adopted)
 
     def ingest(self, contract: Contract, onto_bronze: bool = False) -> Layers:
         """Load a dataset's pending files into a new store, empty or with the existing Bronze."""

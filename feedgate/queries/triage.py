@@ -9,6 +9,7 @@ from feedgate.contracts.model import FileFormat
 from feedgate.contracts.starters import starter_contract
 from feedgate.monitoring import drift, quarantine
 from feedgate.monitoring.cast_loss import cast_losses
+from feedgate.monitoring.impact import verdict_changes
 from feedgate.operators.validation import Validator
 from feedgate.queries.snapshot import Snapshot
 from feedgate.queries.views import joined_errors, plain
@@ -45,6 +46,21 @@ def rule_fix_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.fix_order(_rejected_transfers(Snapshot(spark, data_dir)))
 
 
+def contract_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "customer",
+    draft: str = "drafts/customer_next.json",
+) -> DataFrame:
+    """The stored rows that a draft contract would release, quarantine or reject differently."""
+    snapshot = Snapshot(spark, data_dir)
+    changes = verdict_changes(
+        snapshot.bronze(dataset), snapshot.contracts[dataset], snapshot.metadata.draft(draft)
+    )
+    errors = map(joined_errors, ("old_errors", "new_errors"))
+    return changes.select("effect", *errors, "row_count", "file_count")
+
+
 def schema_drift_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer files whose header differs from their contract."""
     snapshot = Snapshot(spark, data_dir)

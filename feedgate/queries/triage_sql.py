@@ -51,8 +51,10 @@ WITH headers AS (
     SELECT dataset, file_path,
            string_split(regexp_replace(arg_min(line_text, line_no), '^' || chr(65279), ''),
                         field_delimiter) AS cells
-    FROM landing_lines JOIN ({DATA_FILES}) USING (file_path) JOIN ({CONTRACT_SETTINGS}) USING (dataset)
-    WHERE dataset IN ('customer', 'customer_agency', 'customer_strict') AND trim(line_text, ' ') <> ''
+    FROM landing_lines JOIN ({DATA_FILES}) USING (file_path)
+    JOIN ({CONTRACT_SETTINGS}) USING (dataset)
+    WHERE dataset IN ('customer', 'customer_agency', 'customer_strict')
+      AND trim(line_text, ' ') <> ''
     GROUP BY dataset, file_path, field_delimiter
 ), found AS (
     SELECT dataset, file_path, lower(trim(cell, ' "')) AS column_name,
@@ -140,3 +142,16 @@ FROM (SELECT *, is_null AND text <> '' AS is_lost,
       FROM cells)
 GROUP BY dataset, field_name
 """
+
+CHANGED_VERDICTS = f"""
+SELECT CASE WHEN new_errors = '' THEN 'RELEASED' WHEN old_errors = '' THEN 'QUARANTINED'
+            ELSE 'OTHER_REASONS' END AS effect,
+       array_to_string(list_sort(string_split(old_errors, '|')), '|') AS old_errors,
+       array_to_string(list_sort(string_split(new_errors, '|')), '|') AS new_errors,
+       count(*) AS row_count, count(DISTINCT _source_file) AS file_count
+FROM (SELECT _source_file, {rules.CUSTOMER_ERRORS} AS old_errors,
+             {rules.DRAFT_CUSTOMER_ERRORS} AS new_errors
+      FROM customer_bronze) AS judged
+WHERE judged.old_errors <> judged.new_errors
+GROUP BY judged.old_errors, judged.new_errors
+"""

@@ -13,13 +13,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # The JVM does not compile longer methods, and a large rule set would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each dataset has generated classes of its own, and needs them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default INT96, this gives timestamps the statistics that filters skip data by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.legacy.javaCharsets": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -79,6 +85,9 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]])
 
     Every step is allowed to finish before the first failure is raised.
     """
+    steps = list(steps)
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.columns import SOURCE_FILE
-from feedgate.contracts.model import Contract, FileFormat
-from feedgate.functions.text import is_blank, split_lines, split_records
-from feedgate.operators.joins import lookup_join
-from feedgate.session import contract_semantics
+from feedgate.functions.text import split_lines
 from feedgate.sources.landing import Landing
-from feedgate.sources.parsing import TEXT, parse_json_documents, parse_records
-from feedgate.storage.scratch import Pinned, pin
+from feedgate.storage.scratch import Pinned
 
-BLOB_COLUMNS = "file_path string, file_bytes binary"
+# A feed's text is dealt out to at most this many tasks, if each then gets between these sizes.
+_MAX_SPREAD = 64
+_MIN_TASK_BYTES = 1 << 20
+_MAX_TASK_BYTES = 512 << 20
+_LINES_KEPT_TOGETHER = 1_000
 
 
 @dataclass(frozen=True)
@@ -56,50 +56,25 @@ class CapturedLanding(Landing):
     def lines(self, folders: Sequence[str]) -> DataFrame:
         return self.line_table.where(is_below(folders))
 
-    def _parse(self, contract: Contract, files: Pinned) -> DataFrame:
-        if contract.file_format == FileFormat.JSON and contract.multiline:
-            return parse_json_documents(self._whole_texts(contract.landing_folder, files), contract)
-        if contract.file_format == FileFormat.DELIMITED and (
-            contract.multiline or contract.encoding.upper() not in ("UTF-8", "UTF8")
-        ):
-            return parse_records(self._record_texts(contract, files), contract)
-        return parse_records(self._line_texts(contract, files), contract)
-
-    def _line_texts(self, contract: Contract, files: Pinned) -> DataFrame:
-        lines = self.lines([contract.landing_folder]).selectExpr(
-            f"file_path AS {SOURCE_FILE}", "line_no", f"line_text AS {TEXT}"
-        )
-        if contract.file_format != FileFormat.DELIMITED or not contract.header:
-            return lookup_join(lines, files, [SOURCE_FILE]).drop("line_no")
-        headers = (
-            lines.where(~is_blank(TEXT))
-            .groupBy(SOURCE_FILE)
-            .agg(F.min("line_no").alias("header_no"))
-        )
-        return (
-            lookup_join(lines, pin(files.frame.join(headers, SOURCE_FILE)), [SOURCE_FILE])
-            .where("line_no > header_no")
-            .drop("line_no", "header_no")
-        )
-
-    def _record_texts(self, contract: Contract, files: Pinned) -> DataFrame:
-        text = F.col(TEXT)
-        split = split_records(text, contract.delimiter) if contract.multiline else split_lines(text)
-        records = F.posexplode(F.filter(split, lambda record: ~is_blank(record)))
-        return (
-            self._whole_texts(contract.landing_folder, files, contract.encoding)
-            .select(*files.frame.columns, records.alias("position", TEXT))
-            .where(F.col("position") >= (1 if contract.header else 0))
-            .drop("position")
-        )
-
-    def _whole_texts(self, folder: str, files: Pinned, encoding: str = "UTF-8") -> DataFrame:
-        blobs = self.blob_table.where(is_below([folder])).withColumnRenamed("file_path", SOURCE_FILE)
-        wanted = lookup_join(blobs, files, [SOURCE_FILE])
-        with contract_semantics(blobs.sparkSession):
-            return wanted.withColumn(TEXT, F.decode("file_bytes", encoding)).drop("file_bytes")
+    def _lines_of(self, folder: str, files: Pinned) -> DataFrame:
+        return self.lines([folder])
+
+    def _contents_of(self, folder: str, files: Pinned) -> DataFrame:
+        return self.blob_table.where(is_below([folder]))
+
+    def _spread(self, texts: DataFrame, listed_bytes: int) -> DataFrame:
+        """Shuffle a small feed so that it is parsed, stored and checked on all cores.
+
+        Spark cuts a table into splits by its total size, so such a feed lies in one or two of
+        them. A large feed has splits enough and is not shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, _MAX_SPREAD, listed_bytes // _MIN_TASK_BYTES)
+        if tasks < 2 or listed_bytes > tasks * _MAX_TASK_BYTES:
+            return texts
+        return texts.repartition(tasks, SOURCE_FILE, F.expr(f"line_no DIV {_LINES_KEPT_TOGETHER}"))
 
 
 def is_below(folders: Sequence[str]) -> Column:
-    """Whether `file_path` is below any of the folders; lets Parquet skip other feeds' row groups."""
+    """Whether `file_path` is below any of the folders; lets Parquet skip other feeds' rows."""
     return reduce(operator.or_, map(F.col("file_path").startswith, folders), F.lit(False))

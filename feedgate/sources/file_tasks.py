@@ -26,7 +26,7 @@ class FileSystems:
         self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def resolve(self, location: str) -> tuple[fs.FileSystem, str]:
-        """The file system of a qualified Hadoop path, which is not URL-encoded, and the path in it."""
+        """The file system of a qualified Hadoop path (not URL-encoded) and the path within it."""
         scheme, authority, path = _LOCATION.fullmatch(location).groups()
         service = f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/"
         if service not in self._opened:

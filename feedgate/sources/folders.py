@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,10 +11,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.columns import SOURCE_FILE
 from feedgate.contracts.model import Contract, FileFormat, ReadMode
+from feedgate.functions.names import value_for
 from feedgate.operators.frames import empty_frame, local_frame, union_all
 from feedgate.operators.joins import lookup_join
 from feedgate.session import scoped_settings
 from feedgate.sources import file_tasks, parsing
+from feedgate.sources.batching import BatchLimits
 from feedgate.sources.landing import ENTRY_COLUMNS, LINE_COLUMNS, Landing
 from feedgate.storage.files import Files, escape_glob
 from feedgate.storage.scratch import Pinned, pin
@@ -22,6 +24,7 @@ from feedgate.storage.scratch import Pinned, pin
 cloudpickle.register_pickle_by_value(file_tasks)
 
 DEFAULT_FILES_PER_BATCH = 50_000
+DEFAULT_BYTES_PER_BATCH = 4 * 1024**4
 
 # Orders the lines of a file without a shuffle: the split's offset in KiB, then the row's place
 # in its task, which is the low 33 bits of the increasing id.
@@ -35,17 +38,22 @@ class FolderLanding(Landing):
     """Folders on a file system that every executor can reach.
 
     `root` is put before the paths that contracts name, so the same contracts and the same
-    registry entries work wherever the area is mounted. Spark plans a scan from a list of paths
-    in memory; `files_per_batch` bounds that list, and a larger backlog is read batch by batch.
+    registry entries work wherever the area is mounted. A large backlog is read batch by batch:
+    `files_per_batch` bounds the list of paths from which Spark plans a scan, and
+    `bytes_per_batch` the work that a run loses if it dies before a commit.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str = "", files_per_batch: int = DEFAULT_FILES_PER_BATCH
+        self,
+        spark: SparkSession,
+        root: str = "",
+        files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+        bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH,
     ):
         self.spark = spark
+        self.batch_limits = BatchLimits(files_per_batch, bytes_per_batch)
         self._files = Files(spark)
         self._root = root.rstrip("/")
-        self._files_per_batch = files_per_batch
 
     def entries(self, folders: Sequence[str]) -> DataFrame:
         places = [(folder, self._location(folder)) for folder in folders]
@@ -54,95 +62,94 @@ class FolderLanding(Landing):
 
     def lines(self, folders: Sequence[str]) -> DataFrame:
         scans = [
-            self._load(self.spark.read.format("text"), folder, files).select(
-                _path_of_row(folder).alias("file_path"),
-                F.expr(_LINE_ORDER).alias("line_no"),
-                F.col("value").alias("line_text"),
-            )
+            self._lines_of(folder, files.select(**{SOURCE_FILE: "file_path"}))
             for folder in folders
             for files in self._all_batches(folder)
         ]
         return union_all(scans or [empty_frame(self.spark, StructType.fromDDL(LINE_COLUMNS))])
 
-    def batches(self, files: Pinned) -> Iterator[Pinned]:
-        if files.rows <= self._files_per_batch:
-            yield from super().batches(files)
-            return
-        remaining = files.frame
-        while True:
-            first = remaining.orderBy("file_path").limit(self._files_per_batch)
-            batch = pin(first, last_path=F.max("file_path"))
-            if not batch.rows:
-                return
-            yield batch
-            remaining = files.frame.where(F.col("file_path") > batch.metrics["last_path"])
-
-    def archive(self, contract: Contract, attempts: DataFrame) -> Pinned:
-        """Move processed files to `<archive_path>/<file name>.<run id>`, from the executors.
-
-        Returns the attempts whose file could not be moved, with the reason as `failure`.
+    def archive(self, contracts: Sequence[Contract], attempts: DataFrame) -> Pinned:
+        """Move files to `<archive_path>/<file name>.<run id>`, from the executors.
+
+        Files of a contract without an archive stay. Returns the attempts whose file could not
+        be moved, with the reason as `failure`.
         """
-        landing, archive = map(self._location, (contract.landing_folder, contract.archive_folder))
-        moves = attempts.repartition(self.spark.sparkContext.defaultParallelism, "run_id").select(
-            "*",
-            F.concat(F.lit(landing), "file_name").alias("source"),
-            F.concat(F.lit(archive), "file_name", F.lit("."), "run_id").alias("target"),
+        archiving = [contract for contract in contracts if contract.archive_folder]
+        landings = {c.dataset: self._location(c.landing_folder) for c in archiving}
+        archives = {c.dataset: self._location(c.archive_folder) for c in archiving}
+        source = F.concat(value_for("dataset", landings), "file_name")
+        target = F.concat(value_for("dataset", archives), "file_name", F.lit("."), "run_id")
+        moves = (
+            attempts.withColumns({"source": source, "target": target})
+            .where("target IS NOT NULL")
+            .repartition(self.spark.sparkContext.defaultParallelism, "run_id")
         )
         schema = StructType([*moves.schema, StructField("failure", StringType())])
-        return pin(moves.mapInArrow(file_tasks.move_files, schema).where("failure IS NOT NULL"))
+        tried = moves.mapInArrow(file_tasks.move_files, schema)
+        return pin(tried.where("failure IS NOT NULL").drop("source", "target"))
+
+    def _lines_of(self, folder: str, files: Pinned) -> DataFrame:
+        return self._load(self.spark.read.format("text"), folder, files).select(
+            _path_of_row(folder).alias("file_path"),
+            F.expr(_LINE_ORDER).alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
 
-    def _parse(self, contract: Contract, files: Pinned) -> DataFrame:
-        folder = contract.landing_folder
-        if contract.file_format == FileFormat.FIXED:
-            return parsing.parse_records(self._texts(folder, files), contract)
-        is_document = contract.file_format == FileFormat.JSON and contract.multiline
-        if is_document and contract.keeps_corrupt_records:
-            # The JSON source would repeat the whole document in each of its rows.
-            return parsing.parse_json_documents(self._whole_texts(folder, files), contract)
-        return self._scan(self._reader(contract), folder, files, parsing.expand_once(F.struct("*")))
-
-    def _whole_texts(self, folder: str, files: Pinned) -> DataFrame:
-        return self._texts(folder, files, whole=True)
-
-    def _texts(self, folder: str, files: Pinned, whole: bool = False) -> DataFrame:
-        reader = self.spark.read.format("text").option("wholetext", whole)
-        return self._scan(reader, folder, files, F.col("value").alias(parsing.TEXT))
-
-    def _scan(self, reader: DataFrameReader, folder: str, files: Pinned, read: Column) -> DataFrame:
-        rows = self._load(reader, folder, files.select(SOURCE_FILE))
-        named = rows.select(read, _path_of_row(folder).alias(SOURCE_FILE))
-        return lookup_join(named, files, [SOURCE_FILE])
+    def _contents_of(self, folder: str, files: Pinned) -> DataFrame:
+        # Unlike the binary source, the text source unpacks archives. It leaves the bytes alone.
+        reader = self.spark.read.format("text").option("wholetext", True)
+        content = F.col("value").cast("binary").alias("file_bytes")
+        return self._load(reader, folder, files).select(
+            _path_of_row(folder).alias("file_path"), content
+        )
 
-    def _reader(self, contract: Contract) -> DataFrameReader:
-        spots_malformed = contract.keeps_corrupt_records or contract.read_mode != ReadMode.PERMISSIVE
-        schema = (
-            parsing.parser_schema(contract)
-            if spots_malformed
-            else parsing.cell_schema(contract.cell_fields)
+    def _parse(self, contract: Contract, files: Pinned, listed_bytes: int) -> DataFrame:
+        if not _has_file_source(contract):
+            return super()._parse(contract, files, listed_bytes)
+        folder = contract.landing_folder
+        rows = self._load(self._reader(contract), folder, files).select(
+            parsing.expand_once(F.struct("*")), _path_of_row(folder).alias(SOURCE_FILE)
         )
-        options = {**parsing.parser_options(contract), "multiLine": contract.multiline}
-        reader = self.spark.read.schema(schema).options(**options)
         if contract.file_format == FileFormat.JSON:
-            return reader.format("json")
-        return reader.format("csv").options(header=contract.header, encoding=contract.encoding)
+            rows = parsing.without_broken_json(rows, contract)
+        return lookup_join(rows, files, [SOURCE_FILE])
 
-    def _load(self, reader: DataFrameReader, folder: str, paths: Pinned) -> DataFrame:
-        if paths.rows > self._files_per_batch:
-            raise ValueError(f"{paths.rows} files are too many for one scan; read them in batches")
+    def _reader(self, contract: Contract) -> DataFrameReader:
+        reader = self.spark.read.options(**parsing.parser_options(contract))
+        schema = parsing.parser_schema(contract)
+        if contract.file_format == FileFormat.JSON:
+            return reader.format("json").schema(schema)
+        if contract.read_mode == ReadMode.PERMISSIVE and not contract.keeps_corrupt_records:
+            schema = parsing.cell_schema(contract.cell_fields)
+        layout = dict(header=contract.header, multiLine=contract.multiline)
+        return reader.format("csv").schema(schema).options(encoding=contract.encoding, **layout)
+
+    def _load(self, reader: DataFrameReader, folder: str, files: Pinned) -> DataFrame:
+        if files.rows > self.batch_limits.files:
+            raise ValueError(f"{files.rows} files are too many for one scan; read them in batches")
         location = self._location(folder)
-        literal = [
-            escape_glob(location + path.removeprefix(folder)) for (path,) in paths.frame.collect()
+        paths = [
+            escape_glob(location + path.removeprefix(folder))
+            for (path,) in files.frame.select(SOURCE_FILE).collect()
         ]
         # Left alone, Spark would look up the size of each file in a task of its own.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
         with scoped_settings(self.spark, listing):
-            return reader.load(literal)
+            return reader.load(paths)
 
     def _location(self, folder: str) -> str:
         return self._files.qualified(self._root + folder).rstrip("/") + "/"
 
 
+def _has_file_source(contract: Contract) -> bool:
+    """Whether Spark's CSV or JSON source can read a feed as its contract demands."""
+    if contract.file_format == FileFormat.JSON:
+        # To report one bad cell, it would repeat a document in full in each of its rows.
+        return not contract.multiline
+    return contract.file_format == FileFormat.DELIMITED and not contract.bind_by_name
+
+
 def _path_of_row(folder: str) -> Column:
     """The listed path of the file that a row comes from; Spark reports it URL-encoded."""
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")

@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.columns import CORRUPT_RECORD, RUN_ID, SOURCE_FILE
-from feedgate.contracts.model import Contract, ReadMode
+from feedgate.contracts.model import Contract, FileFormat, ReadMode
 from feedgate.functions.names import quoted, value_for
 from feedgate.functions.text import literal_pattern
 from feedgate.operators.frames import union_all
 from feedgate.operators.joins import lookup_join
+from feedgate.sources.batching import BatchLimits, in_batches
+from feedgate.sources.parsing import parse_json_documents, parse_records
+from feedgate.sources.records import (
+    file_texts,
+    line_texts,
+    texts_in_declared_order,
+    texts_of_whole_files,
+)
 from feedgate.storage.scratch import Pinned, pin
 
 ENTRY_COLUMNS = (
@@ -21,6 +29,7 @@ ENTRY_COLUMNS = (
     "modified_at timestamp, is_dir boolean"
 )
 LINE_COLUMNS = "file_path string, line_no bigint, line_text string"
+BLOB_COLUMNS = "file_path string, file_bytes binary"
 
 
 def is_hidden() -> Column:
@@ -42,6 +51,8 @@ class Landing(ABC):
     """A place where files arrive. Folders are named as in contracts, with a closing slash."""
 
     spark: SparkSession
+    # How much one job may read, if there is a limit.
+    batch_limits: BatchLimits | None = None
 
     @abstractmethod
     def entries(self, folders: Sequence[str]) -> DataFrame:
@@ -55,17 +66,12 @@ class Landing(ABC):
         """
 
     @abstractmethod
-    def _parse(self, contract: Contract, files: Pinned) -> DataFrame:
-        """All records of the files, malformed or not, each with the columns of its file's row."""
+    def _lines_of(self, folder: str, files: Pinned) -> DataFrame:
+        """The `lines` of at least the files that `_source_file` names."""
 
     @abstractmethod
-    def _whole_texts(self, folder: str, files: Pinned) -> DataFrame:
-        """Each file's row with its whole content, read as UTF-8, in `_text`."""
-
-    def batches(self, files: Pinned) -> Iterator[Pinned]:
-        """Split files, in path order, into groups that one job can read."""
-        if files.rows:
-            yield files
+    def _contents_of(self, folder: str, files: Pinned) -> DataFrame:
+        """At least the files that `_source_file` names, whole, as `BLOB_COLUMNS`."""
 
     def landed_files(self, contracts: Sequence[Contract]) -> DataFrame:
         """The files in the contracts' landing folders, hidden or not, each with its `dataset`."""
@@ -81,31 +87,31 @@ class Landing(ABC):
 
     def data_lines(self, folder: str) -> DataFrame:
         """The lines of exactly the data files in a folder."""
-        return lookup_join(self.lines([folder]), self._paths(folder), ["file_path"], "left_semi")
+        paths = pin(self._data_entries(folder)).select("file_path")
+        return lookup_join(self.lines([folder]), paths, ["file_path"], "left_semi")
 
     def documents(self, folder: str) -> DataFrame:
         """The data files in a folder as `_source_file` and their whole `_text`."""
-        batches = self._all_batches(folder)
-        return union_all(
-            self._whole_texts(folder, files.select(**{SOURCE_FILE: "file_path"})) for files in batches
-        )
+        named = [files.select(**{SOURCE_FILE: "file_path"}) for files in self._all_batches(folder)]
+        return union_all(file_texts(self._contents_of(folder, files), files) for files in named)
 
     def scan(self, contract: Contract) -> DataFrame:
         """The `records` of all of a dataset's data files, whether processed or not."""
         batches = self._all_batches(contract.landing_folder)
         return union_all(self.records(contract, files) for files in batches)
 
-    def records(self, contract: Contract, files: Pinned) -> DataFrame:
+    def records(self, contract: Contract, files: Pinned, listed_bytes: int = 0) -> DataFrame:
         """Read many files in one scan, typed as the contract declares.
 
         Records carry their file's `file_path` as `_source_file`, and its `run_id`, if there is
         one, as `_run_id`. In mode FAILFAST they also keep `_corrupt_record`, so that the caller
-        can fail the files concerned instead of the whole job.
+        can fail the files concerned instead of the whole job. A caller with much work to do on
+        each record passes the files' total size, so that a small feed can be spread out first.
         """
         lineage = {SOURCE_FILE: "file_path"}
         if "run_id" in files.frame.columns:
             lineage[RUN_ID] = "run_id"
-        rows = self._parse(contract, files.select(**lineage))
+        rows = self._parse(contract, files.select(**lineage), listed_bytes)
         names = contract.record_schema.names
         if contract.read_mode == ReadMode.DROPMALFORMED:
             rows = rows.where(f"{CORRUPT_RECORD} IS NULL")
@@ -113,10 +119,28 @@ class Landing(ABC):
             names = [*names, CORRUPT_RECORD]
         return rows.selectExpr(*map(quoted, names), *lineage)
 
-    def _paths(self, folder: str) -> Pinned:
-        return pin(self.entries([folder]).where(is_data_file()).select("file_path"))
+    def _parse(self, contract: Contract, files: Pinned, listed_bytes: int) -> DataFrame:
+        """All records of the files, malformed or not, each with the columns of its file's row."""
+        folder = contract.landing_folder
+        if not contract.needs_whole_files:
+            lines = self._lines_of(folder, files)
+            if contract.bind_by_name:
+                texts = texts_in_declared_order(lines, files, contract)
+            else:
+                texts = line_texts(lines, files, contract.has_header)
+        elif contract.file_format == FileFormat.DELIMITED:
+            texts = texts_of_whole_files(self._contents_of(folder, files), files, contract)
+        else:
+            documents = file_texts(self._contents_of(folder, files), files)
+            return parse_json_documents(documents, contract)
+        return parse_records(self._spread(texts, listed_bytes).drop("line_no"), contract)
+
+    def _spread(self, texts: DataFrame, listed_bytes: int) -> DataFrame:
+        """Even out the texts of records over tasks, if the way they are stored calls for it."""
+        return texts
+
+    def _data_entries(self, folder: str) -> DataFrame:
+        return self.entries([folder]).where(is_data_file()).select("file_path", "file_size")
 
     def _all_batches(self, folder: str) -> list[Pinned]:
-        """A folder's data files in batches; one empty batch if it has none."""
-        files = self._paths(folder)
-        return list(self.batches(files)) or [files]
+        return list(in_batches(self._data_entries(folder), self.batch_limits, F.col("file_path")))

@@ -20,6 +20,8 @@ from feedgate.functions.text import is_blank, without_byte_order_mark
 from feedgate.session import contract_semantics
 
 TEXT = "_text"
+# An optional column of delimited records: where it is not null, it is parsed instead of the text.
+REARRANGED = "_rearranged"
 
 
 def cell_schema(fields: Iterable[Field]) -> T.StructType:
@@ -52,12 +54,23 @@ def parse_records(texts: DataFrame, contract: Contract) -> DataFrame:
     """Parse rows that hold one record each. Only fixed-width layouts keep blank ones."""
     if contract.file_format == FileFormat.FIXED:
         return _parse_fixed_width(texts, contract)
-    schema, options = parser_schema(contract), parser_options(contract)
-    if contract.file_format == FileFormat.JSON:
-        filled, record = _holds_json(), F.from_json(TEXT, schema, options)
-    else:
-        filled, record = ~is_blank(TEXT), F.from_csv(TEXT, schema.toDDL(), options)
-    return texts.where(filled).select("*", expand_once(record)).drop(TEXT)
+    if contract.file_format == FileFormat.DELIMITED:
+        return _parse_delimited(texts.where(~is_blank(TEXT)), contract)
+    record = F.from_json(TEXT, parser_schema(contract), parser_options(contract))
+    records = texts.where(_holds_json()).select("*", expand_once(record)).drop(TEXT)
+    return without_broken_json(records, contract)
+
+
+def without_broken_json(records: DataFrame, contract: Contract) -> DataFrame:
+    """Null all fields of the parsed records whose text is no complete JSON.
+
+    If a text breaks off inside a nested value, Spark's parser takes that for one unreadable cell
+    and keeps the cells before it. The fragment would then pass as a valid row.
+    """
+    is_whole = F.col(CORRUPT_RECORD).isNull() | _is_complete_json(CORRUPT_RECORD)
+    return records.withColumns(
+        {field.name: F.when(is_whole, column(field.name)) for field in contract.cell_fields}
+    )
 
 
 def parse_json_documents(texts: DataFrame, contract: Contract) -> DataFrame:
@@ -71,13 +84,14 @@ def parse_json_documents(texts: DataFrame, contract: Contract) -> DataFrame:
         return parse_records(documents.withColumn(TEXT, F.explode(json_elements())), contract)
     record = cell_schema(contract.cell_fields)
     parsed = F.from_json(TEXT, T.ArrayType(record), parser_options(contract))
-    records = F.coalesce(parsed, F.array(F.lit(None).cast(record)))
+    records = F.coalesce(F.when(_is_complete_json(TEXT), parsed), F.array(F.lit(None).cast(record)))
     return documents.select("*", F.inline(records)).drop(TEXT)
 
 
 def json_elements() -> Column:
-    """The texts of the elements if `_text` is a JSON array, else just that text."""
-    return F.coalesce(F.from_json(TEXT, "array<string>"), F.array(TEXT))
+    """The texts of the elements if `_text` is a complete JSON array, else just that text."""
+    is_array = F.json_array_length(TEXT).isNotNull()
+    return F.when(is_array, F.from_json(TEXT, "array<string>")).otherwise(F.array(TEXT))
 
 
 def fixed_width_cell(line: str, field: Field) -> Column:
@@ -86,6 +100,18 @@ def fixed_width_cell(line: str, field: Field) -> Column:
     return F.trim(cell) if field.trim else cell
 
 
+def _parse_delimited(texts: DataFrame, contract: Contract) -> DataFrame:
+    def parsed(text: Column) -> DataFrame:
+        record = F.from_csv(text, parser_schema(contract).toDDL(), parser_options(contract))
+        return texts.select("*", expand_once(record))
+
+    if REARRANGED not in texts.columns:
+        return parsed(F.col(TEXT)).drop(TEXT)
+    as_delivered = F.when(F.col(CORRUPT_RECORD).isNotNull(), F.col(TEXT))
+    records = parsed(F.coalesce(REARRANGED, TEXT))
+    return records.withColumn(CORRUPT_RECORD, as_delivered).drop(TEXT, REARRANGED)
+
+
 def _parse_fixed_width(texts: DataFrame, contract: Contract) -> DataFrame:
     cells = {field: fixed_width_cell(RAW_LINE, field) for field in contract.cell_fields}
     values = {field.name: _typed(cell, field, contract) for field, cell in cells.items()}
@@ -105,8 +131,20 @@ def _typed(cell: Column, field: Field, contract: Contract) -> Column:
         return F.when(~is_blank(cell), cell) if contract.blank_as_null else cell
     if field.time_format and isinstance(field.data_type, T.DateType | T.TimestampType):
         cell = F.try_to_timestamp(cell, F.lit(field.time_format))
+    elif isinstance(field.data_type, T.DecimalType):
+        cell = _with_bounded_exponent(cell)
     return cell.cast(field.data_type)
 
 
+def _with_bounded_exponent(number: Column) -> Column:
+    """Rounding 1e-999999999 would stall or fail the job; with a smaller exponent it is 0 too."""
+    bounded = F.regexp_replace(number, "[eE]-0*[1-9][0-9]{3,}", "e-999")
+    return F.when(number.contains("e-") | number.contains("E-"), bounded).otherwise(number)
+
+
+def _is_complete_json(name: str) -> Column:
+    return F.json_object_keys(name).isNotNull() | F.json_array_length(name).isNotNull()
+
+
 def _holds_json() -> Column:
     return F.col(TEXT).rlike(r"\S")

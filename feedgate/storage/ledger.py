@@ -26,6 +26,8 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 INGESTION_FAILURE = "INGESTION_FAILURE"
 
+ATTEMPT_COLUMNS = ("run_id", "dataset", "file_path", "file_name", "file_size")
+
 _TEXT, _COUNT, _INSTANT = StringType(), LongType(), TimestampType()
 
 # Columns of the system tables, in stored order.
@@ -69,8 +71,8 @@ SYSTEM_SCHEMAS = {
 class Ledger:
     """Reads and writes the system tables of a store, a whole batch of files at a time.
 
-    An *attempt* is a row of run_id, dataset, file_path, file_name and file_size. An *outcome*
-    adds record_count, invalid_count and `failure`, a message that is null on success.
+    An *attempt* is a row of `ATTEMPT_COLUMNS`. An *outcome* adds record_count, invalid_count and
+    `failure`, a message that is null on success.
     """
 
     def __init__(self, store: Store):

@@ -18,6 +18,9 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, T
 from feedgate.functions.names import quoted
 from feedgate.storage.files import Files, escape_glob
 
+# Stores rows somewhere and returns them as stored.
+Stage = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampType)
@@ -49,7 +52,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that parks bulk rows as Parquet until the block ends."""
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
 

@@ -1,87 +1,72 @@
-"""Named tables as folders of Parquet files.
-
-The table `lake.intake.orders` lives in `<root>/lake/intake/orders/v<version>/<write>/`. Every
-write goes to a folder of its own and counts once Spark has left its `_SUCCESS` marker there.
-Appending adds a folder to the newest version; replacing starts the next version. Nothing is
-ever overwritten or removed, so a job that dies leaves the table as it was, writers do not
-disturb each other, and a table can be replaced by a query that reads it.
-"""
+"""What the jobs need from the place where their tables are kept."""
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Mapping
-from urllib.parse import quote
+from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedgate.errors import SchemaConflict
-from feedgate.operators.frames import empty_frame, union_all
-from feedgate.storage.files import Files, escape_glob
-
-SUCCESS_MARKER = "_SUCCESS"
-
+from feedgate.operators.frames import empty_frame
 
-class Store:
-    """The tables below one root folder.
 
-    `adopted` maps table names to Parquet data that already exists elsewhere. Such a table starts
-    with those rows, which are neither copied nor changed.
-    """
+class Store(ABC):
+    """A set of named tables."""
 
-    def __init__(self, spark: SparkSession, root: str, adopted: Mapping[str, str] | None = None):
-        self.spark = spark
-        self.files = Files(spark)
-        self.root = root.rstrip("/")
-        self._adopted = dict(adopted or {})
+    spark: SparkSession
 
+    @abstractmethod
     def table(self, name: str) -> Table:
-        folder = "/".join([self.root, *(quote(part, safe="") for part in name.split("."))])
-        return Table(self, name, folder, self._adopted.get(name))
+        """The table of a name such as `lake.intake.orders`, whether or not it exists yet."""
 
 
-class Table:
-    """One table. Any number of jobs may append at once; replacing needs a single writer."""
+class Table(ABC):
+    """One table. Its columns may be added to, but keep their types."""
 
-    def __init__(self, store: Store, name: str, folder: str, adopted: str | None):
+    # Whether the rows of one append can be told from the rest, to read them back or to
+    # recognise the append when it is repeated.
+    keeps_writes_apart: ClassVar[bool]
+
+    def __init__(self, spark: SparkSession, name: str):
         self.name = name
-        self._spark = store.spark
-        self._files = store.files
-        self._folder = folder
-        self._adopted = adopted
+        self._spark = spark
 
+    @abstractmethod
     def exists(self) -> bool:
-        return self._adopted is not None or bool(self._newest()[1])
+        """Whether anything has been written, if only the columns."""
 
-    def read(self, columns: StructType | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change what the DataFrame returns.
+    @abstractmethod
+    def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+        """Add rows, creating the table and any new columns if need be, and return the rows.
 
-        Without `columns` it has every column that any write had, null in rows that lack it.
-        With them no file footer has to be opened, and a missing table reads as empty.
+        If the table `keeps_writes_apart`, they are returned as stored, and a `write_id` makes
+        the call safe to repeat: once a write with that id has finished, nothing more is added.
         """
-        version, writes = self._newest()
-        adopted = [self._adopted] if self._adopted and version == 0 else []
-        if adopted or writes:
-            return union_all(self._scan(paths, columns) for paths in (adopted, writes) if paths)
-        if columns is None:
-            raise FileNotFoundError(f"Table {self.name} does not exist")
-        return empty_frame(self._spark, columns)
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        """Add rows, creating the table if need be, and return them as stored.
+    @abstractmethod
+    def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+        """Make these rows the whole table, in one step, and return them as stored.
 
-        New columns are accepted. A `write_id` makes the call safe to repeat: if a write with
-        that id has finished, its rows are returned and nothing is added.
+        The rows may come from a query that reads this table. See `append` for `write_id`.
         """
-        version, writes = self._newest()
-        return self._write(rows, version, writes, write_id)
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        """Make these rows the whole table and return them as stored; see `append` for the id."""
-        version, writes = self._newest()
-        return self._write(rows, version + 1, writes, write_id)
+    @abstractmethod
+    def _read(self, columns: StructType | None) -> DataFrame | None:
+        """See `read`; None if the table does not exist."""
+
+    def read(self, columns: StructType | None = None) -> DataFrame:
+        """The table's rows, with nulls in the columns that were added after them.
+
+        With `columns` the result has exactly those, and a missing table reads as empty.
+        """
+        rows = self._read(columns)
+        if rows is not None:
+            return rows
+        if columns is None:
+            raise FileNotFoundError(f"Table {self.name} does not exist")
+        return empty_frame(self._spark, columns)
 
     def compact(self) -> None:
         """Rewrite many small appends as few well-sized files."""
@@ -91,32 +76,9 @@ class Table:
         """Fail if appending these columns would give a stored column a second type."""
         if not self.exists():
             return
-        stored = {field.name.lower(): field.dataType for field in self.read().schema}
+        stored = {name.lower(): type_name for name, type_name in self.read().dtypes}
         for field in columns:
-            kept = stored.get(field.name.lower(), field.dataType).simpleString()
-            if kept != field.dataType.simpleString():
-                raise SchemaConflict(f"{self.name} stores {field.name} as {kept}")
-
-    def _newest(self) -> tuple[int, list[str]]:
-        """The newest version that has a finished write, and the folders of its finished writes."""
-        for version in reversed(self._files.glob(self._folder, "v[0-9]*")):
-            if markers := self._files.glob(version, f"*/{SUCCESS_MARKER}"):
-                number = int(version.rpartition("/v")[2])
-                return number, [marker.rpartition("/")[0] for marker in markers]
-        return 0, []
-
-    def _write(
-        self, rows: DataFrame, version: int, finished: list[str], write_id: str | None
-    ) -> DataFrame:
-        suffix = "." + quote(write_id or uuid.uuid4().hex, safe="")
-        folder = next((path for path in finished if path.endswith(suffix)), None)
-        if folder is None:
-            folder = f"{self._folder}/v{version:010d}/{time.time_ns()}{suffix}"
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            marked.parquet(folder)
-        return self._scan([folder], rows.schema)
-
-    def _scan(self, paths: list[str], columns: StructType | None) -> DataFrame:
-        reader = self._spark.read
-        reader = reader.option("mergeSchema", True) if columns is None else reader.schema(columns)
-        return reader.parquet(*map(escape_glob, paths))
+            declared = field.dataType.simpleString()
+            kept = stored.get(field.name.lower(), declared)
+            if kept != declared:
+                raise SchemaConflict(f"{self.name} stores {field.name} as {kept}, not {declared}")

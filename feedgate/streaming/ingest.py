@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.columns import CORRUPT_RECORD, INGEST_TS, RUN_ID, SOURCE_FILE
-from feedgate.contracts.model import Contract, FileFormat, ReadMode
+from feedgate.contracts.model import Contract, ReadMode
 from feedgate.errors import ContractError
 from feedgate.functions.names import quoted
 from feedgate.operators.frames import count_by
@@ -62,8 +62,6 @@ def _records(lines: DataFrame, contract: Contract) -> DataFrame:
 
 
 def _check_streamable(contract: Contract) -> None:
-    has_header = contract.file_format == FileFormat.DELIMITED and contract.header
-    if has_header or contract.multiline or contract.read_mode == ReadMode.FAILFAST:
-        raise ContractError(
-            f"{contract.dataset}: headers, multi-line records and FAILFAST need whole files"
-        )
+    if contract.has_header or contract.needs_whole_files or contract.read_mode == ReadMode.FAILFAST:
+        needs = "headers, multi-line records, other encodings and FAILFAST need whole files"
+        raise ContractError(f"{contract.dataset}: {needs}")

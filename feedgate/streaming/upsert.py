@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.errors import ContractError
-from feedgate.operators.merge import upsert
 from feedgate.plans.layers import Layers
 from feedgate.session import run_concurrently
 from feedgate.streaming.batches import Progress, for_each_batch
@@ -19,24 +21,20 @@ def upsert_rows(rows: DataFrame, layers: Layers, progress: Progress) -> Streamin
     """Keep the latest valid row per dedup key in Silver, and quarantine the invalid rows.
 
     `versions_seen` counts a key's valid rows. The table itself is the state, so no row is ever
-    too late, and neither arrival order nor batch size affects the result.
+    too late, and neither arrival order nor batch size affects the result. Read it through
+    `Layers.current`; with the contract's `defer_merges_below`, small batches do not rewrite it.
     """
     contract = layers.contract
     if not contract.dedup_active:
         raise ContractError(f"{contract.dataset}: upserts need dedup_keys and dedup_order_col")
-
-    def merge(valid: DataFrame, write_id: str) -> None:
-        changes = valid.withColumn(VERSIONS_SEEN, F.lit(1).cast("bigint"))
-        target = layers.silver.read(changes.schema)
-        totals = {VERSIONS_SEEN: F.sum(VERSIONS_SEEN)}
-        merged = upsert(target, changes, contract.dedup_keys, layers.merge_order, **totals)
-        layers.silver.replace(merged, write_id)
+    current = replace(layers.current, totals={VERSIONS_SEEN: F.sum(VERSIONS_SEEN)})
 
     def store(batch: DataFrame, write_id: str) -> None:
-        valid, invalid = layers.validator.valid(batch), layers.validator.invalid(batch)
-        run_concurrently(
-            batch.sparkSession,
-            [lambda: layers.quarantine.append(invalid, write_id), lambda: merge(valid, write_id)],
-        )
+        changes = layers.validator.valid(batch).withColumn(VERSIONS_SEEN, F.lit(1).cast("bigint"))
+        writes = [
+            partial(layers.quarantine.append, layers.validator.invalid(batch), write_id),
+            partial(current.merge, changes, write_id),
+        ]
+        run_concurrently(batch.sparkSession, writes)
 
     return for_each_batch(rows, progress, store)

@@ -11,12 +11,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate import CapturedLanding, Contract, FolderLanding, Layers, Ledger, Store, ingest
+from feedgate import CapturedLanding, Contract, FolderLanding, Layers, Ledger, FolderStore, ingest
 from feedgate.contracts.starters import Deployment
 from feedgate.operators.frames import local_frame
-from feedgate.plans.ingest import DatasetResult
-from feedgate.sources.captured import BLOB_COLUMNS
-from feedgate.sources.landing import ENTRY_COLUMNS, LINE_COLUMNS
+from feedgate.plans.results import DatasetResult
+from feedgate.sources.landing import BLOB_COLUMNS, ENTRY_COLUMNS, LINE_COLUMNS
 
 
 def at(text: str) -> datetime:
@@ -64,7 +63,9 @@ def contract(*arguments: str, **settings: Any) -> Contract:
     return Contract.from_dict(document(*arguments, **settings))
 
 
-def captured(spark: SparkSession, files: Mapping[str, str | bytes], dataset: str) -> CapturedLanding:
+def captured(
+    spark: SparkSession, files: Mapping[str, str | bytes], dataset: str
+) -> CapturedLanding:
     """Files as landing tables, with their lines stored backwards and numbered with gaps."""
     folder = f"/landing/{dataset}/"
     entries, lines, blobs = [], [], []
@@ -87,7 +88,7 @@ class Site:
     def __init__(self, spark: SparkSession, root: Path):
         self.root = root
         self.landing = FolderLanding(spark, str(root))
-        self.store = Store(spark, str(root / "store"))
+        self.store = FolderStore(spark, str(root / "store"))
         self.ledger = Ledger(self.store)
 
     def land(self, files: Mapping[str, str | bytes], dataset: str = "feed") -> None:

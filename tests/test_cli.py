@@ -5,8 +5,12 @@ import json
 import pytest
 
 from feedgate.cli import main
+from feedgate.contracts.starters import Deployment
+from feedgate.operators.custom_rules import LUHN
 from tests.support import bag, document
 
+RULE_KINDS = {"luhn": LUHN}
+
 
 @pytest.fixture
 def feedgate(spark, site, capsys):
@@ -33,8 +37,16 @@ def test_from_set_up_to_reports(site, feedgate):
     strict = path.read_text()
     silver = site.store.table("lake.intake.customer_silver")
     path.write_text(strict.replace("120", "130"))
+    (site.root / "metadata/drafts").mkdir()
+    (site.root / "metadata/drafts/adults.json").write_text(strict.replace("120", "29"))
+    code, printed = feedgate(
+        "preview metadata store", "--dataset=customer", "--draft=drafts/adults.json"
+    )
+    assert (code, json.loads(printed)["row_count"]) == (0, 2)
+    assert feedgate("purge metadata store", "--dataset=customer")[0] == 0
     assert feedgate("replay metadata store", "--dataset=customer")[0] == 0
-    assert feedgate("compact store", f"--table={silver.name}")[0] == 0
+    code, printed = feedgate("compact store", f"--table={silver.name}")
+    assert (code, [json.loads(printed)["superseded"]]) == (0, silver.superseded_folders())
     assert bag(silver.read(), "name") == {"Ana": 1, "Bo": 1}
     path.write_text(strict)
     assert feedgate("rebuild metadata store", "--dataset=customer")[0] == 0
@@ -64,3 +76,24 @@ def test_draft_prints_a_contract(site, feedgate):
     site.land({"a": "id|name\n1|Ana\n22|Bo"})
     code, printed = feedgate("draft mount", "--dataset=feed")
     assert (code, json.loads(printed)["delimiter"]) == (0, "|")
+
+
+def test_check_also_finds_rules_that_cannot_run(site, feedgate):
+    (site.root / "metadata").mkdir()
+    unclosed = {"col": "name", "rule": "regex", "pattern": "("}
+    (site.root / "metadata/feed.json").write_text(json.dumps(document(validations=[unclosed])))
+    assert feedgate("check metadata")[0] == 1
+
+
+def test_a_run_into_the_catalog_with_a_custom_rule_and_later_archiving(spark, site, feedgate):
+    target = Deployment(catalog="spark_catalog", schema="by_command").place("feed")["target"]
+    feed = document(target=target, validations=[{"col": "id", "rule": "luhn"}])
+    (site.root / "metadata").mkdir()
+    (site.root / "metadata/feed.json").write_text(json.dumps(feed))
+    site.land({"a": "id,name\n18,Ana\n19,Bo"})
+    options = ("--namespace=by_command", f"--rule-kinds={__name__}:RULE_KINDS")
+    assert feedgate("run metadata mount", *options, "--no-archive")[0] == 0
+    assert bag(spark.table("by_command.feed_silver"), "name") == {"Ana": 1}
+    assert (site.root / "landing/feed/a").exists()
+    assert feedgate("archive metadata mount", *options)[0] == 0
+    assert not (site.root / "landing/feed/a").exists()

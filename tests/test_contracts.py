@@ -34,7 +34,9 @@ def test_type_names_ignore_case_and_spaces(declared, expected):
     assert parse_type(declared) == expected
 
 
-@pytest.mark.parametrize("declared", ["long", "decimal", "decimal(9)", "decimal(2,3)", "decimal(39,0)"])
+@pytest.mark.parametrize(
+    "declared", ["long", "decimal", "decimal(9)", "decimal(2,3)", "decimal(39,0)"]
+)
 def test_other_type_names_are_rejected(declared):
     with pytest.raises(ContractError, match="unknown type"):
         parse_type(declared)
@@ -42,7 +44,8 @@ def test_other_type_names_are_rejected(declared):
 
 def test_settings_that_are_left_out_take_their_defaults():
     feed = contract(header=None)
-    assert (feed.delimiter, feed.header, feed.encoding, feed.multiline) == (",", True, "UTF-8", False)
+    assert (feed.delimiter, feed.header) == (",", True)
+    assert (feed.encoding, feed.multiline) == ("UTF-8", False)
     assert (feed.read_mode, feed.write_mode) == (ReadMode.PERMISSIVE, WriteMode.APPEND)
     assert not (feed.strict_cells or feed.blank_as_null or feed.dedup_active)
     assert feed.bronze_table == "lake.intake.feed_bronze"
@@ -95,6 +98,8 @@ def test_dedup_needs_keys_and_an_exactly_named_order_column(keys, order, active)
         ({"validations": [{"col": "ids", "rule": "not_null"}]}, "unknown column ids"),
         ({"ingestion": {"dedup_keys": ["key"], "dedup_order_col": "id"}}, "unknown column key"),
         ({"ingestion": {"silver_mode": "upsert"}}, "needs dedup_keys"),
+        ({"ingestion": {"defer_merges_below": "10%"}}, "from 0 to 1"),
+        ({"bind_by_name": True, "header": False}, "with a header"),
     ],
 )
 def test_unsound_contracts_are_rejected(change, complaint):
@@ -154,7 +159,8 @@ def test_every_defect_of_a_file_is_listed_once(spark, tmp_path):
         "sound.json": document(),
     }
     found = find_problems(metadata_folder(spark, tmp_path, files))
-    assert sorted(bag(found, "substring_index(contract_path, '/', -1)", "problem", "detail").elements()) == [
+    listed = bag(found, "substring_index(contract_path, '/', -1)", "problem", "detail")
+    assert sorted(listed.elements()) == [
         ("array.json", "NOT_JSON", ""),
         ("many.json", "MISSING_KEY", "landing_path"),
         ("many.json", "MISSING_SETTING", "expression"),
@@ -180,9 +186,10 @@ def test_a_custom_kind_is_known_only_where_it_is_passed(spark, tmp_path):
 def test_the_inventory_shows_what_the_engine_uses(spark, data_dir):
     snapshot = Snapshot(spark, data_dir)
     feeds = snapshot.contracts.values()
-    shown = ("dataset", "silver_table", "field_delimiter", "has_header", "read_mode", "dedup_active")
+    shown = "dataset silver_table field_delimiter has_header read_mode dedup_active".split()
     assert set(bag(describe_contracts(snapshot.metadata), *shown)) == {
-        (c.dataset, c.silver_table, c.delimiter, c.header, c.mode.value, c.dedup_active) for c in feeds
+        (c.dataset, c.silver_table, c.delimiter, c.header, c.mode.value, c.dedup_active)
+        for c in feeds
     }
     shown = ("dataset", "field_name", "field_type", "is_nullable", "start_pos")
     assert set(bag(describe_fields(snapshot.metadata), *shown)) == {

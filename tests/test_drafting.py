@@ -34,7 +34,7 @@ def test_every_feeds_dialect_is_recognised(drafts):
 
 def test_fields_have_the_real_names_and_kinds_of_type(drafts):
     for _, drafted, real in drafts:
-        assert list(map(family, drafted.fields)) == list(map(family, real.cell_fields)), real.dataset
+        assert [*map(family, drafted.fields)] == [*map(family, real.cell_fields)], real.dataset
         if real.file_format != FileFormat.FIXED and real.header:
             assert [f.name for f in drafted.fields] == [f.name for f in real.cell_fields]
 

@@ -9,16 +9,18 @@ import pytest
 
 from feedgate import (
     ContractError,
+    DatasetResult,
     FolderLanding,
     IngestionError,
     Layer,
     MetadataFolder,
+    archive_leftovers,
     ingest,
     run,
 )
 from feedgate.contracts.starters import starter_contract
 from feedgate.monitoring.failures import disagreements
-from feedgate.plans.ingest import pending_batches
+from feedgate.plans.batch import pending_batches
 from feedgate.storage.ledger import AUDIT, ERROR_LOG, REGISTRY
 from tests.support import bag, captured, contract, document
 
@@ -64,6 +66,10 @@ def rows_in(layers, committed=False):
     return [view.count() for view in views.values()]
 
 
+def names_in(folder):
+    return {path.name for path in folder.iterdir()}
+
+
 def files_in(rows):
     return set(bag(rows, "substring_index(_source_file, '/', -1)"))
 
@@ -76,12 +82,14 @@ def files_in(rows):
         ("events", 4, ["event_id:NOT_NULL", "event_id:NOT_NULL", "event_type:NOT_NULL"]),
     ],
 )
-def test_starter_feeds_quarantine_rule_breaches_but_not_unreadable_cells(site, dataset, valid, errors):
+def test_starter_feeds_quarantine_rule_breaches_but_not_unreadable_cells(
+    site, dataset, valid, errors
+):
     feed = starter_contract(dataset)
     site.land({"delivery": "\n".join(STARTER_FILES[dataset])}, dataset)
     result = site.ingest(feed)
     total = valid + len(errors)
-    assert (result.processed_files, result.records, result.invalid_records) == (1, total, len(errors))
+    assert result == DatasetResult(dataset, 1, 0, total, len(errors))
     assert rows_in(site.layers(feed)) == [total, valid, len(errors)]
     assert bag(site.layers(feed).quarantine.read(), "concat_ws('|', _errors)") == Counter(errors)
     assert site.logged(AUDIT, *COUNTS) == {("delivery", "SUCCESS", total, valid, len(errors)): 1}
@@ -157,7 +165,7 @@ class TestBadFile:
 def test_rows_of_a_run_that_died_before_its_commit_are_never_seen(site):
     site.land({"a": GOOD})
     layers = site.layers(contract())
-    next(pending_batches(layers, site.landing)).store()
+    next(pending_batches([layers], site.landing)).store()
     assert (rows_in(layers), rows_in(layers, committed=True)) == ([2, 1, 1], [0, 0, 0])
     site.ingest(contract())
     assert (rows_in(layers), rows_in(layers, committed=True)) == ([4, 2, 2], [2, 1, 1])
@@ -166,7 +174,7 @@ def test_rows_of_a_run_that_died_before_its_commit_are_never_seen(site):
 def test_two_runs_that_race_for_a_file_show_it_once(site):
     site.land({"a": GOOD})
     layers = site.layers(contract())
-    rivals = [next(pending_batches(layers, site.landing)) for _ in range(2)]
+    rivals = [next(pending_batches([layers], site.landing)) for _ in range(2)]
     for batch in rivals:
         batch.commit(batch.store())
     assert site.logged(REGISTRY, "status")["a", "PROCESSED"] == 2
@@ -214,7 +222,7 @@ def test_a_merged_silver_table_survives_a_repeated_load(site, silver_mode, first
     site.land({"a": "1,old,1\n2,kept,5"})
     site.ingest(feed)
     site.land({"b": "1,new,2\n2,late,4\n3,added,1"})
-    next(pending_batches(site.layers(feed), site.landing)).store()
+    next(pending_batches([site.layers(feed)], site.landing)).store()
     site.ingest(feed)
     silver = site.layers(feed).committed()[Layer.SILVER]
     assert bag(silver, "name") == Counter([first, "kept", "added"])
@@ -238,14 +246,15 @@ def test_a_rule_that_cannot_run_stops_the_run_before_any_write(site, rule):
 
 
 def test_only_committed_files_move_to_the_archive(site):
-    site.land({"d'été [1].csv": GOOD, "empty": "", "bad": MALFORMED, "_hidden": "", "k=v/below": ""})
+    site.land({"d'été [1].csv": GOOD, "empty": "", "bad": MALFORMED})
+    site.land({"_hidden": "", "k=v/below": ""})
     site.ingest(contract(mode="FAILFAST", archive_path="/archive/feed//"), archive=True)
     run_ids = dict(list(site.logged(AUDIT, "run_id")))
     archived = {path.name: path.read_text() for path in (site.root / "archive/feed").iterdir()}
     assert archived == {
         f"{name}.{run_ids[name]}": text for name, text in [("d'été [1].csv", GOOD), ("empty", "")]
     }
-    assert {path.name for path in (site.root / "landing/feed").iterdir()} == {"bad", "_hidden", "k=v"}
+    assert names_in(site.root / "landing/feed") == {"bad", "_hidden", "k=v"}
 
 
 def test_a_failed_move_is_logged_and_its_file_is_not_loaded_again(site):
@@ -253,7 +262,9 @@ def test_a_failed_move_is_logged_and_its_file_is_not_loaded_again(site):
     (site.root / "archive").write_text("a file where the archive folder should be")
     assert "Could not move" in site.ingest(contract(), archive=True).first_failure
     assert site.ingest(contract(), archive=True).processed_files == 0
-    assert bag(site.ledger.read(REGISTRY), "status") == {"DISCOVERED": 1, "PROCESSED": 1, "FAILED": 1}
+    assert bag(site.ledger.read(REGISTRY), "status") == Counter(
+        ["DISCOVERED", "PROCESSED", "FAILED"]
+    )
     assert site.logged(ERROR_LOG) == {"a": 1}
     assert rows_in(site.layers(contract()), committed=True) == [2, 1, 1]
 
@@ -291,3 +302,60 @@ def test_the_number_of_spark_jobs_does_not_grow_with_the_files(spark, site):
 
     jobs_for("first", 1)
     assert 0 < jobs_for("many", 400) <= jobs_for("few", 40)
+
+
+def test_all_datasets_of_a_batch_share_their_writes_to_the_system_tables(site):
+    feeds = [contract(dataset=name) for name in ("first", "second", "third", "idle")]
+    for feed in feeds[:3]:
+        site.land({"a": GOOD}, feed.dataset)
+    results = ingest(feeds, site.landing, site.store)
+    assert [result.records for result in results] == [2, 2, 2, 0]
+    writes = [len(list((site.root / "store" / t).rglob("_SUCCESS"))) for t in (AUDIT, REGISTRY)]
+    assert writes == [1, 2]
+    assert not site.layers(feeds[3]).bronze.exists()
+
+
+def test_a_dataset_that_cannot_be_stored_does_not_hold_up_the_others(spark, site):
+    feeds = [contract(dataset="clashing"), contract()]
+    site.layers(feeds[0]).silver.append(spark.range(1))
+    for feed in feeds:
+        site.land({"a": GOOD}, feed.dataset)
+    ingest(feeds, site.landing, site.store)
+    assert bag(site.ledger.read(AUDIT), "dataset", "status", "record_count") == Counter(
+        [("clashing", "FAILED", 0), ("feed", "SUCCESS", 2)]
+    )
+    assert not site.layers(feeds[0]).bronze.exists()
+
+
+def test_batches_end_at_their_size_limit_and_commit_one_by_one(spark, site):
+    site.land({"a": GOOD, "b": GOOD * 9, "c": GOOD}, "first")
+    site.land({"a": GOOD, "b": GOOD}, "second")
+    datasets = [site.layers(contract(dataset=name)) for name in ("first", "second")]
+    landing = FolderLanding(spark, str(site.root), bytes_per_batch=2 * len(GOOD))
+    committed = []
+    for batch in pending_batches(datasets, landing):
+        batch.commit(batch.store())
+        committed.append(site.ledger.read(AUDIT).count())
+    assert committed == [2, 4, 5]
+
+
+@pytest.mark.parametrize(("reloads", "seen"), [(False, ["Ana"]), (True, ["Ana", "Flora"])])
+def test_a_new_delivery_under_an_old_path_is_loaded_on_request_and_once(site, reloads, seen):
+    layers = site.layers(contract(ingestion={"load_redeliveries": reloads}))
+    site.land({"daily": GOOD})
+    site.ingest(layers.contract)
+    site.land({"daily": "id,name\n6,Flora\n"})
+    rivals = [batch for _ in range(2) for batch in pending_batches([layers], site.landing)]
+    for batch in rivals:
+        batch.commit(batch.store())
+    assert site.ingest(layers.contract).processed_files == 0
+    assert bag(layers.committed()[Layer.SILVER], "name") == Counter(seen)
+
+
+def test_moves_that_a_run_left_undone_are_caught_up_except_for_newer_deliveries(site):
+    site.land({"loaded": GOOD, "replaced": GOOD})
+    site.ingest(contract())
+    site.land({"replaced": MALFORMED, "pending": GOOD})
+    assert archive_leftovers([contract()], site.landing, site.store) == []
+    assert names_in(site.root / "landing/feed") == {"replaced", "pending"}
+    assert [name.split(".")[0] for name in names_in(site.root / "archive/feed")] == ["loaded"]

@@ -18,7 +18,8 @@ from tests.support import at, bag, captured, contract
 
 NOON = at("2026-03-01 12:00")
 CHECKED_TRANSFERS = f"""
-SELECT _source_file, transfer_id, {TRANSFER_ERRORS} AS errors FROM transfer_bronze WHERE errors <> ''
+SELECT _source_file, transfer_id, {TRANSFER_ERRORS} AS errors
+FROM transfer_bronze WHERE errors <> ''
 """
 
 
@@ -72,7 +73,8 @@ def test_failures_after_the_load_do_not_count_as_blocking(spark):
         ("unmoved", "r3", "FAILED", 1),
         ("never", "r4", "FAILED", 0),
     )
-    assert bag(failures.recovery_times(events), "file_path", "failures", "delay_seconds") == Counter(
+    recoveries = failures.recovery_times(events)
+    assert bag(recoveries, "file_path", "failures", "delay_seconds") == Counter(
         [("slow", 1, 1), ("never", 1, None)]
     )
 
@@ -82,7 +84,10 @@ def test_a_spike_is_strictly_over_three_times_the_28_days_before(spark):
     today = [("thrice", 0, 100, 30), ("spike", 0, 100, 31), ("few", 0, 5, 4), ("all", 0, 1, 1)]
     audit = local_frame(
         spark,
-        [(run, "feed", run, NOON - timedelta(ago), *n, "SUCCESS") for run, ago, *n in history + today],
+        [
+            (run, "feed", run, NOON - timedelta(days_ago), *counts, "SUCCESS")
+            for run, days_ago, *counts in history + today
+        ],
         "run_id string, dataset string, file_path string, ingested_at timestamp, "
         "record_count bigint, invalid_count bigint, status string",
     )
@@ -140,7 +145,8 @@ def test_row_density_is_not_dragged_down_by_short_loads(spark):
 def test_expected_row_counts_hold_up_on_later_loads(spark, data_dir):
     by_average = """
         WITH loads AS (
-            SELECT run_id, audit.dataset, record_count, file_size, ingested_at < '2026-05-01' AS early
+            SELECT run_id, audit.dataset, record_count, file_size,
+                   ingested_at < '2026-05-01' AS early
             FROM ingestion_audit AS audit JOIN ingestion_file_registry AS events USING (run_id)
             WHERE audit.status = 'SUCCESS' AND events.status = 'PROCESSED')
         SELECT run_id, abs(file_size * density - record_count) AS error
@@ -155,7 +161,8 @@ def test_expected_row_counts_hold_up_on_later_loads(spark, data_dir):
 
 
 def test_headers_are_compared_without_marks_quotes_case_and_repeats(spark):
-    files = {"same": '\n﻿"ID", Name \n', "other": "name,name,id,extra\n", "short": "id\n", "no": ""}
+    files = {"same": '\n\ufeff"ID", Name \n', "other": "name,name,id,extra\n"}
+    files |= {"short": "id\n", "no": ""}
     found = drift.header_drift(captured(spark, files, "feed"), [contract()])
     assert bag(found, "substr(file_path, 15)", *found.columns[2:]) == Counter(
         [

@@ -8,17 +8,18 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedgate import Store
+from feedgate import FolderStore
 from feedgate.operators.dedup import latest_per_key
 from feedgate.operators.frames import local_frame
 from feedgate.operators.history import HistorySpec, build_history
 from feedgate.operators.joins import lookup_join
 from feedgate.operators.lines import copied_files
 from feedgate.operators.merge import rows_with_new_keys, upsert
+from feedgate.plans.current import CurrentTable
 from feedgate.plans.history import HistoryTable
 from feedgate.sources.landing import LINE_COLUMNS
+from feedgate.storage.folders import FolderTable
 from feedgate.storage.scratch import new_folder, pin
-from feedgate.storage.tables import Table
 from tests.support import at, bag, plan_of, session_settings
 
 VERSION_COLUMNS = "key int, day int, note string"
@@ -77,7 +78,8 @@ def test_the_latest_row_wins_whole_with_null_keys_equal_and_null_times_last(spar
 
 
 def test_dedup_reduces_rows_before_its_only_shuffle(spark):
-    plan = plan_of(latest_per_key(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], ["id"]))
+    rows = spark.range(9).selectExpr("id", "id % 2 AS key")
+    plan = plan_of(latest_per_key(rows, ["key"], ["id"]))
     assert plan.count("Exchange") == 1
     assert "partial_max" in plan.partition("Exchange")[2]
 
@@ -101,9 +103,28 @@ def test_an_insert_only_merge_adds_one_row_per_unknown_key(spark, either_join, s
     )
 
 
+def test_small_batches_wait_for_a_rewrite_without_readers_noticing(spark, site, either_join):
+    table = site.store.table("current")
+    current = CurrentTable(table, ["key"], ["day"], defer_below=0.2, totals={"seen": F.sum("seen")})
+    first = [(key, 1, "first") for key in range(20)]
+    batches = [first, [(1, 2, "new"), (2, 0, "late")], [(1, 3, "newer")], [(None, 0, "added")]]
+    merged, rewrites = [], []
+    for number, batch in enumerate(batches):
+        merged += batch
+        changes = local_frame(spark, batch, VERSION_COLUMNS).selectExpr("*", "1L AS seen")
+        for _ in range(2):
+            current.merge(changes, f"batch-{number}")
+        sizes = Counter(key for key, *_ in merged)
+        assert bag(current.read(), "key", "day", "note", "seen") == Counter(
+            (*row, sizes[key]) for key, row in latest_by_hand(merged).items()
+        )
+        rewrites.append(len(table.superseded_folders()))
+    assert rewrites == [0, 0, 0, 1]
+
+
 SPEC = HistorySpec(["key"], "time", ["state"], arrival="arrival")
 REPORTS = st.lists(
-    st.tuples(st.integers(0, 1), st.integers(0, 40), st.integers(0, 1), st.sampled_from([None, "a"])),
+    st.tuples(st.integers(0, 1), st.integers(0, 40), st.integers(0, 1), st.none() | st.just("a")),
     min_size=20,
     max_size=80,
 )
@@ -158,11 +179,11 @@ def test_a_late_report_splits_a_stored_version_even_after_a_stop(spark, either_j
 
     first = timed([(0, 0, 0, "a"), (0, 20, 0, "a"), (0, 30, 0, "b"), (1, 0, 0, "untouched")])
     late = timed([(0, 10, 1, "late"), (0, 30, 1, "a"), (2, 5, 1, "new")])
-    store = Store(spark, new_folder(spark, "history"))
+    store = FolderStore(spark, new_folder(spark, "history"))
     history = HistoryTable(store, "history", SPEC)
     history.merge(report_frame(spark, first))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, "replace", stop)
+        patched.setattr(FolderTable, "replace", stop)
         history.merge(report_frame(spark, late))
     assert bag(history.read()) == history_by_hand(first)
     for _ in range(2):
@@ -171,8 +192,8 @@ def test_a_late_report_splits_a_stored_version_even_after_a_stop(spark, either_j
     assert store.table("history_observations").read().count() == len(first + late)
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 3, 1000])
-def test_copies_have_the_same_lines_in_the_same_order(spark, either_join, lines_per_block):
+@pytest.mark.parametrize("blocks", [1, 3, 1000])
+def test_copies_have_the_same_lines_in_the_same_order(spark, either_join, blocks):
     contents = {
         "x/z_oldest": ("abcabc", [1, 2, 3, 4, 5, 6]),
         "x/renumbered": ("abcabc", [-5, 0, 1, 2, 900, 10**12]),
@@ -186,5 +207,5 @@ def test_copies_have_the_same_lines_in_the_same_order(spark, either_join, lines_
     listed = [(path, path[0], at("2026-01-01") + timedelta(n)) for n, path in enumerate(contents)]
     files = local_frame(spark, listed, "file_path string, folder string, modified_at timestamp")
     lines = [(path, *line) for path, (text, nos) in contents.items() for line in zip(nos, text)]
-    copies = copied_files(files, local_frame(spark, lines, LINE_COLUMNS), 2, lines_per_block)
+    copies = copied_files(files, local_frame(spark, lines, LINE_COLUMNS), 2, blocks)
     assert bag(copies) == {("x/renumbered", "x/z_oldest", 6): 1, ("x/again", "x/z_oldest", 6): 1}

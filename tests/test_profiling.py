@@ -70,7 +70,8 @@ def test_quantiles_of_the_snapshot_have_nearly_the_right_rank(spark, data_dir):
         values = sorted(run_sql(finite, data_dir)["x"].to_pylist())
         wanted, slack = count * per_mille / 1000, count / 1000 + 1
         assert count == len(values) and bound in values
-        assert bisect_left(values, bound) + 1 - slack <= wanted <= bisect_right(values, bound) + slack
+        first, last = bisect_left(values, bound) + 1, bisect_right(values, bound)
+        assert first - slack <= wanted <= last + slack
 
 
 def test_the_narrowest_type_that_nearly_all_cells_fit_is_proposed(spark):

@@ -34,6 +34,7 @@ STATEMENTS = {
     bronze.bronze_append_new_column: bronze_sql.WIDENED_CUSTOMERS,
     bronze.bronze_write_guards: bronze_sql.ROWS_UNDER_GUARDS,
     bronze.bronze_committed_rows: bronze_sql.COMMITTED_EVENTS,
+    bronze.bronze_purge_abandoned: bronze_sql.ROWS_AFTER_PURGE,
     bronze.rebuild_from_bronze: bronze_sql.REBUILT_COUNTS,
     contracts.setup_system_tables: contracts_sql.SYSTEM_TABLE_COLUMNS,
     contracts.load_contracts: contracts_sql.CONTRACT_SETTINGS,
@@ -51,6 +52,8 @@ STATEMENTS = {
     ingestion.ingest_account_fixed: ingestion_sql.ACCOUNT_OUTCOMES,
     ingestion.ingest_events_json: ingestion_sql.EVENT_OUTCOMES,
     ingestion.ingest_strict_cells: ingestion_sql.STRICT_ACCOUNT_OUTCOMES,
+    ingestion.ingest_by_header_names: ingestion_sql.CUSTOMER_OUTCOMES_BY_HEADER,
+    ingestion.ingest_redelivered_files: ingestion_sql.CUSTOMER_COUNTS_WITH_REDELIVERIES,
     onboarding.column_profile: onboarding_sql.TRANSFER_PROFILE,
     onboarding.infer_column_types: onboarding_sql.PROPOSED_TYPES,
     onboarding.learn_allowed_values: onboarding_sql.LEARNED_VALUE_SETS,
@@ -100,6 +103,7 @@ STATEMENTS = {
     triage.schema_drift_json_keys: triage_sql.JSON_KEY_DRIFT,
     triage.schema_drift_record_length: triage_sql.RECORD_LENGTH_DRIFT,
     triage.error_breakdown: triage_sql.REASON_BREAKDOWN,
+    triage.contract_change_impact: triage_sql.CHANGED_VERDICTS,
     triage.cast_loss_report: triage_sql.LOST_CELLS,
     triage.quarantine_unresolved_keys: triage_sql.UNRESOLVED_CUSTOMERS,
 }

@@ -12,6 +12,7 @@ import pytest
 
 from feedgate import FolderLanding
 from feedgate.operators.lines import first_lines
+from feedgate.storage.scratch import pin
 from tests.support import at, bag, captured, contract, plan_of, session_settings
 
 PEOPLE = "id:int name:string seen:timestamp"
@@ -113,7 +114,7 @@ def test_the_same_json_lines_are_malformed_whichever_columns_are_used(read):
 @pytest.mark.parametrize("strict_cells", [False, True])
 def test_json_documents_give_a_row_per_object(read, strict_cells):
     documents = [
-        '﻿[\n {"id": 1, "seen": "soon", "name": "Ana"},\n {"id": 2}\n]',
+        '\ufeff[\n {"id": 1, "seen": "soon", "name": "Ana"},\n {"id": 2}\n]',
         '{\n"id": 3\n}',
         '[{"id": 4}, {"id": 5}, {"i',
         "[\n]",
@@ -138,6 +139,7 @@ def test_fixed_width_slices_count_characters_and_keep_every_line(read):
     [
         ("int", None, {"+7": 7, "2.9": 2, "x3": None, "9999999999": None, "": None}),
         ("decimal(5,2)", None, {"-.125": Decimal("-0.13"), "5.": 5, "1,5": None, "1e3": None}),
+        ("decimal(5,2)", None, {"25e-02": Decimal("0.25"), "1e-999999999": 0, "1E999999": None}),
         ("boolean", None, {"Y": True, "no": False, "maybe": None}),
         ("double", None, {"6.2E-3": 0.0062, "par": None}),
         ("date", "yyyyMMdd", {"20260228": date(2026, 2, 28), "20260230": None, "2026021": None}),
@@ -159,8 +161,9 @@ def test_strict_fixed_width_reading_exposes_blanks_and_lost_cells(read):
 
 
 def test_times_without_a_zone_are_utc_in_any_session(spark, read):
+    feeds = (layout(("seen", 19, "timestamp", {})), contract("seen:timestamp", header=False))
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        for feed in (layout(("seen", 19, "timestamp", {})), contract("seen:timestamp", header=False)):
+        for feed in feeds:
             assert bag(read(feed, "2026-01-02 03:04:05"), "seen") == {at("2026-01-02 03:04:05"): 1}
         assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
 
@@ -215,3 +218,47 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_line_order(spark, site):
 def test_filtering_on_parsed_fields_does_not_parse_twice(spark):
     rows = captured(spark, {"a": DAMAGED}, "feed").scan(contract(PEOPLE, mode="DROPMALFORMED"))
     assert plan_of(rows.where("id > 0 AND name <> ''")).count("from_csv(") == 1
+
+
+@pytest.mark.parametrize("settings", [{}, {"multiline": True}, {"encoding": "ISO-8859-1"}])
+def test_fields_can_be_found_by_each_files_own_header(read, settings):
+    files = [
+        "id,name,seen\n1,Ana,2026-01-02\nid,name,seen\n",
+        '\n"Name", ID ,tier\n"Bo, \\"Jr\\"",2,gold\n\n',
+        "name\nCy\n",
+        "id,name,seen\n",
+        "",
+    ]
+    assert bag(read(contract(PEOPLE, bind_by_name=True, **settings), *files)) == Counter(
+        [(1, "Ana", at("2026-01-02")), (2, 'Bo, "Jr"', None), (None, "Cy", None)]
+    )
+
+
+def test_a_record_bound_by_name_must_fit_its_own_header_and_is_kept_as_delivered(read):
+    feed = contract(bind_by_name=True, strict_cells=True)
+    assert bag(read(feed, "\ufeffname,tier,id\nAna,gold,1\nBo,gold\nCy,,3,more\nDi,,x\n")) == {
+        (1, "Ana", None): 1,
+        (None, "Bo", "Bo,gold"): 1,
+        (3, "Cy", "Cy,,3,more"): 1,
+        (None, "Di", "Di,,x"): 1,
+    }
+
+
+@pytest.mark.parametrize("strict_cells", [False, True])
+@pytest.mark.parametrize("form", ["line", "object", "array"])
+def test_json_cut_at_any_point_gives_exactly_one_row_of_nulls(read, form, strict_cells):
+    whole = '{"seen": "soon", "id": 1, "name": {"a": ["b", 2]}, "more": "text"}'
+    if form == "array":
+        whole = f'[{whole}, {{"id": 2}}]'
+    cuts = [whole[:length] for length in range(1, len(whole))]
+    feed = contract(PEOPLE, file_format="json", multiline=form != "line", strict_cells=strict_cells)
+    assert bag(read(feed, *cuts), "id", "name", "seen") == {(None, None, None): len(cuts)}
+
+
+def test_a_small_captured_feed_is_spread_for_loading_and_a_large_one_is_not(spark):
+    landing = captured(spark, {"a": "\n".join(f"{n},x" for n in range(9_000))}, "feed")
+    feed, files = contract(header=False), pin(landing.listing)
+    small, large = (landing.records(feed, files, size) for size in (10**8, 10**14))
+    assert bag(small, "id") == bag(large, "id") == Counter(range(9_000))
+    assert ("hashpartitioning" in plan_of(small)) == (spark.sparkContext.defaultParallelism > 1)
+    assert "hashpartitioning" not in plan_of(large)

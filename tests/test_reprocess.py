@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedgate import Layer, rebuild, replay_quarantine
-from feedgate.plans.ingest import pending_batches
-from feedgate.storage.tables import Table
+from feedgate import Layer, purge_abandoned, rebuild, replay_quarantine
+from feedgate.monitoring.impact import verdict_changes
+from feedgate.plans.batch import pending_batches
+from feedgate.storage.folders import FolderTable
 from tests.support import bag, contract
 
 
@@ -25,7 +27,7 @@ def loaded(site):
 def test_rebuild_judges_committed_bronze_by_the_present_contract(loaded):
     loaded.land({"uncommitted": "9,9"})
     layers = loaded.layers(up_to(130, ingestion={"dedup_keys": ["id"], "dedup_order_col": "age"}))
-    next(pending_batches(layers, loaded.landing)).store()
+    next(pending_batches([layers], loaded.landing)).store()
     bronze = bag(layers.bronze.read())
     for _ in range(2):
         rebuild(layers)
@@ -51,8 +53,37 @@ def test_a_replay_that_stopped_half_way_doubles_nothing(loaded, monkeypatch):
 
     layers = loaded.layers(up_to(130))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, "replace", stop)
+        patched.setattr(FolderTable, "replace", stop)
         replay_quarantine(layers)
     replay_quarantine(loaded.layers(up_to(300)))
     assert bag(layers.silver.read(), "id") == {1: 1, 2: 2, 3: 1}
     assert bag(layers.quarantine.read(), "id") == {None: 1}
+
+
+def test_purging_removes_abandoned_rows_but_none_that_the_registry_does_not_know(loaded):
+    layers = loaded.layers(up_to(120))
+    layers.silver.append(layers.silver.read().withColumn("_run_id", F.lit("before the registry")))
+    before = [bag(layers.stored(layer)) for layer in Layer]
+    loaded.land({"uncommitted": "9,9\n,9"})
+    next(pending_batches([layers], loaded.landing)).store()
+    purge_abandoned(layers)
+    assert [bag(layers.stored(layer)) for layer in Layer] == before
+    files = layers.bronze.read().inputFiles()
+    purge_abandoned(layers)
+    assert layers.bronze.read().inputFiles() == files
+
+
+def test_a_preview_predicts_what_a_rebuild_would_change(loaded):
+    rules = [
+        {"col": "age", "rule": "range", "max": 130},
+        {"col": "id", "rule": "range", "min": 2},
+    ]
+    draft = contract("id:int! age:int tier:string", header=False, validations=rules)
+    changes = verdict_changes(loaded.layers(draft).bronze.read(), up_to(120), draft)
+    assert bag(changes) == {
+        ("QUARANTINED", (), ("id:RANGE",), 1, 1): 1,
+        ("RELEASED", ("age:RANGE",), (), 2, 1): 1,
+        ("OTHER_REASONS", ("age:RANGE", "id:NOT_NULL"), ("id:NOT_NULL",), 1, 1): 1,
+    }
+    rebuild(loaded.layers(draft))
+    assert bag(loaded.layers(draft).silver.read(), "id") == {2: 2}

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from feedgate import MetadataFolder, Store, set_up
+from feedgate import MetadataFolder, FolderStore, set_up
 from feedgate.errors import SchemaConflict
 from feedgate.plans.isolation import JOB_FAILURES
 from feedgate.session import run_concurrently
@@ -18,7 +18,7 @@ from tests.support import bag, document
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Store(spark, str(tmp_path / "a store [1]")).table("lake.intake.numbers")
+    return FolderStore(spark, str(tmp_path / "a store [1]")).table("lake.intake.numbers")
 
 
 def test_a_missing_table_is_empty_only_if_its_columns_are_known(spark, table):
@@ -66,7 +66,7 @@ def test_adopted_data_is_extended_and_replaced_without_being_touched(spark, tmp_
     existing = tmp_path / "existing"
     spark.range(1).write.parquet(str(existing))
     files = set(existing.iterdir())
-    table = Store(spark, str(tmp_path / "store"), {"numbers": str(existing)}).table("numbers")
+    table = FolderStore(spark, str(tmp_path / "store"), {"numbers": str(existing)}).table("numbers")
     table.append(spark.range(1, 2).selectExpr("id", "'new' AS note"))
     assert bag(table.read()) == {(0, None): 1, (1, "new"): 1}
     with pytest.raises(SchemaConflict):
@@ -77,7 +77,7 @@ def test_adopted_data_is_extended_and_replaced_without_being_touched(spark, tmp_
 
 
 def test_a_table_name_cannot_lead_out_of_the_store(spark, tmp_path):
-    Store(spark, str(tmp_path / "store")).table("../../out/side").append(spark.range(1))
+    FolderStore(spark, str(tmp_path / "store")).table("../../out/side").append(spark.range(1))
     assert [path.name for path in tmp_path.iterdir()] == ["store"]
 
 

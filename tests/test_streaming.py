@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from feedgate import ContractError, Layer, Validator
 from feedgate.operators.frames import local_frame
+from feedgate.storage.folders import FolderTable
 from feedgate.storage.ledger import AUDIT
-from feedgate.storage.tables import Table
 from feedgate.streaming.batches import Progress
 from feedgate.streaming.ingest import ingest_lines
 from feedgate.streaming.quality import track_daily_quality
@@ -38,8 +38,8 @@ def stream(spark, tmp_path, monkeypatch):
             local_frame(spark, rows, columns).write.mode("append").parquet(inbox)
             if number == 1:
                 with monkeypatch.context() as patched:
-                    patched.setattr(Table, "append", dying(Table.append, dies_after))
-                    patched.setattr(Table, "replace", dying(Table.replace, dies_after))
+                    patched.setattr(FolderTable, "append", dying(FolderTable.append, dies_after))
+                    patched.setattr(FolderTable, "replace", dying(FolderTable.replace, dies_after))
                     with pytest.raises(StreamingQueryException, match="made-up crash"):
                         resume()
             resume()
@@ -56,7 +56,7 @@ def test_streamed_lines_are_stored_and_audited_once(site, stream, dies_after):
         "file_path string, line_text string",
         [
             [("/landing/feed/a", "1,Ana"), *[(path, "9,stray") for path in strays]],
-            [("/landing/feed/a", "1,Ana"), ("/landing/feed/b", ",Bo"), ("/landing/feed/b", "x,y,z")],
+            [("/landing/feed/a", "1,Ana"), *[("/landing/feed/b", t) for t in (",Bo", "x,y,z")]],
             [("/landing/feed/b", "3,Cy")],
         ],
         dies_after,

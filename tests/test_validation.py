@@ -120,8 +120,10 @@ def test_hundreds_of_rules_make_one_projection_without_a_shuffle(spark):
 
 
 def test_a_new_kind_needs_only_a_condition(spark):
-    multiple = RuleKind("MULTIPLE", lambda rule: rule.value % rule.settings["of"] != 0, ("col", "of"))
-    kinds = {"multiple": multiple}
+    def has_remainder(rule):
+        return rule.value % rule.settings["of"] != 0
+
+    kinds = {"multiple": RuleKind("MULTIPLE", has_remainder, ("col", "of"))}
     assert rejected(spark, "int", [3, 4, None], {"rule": "multiple", "of": 3}, kinds) == [4]
     with pytest.raises(ContractError, match="lacks of"):
         parse_rules([{"col": "x", "rule": "multiple"}], kinds)
@@ -134,7 +136,8 @@ def test_luhn_agrees_with_the_textbook_sum(spark):
 
     numbers = [str(number) for number in range(1200)] + ["0" * 50 + "18", "7" * 41]
     not_digits = ["", " 18", "18\n", "1-8", "١٨"]
-    found = rejected(spark, "string", [None, *numbers, *not_digits], {"rule": "luhn"}, {"luhn": LUHN})
+    texts = [None, *numbers, *not_digits]
+    found = rejected(spark, "string", texts, {"rule": "luhn"}, {"luhn": LUHN})
     assert found == [number for number in numbers if not is_right(number)] + not_digits
 
 
@@ -142,6 +145,13 @@ def test_lookup_rejects_unknown_values_however_often_keys_repeat(spark, either_j
     known = local_frame(spark, [("a",), ("a",), ("b",), (None,)], "key string")
     kinds = {"lookup": lookup_kind({"letters": known})}
     values = ["a", "a", "b", None, "A", "c", "c"]
-    assert rejected(spark, "string", values, {"rule": "lookup", "keys": "letters"}, kinds) == values[4:]
+    found = rejected(spark, "string", values, {"rule": "lookup", "keys": "letters"}, kinds)
+    assert found == values[4:]
     with pytest.raises(ContractError, match="unknown key set"):
         rejected(spark, "string", values, {"rule": "lookup", "keys": "digits"}, kinds)
+
+
+def test_looking_for_rejects_lets_parquet_skip_clean_data(spark, site):
+    stored = site.store.table("numbers").append(spark.range(3))
+    rules = [{"col": "id", "rule": "not_null"}, {"col": "id", "rule": "range", "min": 0, "max": 9}]
+    assert "PushedFilters: [Or(" in plan_of(Validator(parse_rules(rules)).invalid(stored))
