@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any, TypeVar
 
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampType
 
 from feedgate.columns import CORRUPT_RECORD, ERRORS_FIELD, LINEAGE_FIELDS, RAW_LINE
 from feedgate.contracts.rules import PARSE_ERROR, Rule, RuleKind, parse_rules, required_columns
@@ -47,11 +47,12 @@ class WriteMode(StrEnum):
 
 
 class SilverMode(StrEnum):
-    """How valid rows reach Silver: all of them, only new keys, or the latest row per key."""
+    """What Silver keeps of the valid rows: all, each key's first, its latest, or its history."""
 
     APPEND = "append"
     INSERT_NEW = "insert_new"
     UPSERT = "upsert"
+    HISTORY = "history"
 
 
 class DedupScope(StrEnum):
@@ -77,6 +78,10 @@ class Field:
     def is_text(self) -> bool:
         return isinstance(self.data_type, StringType)
 
+    @property
+    def is_time(self) -> bool:
+        return isinstance(self.data_type, DateType | TimestampType)
+
 
 @dataclass(frozen=True)
 class Contract:
@@ -119,6 +124,10 @@ class Contract:
             raise ContractError(f"unknown column {', '.join(unknown)}")
         if self.silver_mode != SilverMode.APPEND and not self.dedup_active:
             raise ContractError(f"{self.silver_mode} needs dedup_keys and dedup_order_col")
+        if self.silver_mode == SilverMode.HISTORY:
+            is_timed = any(f.name == self.dedup_order_col and f.is_time for f in self.fields)
+            if not (is_timed and self.attributes):
+                raise ContractError("a history needs a time field to order by and a field to track")
         if not self.delimiter:
             raise ContractError("the delimiter is empty")
         if self.bind_by_name and not self.has_header:
@@ -143,11 +152,12 @@ class Contract:
         fixed = file_format == FileFormat.FIXED
         target, fields = _required(document, "target", "fixed_layout" if fixed else "schema")
         catalog, schema, *tables = _required(target, *TARGET_KEYS)
+        required = _non_nullable_names(document)
         return cls(
             dataset,
             file_format,
             landing_path,
-            tuple(_parse_field(entry, fixed) for entry in _objects(fields)),
+            tuple(_parse_field(entry, fixed, required) for entry in _objects(fields)),
             *[f"{catalog}.{schema}.{table}" for table in tables],
             validations=parse_rules(_objects(document.get("validations") or []), extra_kinds),
             **_optional(document, _READ_SETTINGS),
@@ -222,10 +232,22 @@ class Contract:
         """Dedup needs keys and an order column that names a stored column, case included."""
         return bool(self.dedup_keys) and self.dedup_order_col in self.bronze_schema.names
 
+    @property
+    def attributes(self) -> list[str]:
+        """The names of the fields that are neither dedup keys nor the order column."""
+        structural = {name.lower() for name in (*self.dedup_keys, self.dedup_order_col or "")}
+        return [field.name for field in self.cell_fields if field.name.lower() not in structural]
+
+
+def _non_nullable_names(document: Mapping[str, Any]) -> list[str]:
+    """A contract may have both a schema and a layout, and either can demand a value."""
+    entries = [e for key in ("schema", "fixed_layout") for e in _objects(document.get(key) or [])]
+    return [entry.get("name") for entry in entries if entry.get("nullable") is False]
+
 
-def _parse_field(entry: Mapping[str, Any], fixed: bool) -> Field:
+def _parse_field(entry: Mapping[str, Any], fixed: bool, required: Sequence[str]) -> Field:
     name, type_name = _required(entry, "name", "type")
-    basics = (name, parse_type(type_name), entry.get("nullable") is not False)
+    basics = (name, parse_type(type_name), name not in required)
     if not fixed:
         return Field(*basics)
     start, length = map(_position, _required(entry, "start", "length"))

@@ -17,7 +17,7 @@ QUOTED_RUN = r'"(?:[^"\\]++|\\[\s\S]?+)*+"?+'
 
 def literal_pattern(text: str) -> str:
     """A regular expression that matches exactly this text."""
-    return re.sub(r"([^\w\s])", r"\\\1", text)
+    return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", text)
 
 
 def is_blank(text: str | Column) -> Column:

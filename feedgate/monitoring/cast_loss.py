@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgate.columns import CORRUPT_RECORD
 from feedgate.contracts.model import Contract, Field, FileFormat, ReadMode
 from feedgate.functions.names import column
-from feedgate.operators.frames import union_labelled
+from feedgate.operators.frames import local_frame, union_all, union_labelled
 from feedgate.session import run_concurrently
 from feedgate.sources.landing import Landing
 from feedgate.sources.parsing import cell_schema, fixed_width_cell, parser_options
@@ -22,7 +22,11 @@ def cast_losses(landing: Landing, contracts: Sequence[Contract]) -> DataFrame:
     """Per dataset and typed field: empty cells, lost cells, and the text lost most often."""
     scans = run_concurrently(landing.spark, [partial(_cells, landing, c) for c in contracts])
     cells = union_labelled("dataset", {c.dataset: scan for c, scan in zip(contracts, scans)})
-    outcomes = cells.groupBy("dataset", "field_name", "is_null", "lost_text").count()
+    counted = cells.groupBy("dataset", "field_name", "is_null", "lost_text").count()
+    # A dataset without records is still listed, with zeros.
+    typed = [(c.dataset, f.name, 0) for c in contracts for f in c.cell_fields if not f.is_text]
+    declared = local_frame(landing.spark, typed, "dataset string, field_name string, count bigint")
+    outcomes = union_all([counted, declared])
     return outcomes.groupBy("dataset", "field_name").agg(
         F.expr("sum(count) AS record_count"),
         F.expr("sum(if(is_null AND lost_text IS NULL, count, 0)) AS empty_count"),

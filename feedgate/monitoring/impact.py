@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgate.columns import SOURCE_FILE
 from feedgate.contracts.model import Contract
-from feedgate.operators.frames import empty_frame, union_all
+from feedgate.operators.frames import widened
 from feedgate.operators.validation import Validator
 
 _EFFECT = """
@@ -22,8 +22,7 @@ def verdict_changes(bronze: DataFrame, active: Contract, draft: Contract) -> Dat
     Fields that only the draft declares are null in these rows, as they would be after a rebuild.
     Errors are sorted, so that merely reordering rules changes nothing.
     """
-    added = empty_frame(bronze.sparkSession, draft.bronze_schema).drop(*bronze.columns)
-    rows = union_all([bronze, added])
+    rows = widened(bronze, draft.bronze_schema)
     for name, contract in {"old_errors": active, "new_errors": draft}.items():
         rows = Validator(contract.rules).with_errors(rows, name)
     # Counting first means that the rules are evaluated once, not again for the comparison.

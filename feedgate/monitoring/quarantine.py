@@ -76,7 +76,8 @@ def sample_per_reason(rejected: DataFrame, columns: Sequence[str], size: int = 2
     task keeps only its own best lots, so a reason that most rows share is no bottleneck.
     """
     shown = [*map(quoted, columns), ERRORS]
-    groups = rejected.groupBy(*shown).count().withColumn("error_text", F.explode(ERRORS))
+    # A plain explode would make Spark evaluate the rules once more, to filter out empty lists.
+    groups = rejected.groupBy(*shown).count().withColumn("error_text", F.explode_outer(ERRORS))
     uniform = f"(shiftrightunsigned(xxhash64(seed, nth), 11) + 0.5D) / {2**53}L"
     copies = f"sequence(0, least(count, {size}) - 1)"
     spacings = f"transform({copies}, nth -> -ln({uniform}) / (count - nth))"

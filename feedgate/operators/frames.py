@@ -37,6 +37,13 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(taken, schema))
 
 
+def widened(rows: DataFrame, schema: StructType) -> DataFrame:
+    """All columns of the rows, and after them those of a schema that they lack, as nulls."""
+    present = {name.lower() for name in rows.columns}
+    lacking = [field for field in schema if field.name.lower() not in present]
+    return conformed(rows, StructType([*rows.schema, *lacking])) if lacking else rows
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
     return conformed(spark.range(0).where("false").select(), schema)

@@ -21,8 +21,10 @@ _SIZE = re.compile(r"(-?[0-9]+)([kmgtp]?)b?")
 
 
 def fits_broadcast(side: Pinned) -> bool:
-    """Whether a measured table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = side.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """Whether a table is within the session's limit for broadcasts of a measured size."""
+    settings = side.frame.sparkSession.conf
+    for_estimates = settings.get("spark.sql.autoBroadcastJoinThreshold")
+    threshold = settings.get("spark.sql.adaptive.autoBroadcastJoinThreshold", for_estimates)
     number, unit = _SIZE.fullmatch(threshold.strip().lower()).groups()
     return side.size_in_bytes <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 

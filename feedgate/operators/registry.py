@@ -20,9 +20,9 @@ IS_DISCOVERED = f"status = '{DISCOVERED}'"
 IS_PROCESSED = f"status = '{PROCESSED}'"
 IS_FAILED = f"status = '{FAILED}'"
 
-# An attempt at a new delivery under a processed path has this in its run id, followed by the
-# file's time and size. That tells it from a second attempt at the earlier delivery.
-_REDELIVERY = ".redelivery-"
+# A path usually stands for one delivery. If it is sent again with other content, or streamed in
+# parts, a run id ends in this mark and the name of the delivery that it is an attempt at.
+DELIVERY_MARK = ".delivery-"
 
 
 def pending(files: DataFrame, registry: DataFrame) -> DataFrame:
@@ -71,14 +71,14 @@ def new_attempts(files: DataFrame, registry: DataFrame, reloading: Sequence[str]
     if not reloading:
         return attempts
     compared = _against_last_load(files.where(F.col("dataset").isin(*reloading)), registry)
-    run_id = F.expr(f"concat(uuid(), '{_REDELIVERY}', unix_micros(modified_at), '-', file_size)")
+    run_id = F.expr(f"concat(uuid(), '{DELIVERY_MARK}', unix_micros(modified_at), '-', file_size)")
     changed = compared.where("size_changed OR modified_later").withColumn("run_id", run_id)
     return attempts.unionByName(changed.select(attempts.columns))
 
 
 def first_loads(registry: DataFrame) -> DataFrame:
     """Per delivery of a file, the `run_id` of the attempt that committed first."""
-    delivery = F.expr(f"split_part(run_id, '{_REDELIVERY}', 2) AS delivery")
+    delivery = F.expr(f"split_part(run_id, '{DELIVERY_MARK}', 2) AS delivery")
     return (
         registry.where(IS_PROCESSED)
         .groupBy(*FILE_KEY, delivery)

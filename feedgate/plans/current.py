@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.operators.dedup import latest_per_key
-from feedgate.operators.frames import empty_frame, union_all
+from feedgate.operators.frames import empty_frame, union_all, widened
 from feedgate.operators.merge import MERGE_ACTION, upsert
 from feedgate.storage.tables import Table
 
@@ -54,8 +54,9 @@ class CurrentTable:
     def _stored(self, changes: DataFrame) -> DataFrame:
         """The table's rows, with at least the columns of the changes and the merge action."""
         needed = StructType([*changes.schema, StructField(MERGE_ACTION, StringType())])
-        nothing = empty_frame(changes.sparkSession, needed)
-        return union_all([nothing, self.table.read()]) if self.table.exists() else nothing
+        if not self.table.exists():
+            return empty_frame(changes.sparkSession, needed)
+        return widened(self.table.read(), needed)
 
     def _can_wait(self, stored: DataFrame, changes: DataFrame) -> bool:
         if not self.defer_below or not self.table.exists():

@@ -9,6 +9,7 @@ from functools import partial
 from feedgate.contracts.loading import MetadataFolder
 from feedgate.contracts.model import Contract
 from feedgate.contracts.rules import RuleKind
+from feedgate.errors import ContractError
 from feedgate.plans.archive import archive_files
 from feedgate.plans.batch import pending_batches
 from feedgate.plans.layers import Layers
@@ -62,9 +63,11 @@ def ingest(
     """
     if archive and not isinstance(landing, FolderLanding):
         raise ValueError("Only the files of a FolderLanding can be archived")
+    results = {contract.dataset: DatasetResult(contract.dataset) for contract in contracts}
+    if len(results) < len(contracts):
+        raise ContractError("Two contracts name the same dataset")
     datasets = [Layers(contract, store) for contract in contracts]
     run_concurrently(store.spark, [layers.check_rules for layers in datasets])
-    results = {contract.dataset: DatasetResult(contract.dataset) for contract in contracts}
     groups = [[layers] for layers in datasets] if stop_on_failure else [datasets]
     for group in groups:
         for batch in pending_batches(group, landing, stop_on_failure):

@@ -18,9 +18,17 @@ MAX_SPLITS = 64
 
 
 def failure_message(error: Exception) -> str:
-    """An exception's text and that of its causes, without stack frames."""
-    lines = [line for line in str(error).splitlines() if not line.startswith(("\tat ", "\t... "))]
-    return "\n".join(dict.fromkeys(filter(None, lines))) or type(error).__name__
+    """What went wrong, a line per exception and the root cause first, without stack frames.
+
+    Reports group failures by the first line, so it must not be Spark's generic wrapping.
+    """
+    if not isinstance(error, Py4JJavaError):
+        return str(error).partition("\nJVM stacktrace:")[0].strip() or type(error).__name__
+    chain, cause = [], error.java_exception
+    while cause is not None:
+        chain.append(cause.toString().partition("\n")[0])
+        cause = cause.getCause()
+    return "\n".join(dict.fromkeys(reversed(chain)))
 
 
 def read_failures(read: Callable[[Pinned], DataFrame], attempts: Pinned) -> Column:

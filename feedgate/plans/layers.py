@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from feedgate.columns import INGEST_TS
 from feedgate.contracts.model import Contract, SilverMode
-from feedgate.operators.dedup import dedup_by_contract
-from feedgate.operators.frames import conformed
+from feedgate.operators.dedup import dedup_by_contract, latest_per_key
+from feedgate.operators.frames import conformed, empty_frame, widened
+from feedgate.operators.history import HistorySpec, build_history
 from feedgate.operators.merge import rows_with_new_keys
 from feedgate.operators.registry import committed_attempts, committed_rows
 from feedgate.operators.validation import Validator
 from feedgate.plans.current import CurrentTable
+from feedgate.plans.history import HistoryTable
 from feedgate.session import run_concurrently
 from feedgate.storage.ledger import REGISTRY, Ledger
 from feedgate.storage.tables import Store
@@ -35,23 +38,17 @@ class Layers:
         self.bronze = store.table(contract.bronze_table)
         self.silver = store.table(contract.silver_table)
         self.quarantine = store.table(contract.quarantine_table)
+        self._tables = dict(zip(Layer, (self.bronze, self.silver, self.quarantine), strict=True))
 
     @cached_property
     def validator(self) -> Validator:
         return Validator(self.contract.rules)
 
-    @property
-    def merge_order(self) -> list[str]:
-        """What makes one version of a key later than another when Silver is merged."""
-        fields = [field.name for field in self.contract.fields]
-        order = dict.fromkeys([self.contract.dedup_order_col, INGEST_TS, *fields])
-        return [name for name in order if name not in self.contract.dedup_keys]
-
     @property
     def current(self) -> CurrentTable:
-        """Silver as a table of the latest row per dedup key, for feeds that are upserted."""
+        """Silver as the latest row per dedup key, for feeds that are upserted."""
         keys, defer_below = self.contract.dedup_keys, self.contract.defer_merges_below
-        return CurrentTable(self.silver, keys, self.merge_order, defer_below)
+        return CurrentTable(self.silver, keys, self._merge_order, defer_below)
 
     def check_rules(self) -> None:
         """Raise `ContractError` unless Spark agrees that the contract's rules fit its columns."""
@@ -62,12 +59,10 @@ class Layers:
 
         The columns are the contract's, or with `all_columns` those of all earlier contracts too.
         """
-        table, columns = {
-            Layer.BRONZE: (self.bronze, self.contract.bronze_schema),
-            Layer.SILVER: (self.silver, self.contract.bronze_schema),
-            Layer.QUARANTINE: (self.quarantine, self.contract.quarantine_schema),
-        }[layer]
-        return table.read() if all_columns and table.exists() else table.read(columns)
+        table, columns = self._tables[layer], self._columns(layer)
+        if all_columns and table.exists():
+            return widened(table.read(), columns)
+        return table.read(columns)
 
     def committed(self) -> dict[Layer, DataFrame]:
         """The three layers as readers should see them: each file's rows exactly once.
@@ -82,30 +77,62 @@ class Layers:
                 return committed_rows(self.stored(layer), attempts)
             if mode == SilverMode.UPSERT and self.silver.exists():
                 return conformed(self.current.read(), self.contract.bronze_schema)
+            if mode == SilverMode.HISTORY and self.silver.exists():
+                return self._history.read()
             return self.stored(layer)
 
         return {layer: view(layer) for layer in Layer}
 
     def distribute(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Validate Bronze rows into Silver and Quarantine; returns the stored rejects."""
-        valid, invalid = self.validator.valid(rows), self.validator.invalid(rows)
-        rejected, _ = run_concurrently(
-            self.store.spark,
-            [
-                lambda: self.quarantine.append(invalid, write_id),
-                lambda: self.add_to_silver(valid, write_id),
-            ],
-        )
+        writes = [
+            partial(self.quarantine.append, self.validator.invalid(rows), write_id),
+            partial(self.add_to_silver, self.validator.valid(rows), write_id),
+        ]
+        rejected, _ = run_concurrently(self.store.spark, writes)
         return rejected
 
     def add_to_silver(self, valid: DataFrame, write_id: str | None = None) -> None:
         """Store valid rows as the contract's `silver_mode` and dedup settings demand."""
+        match self.contract.silver_mode:
+            case SilverMode.APPEND:
+                self.silver.append(dedup_by_contract(valid, self.contract), write_id)
+            case SilverMode.INSERT_NEW:
+                held = self.stored(Layer.SILVER)
+                new = rows_with_new_keys(held, valid, self.contract.dedup_keys, self._merge_order)
+                self.silver.append(new, write_id)
+            case SilverMode.UPSERT:
+                self.current.merge(valid, write_id)
+            case SilverMode.HISTORY:
+                self._history.merge(valid)
+
+    def replace_silver(self, valid: DataFrame) -> None:
+        """Make Silver what it would be if it had only ever been given these valid rows."""
+        match self.contract.silver_mode:
+            case SilverMode.APPEND:
+                self.silver.replace(dedup_by_contract(valid, self.contract))
+            case SilverMode.INSERT_NEW | SilverMode.UPSERT:
+                latest = latest_per_key(valid, self.contract.dedup_keys, self._merge_order)
+                self.silver.replace(latest)
+            case SilverMode.HISTORY:
+                self._history.replace(valid)
+
+    @property
+    def _merge_order(self) -> list[str]:
+        """What makes one version of a key later than another."""
+        order = [self.contract.dedup_order_col, INGEST_TS, *self.contract.attributes]
+        return list(dict.fromkeys(order))
+
+    @property
+    def _history(self) -> HistoryTable:
         contract = self.contract
-        if contract.silver_mode == SilverMode.APPEND:
-            self.silver.append(dedup_by_contract(valid, contract), write_id)
-        elif contract.silver_mode == SilverMode.INSERT_NEW:
-            held = self.stored(Layer.SILVER)
-            new = rows_with_new_keys(held, valid, contract.dedup_keys, self.merge_order)
-            self.silver.append(new, write_id)
-        else:
-            self.current.merge(valid, write_id)
+        spec = HistorySpec(contract.dedup_keys, contract.dedup_order_col, contract.attributes)
+        return HistoryTable(self.store, contract.silver_table, spec, contract.defer_merges_below)
+
+    def _columns(self, layer: Layer) -> StructType:
+        if layer == Layer.QUARANTINE:
+            return self.contract.quarantine_schema
+        if layer == Layer.SILVER and self.contract.silver_mode == SilverMode.HISTORY:
+            no_rows = empty_frame(self.store.spark, self.contract.bronze_schema)
+            return build_history(no_rows, self._history.spec).schema
+        return self.contract.bronze_schema

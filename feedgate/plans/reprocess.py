@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from feedgate.columns import ERRORS, RUN_ID
-from feedgate.contracts.model import SilverMode
+from feedgate.contracts.model import SilverMode, WriteMode
+from feedgate.errors import WriteRefused
 from feedgate.functions.names import quoted
-from feedgate.operators.dedup import dedup_by_contract, latest_per_key
-from feedgate.operators.frames import empty_frame, union_all
 from feedgate.operators.joins import lookup_join
 from feedgate.operators.registry import abandoned_attempts, committed_attempts, committed_rows
 from feedgate.plans.layers import Layer, Layers
@@ -24,21 +23,19 @@ def rebuild(layers: Layers) -> DataFrame:
     """Replace Silver and Quarantine with what today's contract makes of committed Bronze.
 
     The original files are not needed. Rows keep their lineage, and Bronze and the registry stay
-    as they are. A merged Silver table gets the latest row of each key. Returns the Bronze rows
-    that were taken.
+    as they are. This is also the way to move a dataset to another `silver_mode`; under
+    insert_new, each key gets its latest row. Returns the Bronze rows that were taken.
     """
     contract = layers.contract
+    if contract.write_mode != WriteMode.APPEND:
+        raise WriteRefused(f"Under write mode {contract.write_mode}, Bronze lacks loaded rows")
     attempts = committed_attempts(Ledger(layers.store).read(REGISTRY), contract.dataset)
     rows = committed_rows(layers.stored(Layer.BRONZE), attempts)
-    valid, invalid = layers.validator.valid(rows), layers.validator.invalid(rows)
-    if contract.silver_mode == SilverMode.APPEND:
-        silver = dedup_by_contract(valid, contract)
-    else:
-        silver = latest_per_key(valid, contract.dedup_keys, layers.merge_order)
-    run_concurrently(
-        layers.store.spark,
-        [lambda: layers.silver.replace(silver), lambda: layers.quarantine.replace(invalid)],
-    )
+    writes = [
+        partial(layers.replace_silver, layers.validator.valid(rows)),
+        partial(layers.quarantine.replace, layers.validator.invalid(rows)),
+    ]
+    run_concurrently(layers.store.spark, writes)
     return rows
 
 
@@ -49,11 +46,9 @@ def replay_quarantine(layers: Layers) -> None:
     rest stay, with their new errors. Silver is written first and never gets a row it already
     has, so a replay that stopped half way can simply be run again.
     """
-    contract, spark = layers.contract, layers.store.spark
     held = layers.stored(Layer.QUARANTINE, all_columns=True).drop(ERRORS)
-    held = union_all([empty_frame(spark, contract.bronze_schema), held])
     released = layers.validator.valid(held)
-    if contract.silver_mode == SilverMode.APPEND:
+    if layers.contract.silver_mode == SilverMode.APPEND:
         layers.silver.append(_not_yet_in_silver(released, layers))
     else:
         layers.add_to_silver(released)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from feedgate.columns import INGEST_TS
 from feedgate.functions.instants import utc_date
 from feedgate.functions.names import column
-from feedgate.operators.frames import union_labelled
+from feedgate.operators.frames import local_frame, union_all, union_labelled
 
 # A key sketch is exact up to 2^14 keys; beyond that its standard error is under one percent.
 _SKETCH_LOG_SIZE = 14
@@ -23,7 +23,8 @@ def profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values; for text also lengths and padding."""
     text_columns = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
     cells = rows.select(*map(_identity_text, rows.schema)).unpivot([], None, "column_name", "value")
-    values = cells.groupBy("column_name", "value").count()
+    counted = cells.groupBy("column_name", "value").count()
+    values = union_all([counted, _column_names(rows).withColumn("count", F.lit(0))])
     marked = values.withColumn("is_text", F.col("column_name").isin(text_columns))
     is_padded = "startswith(value, ' ') OR endswith(value, ' ')"
     return marked.groupBy("column_name").agg(
@@ -67,7 +68,7 @@ def quantile_bounds(rows: DataFrame, per_mille: Sequence[int] = (5, 500, 995)) -
     finite = F.expr("if(abs(value) < double('inf'), value, NULL)")
     fractions = [point / 1000 for point in per_mille]
     summaries = (
-        numbers.unpivot([], None, "column_name", "value")
+        union_all([numbers.unpivot([], None, "column_name", "value"), _column_names(rows)])
         .groupBy("column_name")
         .agg(
             F.count(finite).alias("value_count"),
@@ -80,6 +81,11 @@ def quantile_bounds(rows: DataFrame, per_mille: Sequence[int] = (5, 500, 995)) -
     )
 
 
+def _column_names(rows: DataFrame) -> DataFrame:
+    """A row per column, so that a report lists every column even of an empty table."""
+    return local_frame(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+
+
 def _identity_text(field: T.StructField) -> Column:
     """A text that is equal exactly where the values are."""
     value = column(field.name)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.text import split_cells, unquote
+from feedgate.functions.text import is_blank, split_cells, unquote
 from feedgate.session import contract_semantics
 
 # A leading zero marks a code, not a number.
@@ -38,8 +38,9 @@ PLAIN_TYPES: Mapping[str, str] = {
 
 
 def cells_by_position(lines: DataFrame, delimiter: str) -> DataFrame:
-    """Every cell of every line as `ordinal`, from 1, and unquoted `text`."""
-    cells = lines.select(F.posexplode(split_cells(F.col("line_text"), delimiter)))
+    """Every cell of every line that is not blank, as `ordinal`, from 1, and unquoted `text`."""
+    records = lines.where(~is_blank("line_text"))
+    cells = records.select(F.posexplode(split_cells(F.col("line_text"), delimiter)))
     return cells.select((F.col("pos") + 1).alias("ordinal"), unquote(F.col("col")).alias("text"))
 
 

@@ -42,7 +42,8 @@ def bronze_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     before = snapshot.contracts["customer"]
     wider = replace(before, fields=(*before.fields, Field("loyalty_tier")))
-    return records_view(snapshot.ingest(wider, onto_bronze=True).bronze.read(), wider)
+    layers = snapshot.ingest(wider, onto_bronze=True)
+    return records_view(layers.stored(Layer.BRONZE, all_columns=True), wider)
 
 
 def ingest_snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

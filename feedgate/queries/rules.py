@@ -89,15 +89,14 @@ def rule_expr_cross_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_expr_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose payload is no JSON object, lacks a needed account, or moves more than 200."""
-    is_object = "json_object_keys(payload) IS NOT NULL"
-    value_of = f"if({is_object}, from_json(payload, 'map<string, string>')['{{}}'], NULL)".format
+    amount = "double(get_json_object(payload, '$.amount'))"
     conditions = {
-        "PAYLOAD_NOT_JSON": is_object,
+        "PAYLOAD_NOT_JSON": "json_object_keys(payload) IS NOT NULL",
         "PAYLOAD_NO_ACCOUNT": (
             "event_type NOT IN ('funds_moved', 'fee_charged')"
-            f" OR {value_of('account_id')} IS NOT NULL"
+            " OR get_json_object(payload, '$.account_id') IS NOT NULL"
         ),
-        "PAYLOAD_OVER_LIMIT": f"abs(nanvl(double({value_of('amount')}), 0)) <= 200",
+        "PAYLOAD_OVER_LIMIT": f"abs(nanvl({amount}, 0)) <= 200",
     }
     rules = parse_rules(
         {**_must_hold(condition, message), "col": "payload", "when_not_null": True}

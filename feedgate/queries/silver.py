@@ -66,8 +66,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     contract = replace(starter_contract("customer"), silver_mode=SilverMode.UPSERT)
     layers = Layers(contract, snapshot.new_store())
-    appended = snapshot.table("customer_silver")
-    layers.silver.replace(latest_per_key(appended, contract.dedup_keys, layers.merge_order))
+    layers.replace_silver(snapshot.table("customer_silver"))
     layers.distribute(snapshot.bronze("customer"))
     return layers.silver.read().select(*CUSTOMER_FIELDS, plain(MERGE_ACTION))
 

@@ -115,7 +115,9 @@ def _cells(dataset: str, records: str, texts: Mapping[str, str]) -> str:
         f"{{field_name: '{name}', text: coalesce({text}, ''), is_null: {name} IS NULL}}"
         for name, text in texts.items()
     )
-    return f"SELECT '{dataset}' AS dataset, unnest([{cells}], recursive := true) FROM ({records})"
+    return f"""
+    SELECT '{dataset}' AS dataset, source_file, unnest([{cells}], recursive := true)
+    FROM (SELECT 1) LEFT JOIN ({records}) ON true"""
 
 
 def _typed_cells(columns: Mapping[str, str]) -> dict[str, str]:
@@ -134,7 +136,8 @@ WITH cells AS (
     UNION ALL {_cells("transfer", scans.TRANSFER_CELLS, _typed_cells(scans.TRANSFER_COLUMNS))}
     UNION ALL {_cells("account", scans.ACCOUNT_RECORDS, _ACCOUNT_SLICES)}
 )
-SELECT dataset, field_name, count(*) AS record_count, count(*) FILTER (text = '') AS empty_count,
+SELECT dataset, field_name, count(source_file) AS record_count,
+       count(source_file) FILTER (text = '') AS empty_count,
        count(*) FILTER (is_lost) AS lost_count,
        first(text ORDER BY frequency DESC, text) FILTER (is_lost) AS top_lost_text
 FROM (SELECT *, is_null AND text <> '' AS is_lost,

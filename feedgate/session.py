@@ -19,7 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # For sizes that have been measured. Estimated ones keep Spark's more cautious limit.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # The JVM does not compile longer methods, and a large rule set would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Each dataset has generated classes of its own, and needs them again in every batch.
@@ -60,7 +61,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
     with _settings_lock:
         # Expressions take their settings from the thread's active session; new threads have none.
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        previous = {key: spark.conf.get(key) for key in settings}
+        previous = {key: spark.conf.get(key, None) for key in settings}
         changed = [key for key in settings if previous[key] != settings[key]]
         try:
             for key in changed:
@@ -68,7 +69,10 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
             yield
         finally:
             for key in changed:
-                spark.conf.set(key, previous[key])
+                if previous[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, previous[key])
 
 
 def contract_semantics(spark: SparkSession) -> AbstractContextManager[None]:

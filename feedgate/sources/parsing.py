@@ -129,7 +129,7 @@ def _parse_fixed_width(texts: DataFrame, contract: Contract) -> DataFrame:
 def _typed(cell: Column, field: Field, contract: Contract) -> Column:
     if field.is_text:
         return F.when(~is_blank(cell), cell) if contract.blank_as_null else cell
-    if field.time_format and isinstance(field.data_type, T.DateType | T.TimestampType):
+    if field.time_format and field.is_time:
         cell = F.try_to_timestamp(cell, F.lit(field.time_format))
     elif isinstance(field.data_type, T.DecimalType):
         cell = _with_bounded_exponent(cell)

@@ -6,10 +6,13 @@ import re
 import threading
 import uuid
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgate.errors import WriteRefused
 from feedgate.functions.names import quoted, sql_text
 from feedgate.operators.frames import conformed
 from feedgate.storage.tables import Store, Table
@@ -63,11 +66,11 @@ class CatalogTable(Table):
     def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         self._refuse(write_id)
         with self._lock:
-            fitted = self._fitted(rows)
-            if self._format in FILE_FORMATS:
-                self._move_to_new_files(fitted)
+            fitted, details = self._fitted(rows), self._details()
+            if details.get("Provider", "").lower() in FILE_FORMATS:
+                self._move_to_new_files(fitted, details)
             else:
-                fitted.writeTo(self._identifier).using(self._format).replace()
+                fitted.writeTo(self._identifier).overwrite(F.lit(True))
         return self.read(rows.schema)
 
     def _read(self, columns: StructType | None) -> DataFrame | None:
@@ -91,14 +94,18 @@ class CatalogTable(Table):
             self._spark.sql(f"CREATE TABLE {self._identifier} ({columns}) USING {self._format}")
         return conformed(rows, self._spark.table(self._identifier).schema)
 
-    def _move_to_new_files(self, rows: DataFrame) -> None:
+    def _details(self) -> dict[str, str]:
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier}").collect()
+        return {line.col_name: line.data_type for line in described}
+
+    def _move_to_new_files(self, rows: DataFrame, details: Mapping[str, str]) -> None:
         """Write beside the table's files and then point it there; the old files are left alone."""
-        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier}")
-        present = details.where("col_name = 'Location'").tail(1)[0].data_type
-        location = f"{_VERSION_SUFFIX.sub('', present)}.v{uuid.uuid4().hex}"
-        rows.write.format(self._format).save(location)
+        if "# Partition Information" in details or "Num Buckets" in details:
+            raise WriteRefused(f"{self.name} has partitions or buckets and cannot be replaced")
+        location = f"{_VERSION_SUFFIX.sub('', details['Location'])}.v{uuid.uuid4().hex}"
+        rows.write.format(details["Provider"]).save(location)
         self._spark.sql(f"ALTER TABLE {self._identifier} SET LOCATION {sql_text(location)}")
 
     def _refuse(self, write_id: str | None) -> None:
         if write_id is not None:
-            raise ValueError(f"{self.name} cannot recognise a repeated write; use a FolderStore")
+            raise WriteRefused(f"{self.name} cannot recognise a repeated write; use a FolderStore")

@@ -99,19 +99,22 @@ class Ledger:
             processed_at="NULL",
         )
 
-    def record_outcomes(self, outcomes: DataFrame, any_failed: bool) -> None:
+    def record_outcomes(
+        self, outcomes: DataFrame, any_failed: bool, write_id: str | None = None
+    ) -> None:
         """Audit attempts, log their failures, and only then commit them in the registry."""
-        logs = [self.record_audit, self._record_errors] if any_failed else [self.record_audit]
-        run_concurrently(self._store.spark, [partial(log, outcomes) for log in logs])
+        logs = [self._record_audit, self._record_errors] if any_failed else [self._record_audit]
+        run_concurrently(self._store.spark, [partial(log, outcomes, write_id) for log in logs])
         self._append(
             REGISTRY,
             outcomes,
+            write_id,
             status=f"if(failure IS NULL, '{PROCESSED}', '{FAILED}')",
             discovered_at="now()",
             processed_at="if(failure IS NULL, now(), NULL)",
         )
 
-    def record_audit(self, outcomes: DataFrame, write_id: str | None = None) -> None:
+    def _record_audit(self, outcomes: DataFrame, write_id: str | None) -> None:
         self._append(
             AUDIT,
             outcomes,
@@ -122,10 +125,11 @@ class Ledger:
             message="failure",
         )
 
-    def _record_errors(self, outcomes: DataFrame) -> None:
+    def _record_errors(self, outcomes: DataFrame, write_id: str | None) -> None:
         self._append(
             ERROR_LOG,
             outcomes.where("failure IS NOT NULL"),
+            write_id,
             error_ts="now()",
             error_type=f"'{INGESTION_FAILURE}'",
             error_message="failure",

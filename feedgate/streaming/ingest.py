@@ -12,6 +12,7 @@ from feedgate.errors import ContractError
 from feedgate.functions.names import quoted
 from feedgate.operators.frames import count_by
 from feedgate.operators.joins import lookup_join
+from feedgate.operators.registry import DELIVERY_MARK
 from feedgate.plans.layers import Layers
 from feedgate.sources.landing import is_data_path
 from feedgate.sources.parsing import TEXT, parse_records
@@ -26,10 +27,9 @@ def ingest_lines(
     """Parse, validate and store a stream of `file_path` and `line_text`.
 
     Lines count if their file is a data file of the contract's landing folder and one of
-    `only_files`, if given. Each batch's part of a file is one attempt, with a run id and an
-    audit row of its own, and is the scope of dedup within a file. A stream cannot know when a
-    file is complete, so it writes no registry events: its saved progress prevents repeats, and
-    `Layers.stored` is the way to read its tables.
+    `only_files`, if given. Each batch's part of a file is a delivery of its own: it has a run
+    id, an audit row and a PROCESSED event, and is the scope of dedup within a file. Batch runs
+    therefore leave a file alone once the stream has begun it.
     """
     contract = layers.contract
     _check_streamable(contract)
@@ -38,17 +38,22 @@ def ingest_lines(
     def store(batch: DataFrame, write_id: str) -> None:
         if wanted is not None:
             batch = lookup_join(batch, wanted, ["file_path"], "left_semi")
-        run_id = f"md5(concat('{write_id}', {SOURCE_FILE}))"
-        records = _records(batch, contract).selectExpr(
-            "*", f"now() AS {INGEST_TS}", f"{run_id} AS {RUN_ID}"
-        )
+        # A replayed batch gets the same run ids.
+        run_id = F.concat(F.md5(SOURCE_FILE), F.lit(DELIVERY_MARK + write_id))
+        records = _records(batch, contract).withColumns({INGEST_TS: F.now(), RUN_ID: run_id})
         stored = layers.bronze.append(records, write_id)
         rejected = layers.distribute(stored, write_id)
-        outcomes = count_by(SOURCE_FILE, record_count=stored, invalid_count=rejected).selectExpr(
-            "*", f"{SOURCE_FILE} AS file_path", f"{run_id} AS run_id", "string(NULL) AS failure"
+        outcomes = count_by(SOURCE_FILE, record_count=stored, invalid_count=rejected).withColumns(
+            {
+                "run_id": run_id,
+                "dataset": F.lit(contract.dataset),
+                "file_path": F.col(SOURCE_FILE),
+                "file_name": F.substring_index(SOURCE_FILE, "/", -1),
+                "file_size": F.lit(None),
+                "failure": F.lit(None),
+            }
         )
-        audited = outcomes.withColumn("dataset", F.lit(contract.dataset))
-        Ledger(layers.store).record_audit(audited, write_id)
+        Ledger(layers.store).record_outcomes(outcomes, any_failed=False, write_id=write_id)
 
     return for_each_batch(lines.where(is_data_path(contract.landing_folder)), progress, store)
 

@@ -9,7 +9,7 @@ import pytest
 
 from feedgate import CatalogStore, Layer, Layers, ingest, replay_quarantine, set_up
 from feedgate.contracts.starters import Deployment
-from feedgate.errors import SchemaConflict
+from feedgate.errors import SchemaConflict, WriteRefused
 from feedgate.plans.isolation import JOB_FAILURES
 from feedgate.session import run_concurrently
 from feedgate.storage.ledger import SYSTEM_SCHEMAS
@@ -90,12 +90,22 @@ def test_replacing_is_all_or_nothing_and_removes_no_files(spark, store):
     assert old_files and all(path.exists() for path in old_files)
 
 
+def test_a_partitioned_file_table_takes_appends_but_is_not_replaced(spark, schema, store):
+    spark.sql(f"CREATE SCHEMA {schema}")
+    spark.sql(f"CREATE TABLE {schema}.days (day int, id bigint) USING parquet PARTITIONED BY (day)")
+    table = store.table("days")
+    table.append(spark.range(1).selectExpr("7 AS day", "id"))
+    with pytest.raises(WriteRefused, match="partitions"):
+        table.compact()
+    assert bag(table.read(), "day", "id") == {(7, 0): 1}
+
+
 def test_simultaneous_appends_all_arrive(spark, store):
     run_concurrently(spark, [lambda: store.table("numbers").append(spark.range(2))] * 4)
     assert bag(store.table("numbers").read()) == {0: 4, 1: 4}
 
 
 def test_a_write_that_has_to_be_repeatable_is_refused(spark, store):
-    with pytest.raises(ValueError, match="repeated write"):
+    with pytest.raises(WriteRefused, match="repeated write"):
         store.table("numbers").append(spark.range(1), "batch-1")
     assert not store.table("numbers").exists()

@@ -63,6 +63,12 @@ def test_settings_may_be_spelled_as_spark_spells_them():
     assert (feed.header, feed.delimiter, feed.write_mode) == (False, "\t", WriteMode.ERROR)
 
 
+def test_a_schema_beside_a_layout_can_demand_values_too():
+    layout = [{"name": name, "type": "string", "start": 1, "length": 2} for name in ("id", "name")]
+    feed = contract("id:string! name:string", file_format="fixed", fixed_layout=layout)
+    assert [rule.error_text for rule in feed.rules] == ["id:NOT_NULL"]
+
+
 def test_read_mode_applies_to_delimited_files_only():
     assert contract(file_format="json", mode="FAILFAST").read_mode == ReadMode.PERMISSIVE
 
@@ -99,6 +105,10 @@ def test_dedup_needs_keys_and_an_exactly_named_order_column(keys, order, active)
         ({"ingestion": {"dedup_keys": ["key"], "dedup_order_col": "id"}}, "unknown column key"),
         ({"ingestion": {"silver_mode": "upsert"}}, "needs dedup_keys"),
         ({"ingestion": {"defer_merges_below": "10%"}}, "from 0 to 1"),
+        (
+            {"ingestion": dict(silver_mode="history", dedup_keys=["id"], dedup_order_col="name")},
+            "needs a time field",
+        ),
         ({"bind_by_name": True, "header": False}, "with a header"),
     ],
 )

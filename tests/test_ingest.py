@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from feedgate import (
     ContractError,
@@ -16,6 +17,7 @@ from feedgate import (
     MetadataFolder,
     archive_leftovers,
     ingest,
+    rebuild,
     run,
 )
 from feedgate.contracts.starters import starter_contract
@@ -142,7 +144,8 @@ class TestBadFile:
         site.land({"a": GOOD, bad_name: bad_content, "c": GOOD})
         result = site.ingest(feed)
         assert (result.processed_files, result.failed_files) == (2, 1)
-        assert result.first_failure.startswith(f"/landing/feed/{bad_name}: ")
+        cause = "Mode FAILFAST met 1 malformed" if mode == "FAILFAST" else "java.io.EOFException"
+        assert result.first_failure.startswith(f"/landing/feed/{bad_name}: {cause}")
         assert [files_in(site.layers(feed).stored(layer)) for layer in Layer] == [{"a", "c"}] * 3
         assert site.logged(AUDIT, *COUNTS)[bad_name, "FAILED", 0, 0, 0] == 1
         assert site.logged(ERROR_LOG, "error_type") == {(bad_name, "INGESTION_FAILURE"): 1}
@@ -359,3 +362,37 @@ def test_moves_that_a_run_left_undone_are_caught_up_except_for_newer_deliveries(
     assert archive_leftovers([contract()], site.landing, site.store) == []
     assert names_in(site.root / "landing/feed") == {"replaced", "pending"}
     assert [name.split(".")[0] for name in names_in(site.root / "archive/feed")] == ["loaded"]
+
+
+def test_tasks_that_die_half_way_and_are_retried_change_no_count(spark, site, either_join):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def flaky(table):
+        return table.coalesce(2).mapInArrow(dies_once, table.schema)
+
+    sound = captured(spark, {name: GOOD for name in "abc"}, "feed")
+    landing = replace(sound, listing=flaky(sound.listing), line_table=flaky(sound.line_table))
+    assert ingest([contract()], landing, site.store) == [DatasetResult("feed", 3, 0, 6, 3)]
+    assert rows_in(site.layers(contract())) == [6, 3, 3]
+    assert rows_in(site.layers(contract()), committed=True) == [6, 3, 3]
+
+
+def test_a_contract_can_ask_for_a_history_that_late_files_are_fitted_into(site):
+    def feed(silver_mode):
+        settings = {"dedup_keys": ["id"], "dedup_order_col": "day", "silver_mode": silver_mode}
+        return contract("id:int tier:string day:date", header=False, ingestion=settings)
+
+    site.land({"a": "1,gold,2026-01-01", "b": "1,gold,2026-01-09"})
+    site.ingest(feed("append"))
+    site.land({"late": "1,tin,2026-01-05"})
+    layers = site.layers(feed("history"))
+    assert "rebuild it first" in site.ingest(layers.contract).first_failure
+    rebuild(layers)
+    site.ingest(layers.contract)
+    history = layers.committed()[Layer.SILVER]
+    assert bag(history, "version_no", "tier", "day(effective_to)") == Counter(
+        [(1, "gold", 5), (2, "tin", 9), (3, "gold", None)]
+    )

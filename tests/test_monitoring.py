@@ -180,3 +180,7 @@ def test_lost_cells_are_found_in_json_files_too(site):
     site.land({"a": "name\nAna"}, "only_text")
     feeds = [contract(file_format="json"), contract("name:string", "only_text")]
     assert bag(cast_losses(site.landing, feeds)) == {("feed", "id", 5, 1, 3, "one"): 1}
+
+
+def test_a_dataset_without_records_has_lost_nothing(site):
+    assert bag(cast_losses(site.landing, [contract()])) == {("feed", "id", 0, 0, 0, None): 1}

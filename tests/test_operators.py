@@ -192,6 +192,17 @@ def test_a_late_report_splits_a_stored_version_even_after_a_stop(spark, either_j
     assert store.table("history_observations").read().count() == len(first + late)
 
 
+def test_deferred_reports_are_read_at_once_and_stored_when_there_are_enough(spark, site):
+    first = timed([(key, step, 0, "a") for key in range(10) for step in (0, 20)])
+    history = HistoryTable(site.store, "history", SPEC, defer_below=0.2)
+    history.merge(report_frame(spark, first))
+    late = timed([(0, 10, 1, "late"), (10, 5, 1, "new")])
+    for count, stored in ((1, first), (2, first + late)):
+        history.merge(report_frame(spark, [late[count - 1]]))
+        assert bag(history.read()) == history_by_hand(first + late[:count])
+        assert bag(site.store.table("history").read()) == history_by_hand(stored)
+
+
 @pytest.mark.parametrize("blocks", [1, 3, 1000])
 def test_copies_have_the_same_lines_in_the_same_order(spark, either_join, blocks):
     contents = {

@@ -111,3 +111,14 @@ def test_value_sets_are_learned_from_training_rows_alone(spark):
     assert bag(learned.select(allowed_values.as_validation())) == {
         '{"col":"code","rule":"in","values":["a","b"]}': 1
     }
+
+
+def test_an_empty_table_still_has_a_row_per_column(spark):
+    empty = local_frame(spark, [], "x double")
+    assert bag(columns.profile(empty)) == {("x", 0, 0, 0, None, None, None): 1}
+    assert bag(columns.quantile_bounds(empty, [500])) == {("x", 500, 0, None): 1}
+
+
+def test_blank_lines_have_no_cells(spark):
+    lines = local_frame(spark, [("  ",), ("",), (" |1",)], "line_text string")
+    assert bag(types.cells_by_position(lines, "|")) == {(1, " "): 1, (2, "1"): 1}

@@ -1,5 +1,8 @@
 """Every snapshot query that SQL can state returns exactly what its statement does."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from feedgate.queries import (
@@ -112,3 +115,30 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_snapshot(data_dir, tmp_path_factory):
+    """A deployment on its first day: contracts, but no files and no rows."""
+    folder = tmp_path_factory.mktemp("empty_snapshot")
+    for path in Path(data_dir).glob("*.parquet"):
+        table = pq.read_table(path)
+        pq.write_table(table if path.stem == "feed_contracts" else table[:0], folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        bronze.bronze_append_new_column,
+        bronze.bronze_write_guards,
+        files.duplicate_file_content,
+        ingestion.ingest_all_datasets,
+        onboarding.column_profile,
+        operations.feed_health,
+        triage.cast_loss_report,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_statement_without_any_data(spark, empty_snapshot, query):
+    assert_matches_sql(query(spark, empty_snapshot), STATEMENTS[query], empty_snapshot)

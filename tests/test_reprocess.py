@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate import Layer, purge_abandoned, rebuild, replay_quarantine
+from feedgate.errors import WriteRefused
 from feedgate.monitoring.impact import verdict_changes
 from feedgate.plans.batch import pending_batches
 from feedgate.storage.folders import FolderTable
@@ -37,6 +38,11 @@ def test_rebuild_judges_committed_bronze_by_the_present_contract(loaded):
     assert bag(layers.silver.read()) <= bronze
 
 
+def test_rebuild_refuses_a_bronze_table_that_does_not_keep_every_file(loaded):
+    with pytest.raises(WriteRefused, match="lacks loaded rows"):
+        rebuild(loaded.layers(up_to(130, ingestion={"write_mode": "overwrite"})))
+
+
 def test_replay_releases_rows_with_their_lineage_and_only_once(loaded, either_join):
     layers = loaded.layers(up_to(130))
     for _ in range(2):

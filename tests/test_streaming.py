@@ -47,7 +47,7 @@ def stream(spark, tmp_path, monkeypatch):
     return deliver
 
 
-@pytest.mark.parametrize("dies_after", ["bronze", "silver", "audit"])
+@pytest.mark.parametrize("dies_after", ["bronze", "silver", "audit", "registry"])
 def test_streamed_lines_are_stored_and_audited_once(site, stream, dies_after):
     layers = site.layers(contract(header=False, mode="DROPMALFORMED"))
     strays = ["/landing/feed/_hidden", "/landing/feed/k=v/below", "/landing/other/a"]
@@ -61,6 +61,9 @@ def test_streamed_lines_are_stored_and_audited_once(site, stream, dies_after):
         ],
         dies_after,
     )
+    site.land({"a": "1,Ana\n1,Ana"})
+    assert site.ingest(layers.contract).processed_files == 0
+    assert all(bag(rows) == bag(layers.stored(layer)) for layer, rows in layers.committed().items())
     assert [bag(layers.stored(layer), "name") for layer in Layer] == [
         {"Ana": 2, "Bo": 1, "Cy": 1},
         {"Ana": 2, "Cy": 1},

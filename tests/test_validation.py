@@ -106,8 +106,9 @@ def test_rules_stay_lenient_and_in_utc_on_any_thread_and_leave_the_session_alone
     instants = [at("2026-01-01 23:00"), at("2025-12-31 23:00")]
     strict = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZone": "Asia/Tokyo"}
     with session_settings(spark, strict):
+        before = spark.conf.getAll
         found = run_concurrently(spark, [lambda: rejected(spark, "timestamp", instants, rule)] * 4)
-        assert {key: spark.conf.get(key) for key in strict} == strict
+        assert spark.conf.getAll == before
     assert found == [instants[1:]] * 4
 
 
