@@ -182,7 +182,7 @@ def _report(call: _Call) -> bool:
 
 
 def _preview(call: _Call) -> bool:
-    """Show which of a dataset's stored rows a draft contract would judge differently."""
+    """Show which of a dataset's stored rows a draft contract would treat differently."""
     layers = call.layers()
     draft = call.metadata().draft(call.options.draft, call.options.rule_kinds)
     Validator(draft.rules).check_fits(draft, call.spark)

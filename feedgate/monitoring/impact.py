@@ -17,7 +17,7 @@ _EFFECT = """
 
 
 def verdict_changes(bronze: DataFrame, active: Contract, draft: Contract) -> DataFrame:
-    """The Bronze rows that a draft would judge differently, counted by their errors under each.
+    """The Bronze rows that a draft would treat differently, counted by their errors under each.
 
     Fields that only the draft declares are null in these rows, as they would be after a rebuild.
     Errors are sorted, so that merely reordering rules changes nothing.

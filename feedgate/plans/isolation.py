@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +13,8 @@ from feedgate.storage.scratch import Pinned
 
 JOB_FAILURES = (PySparkException, Py4JJavaError)
 
-MAX_SPLITS = 64
+# After this many failed reads in a row, the fault is taken to lie with the storage, not the files.
+FAILURES_OF_AN_OUTAGE = 64
 
 
 def failure_message(error: Exception) -> str:
@@ -31,24 +31,28 @@ def failure_message(error: Exception) -> str:
     return "\n".join(dict.fromkeys(reversed(chain)))
 
 
-def read_failures(read: Callable[[Pinned], DataFrame], attempts: Pinned) -> Column:
+def read_failures(
+    read: Callable[[Pinned], DataFrame], attempts: Pinned, patience: int = FAILURES_OF_AN_OUTAGE
+) -> Column:
     """Why an attempt's file cannot be read at all (a broken archive, say); null if it can.
 
-    Failing groups of files are halved until single files remain. If most files fail, as in an
-    outage, halving stops early and whole groups get the blame. Nothing is lost by that: failed
-    files stay pending, and the next run has new run ids and hence other groups.
+    Failing groups of files are halved until single files remain, however many are bad. Only
+    while nothing at all can be read do whole groups fail. Nothing is lost by that: failed files
+    stay pending, and the next run has new run ids and hence other groups.
     """
     verdicts = [F.lit(None).cast("string")]
-    groups, splits = deque([(1, 0)]), 0
+    groups, failures_in_a_row = [(1, 0)], 0
     while groups:
-        parts, part = groups.popleft()
+        parts, part = groups.pop()
         in_group = F.pmod(F.xxhash64("run_id"), F.lit(parts)) == part
         group = attempts.where(in_group)
         size = group.frame.count()
-        message = _try_reading(read, group) if size else None
-        if message and size > 1 and splits < MAX_SPLITS:
+        if not size:
+            continue
+        message = _try_reading(read, group)
+        failures_in_a_row = failures_in_a_row + 1 if message else 0
+        if message and size > 1 and failures_in_a_row < patience:
             groups += [(2 * parts, part), (2 * parts, part + parts)]
-            splits += 1
         elif message:
             verdicts.append(F.when(in_group, message))
     return F.coalesce(*verdicts)
