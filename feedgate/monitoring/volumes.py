@@ -14,8 +14,10 @@ from feedgate.storage.scratch import pin
 
 # Densities within about two percent of each other share a bin of the histogram.
 _BINS_PER_LOG_UNIT = 50
-# Loads whose density is further than this factor from the median are not learned from.
+# Loads whose density is further than this factor from the median are outliers.
 _OUTLIER_FACTOR = 1.5
+# The ratio of the totals counts as distorted if it is off the usual density by this share.
+_MAX_DISTORTION = 0.1
 
 
 def sized_loads(audit: DataFrame, registry: DataFrame) -> DataFrame:
@@ -27,26 +29,38 @@ def sized_loads(audit: DataFrame, registry: DataFrame) -> DataFrame:
 def learn_row_density(loads: DataFrame) -> DataFrame:
     """Each dataset's usual `rows_per_byte`.
 
-    The estimate is the mean density of the loads near the median. Unlike a plain average, it is
-    not dragged down by the very loads that it is meant to catch. Both are read off a histogram
-    with a bounded number of bins, so the loads are scanned once and never sorted.
+    All rows over all bytes is the best guide for large files, unless the very loads that are to
+    be caught have dragged it down. If so, the mean density of the loads near the median takes
+    its place. Both are read off a histogram with a bounded number of bins, so the loads are
+    scanned once and never sorted.
     """
     density_bin = F.expr(f"round(ln(greatest(density, 1e-30)) * {_BINS_PER_LOG_UNIT}) AS bin")
     bins = (
         loads.where("file_size > 0")
-        .withColumn("density", F.expr("greatest(record_count, 0) / file_size"))
+        .withColumn("rows", F.expr("greatest(record_count, 0)"))
+        .withColumn("density", F.expr("rows / file_size"))
         .groupBy("dataset", density_bin)
-        .agg(F.count("*").alias("loads"), F.sum("density").alias("densities"))
+        .agg(
+            F.expr("count(1) AS loads"),
+            F.expr("sum(density) AS densities"),
+            F.expr("sum(rows) AS rows"),
+            F.expr("sum(file_size) AS bytes"),
+        )
     )
     dataset = Window.partitionBy("dataset")
     upper_half = 2 * F.sum("loads").over(dataset.orderBy("bin")) > F.sum("loads").over(dataset)
-    return (
+    from_median = F.abs(F.col("bin") - F.min("upper_bin").over(dataset))
+    estimates = (
         bins.withColumn("upper_bin", F.when(upper_half, F.col("bin")))
-        .withColumn("distance", F.abs(F.col("bin") - F.min("upper_bin").over(dataset)))
-        .where(F.col("distance") <= math.log(_OUTLIER_FACTOR) * _BINS_PER_LOG_UNIT)
+        .withColumn("is_usual", from_median <= math.log(_OUTLIER_FACTOR) * _BINS_PER_LOG_UNIT)
         .groupBy("dataset")
-        .agg(F.expr("sum(densities) / sum(loads) AS rows_per_byte"))
+        .agg(
+            F.expr("sum(rows) / sum(bytes) AS overall"),
+            F.expr("sum(if(is_usual, densities, 0)) / sum(if(is_usual, loads, 0)) AS usual"),
+        )
     )
+    is_distorted = f"abs(usual - overall) > {_MAX_DISTORTION} * overall"
+    return estimates.selectExpr("dataset", f"if({is_distorted}, usual, overall) AS rows_per_byte")
 
 
 def flag_short_loads(loads: DataFrame, density: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # For sizes that have been measured. Estimated ones keep Spark's more cautious limit.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Feeds often come as many small files. Packing more into a task leaves fewer in the tables.
+    "spark.sql.files.openCostInBytes": "512k",
     # The JVM does not compile longer methods, and a large rule set would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Each dataset has generated classes of its own, and needs them again in every batch.

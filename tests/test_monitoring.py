@@ -142,6 +142,12 @@ def test_row_density_is_not_dragged_down_by_short_loads(spark):
     assert bag(suspects, "record_count") == {10: 1, 0: 1}
 
 
+def test_without_outliers_large_files_decide_the_row_density(spark):
+    history = [("feed", 1000, 95), ("feed", 1000, 95), ("feed", 98_000, 9_810)]
+    sized = local_frame(spark, history, "dataset string, file_size bigint, record_count bigint")
+    assert bag(volumes.learn_row_density(sized)) == {("feed", 0.1): 1}
+
+
 def test_expected_row_counts_hold_up_on_later_loads(spark, data_dir):
     by_average = """
         WITH loads AS (
