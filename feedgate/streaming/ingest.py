@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.columns import CORRUPT_RECORD, INGEST_TS, RUN_ID, SOURCE_FILE
-from feedgate.contracts.model import Contract, ReadMode
+from feedgate.contracts.model import Contract, ReadMode, WriteMode
 from feedgate.errors import ContractError
 from feedgate.functions.names import quoted
 from feedgate.operators.frames import count_by
@@ -70,3 +70,5 @@ def _check_streamable(contract: Contract) -> None:
     if contract.has_header or contract.needs_whole_files or contract.read_mode == ReadMode.FAILFAST:
         needs = "headers, multi-line records, other encodings and FAILFAST need whole files"
         raise ContractError(f"{contract.dataset}: {needs}")
+    if contract.write_mode != WriteMode.APPEND:
+        raise ContractError(f"{contract.dataset}: a stream can only append to Bronze")

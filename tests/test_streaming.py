@@ -80,6 +80,12 @@ def test_feeds_that_need_whole_files_are_not_streamed(spark, site):
         ingest_lines(spark.range(0), site.layers(contract(header=True)), Progress("unused"))
 
 
+def test_a_stream_does_not_pass_over_the_write_mode(spark, site):
+    guarded = site.layers(contract(header=False, ingestion={"write_mode": "error"}))
+    with pytest.raises(ContractError, match="only append"):
+        ingest_lines(spark.range(0), guarded, Progress("unused"))
+
+
 @pytest.mark.parametrize("dies_after", ["silver", "quarantine"])
 def test_a_replayed_upsert_counts_once_and_late_rows_replace_nothing(site, stream, dies_after):
     dedup = {"dedup_keys": ["id"], "dedup_order_col": "day"}
