@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +47,11 @@ CONTRACT_SETTINGS = {
 
 _settings_lock = threading.RLock()
 
+# Per session: how many scopes of `contract_semantics` are open, and the settings from before.
+_scopes_lock = threading.Lock()
+_open_scopes: Counter[Hashable] = Counter()
+_suspended: dict[Hashable, Mapping[str, str | None]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -61,39 +67,59 @@ def build_session(
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings while a plan is being built, then put the caller's values back."""
     with _settings_lock:
-        # Expressions take their settings from the thread's active session; new threads have none.
-        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        changed = [key for key in settings if previous[key] != settings[key]]
+        previous = _exchange(spark, settings)
         try:
-            for key in changed:
-                spark.conf.set(key, settings[key])
             yield
         finally:
-            for key in changed:
-                if previous[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, previous[key])
+            _exchange(spark, previous)
 
 
-def contract_semantics(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def contract_semantics(spark: SparkSession) -> Iterator[None]:
     """Scope in which plans are built from a contract.
 
     Spark binds strictness and time zone to an expression when it is analysed, so a plan built
-    here stays lenient however late it runs, and no setting has to be held during a job.
+    here stays lenient however late it runs. Settings belong to the session, not to a thread:
+    the first scope to open applies them, and the last to close puts the caller's values back.
     """
-    return scoped_settings(spark, CONTRACT_SETTINGS)
+    session = spark._jsparkSession
+    # Expressions take their settings from the thread's active session; new threads have none.
+    spark._jvm.SparkSession.setActiveSession(session)
+    with _scopes_lock:
+        if session not in _open_scopes:
+            _suspended[session] = _exchange(spark, CONTRACT_SETTINGS)
+        _open_scopes[session] += 1
+    try:
+        yield
+    finally:
+        with _scopes_lock:
+            _open_scopes[session] -= 1
+            if not _open_scopes[session]:
+                del _open_scopes[session]
+                _exchange(spark, _suspended.pop(session))
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Every step is allowed to finish before the first failure is raised.
+    Every step is allowed to finish before the first failure is raised. The steps share one scope
+    of `contract_semantics`, because Spark may reject a plan if settings change while it is being
+    analysed.
     """
     steps = list(steps)
     if len(steps) == 1:
         return [steps[0]()]
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with contract_semantics(spark), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def _exchange(spark: SparkSession, settings: Mapping[str, str | None]) -> dict[str, str | None]:
+    """Apply settings and return the ones they replace; None stands for not set."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+    return previous
