@@ -6,7 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,7 +47,7 @@ CONTRACT_SETTINGS = {
 
 _settings_lock = threading.RLock()
 
-# Per session: how many scopes of `contract_semantics` are open, and the settings from before.
+# Per session and settings: how many scopes of `held_settings` are open, and the values from before.
 _scopes_lock = threading.Lock()
 _open_scopes: Counter[Hashable] = Counter()
 _suspended: dict[Hashable, Mapping[str, str | None]] = {}
@@ -75,28 +75,36 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 
 @contextmanager
-def contract_semantics(spark: SparkSession) -> Iterator[None]:
-    """Scope in which plans are built from a contract.
+def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings that several threads may need at the same time.
 
-    Spark binds strictness and time zone to an expression when it is analysed, so a plan built
-    here stays lenient however late it runs. Settings belong to the session, not to a thread:
-    the first scope to open applies them, and the last to close puts the caller's values back.
+    Settings belong to the session, not to a thread: the first scope to open applies them, and the
+    last to close puts the caller's values back.
     """
-    session = spark._jsparkSession
-    # Expressions take their settings from the thread's active session; new threads have none.
-    spark._jvm.SparkSession.setActiveSession(session)
+    scope = (spark._jsparkSession, *settings.items())
     with _scopes_lock:
-        if session not in _open_scopes:
-            _suspended[session] = _exchange(spark, CONTRACT_SETTINGS)
-        _open_scopes[session] += 1
+        if scope not in _open_scopes:
+            _suspended[scope] = _exchange(spark, settings)
+        _open_scopes[scope] += 1
     try:
         yield
     finally:
         with _scopes_lock:
-            _open_scopes[session] -= 1
-            if not _open_scopes[session]:
-                del _open_scopes[session]
-                _exchange(spark, _suspended.pop(session))
+            _open_scopes[scope] -= 1
+            if not _open_scopes[scope]:
+                del _open_scopes[scope]
+                _exchange(spark, _suspended.pop(scope))
+
+
+def contract_semantics(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scope in which plans are built from a contract.
+
+    Spark binds strictness and time zone to an expression when it is analysed, so a plan built
+    here stays lenient however late it runs.
+    """
+    # Expressions take their settings from the thread's active session; new threads have none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    return held_settings(spark, CONTRACT_SETTINGS)
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

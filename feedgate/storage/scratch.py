@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampType
 
 from feedgate.functions.names import quoted
+from feedgate.session import held_settings
 from feedgate.storage.files import Files, escape_glob
 
 # Stores rows somewhere and returns them as stored.
@@ -55,13 +56,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Give a function that parks bulk rows as Parquet until the block ends."""
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        yield lambda rows: written(rows, f"{folder}/{uuid.uuid4().hex}")
 
-        def stage(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
-        yield stage
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows as Parquet in a new folder, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scope in which Spark frees an action's shuffle files as soon as the action has ended.
+
+    Otherwise they pile up until the next garbage collection. This is for steps that store their
+    results, and changes none.
+    """
+    return held_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 @dataclass(frozen=True)
