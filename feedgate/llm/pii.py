@@ -24,7 +24,6 @@ CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.35
 CONTEXT_LOSS = 0.2
 
-_SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
 _UTF32_WIDTH = 4
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
@@ -233,55 +232,58 @@ def redact_personal_data(
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
-    none = F.array().cast(_SPANS)
-    scored = [F.coalesce(_scored_spans(text, recognizer), none) for recognizer in recognizers]
-    sure = F.filter(F.concat(none, *scored), lambda span: span["score"] >= min_score)
-    return _first_of_each_stretch(sure)
+    if not recognizers:
+        raise ValueError("At least one recognizer is needed")
+    proposals = F.array(*[_proposal(text, recognizer) for recognizer in recognizers])
+    promising = F.filter(proposals, lambda each: F.array_contains(each["confirmed"], True))
+    scored = F.flatten(F.transform(promising, lambda each: _scored_spans(text, each)))
+    return _first_of_each_stretch(F.filter(scored, lambda span: span["score"] >= min_score))
 
 
-def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
-    """The confirmed matches of one recognizer with their scores; null if there are none."""
+def _proposal(text: Column, recognizer: Recognizer) -> Column:
+    """A recognizer's matches, which are confirmed, and its settings; null if it finds no clue."""
 
-    def confirmed(match: Column) -> Column:
-        return recognizer.confirms(match)
-
-    def span(found: Column, code_points: Column) -> Column:
-        end = found["end"]
-        start = end - F.length(found["match"])
-        before = _between(code_points, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
-        around = F.concat_ws("\n", before, _between(code_points, end, end + CONTEXT_CHARS))
+    def described(matches: Column) -> Column:
         return F.struct(
+            matches.alias("matches"),
+            F.transform(matches, lambda match: recognizer.confirms(match)).alias("confirmed"),
             F.lit(recognizer.kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
-            let(around, lambda context: _score(recognizer, context)).alias("score"),
+            F.lit(recognizer.pattern).alias("pattern"),
+            F.lit(recognizer.score).alias("score"),
+            F.lit(_any_of(recognizer.raised_by)).alias("raised_by"),
+            F.lit(_any_of(recognizer.lowered_by)).alias("lowered_by"),
         )
 
-    def located(matches: Column) -> Column:
-        # Spark gives matches without offsets; these follow from the lengths of the gaps between.
-        gaps = F.slice(F.split(text, recognizer.pattern), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        found = F.zip_with(
-            matches,
-            running(steps, operator.add),
-            lambda match, end: F.struct(match.alias("match"), end.alias("end")),
-        )
-        valid = F.filter(found, lambda each: confirmed(each["match"]))
-        spans = let(_code_points(text), lambda whole: F.transform(valid, lambda v: span(v, whole)))
-        return F.when(F.exists(matches, confirmed), spans)
-
     proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return F.when(text.rlike(recognizer.clue), let(proposed, located))
+    return F.when(text.rlike(recognizer.clue), let(proposed, described))
+
 
+def _any_of(words: Sequence[str]) -> str:
+    choices = "|".join(map(re.escape, words)) or "(?!)"
+    return rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})"
 
-def _score(recognizer: Recognizer, context: Column) -> Column:
-    score = F.lit(recognizer.score)
-    changes = [(recognizer.raised_by, CONTEXT_GAIN), (recognizer.lowered_by, -CONTEXT_LOSS)]
-    for words, change in changes:
-        if words:
-            any_word = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})(?!\p{{L}})"
-            score += F.when(context.rlike(any_word), change).otherwise(0.0)
-    return F.round(F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)), 6)
+
+def _scored_spans(text: Column, proposal: Column) -> Column:
+    """Spark gives matches without offsets; these follow from the lengths of the gaps between."""
+
+    def score(context: Column) -> Column:
+        gain = F.when(F.rlike(context, proposal["raised_by"]), CONTEXT_GAIN).otherwise(0.0)
+        loss = F.when(F.rlike(context, proposal["lowered_by"]), CONTEXT_LOSS).otherwise(0.0)
+        return F.round(F.least(proposal["score"] + gain - loss, F.lit(1.0)), 6)
+
+    def span(end: Column, at: Column, code_points: Column) -> Column:
+        start = end - F.length(proposal["matches"][at])
+        before = _between(code_points, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+        around = F.concat_ws("\n", before, _between(code_points, end, end + CONTEXT_CHARS))
+        fields = {"kind": proposal["kind"], "start": start, "end": end, "score": let(around, score)}
+        found = F.struct(*[value.alias(name) for name, value in fields.items()])
+        return F.when(proposal["confirmed"][at], found)
+
+    gaps = F.slice(F.split(text, proposal["pattern"]), 1, F.size(proposal["matches"]))
+    steps = F.zip_with(gaps, proposal["matches"], lambda gap, match: F.length(gap) + F.length(match))
+    ends = running(steps, operator.add)
+    spans = let(_code_points(text), lambda whole: F.transform(ends, lambda e, at: span(e, at, whole)))
+    return F.filter(spans, F.isnotnull)
 
 
 def _first_of_each_stretch(spans: Column) -> Column:
