@@ -46,6 +46,8 @@ class ByteGru:
         inputs = noise(0.1, _GATES, _DIRECTIONS * _BYTES, units)
         # An update gate that starts out nearly shut lets gradients reach far back.
         inputs[0] += 3
+        # On padding it is shut for good, so that padding tells the network nothing.
+        inputs[0, PADDING::_BYTES] = 1e30
         recurrent = noise(0.3 / units**0.5, _GATES, _DIRECTIONS, units, units)
         return cls(inputs, recurrent, noise(0.3, _DIRECTIONS, classes, units), noise(0, classes, 1))
 
@@ -64,7 +66,8 @@ class ByteGru:
             norm = max(1.0, sum(float((gradient**2).sum()) for gradient in gradients) ** 0.5)
             unbiased = (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM**step)
             rate = _LEARNING_RATE * min(1.0, 2 * (1 - step / (steps + 1))) * unbiased
-            for weights, gradient, mean, variance in zip(model.weights, gradients, means, variances):
+            moments = zip(model.weights, gradients, means, variances, strict=True)
+            for weights, gradient, mean, variance in moments:
                 mean += (1 - _MOMENTUM) * (gradient / norm - mean)
                 variance += (1 - _VARIANCE_DECAY) * ((gradient / norm) ** 2 - variance)
                 weights -= rate * mean / (np.sqrt(variance) + 1e-6)

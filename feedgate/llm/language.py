@@ -56,9 +56,9 @@ def train_language_model(
     same rows give the same model in any order or partitioning. Rows without a label or without a
     letter teach nothing, and a repeated text counts again. More than MAX_LANGUAGES is an error.
     """
-    labelled = docs.select(column(label).cast("string").alias("lang"), text_or_empty(text).alias("t"))
-    content = F.col("t").cast("binary")
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("t").rlike(_LETTER))
+    labelled = docs.select(column(label).cast("string"), text_or_empty(text)).toDF("lang", "text")
+    content = F.col("text").cast("binary")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     windows_in_text = F.ceil(F.length(content) / WINDOW_BYTES)
     sizes = usable.groupBy("lang").agg(F.sum(windows_in_text)).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
@@ -69,17 +69,18 @@ def train_language_model(
     # A window's draw is spread over as many places as its language has windows.
     places = value_for("lang", dict(sizes), "long")
     starts = F.sequence(F.lit(1), F.length(content), F.lit(WINDOW_BYTES))
-    window = F.explode(F.transform(starts, lambda at: F.substring(content, at, WINDOW_BYTES)))
+    cut = F.transform(starts, lambda start: F.substring(content, start, WINDOW_BYTES))
     sample = (
-        usable.select("lang", places.alias("places"), F.xxhash64("t").alias("salt"), window)
-        .select("lang", "col", (unit_hash("salt", "col") * F.col("places")).alias("draw"))
+        usable.withColumns({"places": places, "salt": F.xxhash64("text")})
+        .withColumn("window", F.explode(cut))
+        .select("lang", "window", (unit_hash("salt", "window") * F.col("places")).alias("draw"))
         .where(F.col("draw") < sample_windows / len(sizes))
-        .orderBy("draw", "lang", "col")
+        .orderBy("draw", "lang", "window")
         .limit(sample_windows)
         .toArrow()
     )
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    windows, _ = cut_windows(sample["col"].to_pylist())
+    windows, _ = cut_windows(sample["window"].to_pylist())
     return LanguageModel(tuple(languages.tolist()), ByteGru.fit(windows, labels, units, steps))
 
 
