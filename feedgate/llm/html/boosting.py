@@ -39,7 +39,9 @@ class BoostedTrees:
     trees: list[Tree]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int, seed: int = 0) -> BoostedTrees:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, trees: int, seed: int = 0
+    ) -> BoostedTrees:
         """Newton steps on the logistic loss, each from a sample that favours the worst cases."""
         random = np.random.default_rng(seed)
         levels = np.linspace(0, 1, _BINS - 1, endpoint=False)
@@ -76,7 +78,8 @@ def _grow(
         shape = (tried, 2**level, _BINS)
         cells = ((np.arange(tried)[:, None] * 2**level + leaf) * _BINS + bins[features]).ravel()
         pull, weight = (
-            np.bincount(cells, values, np.prod(shape)).reshape(shape).cumsum(2) for values in repeated
+            np.bincount(cells, values, np.prod(shape)).reshape(shape).cumsum(2)
+            for values in repeated
         )
         other_pull, other_weight = pull[..., -1:] - pull, weight[..., -1:] - weight
         gains = (pull**2 / (weight + _RIDGE) + other_pull**2 / (other_weight + _RIDGE)).sum(1)

@@ -139,7 +139,7 @@ class _Builder:
         self._push(_Open("", len(self.nodes), 0))
         self.nodes.append([len(self.nodes), 0, BOX, NO_HINT, 0, ""])
         position = 0
-        page = page.removeprefix("﻿")
+        page = page.removeprefix("\ufeff")
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
             position = markup.end()
@@ -154,7 +154,7 @@ class _Builder:
     def _add_text(self, text: str) -> None:
         if text and not self.stack[-1].hidden:
             if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self.run.append(text)
             self.link_chars += len(text) * self.stack[-1].in_link
 

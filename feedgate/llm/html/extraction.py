@@ -107,6 +107,6 @@ def decode(parent: Sequence[int], log_odds: Sequence[float]) -> list[bool]:
                 best_child[above] = node
     kept = [False] * len(parent)
     for node, above in enumerate(parent):
-        wanted = gain[node] > 0
-        kept[node] = wanted if above == node else kept[above] and (wanted or best_child[above] == node)
+        is_wanted = gain[node] > 0 or best_child[above] == node
+        kept[node] = is_wanted and (above == node or kept[above])
     return kept

@@ -56,7 +56,8 @@ def node_features(forest: Forest) -> np.ndarray:
     enclosing = (PARAGRAPH, TITLE, HEADING, LIST, TABLE, ARTICLE, HEADER)
     ancestry = [marks, forest.above(is_content), *[forest.above(kind == k) for k in enclosing]]
     depth = forest.above(np.ones(len(forest)))
-    shape = [depth, runs, _ratio(chars, forest.end - index), forest.below(is_content & (marks == 0))]
+    content_below = forest.below(is_content & (marks == 0))
+    shape = [depth, runs, _ratio(chars, forest.end - index), content_below]
 
     following = np.minimum(forest.end, len(forest) - 1)
     has_next = (forest.end < forest.end[parent]) & (parent != index)
@@ -82,7 +83,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *_relative_to(forest, headline, depth, prose),
     ]
     around = [values[above] for above in (parent, parent[parent]) for values in subtree]
-    return np.array([*subtree, *around, *tags, *ancestry, *shape, *siblings, *landmarks], np.float32)
+    return np.array(subtree + around + tags + ancestry + shape + siblings + landmarks, np.float32)
 
 
 def _relative_to(

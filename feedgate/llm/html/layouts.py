@@ -27,6 +27,8 @@ class Layout:
         self._paragraph_chars = self._random.choice([40, 150, 300, 300, 600])
 
     def page(self) -> str:
+        if self._chance(0.06):
+            return self._article()
         parts = [self._maybe(0.95, self._article), self._maybe(0.4, self._comments)]
         main = self._maybe(0.2, self._links) + "".join(parts) + self._maybe(0.3, self._inset)
         columns = [self._content("main", main) if self._chance(0.5) else main]
@@ -60,7 +62,8 @@ class Layout:
             lead = f"<p>{self._text(100, ARTICLE_FILLER)}</p>" if self._chance(0.3) else ""
             title = f"<{tag}>{title}{lead}</{tag}>"
         ending = self._maybe(0.25, self._inset) + self._maybe(0.1, self._comments)
-        return self._content("article", (title if self._chance(0.85) else "") + body + ending)
+        article = (title if self._chance(0.85) else "") + body + ending
+        return self._content("article", article) if self._chance(0.85) else article
 
     def _blocks(self, count: int, paragraph: str) -> str:
         def repeated(template: str, chars: int) -> str:
@@ -121,8 +124,9 @@ class Layout:
     def _masthead(self) -> str:
         name = self._random.choice([self._text(15), self._link(15)])
         inner = self._random.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(name)
-        inner += self._maybe(0.4, lambda: f"<p>{self._text(50)}</p>") + self._maybe(0.5, self._links)
-        return f"<header>{inner}</header>" if self._chance(self._semantic) else f"<div>{inner}</div>"
+        inner += self._maybe(0.4, lambda: f"<p>{self._text(50)}</p>")
+        tag = "header" if self._chance(self._semantic) else "div"
+        return f"<{tag}>{inner}{self._maybe(0.5, self._links)}</{tag}>"
 
     def _footer(self) -> str:
         lines = self._several(1, 2, lambda: f"<p>{self._text(90)}</p>")
