@@ -136,9 +136,8 @@ class PhraseIndex:
         )
         seeds = pin(seeds.distinct())
         rarest = prefiltered(self.postings, seeds.frame, ["term"]).join(join_side(seeds), "term")
-        probes = rarest.selectExpr("seed", "doc_id", "position AS anchor", "second AS term", "shift")
-        met = self._intersect(checkpointed(probes), slop)
-        return met.select("seed", "doc_id", "anchor").distinct()
+        probes = rarest.drop("term").withColumnsRenamed({"position": "anchor", "second": "term"})
+        return self._intersect(probes, slop).select("seed", "doc_id", "anchor").distinct()
 
     def _intersect(self, probes: DataFrame, slop: int) -> DataFrame:
         """Join probes to the postings of their `term` within `slop` words of `anchor + shift`.
@@ -150,7 +149,7 @@ class PhraseIndex:
         def block(position: Column) -> Column:
             return F.floor(position / _POSITIONS_PER_BLOCK)
 
-        key = ["term", "doc_id", "block"]
+        probes, key = checkpointed(probes), ["term", "doc_id", "block"]
         spot = F.col("anchor") + F.col("shift")
         blocks = F.sequence(block(spot - slop), block(spot + slop))
         keyed = probes.withColumn("block", F.explode(blocks))
