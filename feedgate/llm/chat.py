@@ -109,7 +109,8 @@ def _rolled(
     """Add running aggregates along each conversation: within parts, then carried across them."""
     in_part = Window.partitionBy(*_PART).orderBy(*_TURN_ORDER)
     so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    across_parts = Window.partitionBy("conv_id").orderBy("part")
+    earlier = across_parts.rowsBetween(Window.unboundedPreceding, -1)
     totals = turns.groupBy(*_PART).agg(*[aggregate(v).alias(name) for name, v in values.items()])
     carried = [F.coalesce(aggregate(F.col(n)).over(earlier), F.lit(0)).alias(n) for n in values]
     before = totals.select(*_PART, F.struct(*carried).alias("carried"))

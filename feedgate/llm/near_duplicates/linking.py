@@ -41,9 +41,13 @@ def link_classes(members: DataFrame, vectors: DataFrame, threshold: float) -> Pi
 
 
 def weighted_jaccard(
-    shingles: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray, total: int
+    shingles: np.ndarray,
+    weights: np.ndarray,
+    others: np.ndarray,
+    other_weights: np.ndarray,
+    total: int,
 ) -> float:
-    """Sum of minima over sum of maxima, for sorted shingles and the `total` weight of both texts."""
+    """Sum of minima over sum of maxima, for sorted shingles and both texts' `total` weight."""
     at = np.minimum(np.searchsorted(others, shingles), len(others) - 1)
     overlap = np.minimum(weights, other_weights[at])[others[at] == shingles].sum()
     return overlap / (total - overlap)
@@ -93,7 +97,7 @@ def _pairs(members: Pinned, threshold: float) -> DataFrame:
         "bucket", root="digest", root_class="class", root_shared="shared", root_private="private"
     )
     overlap = F.least("shared", "root_shared")
-    unshared = F.abs(F.col("shared") - F.col("root_shared")) + F.col("private") + F.col("root_private")
+    unshared = F.expr("abs(shared - root_shared) + private + root_private")
     return (
         members.frame.join(join_side(pivots), "bucket")
         .where(F.col("class") != F.col("root_class"))

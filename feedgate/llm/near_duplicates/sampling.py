@@ -60,25 +60,30 @@ def band_buckets(vectors: DataFrame, bands: int, band_samples: int) -> DataFrame
     probabilities as they are. A band that draws it can match no other text, and is left out.
     """
 
-    def buckets_of(sampler: Sampler, shingles: np.ndarray, weights: np.ndarray, row: dict):
-        shared = len(shingles)
-        if row["private"]:
-            shingles = np.append(shingles, int(row["digest"][:15], 16))
-            weights = np.append(weights, row["private"])
-        drawn, level = (part.reshape(band_samples, bands) for part in sampler.sample(shingles, weights))
-        buckets = np.arange(bands, dtype=np.uint64)
-        for part in (*shingles[drawn], *level):
-            buckets = scrambled(buckets + part.view(np.uint64))
-        return buckets.view(np.int64)[(drawn < shared).all(0)]
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = None
         for batch in filter(len, batches):
             sampler = sampler or Sampler(bands * band_samples)
             kept = batch.select(["digest", "shared", "private"])
             parts = numpy_rows(batch["shingles"]), numpy_rows(batch["weights"]), kept.to_pylist()
-            found = [buckets_of(sampler, *vector) for vector in zip(*parts, strict=True)]
-            yield kept.append_column("buckets", list_array(np.concatenate(found), [*map(len, found)]))
-
-    sketches = vectors.mapInArrow(sketch, "digest string, shared long, private long, buckets array<long>")
-    return sketches.select("digest", "shared", "private", F.explode("buckets").alias("bucket"))
+            found = [_buckets(sampler, bands, *vector) for vector in zip(*parts, strict=True)]
+            buckets = list_array(np.concatenate(found), [*map(len, found)])
+            yield kept.append_column("buckets", buckets)
+
+    return vectors.mapInArrow(
+        sketch, "digest string, shared long, private long, buckets array<long>"
+    ).select("digest", "shared", "private", F.explode("buckets").alias("bucket"))
+
+
+def _buckets(
+    sampler: Sampler, bands: int, shingles: np.ndarray, weights: np.ndarray, text: dict
+) -> np.ndarray:
+    shared = len(shingles)
+    if text["private"]:
+        shingles = np.append(shingles, int(text["digest"][:15], 16))
+        weights = np.append(weights, text["private"])
+    drawn, level = (part.reshape(-1, bands) for part in sampler.sample(shingles, weights))
+    buckets = np.arange(bands, dtype=np.uint64)
+    for part in (*shingles[drawn], *level):
+        buckets = scrambled(buckets + part.view(np.uint64))
+    return buckets.view(np.int64)[(drawn < shared).all(0)]

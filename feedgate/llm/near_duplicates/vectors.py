@@ -86,7 +86,9 @@ def shared_vectors(
     dealt = words.withColumn("block", block).repartition("block")
     answers = (
         dealt.groupBy("block")
-        .applyInArrow(count_block, "owner long, block long, shingles array<long>, holders array<int>")
+        .applyInArrow(
+            count_block, "owner long, block long, shingles array<long>, holders array<int>"
+        )
         .groupBy("owner")
         .applyInArrow(_answer, "block long, shingles array<long>, holders array<long>")
     )
@@ -125,8 +127,8 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingled(words: pa.Table, size: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each distinct text of a block with its sorted shingle hashes and their counts."""
-    for digest, row in {digest: row for row, digest in enumerate(words["digest"].to_pylist())}.items():
-        hashes = np.frombuffer(words["words"][row].as_buffer(), np.uint32).astype(np.uint64)
+    for digest, packed in dict(zip(words["digest"].to_pylist(), words["words"])).items():
+        hashes = np.frombuffer(packed.as_buffer(), np.uint32).astype(np.uint64)
         width = min(size, len(hashes))
         shingles = np.ones(len(hashes) - width + 1, np.uint64)
         for offset in range(width):

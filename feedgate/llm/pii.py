@@ -279,11 +279,15 @@ def _scored_spans(text: Column, proposal: Column) -> Column:
         found = F.struct(*[value.alias(name) for name, value in fields.items()])
         return F.when(proposal["confirmed"][at], found)
 
-    gaps = F.slice(F.split(text, proposal["pattern"]), 1, F.size(proposal["matches"]))
-    steps = F.zip_with(gaps, proposal["matches"], lambda gap, match: F.length(gap) + F.length(match))
+    matches = proposal["matches"]
+    gaps = F.slice(F.split(text, proposal["pattern"]), 1, F.size(matches))
+    steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
     ends = running(steps, operator.add)
-    spans = let(_code_points(text), lambda whole: F.transform(ends, lambda e, at: span(e, at, whole)))
-    return F.filter(spans, F.isnotnull)
+
+    def spans(code_points: Column) -> Column:
+        return F.transform(ends, lambda end, at: span(end, at, code_points))
+
+    return F.filter(let(_code_points(text), spans), F.isnotnull)
 
 
 def _first_of_each_stretch(spans: Column) -> Column:

@@ -158,7 +158,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document are quoted from the benchmark, and from which items."""
-    overlap = benchmark_overlap(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    docs = table(spark, sf_dir, "documents")
+    overlap = benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return overlap.select(
         "doc_id",

@@ -53,10 +53,11 @@ def write_archives(
     described = _described(captures)
     headers = described.drop("payload")
     headers = checkpointed(headers.groupBy(*headers.columns).agg(F.count("*").alias("rows")))
+    winner = F.max(F.struct("page_id", "record_id", "url"))
     originals = pin(
         headers.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
+        .agg(winner.alias("original"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
         .drop("n")
     )
@@ -125,7 +126,8 @@ def resolve_revisits(
         .agg(original.alias("original"))
         .select("payload_digest", "original.*")
     )
-    resolved = lookup_join(revisits.drop("refers_to", *restore), originals, ["payload_digest"], "left")
+    unresolved = revisits.drop("refers_to", *restore)
+    resolved = lookup_join(unresolved, originals, ["payload_digest"], "left")
     return others.withColumn("refers_to", F.lit(None)).unionByName(resolved)
 
 
