@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.names import column, quoted
-from feedgate.storage.scratch import Pinned, checkpointed
+from feedgate.storage.scratch import Pinned, pin
 
 _SLICE = "_slice"
 _SLICES = "_slices"
@@ -62,9 +62,11 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys with more than one slice's share of the rows, and how many slices each needs.
 
     Fewer keys than there are slices can exceed that share, so the size of the result is bounded
-    by the number of shuffle partitions, not by the data.
+    by the number of shuffle partitions, not by the data. The rows are read once.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = rows.count() // (partitions * _SLICES_PER_PARTITION) + 1
-    needed = F.ceil(F.count(F.lit(1)) / share).cast("int").alias(_SLICES)
-    return checkpointed(rows.groupBy(*map(quoted, on)).agg(needed).where(F.col(_SLICES) > 1))
+    counted = rows.groupBy(*map(quoted, on)).agg(F.count(F.lit(1)).alias(_SLICES))
+    counts = pin(counted, total=F.coalesce(F.sum(_SLICES), F.lit(0)))
+    share = counts.metrics["total"] // (partitions * _SLICES_PER_PARTITION) + 1
+    hot = counts.frame.where(F.col(_SLICES) > share)
+    return hot.withColumn(_SLICES, F.ceil(F.col(_SLICES) / share).cast("int"))
