@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts.model import FileFormat
+from feedgate.errors import ContractError
 from feedgate.functions.names import quoted
 from feedgate.functions.text import QUOTED_RUN, split_cells, unquote, without_byte_order_mark
 from feedgate.operators.lines import first_lines
-from feedgate.storage.scratch import pin
 
 DELIMITERS = (",", ";", "\t", "|")
 FALLBACK_ENCODING = "ISO-8859-1"
@@ -23,8 +23,9 @@ FALLBACK_ENCODING = "ISO-8859-1"
 _MIN_DELIMITER_SUPPORT = 0.25
 # The share of lines with an unclosed quote from which records are taken to span lines.
 _MIN_OPEN_QUOTES = 0.02
-# JSON keys that fewer objects have are taken for drift rather than for fields.
-_MIN_KEY_SUPPORT = 0.5
+
+# Each JSON key becomes a column. A feed with more uses keys as data, and is refused.
+MAX_FIELDS = 10_000
 
 # A name starts with a letter. With three digits in a row it is more likely an id in a record.
 _COLUMN_NAME = re.compile(r"(?!.*\d{3})[^\W\d][\w .-]*")
@@ -85,20 +86,28 @@ def header_names(lines: DataFrame, dialect: Dialect) -> list[str] | None:
 
 
 def json_names(objects: DataFrame) -> list[str]:
-    """The top-level keys that most of the JSON texts in `text` have, in their usual order."""
+    """Every top-level key of the JSON texts in `text`.
+
+    Keys that most objects have come first, in their usual order, and then the rare ones.
+    """
     shapes = objects.groupBy(F.array_distinct(F.json_object_keys("text")).alias("keys")).count()
     # A null key stands for the object itself, so one pass also counts the objects.
     listed = "posexplode(array_prepend(keys, string(NULL))) AS (place, key)"
-    keys = shapes.selectExpr("count", listed)
-    counted = pin(
-        keys.groupBy("key").agg(
-            F.expr("sum(count) AS objects"), F.expr("sum(place * count) / sum(count) AS place")
-        ),
-        objects=F.expr("coalesce(max(objects), 0)"),
+    counted = (
+        shapes.selectExpr("count", listed)
+        .groupBy("key")
+        .agg(F.expr("sum(count) AS objects"), F.expr("sum(place * count) / sum(count) AS place"))
+        .take(MAX_FIELDS + 2)
     )
-    usual = F.col("objects") >= _MIN_KEY_SUPPORT * counted.metrics["objects"]
-    fields = counted.frame.where(usual & F.col("key").isNotNull()).select("place", "key")
-    return [key for _, key in sorted(fields.collect())]
+    if len(counted) > MAX_FIELDS + 1:
+        raise ContractError(f"The feed has more than {MAX_FIELDS} different keys")
+    total = max((row.objects for row in counted), default=0)
+    keys = sorted((2 * row.objects < total, row.place, row.key) for row in counted if row.key)
+    # Columns cannot differ in case alone, so the first spelling stands for all.
+    spellings: dict[str, str] = {}
+    for *_, key in keys:
+        spellings.setdefault(key.lower(), key)
+    return list(spellings.values())
 
 
 def _vote(lines: DataFrame) -> dict[str, Any]:

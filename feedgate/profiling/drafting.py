@@ -3,7 +3,8 @@
 Every choice is fitted to all of the feed's data and tolerates a share of bad cells: first the
 dialect and the fields, then each field's type, whether it is required and which rule describes
 it, and last a key. The draft is then tried on the same files. Spark does the counting; only
-summaries of a few rows per field are brought back.
+summaries of a few rows per field are brought back. Each field and rule states its `support`, the
+number of cells it was learned from, for the reader to weigh.
 """
 
 from __future__ import annotations
@@ -49,8 +50,6 @@ _PATTERN_PERCENT = 95
 _REQUIRED_SHARE = 0.96
 # A range leaves out this share of the values at either end, and is rounded out to powers of ten.
 _OUTLIER_SHARE = 0.02
-# No rule is learned from fewer cells than this.
-_MIN_CELLS_FOR_RULE = 50
 
 _CANDIDATE_TYPES = {
     **{name: PLAIN_TYPES[name] for name in ("boolean", "int", "bigint")},
@@ -99,9 +98,6 @@ def draft_contract(
     if not fields:
         return None
     records = landing.scan(Contract.from_dict(document))
-    if dialect.file_format == FileFormat.FIXED:
-        # A line of another width has another layout, and says nothing about these fields.
-        records = records.where(F.length(RAW_LINE) == dialect.width)
     profiles = _profile_fields(records.drop(SOURCE_FILE, RAW_LINE))
     profiled = [(field, profiles[field["name"]]) for field in fields if field["name"] in profiles]
     for field, profile in profiled:
@@ -193,7 +189,8 @@ def _declaration(field: Document, profile: Row) -> Document:
         type_name = "boolean" if "start" in field else "string"
     elif type_name == "email":
         type_name, readable = "string", profile.filled_count
-    return {"type": type_name, "nullable": readable < _REQUIRED_SHARE * profile.record_count}
+    nullable = readable < _REQUIRED_SHARE * profile.record_count
+    return {"type": type_name, "nullable": nullable, "support": profile.filled_count}
 
 
 def _is_key(field: Document, profile: Row) -> bool:
@@ -208,9 +205,7 @@ def _is_key(field: Document, profile: Row) -> bool:
 
 
 def _rule(field: Document, profile: Row, is_key: bool) -> Document | None:
-    if profile.filled_count < _MIN_CELLS_FOR_RULE:
-        return None
-    rule = {"col": field["name"]}
+    rule = {"col": field["name"], "support": profile.filled_count}
     if profile.proposed_type == "email":
         return rule | {"rule": "regex", "pattern": EMAIL_PATTERN}
     if field["type"] == "string" and profile.codes:

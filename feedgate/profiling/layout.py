@@ -61,9 +61,11 @@ class Slice:
 
 
 def find_slices(lines: DataFrame, width: int) -> list[Slice]:
-    """Cut a layout of the given width into fields, judging by all lines of that width."""
-    whole_lines = lines.where(F.length("line_text") == width)
-    shares = _shares_of_signs(whole_lines, width)
+    """Cut a layout of the given width into fields, judging by all lines.
+
+    A line votes on the positions that it reaches, so a short one is no evidence of padding.
+    """
+    shares = _shares_of_signs(lines, width)
 
     def places(sign: str, share: float) -> set[int]:
         return {row.position for row in shares if row[sign] >= share}
@@ -79,7 +81,7 @@ def find_slices(lines: DataFrame, width: int) -> list[Slice]:
         for time_format in TIME_FORMATS
         for start in sorted(places(time_format, _MOST_LINES))
     ]
-    times = {time.start: time for time in _real_times(whole_lines, shaped_like_times)}
+    times = {time.start: time for time in _real_times(lines, shaped_like_times)}
     for time in times.values():
         cuts = cuts.difference(time.positions) | {time.start, time.positions.stop}
     return [
@@ -106,6 +108,7 @@ def _shares_of_signs(lines: DataFrame, width: int) -> list[Row]:
         lines.groupBy(shape.alias("shape"))
         .count()
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(width))))
+        .where("position < length(shape)")
         .groupBy("position", F.expr(f"substr(shape, position, {_CONTEXT_LENGTH}) AS context"))
         .agg(F.sum("count").alias("lines"))
     )

@@ -34,9 +34,11 @@ def test_every_feeds_dialect_is_recognised(drafts):
 
 def test_fields_have_the_real_names_and_kinds_of_type(drafts):
     for _, drafted, real in drafts:
-        assert [*map(family, drafted.fields)] == [*map(family, real.cell_fields)], real.dataset
+        usual, rare = drafted.fields[: len(real.cell_fields)], drafted.fields[len(real.cell_fields) :]
+        assert [*map(family, usual)] == [*map(family, real.cell_fields)], real.dataset
+        assert all(field.nullable and real.file_format == FileFormat.JSON for field in rare)
         if real.file_format != FileFormat.FIXED and real.header:
-            assert [f.name for f in drafted.fields] == [f.name for f in real.cell_fields]
+            assert [f.name for f in usual] == [f.name for f in real.cell_fields]
 
 
 def test_drafted_layouts_cut_whole_lines_into_the_real_cells(spark, data_dir, drafts):
@@ -70,7 +72,8 @@ def test_a_draft_from_real_files_ingests_them(site):
         ("kind", "string"),
         ("day", "date"),
     ]
-    assert {"col": "kind", "rule": "in", "values": ["b", "a"]} in draft.document["validations"]
+    kinds = {"col": "kind", "rule": "in", "values": ["b", "a"], "support": 100}
+    assert kinds in draft.document["validations"]
     result = site.ingest(Contract.from_json(json.dumps(draft.document)))
     assert (result.records, result.invalid_records) == (100, 100 - draft.valid_count)
     assert draft.valid_count == 99
@@ -82,6 +85,15 @@ def test_a_json_array_on_one_line_is_drafted_as_a_document(site):
     assert (drafted.multiline, [field.name for field in drafted.fields]) == (True, ["id", "tags"])
 
 
+def test_a_rare_json_key_becomes_a_nullable_field_with_its_support(site):
+    objects = [{"note": "x", "id": n} if n < 3 else {"id": n} for n in range(10)]
+    site.land({"a.json": "\n".join(map(json.dumps, objects))})
+    assert draft_contract(site.landing, "feed").document["schema"] == [
+        {"name": "id", "type": "int", "nullable": False, "support": 10},
+        {"name": "note", "type": "string", "nullable": True, "support": 3},
+    ]
+
+
 def test_files_without_records_give_no_draft(site):
     site.land({"empty": "", "blank": "\n  \n"})
     assert draft_contract(site.landing, "feed") is None
