@@ -18,11 +18,15 @@ from feedgate.contracts.model import Contract, Field, FileFormat
 from feedgate.functions.names import column
 from feedgate.functions.text import is_blank, without_byte_order_mark
 from feedgate.session import contract_semantics
+from feedgate.sources.json_numbers import with_numbers_marked, without_marks
 
 TEXT = "_text"
 # An optional column of delimited records: where it is not null, it is parsed instead of the text.
 REARRANGED = "_rearranged"
 
+_BROKEN = "_broken_document"
+_END_KEY = "\ufdd0end"
+
 
 def cell_schema(fields: Iterable[Field]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.data_type) for field in fields])
@@ -57,7 +61,9 @@ def parse_records(texts: DataFrame, contract: Contract) -> DataFrame:
     if contract.file_format == FileFormat.DELIMITED:
         return _parse_delimited(texts.where(~is_blank(TEXT)), contract)
     record = F.from_json(TEXT, parser_schema(contract), parser_options(contract))
-    records = texts.where(_holds_json()).select("*", expand_once(record)).drop(TEXT)
+    marked = F.from_json(with_numbers_marked(F.col(TEXT)), _all_as_text(contract))
+    exact = _with_exact_numbers(F.array(record), F.array(marked), parser_schema(contract))
+    records = texts.where(_holds_json()).select("*", F.inline(exact)).drop(TEXT)
     return without_broken_json(records, contract)
 
 
@@ -76,22 +82,31 @@ def without_broken_json(records: DataFrame, contract: Contract) -> DataFrame:
 def parse_json_documents(texts: DataFrame, contract: Contract) -> DataFrame:
     """Parse rows that hold a whole JSON document each: one object or an array of objects.
 
-    A document that is no JSON gives a single row of nulls.
+    A document that is no JSON, or goes on after its value, gives a single row of nulls.
     """
     documents = texts.withColumn(TEXT, without_byte_order_mark(TEXT)).where(_holds_json())
     if contract.keeps_corrupt_records:
         # Going through each element's text blames a bad cell on that element alone.
-        return parse_records(documents.withColumn(TEXT, F.explode(json_elements())), contract)
+        broken = F.when(~_is_complete_json(TEXT), F.col(TEXT))
+        judged = documents.withColumn(_BROKEN, broken)
+        elements = judged.withColumn(TEXT, F.explode(json_elements()))
+        is_whole = F.col(_BROKEN).isNull()
+        cells = {field.name: F.when(is_whole, column(field.name)) for field in contract.cell_fields}
+        cells[CORRUPT_RECORD] = F.coalesce(_BROKEN, CORRUPT_RECORD)
+        return parse_records(elements, contract).withColumns(cells).drop(_BROKEN)
     record = cell_schema(contract.cell_fields)
     parsed = F.from_json(TEXT, T.ArrayType(record), parser_options(contract))
-    records = F.coalesce(F.when(_is_complete_json(TEXT), parsed), F.array(F.lit(None).cast(record)))
+    marked = F.from_json(with_numbers_marked(F.col(TEXT)), T.ArrayType(_all_as_text(contract)))
+    exact = _with_exact_numbers(parsed, F.coalesce(marked, F.array()), record)
+    records = F.coalesce(F.when(_is_complete_json(TEXT), exact), F.array(F.lit(None).cast(record)))
     return documents.select("*", F.inline(records)).drop(TEXT)
 
 
 def json_elements() -> Column:
-    """The texts of the elements if `_text` is a complete JSON array, else just that text."""
-    is_array = F.json_array_length(TEXT).isNotNull()
-    return F.when(is_array, F.from_json(TEXT, "array<string>")).otherwise(F.array(TEXT))
+    """The texts of the elements if `_text` is exactly one JSON array, else just that text."""
+    is_array = F.col(TEXT).rlike(r"\A\s*\[") & _is_complete_json(TEXT)
+    elements = F.from_json(F.coalesce(with_numbers_marked(F.col(TEXT)), TEXT), "array<string>")
+    return F.when(is_array, F.transform(elements, without_marks)).otherwise(F.array(TEXT))
 
 
 def fixed_width_cell(line: str, field: Field) -> Column:
@@ -142,8 +157,33 @@ def _with_bounded_exponent(number: Column) -> Column:
     return F.when(number.contains("e-") | number.contains("E-"), bounded).otherwise(number)
 
 
+def _all_as_text(contract: Contract) -> T.StructType:
+    return cell_schema(Field(field.name) for field in contract.cell_fields)
+
+
+def _with_exact_numbers(records: Column, marked: Column, schema: T.StructType) -> Column:
+    """Parsed records, with their text cells taken from the `marked` records where there are any."""
+
+    def combined(record: Column, exact: Column) -> Column:
+        def cell(field: T.StructField) -> Column:
+            value = record[field.name]
+            if field.name != CORRUPT_RECORD and isinstance(field.dataType, T.StringType):
+                value = F.coalesce(without_marks(exact[field.name]), value)
+            return value.alias(field.name)
+
+        return F.struct(*map(cell, schema))
+
+    return F.zip_with(records, marked, combined)
+
+
 def _is_complete_json(name: str) -> Column:
-    return F.json_object_keys(name).isNotNull() | F.json_array_length(name).isNotNull()
+    """Whether a text is one JSON value and nothing else.
+
+    Spark's functions stop reading after the first value, so the text is made the value of a key
+    in an object, whose next key must then follow.
+    """
+    wrapped = F.concat(F.lit('{"value":'), name, F.lit(f',"{_END_KEY}":0}}'))
+    return F.json_object_keys(wrapped).eqNullSafe(F.lit(["value", _END_KEY]))
 
 
 def _holds_json() -> Column:

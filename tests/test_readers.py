@@ -262,3 +262,24 @@ def test_a_small_captured_feed_is_spread_for_loading_and_a_large_one_is_not(spar
     assert bag(small, "id") == bag(large, "id") == Counter(range(9_000))
     assert ("hashpartitioning" in plan_of(small)) == (spark.sparkContext.defaultParallelism > 1)
     assert "hashpartitioning" not in plan_of(large)
+
+
+@pytest.mark.parametrize("strict_cells", [False, True])
+def test_a_document_that_goes_on_after_its_value_is_one_row_of_nulls(read, strict_cells):
+    feed = contract("id:int", file_format="json", multiline=True, strict_cells=strict_cells)
+    broken = ['{"id":1}\n{"id":2}\n{"id":3}', '{"id":1},{"id', '[{"id":1}][{"id', '{"id":1}}']
+    rows = read(feed, *broken, ' [{"id":9}]\n')
+    assert bag(rows, "id") == {None: len(broken), 9: 1}
+    if strict_cells:
+        assert bag(rows, "_corrupt_record") == Counter([*broken, None])
+
+
+@pytest.mark.parametrize(("multiline", "strict"), [(False, False), (True, False), (True, True)])
+def test_json_numbers_keep_their_spelling_in_text_fields(read, multiline, strict):
+    fields = "id:string rate:double payload:string"
+    feed = contract(fields, file_format="json", multiline=multiline, strict_cells=strict)
+    payload = '{"amount":12345678901234567890.12,"more":[1e3,-0,7,"a\\"2.50"]}'
+    record = f'{{"id":1.50,"rate":2.50,"payload":{payload}}}'
+    assert bag(read(feed, f"[{record}]" if multiline else record), "id", "rate", "payload") == {
+        ("1.50", 2.5, payload): 1
+    }
