@@ -16,12 +16,13 @@ from feedgate.contracts.inventory import find_problems
 from feedgate.contracts.loading import MetadataFolder
 from feedgate.contracts.model import Contract
 from feedgate.contracts.starters import Deployment
-from feedgate.errors import ContractError, WriteRefused
+from feedgate.errors import ContractError, Outage, WriteRefused
 from feedgate.monitoring.impact import verdict_changes
 from feedgate.operators.validation import Validator
 from feedgate.plans.archive import archive_leftovers
 from feedgate.plans.ingest import RUN_MODES, run
 from feedgate.plans.layers import Layer, Layers
+from feedgate.plans.reload import reload_from_archive
 from feedgate.plans.reports import write_reports
 from feedgate.plans.reprocess import purge_abandoned, rebuild, replay_quarantine
 from feedgate.plans.results import DatasetResult, IngestionError
@@ -30,7 +31,7 @@ from feedgate.profiling.drafting import draft_contract
 from feedgate.session import build_session
 from feedgate.sources.folders import FolderLanding
 from feedgate.storage.catalog import CatalogStore
-from feedgate.storage.folders import FolderStore, FolderTable
+from feedgate.storage.folders import DEFAULT_MERGE_BUCKETS, FolderStore, FolderTable
 from feedgate.storage.tables import Store
 
 _OPTIONS = {
@@ -44,6 +45,14 @@ _OPTIONS = {
     "archive-root": {"default": Deployment.archive_root, "help": "parent of the archive folders"},
     "catalog": {"default": Deployment.catalog, "help": "catalog of the datasets' tables"},
     "schema": {"default": Deployment.schema, "help": "schema of the datasets' tables"},
+    "target": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAMED", "USED"),
+        "help": "keep the catalog tables of one schema, such as lake.intake, in another",
+    },
+    "merge-buckets": {"type": int, "default": DEFAULT_MERGE_BUCKETS, "help": "of merged folders"},
 }
 _CONTRACTS = ("metadata", "rule-kinds")
 _DEPLOYMENT = ("landing-root", "archive-root", "catalog", "schema")
@@ -66,9 +75,10 @@ class _Call:
         return FolderLanding(self.spark, self.options.mount)
 
     def store(self) -> Store:
-        if self.options.namespace:
-            return CatalogStore(self.spark, self.options.namespace, self.options.table_format)
-        return FolderStore(self.spark, self.options.store)
+        given = self.options
+        if given.namespace:
+            return CatalogStore(self.spark, given.namespace, given.table_format, dict(given.target))
+        return FolderStore(self.spark, given.store, merge_buckets=given.merge_buckets)
 
     def layers(self) -> Layers:
         (contract,) = self.contracts(self.options.dataset)
@@ -84,7 +94,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return 0 if options.command(_Call(spark or build_session(), options)) else 1
-    except (ContractError, FileNotFoundError, WriteRefused) as error:
+    except (ContractError, FileNotFoundError, Outage, WriteRefused) as error:
         print(error, file=sys.stderr)
         return 1
 
@@ -105,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
             place.add_argument("--store", help="keep tables as Parquet folders below this one")
             place.add_argument("--namespace", help="use the catalog; system tables go here")
             subparser.add_argument("--table-format", default="parquet", help="of catalog tables")
+            for option in ("target", "merge-buckets"):
+                subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
     add("setup", _setup, "metadata", *_DEPLOYMENT)
@@ -119,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, *_CONTRACTS, "mount")
     add("preview", _preview, *_CONTRACTS, "dataset", "draft")
     add("rebuild", _rebuild, *_CONTRACTS, "dataset")
+    add("reload", _reload, *_CONTRACTS, "dataset", "mount")
     add("replay", _replay, *_CONTRACTS, "dataset")
     add("purge", _purge, *_CONTRACTS, "dataset")
     add("compact", _compact, "table")
@@ -203,6 +216,11 @@ def _replay(call: _Call) -> bool:
     return True
 
 
+def _reload(call: _Call) -> bool:
+    """Load a dataset's archived files again under its corrected contract."""
+    return _print_results([reload_from_archive(call.layers(), call.landing())])
+
+
 def _purge(call: _Call) -> bool:
     """Rewrite a dataset's tables without the rows of attempts that never committed."""
     purge_abandoned(call.layers())
@@ -220,7 +238,7 @@ def _compact(call: _Call) -> bool:
 
 def _print_results(results: Sequence[DatasetResult]) -> bool:
     _print(map(asdict, results))
-    return not any(result.failed_files for result in results)
+    return not any(result.first_failure for result in results)
 
 
 def _print(records: Iterable[dict]) -> None:

@@ -7,7 +7,7 @@ and its name ends in .json, in any case; subfolders are for drafts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -31,6 +31,20 @@ def is_json_file() -> Column:
     return F.lower("file_path").endswith(".json")
 
 
+@dataclass(frozen=True)
+class BrokenContract:
+    """An active contract that cannot be used, with as much as can be told about its feed."""
+
+    path: str
+    problem: str
+    dataset: str | None = None
+    landing_folder: str | None = None
+
+    @property
+    def message(self) -> str:
+        return f"{self.path}: {self.problem}"
+
+
 @dataclass(frozen=True)
 class MetadataFolder:
     """The files of a metadata folder."""
@@ -40,11 +54,10 @@ class MetadataFolder:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> MetadataFolder:
-        """Read the JSON files of a folder and of its direct subfolders."""
+        """Read the JSON files of a folder and of its subfolders at any depth."""
         system = Files(spark)
         folder = system.qualified(path)
-        name = "*.[jJ][sS][oO][nN]"
-        found = filter(system.is_file, system.glob(folder, name) + system.glob(folder, f"*/{name}"))
+        found = (name for name in system.files_below(folder) if name.lower().endswith(".json"))
         texts = [(file_path, system.read_text(file_path)) for file_path in found]
         return cls(local_frame(spark, texts, CONTRACT_FILE_COLUMNS), folder)
 
@@ -59,18 +72,48 @@ class MetadataFolder:
 
         Fails if there is none, if one is unsound or if two share a dataset.
         """
+        sound, broken = self.sorted_out(dataset, extra_kinds)
+        if broken:
+            raise ContractError(broken[0].message)
+        return sound
+
+    def sorted_out(
+        self,
+        dataset: str | None = None,
+        extra_kinds: Mapping[str, RuleKind] | None = None,
+        check: Callable[[Contract], None] = lambda contract: None,
+    ) -> tuple[list[Contract], list[BrokenContract]]:
+        """As `contracts`, but the unsound ones are returned apart instead of raising.
+
+        `check` may find further problems by raising `ContractError`. Of several contracts for one
+        dataset the first sound one counts.
+        """
         texts = self._active_texts
         if dataset is not None:
             texts = [row for row in texts if row.dataset == dataset]
         if not texts:
             wanted = "" if dataset is None else f" for dataset {dataset!r}"
             raise ContractError(f"{self.path} holds no contract{wanted}")
-        by_dataset: dict[str, Contract] = {}
+        sound: dict[str, Contract] = {}
+        problems = []
         for row in texts:
-            contract = _parse(row.file_path, row.body_text, extra_kinds)
-            if by_dataset.setdefault(contract.dataset, contract) is not contract:
-                raise ContractError(f"{row.file_path}: {contract.dataset!r} already has a contract")
-        return list(by_dataset.values())
+            try:
+                contract = Contract.from_json(row.body_text, extra_kinds)
+                if contract.dataset in sound:
+                    raise ContractError(f"{contract.dataset!r} already has a contract")
+                check(contract)
+                sound[contract.dataset] = contract
+            except ContractError as error:
+                problems.append((row, str(error)))
+
+        def landing_folder(row: Row) -> str | None:
+            is_stranded = row.landing_path and row.dataset not in sound
+            return row.landing_path.rstrip("/") + "/" if is_stranded else None
+
+        return list(sound.values()), [
+            BrokenContract(row.file_path, problem, row.dataset, landing_folder(row))
+            for row, problem in problems
+        ]
 
     def draft(self, name: str, extra_kinds: Mapping[str, RuleKind] | None = None) -> Contract:
         """The contract in any one file, active or not, such as `drafts/orders.json`."""
@@ -85,8 +128,9 @@ class MetadataFolder:
 
     @cached_property
     def _active_texts(self) -> list[Row]:
-        dataset = F.get_json_object("body_text", "$.dataset").alias("dataset")
-        files = self.active_files().select("file_path", "body_text", dataset)
+        keys = ("dataset", "landing_path")
+        stated = [F.get_json_object("body_text", f"$.{key}").alias(key) for key in keys]
+        files = self.active_files().select("file_path", "body_text", *stated)
         found = files.take(MAX_CONTRACTS + 1)
         if len(found) > MAX_CONTRACTS:
             raise ContractError(f"{self.path} holds more than {MAX_CONTRACTS} contracts")

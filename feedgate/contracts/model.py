@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from typing import Any, TypeVar
+from typing import Any, NoReturn, TypeVar
 
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampType
 
@@ -55,11 +55,12 @@ class SilverMode(StrEnum):
     HISTORY = "history"
 
 
-class DedupScope(StrEnum):
-    """Whether versions of a key compete within one file or across the files loaded together."""
+class Redeliveries(StrEnum):
+    """What new content under a processed path does to the rows that the path gave before."""
 
-    FILE = "file"
-    BATCH = "batch"
+    IGNORE = "ignore"
+    REPLACE = "replace"
+    ADD = "add"
 
 
 @dataclass(frozen=True)
@@ -108,9 +109,7 @@ class Contract:
     silver_mode: SilverMode = SilverMode.APPEND
     dedup_keys: tuple[str, ...] = ()
     dedup_order_col: str | None = None
-    dedup_scope: DedupScope = DedupScope.FILE
-    defer_merges_below: float = 0.0
-    load_redeliveries: bool = False
+    redeliveries: Redeliveries = Redeliveries.IGNORE
 
     def __post_init__(self) -> None:
         names = [name.lower() for name in self.quarantine_schema.names]
@@ -294,10 +293,13 @@ def _flag(value: Any) -> bool:
     return str(value).lower() == "true"
 
 
-def _share(value: Any) -> float:
-    if not isinstance(value, int | float) or not 0 <= value <= 1:
-        raise ContractError(f"expected a number from 0 to 1, not {value!r}")
-    return float(value)
+def _withdrawn(key: str, instead: str) -> Callable[[Any], NoReturn]:
+    """A setting that no longer exists is refused, since ignoring it would change what is stored."""
+
+    def refuse(_: Any) -> NoReturn:
+        raise ContractError(f"{key} is no longer supported; use {instead}")
+
+    return refuse
 
 
 def _position(value: Any) -> int:
@@ -322,7 +324,7 @@ _INGESTION_SETTINGS = {
     "silver_mode": lambda name: _choice(SilverMode, name),
     "dedup_keys": _list,
     "dedup_order_col": str,
-    "dedup_scope": lambda name: _choice(DedupScope, name),
-    "defer_merges_below": _share,
-    "load_redeliveries": _flag,
+    "redeliveries": lambda name: _choice(Redeliveries, name),
+    "dedup_scope": _withdrawn("dedup_scope", "silver_mode to deduplicate across files"),
+    "load_redeliveries": _withdrawn("load_redeliveries", "redeliveries"),
 }

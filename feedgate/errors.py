@@ -11,3 +11,7 @@ class WriteRefused(ValueError):
 
 class SchemaConflict(WriteRefused):
     """A write would give a stored column another type."""
+
+
+class Outage(RuntimeError):
+    """A load failed although none of its files is at fault. They stay pending, unblamed."""

@@ -82,7 +82,9 @@ def unfinished_attempts(registry: DataFrame, bronze: Iterable[DataFrame]) -> Dat
     )
 
 
-def disagreements(registry: DataFrame, audit: DataFrame, error_log: DataFrame) -> DataFrame:
+def disagreements(
+    registry: DataFrame, audit: DataFrame, error_log: DataFrame, deliveries: DataFrame | None = None
+) -> DataFrame:
     """One row per attempt and way in which the three system tables contradict each other."""
     traces = count_by(
         "run_id",
@@ -90,7 +92,7 @@ def disagreements(registry: DataFrame, audit: DataFrame, error_log: DataFrame) -
         failed_audit=audit.where(IS_FAILED),
         processed=registry.where(IS_PROCESSED),
         failed_event=registry.where(IS_FAILED),
-        first_load=first_loads(registry),
+        first_load=first_loads(registry, deliveries),
         logged=error_log,
     )
     findings = [F.when(F.expr(applies), finding) for finding, applies in _DISAGREEMENTS.items()]

@@ -32,7 +32,13 @@ def daily_summary(audit: DataFrame) -> DataFrame:
 
 def reconcile(audit: DataFrame, bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Compare each attempt's audited row count with the rows its dataset's Bronze table holds."""
-    audited = audit.where(IS_SUCCESS).where(F.col("dataset").isin(*bronze))
+    # A stream audits an attempt batch by batch.
+    audited = (
+        audit.where(IS_SUCCESS)
+        .where(F.col("dataset").isin(*bronze))
+        .groupBy("dataset", "run_id")
+        .agg(F.sum("record_count").alias("record_count"))
+    )
     run_ids = {dataset: rows.selectExpr(f"{RUN_ID} AS run_id") for dataset, rows in bronze.items()}
     stored = union_labelled("dataset", run_ids).groupBy("dataset", "run_id").count()
     compared = audited.join(stored, ["dataset", "run_id"], "full").selectExpr(

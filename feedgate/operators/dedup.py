@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.columns import INGEST_TS, RUN_ID, SOURCE_FILE
-from feedgate.contracts.model import Contract, DedupScope
+from feedgate.columns import RUN_ID, SOURCE_FILE
+from feedgate.contracts.model import Contract
 from feedgate.functions.names import quoted
 
 
@@ -43,6 +43,5 @@ def dedup_by_contract(rows: DataFrame, contract: Contract) -> DataFrame:
     """Apply a contract's dedup, if it declares one, to valid rows that carry their lineage."""
     if not contract.dedup_active:
         return rows
-    scope = (RUN_ID, SOURCE_FILE) if contract.dedup_scope == DedupScope.FILE else (INGEST_TS,)
-    keys = list(dict.fromkeys([*contract.dedup_keys, *scope]))
+    keys = list(dict.fromkeys([*contract.dedup_keys, RUN_ID, SOURCE_FILE]))
     return latest_per_key(rows, keys, [contract.dedup_order_col])

@@ -11,7 +11,7 @@ from feedgate.functions.names import quoted
 from feedgate.operators.dedup import latest_per_key
 from feedgate.operators.frames import union_all, union_labelled
 from feedgate.operators.joins import fits_broadcast, lookup_join, null_safe_join
-from feedgate.storage.scratch import pin
+from feedgate.storage.scratch import Pinned, pin
 
 MERGE_ACTION = "_merge_action"
 
@@ -28,6 +28,9 @@ def upsert(
 ) -> DataFrame:
     """The target after a type 1 merge, with `_merge_action`: INSERT, UPDATE or KEEP.
 
+    A row that stays also keeps the action that an earlier merge gave it; KEEP marks the rows that
+    no merge has brought.
+
     A change replaces a row, whole, only if it is strictly later by `order_by`. Merging is
     therefore safe to repeat, and late rows never overwrite newer ones. `totals` are columns
     that accumulate over the versions of a key, such as `seen=F.sum("seen")`.
@@ -35,17 +38,28 @@ def upsert(
     When few keys change, the rest of the target is passed through without a shuffle.
     """
     latest = pin(latest_per_key(changes, keys, order_by, **totals))
+    return upsert_latest(target, latest, keys, order_by, **totals)
+
+
+def upsert_latest(
+    target: DataFrame,
+    latest: Pinned,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    **totals: Column,
+) -> DataFrame:
+    """`upsert` of changes that have been reduced to one row per key."""
     changed_keys = latest.select(*keys)
-    target, untouched = target.drop(MERGE_ACTION), []
+    earlier = [MERGE_ACTION] if MERGE_ACTION in target.columns else []
+    target, untouched = target.withColumn(MERGE_ACTION, F.coalesce(*earlier, F.lit("KEEP"))), []
     if fits_broadcast(changed_keys):
-        unchanged = lookup_join(target, changed_keys, keys, "left_anti")
-        untouched.append(unchanged.withColumn(MERGE_ACTION, F.lit("KEEP")))
+        untouched.append(lookup_join(target, changed_keys, keys, "left_anti"))
         target = lookup_join(target, changed_keys, keys, "left_semi")
     contenders = union_labelled(_IS_STORED, {True: target, False: latest.frame})
     winners = latest_per_key(
         contenders, keys, [*order_by, _IS_STORED], **totals, **{_WAS_STORED: F.max(_IS_STORED)}
     )
-    action = f"if({_IS_STORED}, 'KEEP', if({_WAS_STORED}, 'UPDATE', 'INSERT'))"
+    action = f"if({_IS_STORED}, {MERGE_ACTION}, if({_WAS_STORED}, 'UPDATE', 'INSERT'))"
     merged = winners.withColumn(MERGE_ACTION, F.expr(action)).drop(_IS_STORED, _WAS_STORED)
     return union_all([merged, *untouched])
 

@@ -20,10 +20,6 @@ IS_DISCOVERED = f"status = '{DISCOVERED}'"
 IS_PROCESSED = f"status = '{PROCESSED}'"
 IS_FAILED = f"status = '{FAILED}'"
 
-# A path usually stands for one delivery. If it is sent again with other content, or streamed in
-# parts, a run id ends in this mark and the name of the delivery that it is an attempt at.
-DELIVERY_MARK = ".delivery-"
-
 
 def pending(files: DataFrame, registry: DataFrame) -> DataFrame:
     """The files without a PROCESSED event; failed and stopped attempts do not count."""
@@ -65,39 +61,72 @@ def redelivered(files: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def new_attempts(files: DataFrame, registry: DataFrame, reloading: Sequence[str]) -> DataFrame:
-    """A fresh `run_id` for each pending file, and each redelivered one of `reloading` datasets."""
-    attempts = pending(files, registry).withColumn("run_id", F.expr("uuid()"))
-    if not reloading:
-        return attempts
-    compared = _against_last_load(files.where(F.col("dataset").isin(*reloading)), registry)
-    run_id = F.expr(f"concat(uuid(), '{DELIVERY_MARK}', unix_micros(modified_at), '-', file_size)")
-    changed = compared.where("size_changed OR modified_later").withColumn("run_id", run_id)
-    return attempts.unionByName(changed.select(attempts.columns))
+def sent_again(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """The processed ones of some listed files whose size or time has changed since."""
+    changed = _against_last_load(files, registry).where("size_changed OR modified_later")
+    return changed.select(files.columns)
 
 
-def first_loads(registry: DataFrame) -> DataFrame:
-    """Per delivery of a file, the `run_id` of the attempt that committed first."""
-    delivery = F.expr(f"split_part(run_id, '{DELIVERY_MARK}', 2) AS delivery")
+def first_loads(registry: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """Per `delivery` of a file, the attempt that committed first, as in `Ledger.deliveries`."""
+    loads = registry.where(IS_PROCESSED)
+    if deliveries is None:
+        loads = loads.selectExpr("*", "0L AS delivery", "'' AS fingerprint", "false AS replaces")
+    else:
+        loads = loads.join(deliveries.drop(*FILE_KEY), "run_id", "left").fillna(0, "delivery")
     return (
-        registry.where(IS_PROCESSED)
-        .groupBy(*FILE_KEY, delivery)
-        .agg(F.expr("min(struct(discovered_at, run_id)).run_id AS run_id"))
-        .drop("delivery")
+        loads.groupBy(*FILE_KEY, "delivery")
+        .agg(F.expr("min(struct(discovered_at, run_id, fingerprint, replaces)) AS first"))
+        .select(*FILE_KEY, "delivery", "first.run_id", "first.fingerprint", "first.replaces")
+    )
+
+
+def visible_loads(registry: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
+    """The `first_loads` that no later delivery of their file has replaced."""
+    loads = first_loads(registry, deliveries)
+    if deliveries is None:
+        return loads
+    replacing = deliveries.where("replaces")
+    committed = replacing.join(registry.where(IS_PROCESSED), "run_id", "left_semi")
+    newest = committed.groupBy(*FILE_KEY).agg(F.max("delivery").alias("visible_from"))
+    return loads.join(newest, FILE_KEY, "left").where("delivery >= coalesce(visible_from, 0)")
+
+
+def with_next_delivery(files: DataFrame, registry: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the number that a new `delivery` of each file gets, and the `last_fingerprint` known.
+
+    Runs that race for a file arrive at the same number, so only one of them will be seen.
+    """
+    last = (
+        first_loads(registry, deliveries)
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.expr("max(delivery) + 1 AS delivery"),
+            F.expr("max_by(fingerprint, delivery) AS last_fingerprint"),
+        )
     )
+    return files.join(last, FILE_KEY, "left").fillna(0, "delivery")
 
 
-def committed_attempts(registry: DataFrame, dataset: str) -> Pinned:
-    """The one attempt per delivery of a dataset whose rows readers should see."""
-    loads = first_loads(registry.where(F.col("dataset") == dataset))
+def committed_attempts(
+    registry: DataFrame, dataset: str, deliveries: DataFrame | None = None
+) -> Pinned:
+    """The attempts of a dataset whose rows readers should see."""
+    loads = visible_loads(registry.where(F.col("dataset") == dataset), deliveries)
     return pin(loads.selectExpr(f"file_path AS {SOURCE_FILE}", f"run_id AS {RUN_ID}"))
 
 
-def abandoned_attempts(registry: DataFrame, dataset: str) -> Pinned:
-    """The `_run_id`s of a dataset's attempts that failed, stopped or lost a race for their file."""
+def last_committed_run(registry: DataFrame, dataset: str) -> str | None:
+    """The run id of the file that a dataset committed last, taking a batch in path order."""
+    loads = registry.where(F.col("dataset") == dataset).where(IS_PROCESSED)
+    return loads.selectExpr("max_by(run_id, struct(discovered_at, file_path))").first()[0]
+
+
+def abandoned_attempts(registry: DataFrame, dataset: str, deliveries: DataFrame) -> Pinned:
+    """The `_run_id`s of a dataset's attempts that failed, stopped, lost a race or were replaced."""
     events = registry.where(F.col("dataset") == dataset)
-    uncommitted = events.join(first_loads(events), "run_id", "left_anti")
-    return pin(uncommitted.selectExpr(f"run_id AS {RUN_ID}").distinct())
+    unseen = events.join(visible_loads(events, deliveries), "run_id", "left_anti")
+    return pin(unseen.selectExpr(f"run_id AS {RUN_ID}").distinct())
 
 
 def committed_rows(rows: DataFrame, attempts: Pinned) -> DataFrame:

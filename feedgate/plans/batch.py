@@ -10,11 +10,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from operator import itemgetter
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.columns import RUN_ID
+from feedgate.contracts.model import Contract, Redeliveries
 from feedgate.operators.frames import count_by, union_all
-from feedgate.operators.registry import FILE_KEY, new_attempts
+from feedgate.operators.registry import FILE_KEY, pending, sent_again, with_next_delivery
 from feedgate.plans.layers import Layers
 from feedgate.plans.load import DatasetLoad, Loaded
 from feedgate.session import run_concurrently
@@ -39,6 +41,7 @@ class Batch:
         self._attempts = attempts
         self._stop_on_failure = stop_on_failure
         self._ledger = Ledger(datasets[0].store)
+        self._loads: list[DatasetLoad] = []
 
     def store(self) -> Pinned:
         """Register the attempts, write Bronze, Silver and Quarantine, and return the outcomes."""
@@ -51,6 +54,14 @@ class Batch:
     def commit(self, outcomes: Pinned) -> None:
         """Log the outcomes. With that, readers see the rows of the successful attempts."""
         self._ledger.record_outcomes(outcomes.frame, outcomes.metrics["failures"] > 0)
+        for load in self._loads:
+            load.finish()
+
+    def raise_outage(self) -> None:
+        """Raise `Outage` if a dataset could not be loaded through no fault of its files."""
+        for load in self._loads:
+            if load.outage:
+                raise load.outage
 
     def _bytes_per_dataset(self) -> list[tuple[str, int]]:
         """The datasets that have files in this batch, the one with the most to read first."""
@@ -66,6 +77,7 @@ class Batch:
     def _load(self, dataset: str, listed_bytes: int, stage: Stage) -> Loaded:
         layers, share = self._datasets[dataset], self._attempts.where(F.col("dataset") == dataset)
         load = DatasetLoad(layers, self._landing, share, listed_bytes, stage, self._stop_on_failure)
+        self._loads.append(load)
         load.screen()
         if self._stop_on_failure:
             # Only now is it known which files come after a failure and are not to be attempted.
@@ -81,15 +93,41 @@ def pending_batches(
         return
     contracts = [layers.contract for layers in datasets]
     is_concerned = F.col("dataset").isin([contract.dataset for contract in contracts])
-    registry = Ledger(datasets[0].store).read(REGISTRY).where(is_concerned)
-    reloading = [contract.dataset for contract in contracts if contract.load_redeliveries]
-    attempts = new_attempts(landing.data_files(contracts), registry, reloading)
+    ledger = Ledger(datasets[0].store)
+    registry = ledger.read(REGISTRY).where(is_concerned)
+    by_path = [each for each in contracts if each.redeliveries == Redeliveries.IGNORE]
+    by_content = [each for each in contracts if each.redeliveries != Redeliveries.IGNORE]
+    found = [_new_content(each, landing, ledger, registry) for each in by_content]
+    if by_path:
+        found.append(_with_run_ids(pending(landing.data_files(by_path), registry)))
+    attempts = union_all(found)
     untried = attempts.selectExpr(*ATTEMPT_COLUMNS, "string(NULL) AS failure")
     for files in in_batches(untried, landing.batch_limits, F.concat_ws("\0", *FILE_KEY)):
         if files.rows:
             yield Batch(datasets, landing, files, stop_on_failure)
 
 
+def _with_run_ids(files: DataFrame) -> DataFrame:
+    return files.withColumn("run_id", F.expr("uuid()"))
+
+
+def _new_content(
+    contract: Contract, landing: Landing, ledger: Ledger, registry: DataFrame
+) -> DataFrame:
+    """Attempts at the pending files, and at those sent again with other content than last time."""
+    files = pin(landing.data_files([contract])).frame
+    due = pin(_with_run_ids(pending(files, registry).unionByName(sent_again(files, registry))))
+    inspected = due.frame.join(landing.inspect(contract, due), "run_id")
+    changed = pin(
+        with_next_delivery(inspected, registry, ledger.deliveries())
+        .where("(fingerprint = last_fingerprint) IS NOT TRUE")
+        .withColumn("replaces", F.lit(contract.redeliveries == Redeliveries.REPLACE))
+    )
+    if changed.rows:
+        ledger.record_deliveries(changed.frame)
+    return changed.frame
+
+
 def _outcomes(loads: Sequence[Loaded]) -> Pinned:
     """Count each attempt's rows as they were stored, from their run ids alone."""
     counts = count_by(

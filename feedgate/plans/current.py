@@ -6,68 +6,35 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from feedgate.operators.dedup import latest_per_key
-from feedgate.operators.frames import empty_frame, union_all, widened
-from feedgate.operators.merge import MERGE_ACTION, upsert
+from feedgate.operators.frames import empty_frame, widened
+from feedgate.operators.merge import upsert_latest
+from feedgate.storage.scratch import pin
 from feedgate.storage.tables import Table
 
-DEFERRED = "DEFERRED"
-
-_IS_DEFERRED = f"{MERGE_ACTION} <=> '{DEFERRED}'"
-
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A table that `upsert` keeps up to date; see there for `keys`, `order_by` and `totals`.
-
-    A merge rewrites the table, which a small batch is not worth. While the changes that are
-    waiting stay under `defer_below` times the table's rows, they are only appended, marked
-    DEFERRED, and `read` applies them on the fly. The rows written per change are then bounded by
-    about 1 / `defer_below`, however large the table grows.
-    """
+    """A table that `upsert` keeps up to date; see there for `keys`, `order_by` and `totals`."""
 
     table: Table
     keys: Sequence[str]
     order_by: Sequence[str]
-    defer_below: float = 0.0
     totals: Mapping[str, Column] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """One row per key, with every batch so far taken into account."""
-        stored = self.table.read()
-        if MERGE_ACTION not in stored.columns or stored.where(_IS_DEFERRED).isEmpty():
-            return stored
-        return self._merged(stored)
-
     def merge(self, changes: DataFrame, write_id: str | None = None) -> None:
-        """Take in a batch with a single write, so a stop leaves the table as it was."""
-        stored = self._stored(changes)
-        if self._can_wait(stored, changes):
-            latest = latest_per_key(changes, self.keys, self.order_by, **self.totals)
-            self.table.append(latest.withColumn(MERGE_ACTION, F.lit(DEFERRED)), write_id)
-        else:
-            self.table.replace(self._merged(stored, changes), write_id)
+        """Take in a batch with a single write, so a stop leaves the table as it was.
 
-    def _stored(self, changes: DataFrame) -> DataFrame:
-        """The table's rows, with at least the columns of the changes and the merge action."""
-        needed = StructType([*changes.schema, StructField(MERGE_ACTION, StringType())])
-        if not self.table.exists():
-            return empty_frame(changes.sparkSession, needed)
-        return widened(self.table.read(), needed)
+        A batch without rows writes nothing, except to create the table.
+        """
+        latest = pin(latest_per_key(changes, self.keys, self.order_by, **self.totals))
 
-    def _can_wait(self, stored: DataFrame, changes: DataFrame) -> bool:
-        if not self.defer_below or not self.table.exists():
-            return False
-        waits = union_all(
-            [stored.selectExpr(f"{_IS_DEFERRED} AS waits"), changes.selectExpr("true AS waits")]
-        )
-        waiting, settled = waits.selectExpr("count_if(waits)", "count_if(NOT waits)").first()
-        return waiting < self.defer_below * settled
+        def merged(stored: DataFrame) -> DataFrame:
+            target = widened(stored, changes.schema)
+            return upsert_latest(target, latest, self.keys, self.order_by, **self.totals)
 
-    def _merged(self, stored: DataFrame, *changes: DataFrame) -> DataFrame:
-        waiting = union_all([stored.where(_IS_DEFERRED).drop(MERGE_ACTION), *changes])
-        settled = stored.where(f"NOT {_IS_DEFERRED}")
-        return upsert(settled, waiting, self.keys, self.order_by, **self.totals)
+        if not self.table.exists():
+            self.table.replace(merged(empty_frame(changes.sparkSession, changes.schema)), write_id)
+        elif latest.rows:
+            self.table.rewrite(latest.select(*self.keys).frame, merged, write_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedgate.errors import WriteRefused
 from feedgate.functions.names import quoted
-from feedgate.operators.frames import union_labelled
+from feedgate.operators.frames import conformed, union_labelled
 from feedgate.operators.history import HistorySpec, observations, reports, versions
 from feedgate.operators.joins import lookup_join
 from feedgate.storage.scratch import checkpointed, pin
@@ -18,66 +18,46 @@ class HistoryTable:
 
     The versions alone cannot absorb late rows: if a late change falls between two reports of
     the same state, the second report starts a version again, and must still be known.
-
-    A merge rewrites the history, which a small batch is not worth. Reports therefore gather in
-    `<name>_deferred` while they are fewer than `defer_below` times the versions, and `read`
-    works them in on the fly.
     """
 
-    def __init__(self, store: Store, name: str, spec: HistorySpec, defer_below: float = 0.0):
+    def __init__(self, store: Store, name: str, spec: HistorySpec):
         self.spec = spec
         self._versions = store.table(name)
         self._observations = store.table(f"{name}_observations")
-        self._deferred = store.table(f"{name}_deferred")
-        self._defer_below = defer_below
 
     def read(self) -> DataFrame:
-        """The versions, with every batch so far taken into account."""
-        if not self._deferred.exists() or self._deferred.read().isEmpty():
-            return self._versions.read()
-        _, history = self._with(self._deferred.read())
-        return history
+        """The versions."""
+        return self._versions.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Start the history afresh from these reports."""
         observed = observations(reports(rows, self.spec), self.spec)
         self._versions.replace(versions(self._observations.replace(observed), self.spec))
-        self._clear_deferred()
 
     def merge(self, rows: DataFrame) -> None:
-        """Take in a batch of reports. Doing so twice, or again after a stop, changes nothing."""
+        """Take in a batch of reports by redoing the versions of its keys.
+
+        Doing so twice, or again after a stop, changes nothing. A batch without rows writes
+        nothing, except to create the history.
+        """
         if not self._versions.exists():
             self.replace(rows)
             return
         if not self._observations.exists():
             raise WriteRefused(f"{self._versions.name} exists but is no history; rebuild it first")
-        batch = reports(rows, self.spec)
-        waiting = self._deferred.read(batch.schema).unionByName(batch)
-        if self._can_wait(waiting):
-            self._deferred.append(batch)
-            return
-        new_observations, history = self._with(waiting)
-        self._observations.append(new_observations)
-        self._versions.replace(history)
-        self._clear_deferred()
-
-    def _with(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The observations that a batch adds, and the history with the batch's keys redone."""
-        spec = self.spec
+        spec, batch = self.spec, reports(rows, self.spec)
         keys = pin(batch.selectExpr(*map(quoted, spec.keys)).distinct())
+        if not keys.rows:
+            return
         earlier = lookup_join(self._observations.read(batch.schema), keys, spec.keys, "left_semi")
         # Of two equal reports the stored one wins, so nothing is stored twice.
         contenders = union_labelled("_is_stored", {True: earlier, False: batch})
         observed = checkpointed(observations(contenders, spec))
         redone = versions(observed, spec)
-        untouched = lookup_join(self._versions.read(redone.schema), keys, spec.keys, "left_anti")
-        return observed.where("NOT _is_stored").drop("_is_stored"), untouched.unionByName(redone)
 
-    def _can_wait(self, waiting: DataFrame) -> bool:
-        if not self._defer_below:
-            return False
-        return waiting.count() < self._defer_below * self._versions.read().count()
+        def with_keys_redone(stored: DataFrame) -> DataFrame:
+            untouched = lookup_join(conformed(stored, redone.schema), keys, spec.keys, "left_anti")
+            return untouched.unionByName(redone)
 
-    def _clear_deferred(self) -> None:
-        if self._deferred.exists():
-            self._deferred.replace(self._deferred.read().where("false"))
+        self._observations.append(observed.where("NOT _is_stored").drop("_is_stored"))
+        self._versions.rewrite(keys.frame, with_keys_redone)

@@ -7,16 +7,18 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from feedgate.contracts.loading import MetadataFolder
-from feedgate.contracts.model import Contract
+from feedgate.contracts.model import TABLE_KEYS, Contract
 from feedgate.contracts.rules import RuleKind
 from feedgate.errors import ContractError
 from feedgate.plans.archive import archive_files
 from feedgate.plans.batch import pending_batches
+from feedgate.plans.broken import log_broken
 from feedgate.plans.layers import Layers
 from feedgate.plans.results import DatasetResult, IngestionError, summarise
 from feedgate.session import run_concurrently
 from feedgate.sources.folders import FolderLanding
 from feedgate.sources.landing import Landing
+from feedgate.storage.ledger import REGISTRY
 from feedgate.storage.tables import Store
 
 logger = logging.getLogger(__name__)
@@ -38,12 +40,28 @@ def run(
     """Load the active contracts and `ingest` them.
 
     Mode ONE takes only the named dataset; with an empty name it takes all, as mode ALL does.
+    A broken contract stores no data and holds up no other dataset: its pending files fail, and
+    its result, which comes after the others, names the problem.
     """
     if mode not in RUN_MODES:
         raise ValueError(f"mode must be one of {', '.join(RUN_MODES)}, not {mode!r}")
     only = dataset.strip() if mode == "ONE" else ""
-    contracts = metadata.contracts(only or None, extra_kinds)
-    return ingest(contracts, landing, store, archive=archive, stop_on_failure=stop_on_failure)
+    datasets: list[Layers] = []
+
+    def check(contract: Contract) -> None:
+        layers = Layers(contract, store)
+        layers.check_rules()
+        datasets.append(layers)
+
+    _, broken = metadata.sorted_out(only or None, extra_kinds, check)
+    _check_run(datasets, landing, store, archive)
+    faults = log_broken(broken, landing, store)
+    for fault in faults:
+        logger.warning("%s", fault)
+    results = _ingest(datasets, landing, store, archive, stop_on_failure) + faults
+    if faults and stop_on_failure:
+        raise IngestionError(results)
+    return results
 
 
 def ingest(
@@ -60,14 +78,30 @@ def ingest(
     With `stop_on_failure`, datasets and files are taken in order, the first failure raises
     `IngestionError`, and what comes after it stays pending. With `archive`, committed files
     move to their contract's archive folder.
+
+    If a dataset's jobs fail although its files can be read, no file is blamed: the batch's other
+    datasets are committed, and then `Outage` is raised.
     """
-    if archive and not isinstance(landing, FolderLanding):
-        raise ValueError("Only the files of a FolderLanding can be archived")
-    results = {contract.dataset: DatasetResult(contract.dataset) for contract in contracts}
-    if len(results) < len(contracts):
+    if len({contract.dataset for contract in contracts}) < len(contracts):
         raise ContractError("Two contracts name the same dataset")
     datasets = [Layers(contract, store) for contract in contracts]
+    _check_run(datasets, landing, store, archive)
     run_concurrently(store.spark, [layers.check_rules for layers in datasets])
+    return _ingest(datasets, landing, store, archive, stop_on_failure)
+
+
+def _check_run(datasets: Sequence[Layers], landing: Landing, store: Store, archive: bool) -> None:
+    if archive and not isinstance(landing, FolderLanding):
+        raise ValueError("Only the files of a FolderLanding can be archived")
+    tables = [getattr(layers.contract, key) for layers in datasets for key in TABLE_KEYS]
+    store.check_names([REGISTRY, *tables])
+
+
+def _ingest(
+    datasets: Sequence[Layers], landing: Landing, store: Store, archive: bool, stop_on_failure: bool
+) -> list[DatasetResult]:
+    contracts = [layers.contract for layers in datasets]
+    results = {contract.dataset: DatasetResult(contract.dataset) for contract in contracts}
     groups = [[layers] for layers in datasets] if stop_on_failure else [datasets]
     for group in groups:
         for batch in pending_batches(group, landing, stop_on_failure):
@@ -81,6 +115,7 @@ def ingest(
             for report in reports:
                 logger.log(logging.WARNING if report.failed_files else logging.INFO, "%s", report)
                 results[report.dataset] += report
+            batch.raise_outage()
             if stop_on_failure and any(report.failed_files for report in reports):
                 raise IngestionError(list(results.values()))
     return list(results.values())

@@ -1,21 +1,12 @@
-"""Finding the files that make a scan of many files fail."""
+"""Recognising and describing the failures of Spark jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from feedgate.storage.scratch import Pinned
 
 JOB_FAILURES = (PySparkException, Py4JJavaError)
 
-# After this many failed reads in a row, the fault is taken to lie with the storage, not the files.
-FAILURES_OF_AN_OUTAGE = 64
-
 
 def failure_message(error: Exception) -> str:
     """What went wrong, a line per exception and the root cause first, without stack frames.
@@ -29,38 +20,3 @@ def failure_message(error: Exception) -> str:
         chain.append(cause.toString().partition("\n")[0])
         cause = cause.getCause()
     return "\n".join(dict.fromkeys(reversed(chain)))
-
-
-def read_failures(
-    read: Callable[[Pinned], DataFrame], attempts: Pinned, patience: int = FAILURES_OF_AN_OUTAGE
-) -> Column:
-    """Why an attempt's file cannot be read at all (a broken archive, say); null if it can.
-
-    Failing groups of files are halved until single files remain, however many are bad. Only
-    while nothing at all can be read do whole groups fail. Nothing is lost by that: failed files
-    stay pending, and the next run has new run ids and hence other groups.
-    """
-    verdicts = [F.lit(None).cast("string")]
-    groups, failures_in_a_row = [(1, 0)], 0
-    while groups:
-        parts, part = groups.pop()
-        in_group = F.pmod(F.xxhash64("run_id"), F.lit(parts)) == part
-        group = attempts.where(in_group)
-        size = group.frame.count()
-        if not size:
-            continue
-        message = _try_reading(read, group)
-        failures_in_a_row = failures_in_a_row + 1 if message else 0
-        if message and size > 1 and failures_in_a_row < patience:
-            groups += [(2 * parts, part), (2 * parts, part + parts)]
-        elif message:
-            verdicts.append(F.when(in_group, message))
-    return F.coalesce(*verdicts)
-
-
-def _try_reading(read: Callable[[Pinned], DataFrame], group: Pinned) -> str | None:
-    try:
-        read(group).write.format("noop").mode("append").save()
-    except JOB_FAILURES as error:
-        return failure_message(error)
-    return None

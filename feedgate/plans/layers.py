@@ -6,20 +6,22 @@ from enum import StrEnum
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgate.columns import INGEST_TS
-from feedgate.contracts.model import Contract, SilverMode
+from feedgate.columns import INGEST_TS, RUN_ID
+from feedgate.contracts.model import Contract, SilverMode, WriteMode
 from feedgate.operators.dedup import dedup_by_contract, latest_per_key
-from feedgate.operators.frames import conformed, empty_frame, widened
+from feedgate.operators.frames import empty_frame, widened
 from feedgate.operators.history import HistorySpec, build_history
 from feedgate.operators.merge import rows_with_new_keys
-from feedgate.operators.registry import committed_attempts, committed_rows
+from feedgate.operators.registry import committed_attempts, committed_rows, last_committed_run
 from feedgate.operators.validation import Validator
 from feedgate.plans.current import CurrentTable
 from feedgate.plans.history import HistoryTable
 from feedgate.session import run_concurrently
 from feedgate.storage.ledger import REGISTRY, Ledger
+from feedgate.storage.scratch import Pinned
 from feedgate.storage.tables import Store
 
 
@@ -47,8 +49,7 @@ class Layers:
     @property
     def current(self) -> CurrentTable:
         """Silver as the latest row per dedup key, for feeds that are upserted."""
-        keys, defer_below = self.contract.dedup_keys, self.contract.defer_merges_below
-        return CurrentTable(self.silver, keys, self._merge_order, defer_below)
+        return CurrentTable(self.silver, self.contract.dedup_keys, self._merge_order)
 
     def check_rules(self) -> None:
         """Raise `ContractError` unless Spark agrees that the contract's rules fit its columns."""
@@ -69,20 +70,23 @@ class Layers:
 
         A merged Silver table is not filtered, because merging a file twice changes nothing.
         """
-        attempts = committed_attempts(Ledger(self.store).read(REGISTRY), self.contract.dataset)
-        mode = self.contract.silver_mode
+        contract, attempts = self.contract, self.committed_attempts()
 
         def view(layer: Layer) -> DataFrame:
-            if layer != Layer.SILVER or mode == SilverMode.APPEND:
-                return committed_rows(self.stored(layer), attempts)
-            if mode == SilverMode.UPSERT and self.silver.exists():
-                return conformed(self.current.read(), self.contract.bronze_schema)
-            if mode == SilverMode.HISTORY and self.silver.exists():
-                return self._history.read()
-            return self.stored(layer)
+            if layer == Layer.BRONZE and contract.write_mode == WriteMode.OVERWRITE:
+                last = last_committed_run(Ledger(self.store).read(REGISTRY), contract.dataset)
+                return self.stored(layer).where(F.col(RUN_ID) == last)
+            if layer == Layer.SILVER and contract.silver_mode != SilverMode.APPEND:
+                return self.stored(layer)
+            return committed_rows(self.stored(layer), attempts)
 
         return {layer: view(layer) for layer in Layer}
 
+    def committed_attempts(self) -> Pinned:
+        """`_source_file` and `_run_id` of the attempts whose rows readers should see."""
+        ledger = Ledger(self.store)
+        return committed_attempts(ledger.read(REGISTRY), self.contract.dataset, ledger.deliveries())
+
     def distribute(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Validate Bronze rows into Silver and Quarantine; returns the stored rejects."""
         writes = [
@@ -127,7 +131,7 @@ class Layers:
     def _history(self) -> HistoryTable:
         contract = self.contract
         spec = HistorySpec(contract.dedup_keys, contract.dedup_order_col, contract.attributes)
-        return HistoryTable(self.store, contract.silver_table, spec, contract.defer_merges_below)
+        return HistoryTable(self.store, contract.silver_table, spec)
 
     def _columns(self, layer: Layer) -> StructType:
         if layer == Layer.QUARANTINE:

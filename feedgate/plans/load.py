@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.columns import CORRUPT_RECORD, INGEST_TS, RUN_ID, SOURCE_FILE
 from feedgate.contracts.model import ReadMode, WriteMode
-from feedgate.errors import WriteRefused
+from feedgate.errors import Outage, SchemaConflict, WriteRefused
 from feedgate.functions.names import quoted
 from feedgate.operators.frames import conformed, empty_frame
 from feedgate.operators.joins import lookup_join
-from feedgate.plans.isolation import JOB_FAILURES, failure_message, read_failures
+from feedgate.plans.isolation import JOB_FAILURES, failure_message
 from feedgate.plans.layers import Layers
+from feedgate.sources.batching import is_compressed
 from feedgate.sources.landing import Landing
 from feedgate.storage.ledger import ATTEMPT_COLUMNS
 from feedgate.storage.scratch import Pinned, Stage, pin
@@ -44,6 +46,8 @@ class DatasetLoad:
     """One attempt at each of some files: first `screen` them, then `write` their rows.
 
     Neither step raises if a file or a table is at fault; the attempts concerned fail instead.
+    If a job fails and no file is to blame, the attempts end without an outcome, and `outage` says
+    why. Once the outcomes are committed, call `finish`.
     """
 
     def __init__(
@@ -56,6 +60,7 @@ class DatasetLoad:
         stop_on_failure: bool,
     ):
         self.attempts = attempts
+        self.outage: Outage | None = None
         self._layers = layers
         self._contract = layers.contract
         self._landing = landing
@@ -65,12 +70,18 @@ class DatasetLoad:
         self._started_at = datetime.now(UTC)
         self._staged: DataFrame | None = None
         self._given_up = False
+        self._overwriting: DataFrame | None = None
 
     def screen(self) -> None:
         """Fail the attempts whose rows must not reach the tables. Writes to no table."""
         contract = self._contract
-        with self._failing_all_on_error():
+        with self._giving_up_on_error():
             self._check_tables()
+            # Spark's readers overlook some damage to archives, so these are always tested.
+            if self.attempts.metrics["compressed_files"]:
+                self._fail_damaged(self._sound().where(is_compressed()))
+            if contract.bind_by_name:
+                self._without_damaged(self._fail_foreign_headers)
             if self._bronze_can_be_the_parsed_copy():
                 return
             self._staged = self._parse_into(self._stage)
@@ -82,13 +93,18 @@ class DatasetLoad:
     def write(self) -> Loaded:
         """Write Bronze, Silver and Quarantine."""
         if not self._given_up:
-            with self._failing_all_on_error():
+            with self._giving_up_on_error():
                 records = self._write_bronze()
                 rejected = self._layers.distribute(records)
                 return Loaded(self.attempts.frame, records, rejected)
         nothing = empty_frame(self._layers.store.spark, self._contract.bronze_schema)
         return Loaded(self.attempts.frame, nothing, nothing)
 
+    def finish(self) -> None:
+        """Under write mode overwrite, drop what Bronze held before, now that it is superseded."""
+        if self._overwriting is not None and not self._given_up:
+            self._layers.bronze.replace(self._overwriting)
+
     def _check_tables(self) -> None:
         layers, contract = self._layers, self._contract
         if contract.write_mode == WriteMode.ERROR and layers.bronze.exists():
@@ -120,17 +136,48 @@ class DatasetLoad:
             # Each file overwrites the one before; under the guards, the first creates the table.
             survivor = self._sound_path(F.max if mode == WriteMode.OVERWRITE else F.min)
             if survivor is not None:
-                bronze.replace(rows.where(F.col(SOURCE_FILE) == survivor))
+                self._overwrite(rows.where(F.col(SOURCE_FILE) == survivor))
         return rows
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Store a snapshot beside the earlier one, which readers need until this one commits.
+
+        Only if the contract has changed a column's type can the two not share the table.
+        """
+        bronze = self._layers.bronze
+        with suppress(SchemaConflict):
+            if bronze.exists():
+                bronze.check_accepts(rows.schema)
+                bronze.append(rows)
+                is_new = F.col(INGEST_TS) == self._started_at
+                self._overwriting = bronze.read(rows.schema).where(is_new)
+                return
+        bronze.replace(rows)
+
     def _parse_into(self, write: Stage) -> DataFrame:
-        """Write the parsed files; if that fails, once more without those that cannot be read."""
+        return self._without_damaged(lambda: write(self._parse(self._sound())))
+
+    def _without_damaged[Result](self, read: Callable[[], Result]) -> Result:
+        """Run a job on the sound files; if it fails, again without those that cannot be read."""
         try:
-            return write(self._parse(self._sound()))
+            return read()
         except JOB_FAILURES:
             logger.warning("Looking for unreadable files of %s", self._contract.dataset)
-        self._fail(read_failures(self._parse, self._sound()))
-        return write(self._parse(self._sound()))
+            if not self._fail_damaged(self._sound()):
+                raise
+        return read()
+
+    def _fail_damaged(self, attempts: Pinned) -> int:
+        """Give each file its own verdict, in one pass however many are bad; returns how many."""
+        damaged = pin(self._landing.inspect(self._contract, attempts).where("damage IS NOT NULL"))
+        if damaged.rows:
+            self._fail(F.col("damage"), self.attempts.frame.join(damaged.frame, "run_id", "left"))
+        return damaged.rows
+
+    def _fail_foreign_headers(self) -> None:
+        headers = self._landing.foreign_headers(self._contract, self._sound())
+        message = F.expr("'The header names no declared field: ' || left(header, 200)")
+        self._fail(message, self.attempts.frame.join(headers, "file_path", "left"))
 
     def _parse(self, attempts: Pinned) -> DataFrame:
         records = self._landing.records(self._contract, attempts, self._listed_bytes)
@@ -139,13 +186,18 @@ class DatasetLoad:
         return records.selectExpr(*fields, SOURCE_FILE, loaded_at, RUN_ID)
 
     @contextmanager
-    def _failing_all_on_error(self) -> Iterator[None]:
+    def _giving_up_on_error(self) -> Iterator[None]:
+        dataset = self._contract.dataset
         try:
             yield
-        except (*JOB_FAILURES, WriteRefused) as error:
-            logger.warning("Loading %s failed: %s", self._contract.dataset, failure_message(error))
+        except (WriteRefused, AnalysisException) as error:
+            logger.warning("Loading %s failed: %s", dataset, failure_message(error))
             self._fail(F.lit(failure_message(error)))
             self._given_up = True
+        except JOB_FAILURES as error:
+            self.outage = Outage(f"{dataset}: {failure_message(error)}")
+            self.attempts = self.attempts.where("false")
+            self._given_up = True
 
     def _fail_malformed_files(self, parsed: DataFrame) -> None:
         message = F.format_string(

@@ -46,7 +46,9 @@ def _run_reports(
         "failure_causes": failures.causes(error_log),
         "recovery_times": failures.recovery_times(registry),
         "unfinished_attempts": failures.unfinished_attempts(registry, bronze.values()),
-        "disagreements": failures.disagreements(registry, audit, error_log),
+        "disagreements": failures.disagreements(
+            registry, audit, error_log, Ledger(store).deliveries()
+        ),
     }
 
 

@@ -11,7 +11,7 @@ from feedgate.contracts.model import SilverMode, WriteMode
 from feedgate.errors import WriteRefused
 from feedgate.functions.names import quoted
 from feedgate.operators.joins import lookup_join
-from feedgate.operators.registry import abandoned_attempts, committed_attempts, committed_rows
+from feedgate.operators.registry import abandoned_attempts, committed_rows
 from feedgate.plans.layers import Layer, Layers
 from feedgate.session import run_concurrently
 from feedgate.storage.ledger import REGISTRY, Ledger
@@ -29,8 +29,7 @@ def rebuild(layers: Layers) -> DataFrame:
     contract = layers.contract
     if contract.write_mode != WriteMode.APPEND:
         raise WriteRefused(f"Under write mode {contract.write_mode}, Bronze lacks loaded rows")
-    attempts = committed_attempts(Ledger(layers.store).read(REGISTRY), contract.dataset)
-    rows = committed_rows(layers.stored(Layer.BRONZE), attempts)
+    rows = committed_rows(layers.stored(Layer.BRONZE), layers.committed_attempts())
     writes = [
         partial(layers.replace_silver, layers.validator.valid(rows)),
         partial(layers.quarantine.replace, layers.validator.invalid(rows)),
@@ -56,14 +55,14 @@ def replay_quarantine(layers: Layers) -> None:
 
 
 def purge_abandoned(layers: Layers) -> None:
-    """Rewrite the layers without the rows of failed, stopped and outraced attempts.
+    """Rewrite the layers without the rows of failed, stopped, outraced and replaced attempts.
 
     Afterwards even readers who do not consult the registry see each file once. Rows whose run id
     the registry does not know stay. So does a merged Silver table, where a retry adds nothing
     and the abandoned attempt's row may be the only one of its key.
     """
-    contract = layers.contract
-    abandoned = abandoned_attempts(Ledger(layers.store).read(REGISTRY), contract.dataset)
+    contract, ledger = layers.contract, Ledger(layers.store)
+    abandoned = abandoned_attempts(ledger.read(REGISTRY), contract.dataset, ledger.deliveries())
     tables = [layers.bronze, layers.quarantine]
     if contract.silver_mode == SilverMode.APPEND:
         tables.append(layers.silver)

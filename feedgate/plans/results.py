@@ -37,7 +37,7 @@ class IngestionError(RuntimeError):
     def __init__(self, results: Sequence[DatasetResult]):
         self.results = list(results)
         super().__init__(
-            "; ".join(f"{r.dataset}: {r.first_failure}" for r in results if r.failed_files)
+            "; ".join(f"{r.dataset}: {r.first_failure}" for r in results if r.first_failure)
         )
 
 

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.columns import RUN_ID
-from feedgate.contracts.model import Contract
+from feedgate.columns import RUN_ID, SOURCE_FILE
+from feedgate.contracts.model import TABLE_KEYS, Contract, Redeliveries
+from feedgate.errors import WriteRefused
+from feedgate.functions.names import sql_text
 from feedgate.operators.frames import union_all
-from feedgate.plans.ingest import run
+from feedgate.plans.ingest import ingest, run
 from feedgate.plans.layers import Layer, Layers
 from feedgate.queries.snapshot import Snapshot
 from feedgate.queries.views import outcome_view
-from feedgate.storage.ledger import AUDIT, Ledger
+from feedgate.storage.catalog import CatalogStore
+from feedgate.storage.ledger import AUDIT, REGISTRY, SYSTEM_SCHEMAS, Ledger
+from feedgate.storage.scratch import new_folder
 from feedgate.storage.tables import Store
 
+logger = logging.getLogger(__name__)
+
+FIRST_RUN_AT = datetime(2026, 6, 23, tzinfo=UTC)
+
 
 def ingest_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every pending file of every dataset; returns each file's status and row counts."""
@@ -56,7 +67,10 @@ def ingest_strict_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the customer feed by its headers, so that swapped columns reach the right fields."""
+    """Ingest the customer feed by its headers, so that swapped columns reach the right fields.
+
+    A file whose header names no field at all fails, and stays pending.
+    """
     snapshot = Snapshot(spark, data_dir)
     return outcome_view(snapshot.ingest(replace(snapshot.contracts["customer"], bind_by_name=True)))
 
@@ -64,10 +78,50 @@ def ingest_by_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pending customer files and the new deliveries that reuse a processed path."""
     snapshot = Snapshot(spark, data_dir)
-    contract = replace(snapshot.contracts["customer"], load_redeliveries=True)
+    contract = replace(snapshot.contracts["customer"], redeliveries=Redeliveries.REPLACE)
     return run_report([contract], snapshot.ingest(contract).store)
 
 
+def ingest_catalog_tables(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
+) -> DataFrame:
+    """Deploy three feeds to a new schema of the session's catalog, and load them in two runs.
+
+    A run before those names a catalog that does not exist, and is refused. Returns the rows and
+    files that plain SQL finds in each table.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    contracts = [snapshot.contracts[dataset] for dataset in ("customer", "account", "events")]
+    targets = [getattr(contract, key) for contract in contracts for key in TABLE_KEYS]
+    schema = f"{spark.catalog.currentCatalog()}.intake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION {sql_text(new_folder(spark, 'schema'))}")
+
+    def store_at(used: str) -> CatalogStore:
+        mapping = {name.rpartition(".")[0]: used for name in targets}
+        return CatalogStore(spark, schema, targets=mapping)
+
+    store = store_at(schema)
+    store.table(REGISTRY).append(snapshot.table(REGISTRY))
+    Ledger(store).create_missing()
+    try:
+        ingest(contracts, snapshot.landing, store_at("no_such_catalog.intake"))
+    except WriteRefused as refusal:
+        logger.warning("The run was refused: %s", refusal)
+    for landing in (snapshot.landing.as_of(first_run_at), snapshot.landing):
+        ingest(contracts, landing, store)
+
+    def counted(name: str, file_column: str) -> DataFrame:
+        table = store.table(name)
+        source = table.name if table.exists() else f"(SELECT '' AS {file_column} LIMIT 0)"
+        return spark.sql(
+            f"SELECT {sql_text(name.rpartition('.')[2])} AS table_name, count(*) AS row_count, "
+            f"count(DISTINCT {file_column}) AS file_count FROM {source}"
+        )
+
+    files_in = dict.fromkeys(targets, SOURCE_FILE) | dict.fromkeys(SYSTEM_SCHEMAS, "file_path")
+    return union_all(counted(name, file_column) for name, file_column in files_in.items())
+
+
 def _run(snapshot: Snapshot, mode: str, dataset: str = "") -> DataFrame:
     store = snapshot.new_store()
     results = run(snapshot.metadata, snapshot.landing, store, mode=mode, dataset=dataset)

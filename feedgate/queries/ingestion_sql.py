@@ -114,3 +114,21 @@ ALL_FILE_COUNTS = " UNION ALL ".join(
         file_counts("events_batch", scans.EVENT_BATCH_RECORDS, rules.EVENT_ERRORS),
     ]
 )
+
+CATALOG_TABLE_COUNTS = f"""
+WITH loads AS ({CUSTOMER_COUNTS} UNION ALL {ACCOUNT_COUNTS} UNION ALL {EVENT_COUNTS}),
+entries AS (
+    SELECT dataset || '_' || layer AS table_name, file_path,
+           CASE layer WHEN 'bronze' THEN record_count WHEN 'silver' THEN silver_count
+                      ELSE invalid_count END AS stored
+    FROM (VALUES ('customer'), ('account'), ('events')) AS feeds(dataset)
+    LEFT JOIN loads USING (dataset), (VALUES ('bronze'), ('silver'), ('quarantine')) AS l(layer)
+    UNION ALL SELECT 'ingestion_audit', file_path, 1 FROM loads
+    UNION ALL SELECT 'ingestion_file_registry', file_path, 2 FROM loads
+    UNION ALL SELECT 'ingestion_file_registry', file_path, 1 FROM ingestion_file_registry
+    UNION ALL SELECT 'ingestion_errors', NULL, 0
+)
+SELECT table_name, CAST(coalesce(sum(stored), 0) AS bigint) AS row_count,
+       count(DISTINCT file_path) FILTER (stored > 0) AS file_count
+FROM entries GROUP BY table_name
+"""

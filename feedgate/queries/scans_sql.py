@@ -123,7 +123,7 @@ WITH headers AS (
 )
 SELECT source_file, {_FIELDS_BY_NAME}
 FROM ({CUSTOMER_CELLS}) JOIN headers USING (source_file)
-WHERE ltrim(line_text, chr(65279)) <> header
+WHERE ltrim(line_text, chr(65279)) <> header AND list_has_any(names, {list(CUSTOMER_COLUMNS)})
 """
 
 CUSTOMER_RECORDS_WITH_PARSE_ERRORS = f"""

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Feeds often come as many small files. Packing more into a task leaves fewer in the tables.
     "spark.sql.files.openCostInBytes": "512k",
+    # A table has a folder for each append. By default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The JVM does not compile longer methods, and a large rule set would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Each dataset has generated classes of its own, and needs them again in every batch.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgate.sources.file_tasks import CODECS
 from feedgate.storage.scratch import Pinned, pin
 
 
@@ -23,13 +24,22 @@ class BatchLimits:
             raise ValueError("A batch needs room for at least one file")
 
 
+def is_compressed() -> Column:
+    """Whether `file_path` announces compressed content."""
+    return F.substring_index("file_path", ".", -1).isin(*CODECS)
+
+
 def in_batches(files: DataFrame, limits: BatchLimits | None, order: Column) -> Iterator[Pinned]:
     """All files, each once, in batches that follow `order`, a text that is unique to a file.
 
-    Each batch has the metric `listed_bytes`. Without files there is one empty batch.
+    Each batch has the metrics `listed_bytes` and `compressed_files`. Without files there is one
+    empty batch.
     """
-    total_size = F.coalesce(F.try_sum("file_size"), F.lit(0))
-    backlog = pin(files, listed_bytes=total_size)
+    metrics = {
+        "listed_bytes": F.coalesce(F.try_sum("file_size"), F.lit(0)),
+        "compressed_files": F.count_if(is_compressed()),
+    }
+    backlog = pin(files, **metrics)
     listed_bytes = backlog.metrics["listed_bytes"]
     if limits is None or (backlog.rows <= limits.files and listed_bytes <= limits.size_in_bytes):
         yield backlog
@@ -45,6 +55,6 @@ def in_batches(files: DataFrame, limits: BatchLimits | None, order: Column) -> I
             .where(F.col("_bytes_before") < limits.size_in_bytes)
             .drop("_bytes_before")
         )
-        batch = pin(leading, listed_bytes=total_size, last=F.max(order))
+        batch = pin(leading, **metrics, last=F.max(order))
         yield batch
         remaining, taken = backlog.frame.where(order > batch.metrics["last"]), taken + batch.rows

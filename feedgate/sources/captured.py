@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.columns import SOURCE_FILE
+from feedgate.columns import RUN_ID, SOURCE_FILE
 from feedgate.functions.text import split_lines
 from feedgate.sources.landing import Landing
 from feedgate.storage.scratch import Pinned
@@ -56,11 +56,27 @@ class CapturedLanding(Landing):
     def lines(self, folders: Sequence[str]) -> DataFrame:
         return self.line_table.where(is_below(folders))
 
+    def inspect(self, contract: Contract, attempts: Pinned) -> DataFrame:
+        """Captured files are always readable. The order of lines plays no part in a fingerprint."""
+        folder, files = contract.landing_folder, attempts.select("file_path", "run_id")
+        if contract.needs_whole_files:
+            pieces = self.blob_table.selectExpr("file_path", "xxhash64(file_bytes) AS hash")
+        else:
+            pieces = self.line_table.selectExpr("file_path", "xxhash64(line_text) AS hash")
+        sums = (
+            lookup_join(pieces.where(is_below([folder])), files, ["file_path"])
+            .groupBy("run_id")
+            .agg(F.expr("string(sum(CAST(hash AS decimal(28, 0)))) AS fingerprint"))
+        )
+        return files.frame.join(sums, "run_id", "left").selectExpr(
+            "run_id", "coalesce(fingerprint, '') AS fingerprint", "string(NULL) AS damage"
+        )
+
     def _lines_of(self, folder: str, files: Pinned) -> DataFrame:
-        return self.lines([folder])
+        return self.line_table.where(_may_be_among(folder, files))
 
     def _contents_of(self, folder: str, files: Pinned) -> DataFrame:
-        return self.blob_table.where(is_below([folder]))
+        return self.blob_table.where(_may_be_among(folder, files))
 
     def _spread(self, texts: DataFrame, listed_bytes: int) -> DataFrame:
         """Shuffle a small feed so that it is parsed, stored and checked on all cores.
@@ -78,3 +94,11 @@ class CapturedLanding(Landing):
 def is_below(folders: Sequence[str]) -> Column:
     """Whether `file_path` is below any of the folders; lets Parquet skip other feeds' rows."""
     return reduce(operator.or_, map(F.col("file_path").startswith, folders), F.lit(False))
+
+
+def _may_be_among(folder: str, files: Pinned) -> Column:
+    """A condition for the scan. A run's pending paths mostly sort after the processed ones."""
+    if RUN_ID not in files.frame.columns:
+        return is_below([folder])
+    first, last = files.frame.agg(F.min(SOURCE_FILE), F.max(SOURCE_FILE)).first()
+    return F.col("file_path").between(first or folder, last or folder)

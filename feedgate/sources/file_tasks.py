@@ -1,11 +1,13 @@
-"""Listing and moving files from inside Spark tasks.
+"""Listing, testing, copying and moving files from inside Spark tasks.
 
 The module is sent to the executors with each task, so it imports nothing else of the library.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +18,13 @@ ROWS_PER_BATCH = 10_000
 # Hadoop's suffix for a file that is still being copied; Spark's readers skip such files.
 IN_FLIGHT_SUFFIX = "._COPYING_"
 
+# Where the original of a file stays that had to be copied to its archive.
+COPIED_FOLDER = "_archived"
+
+# The name endings that Spark's readers unpack, with the codec that can test such a file.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+
+_CHUNK_BYTES = 1 << 20
 _LOCATION = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 
 
@@ -67,6 +76,27 @@ def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(entries, schema)
 
 
+def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each row's `location` to its end, and give its run_id, `fingerprint` and `damage`.
+
+    Only what is wrong with the file itself is damage. An error of the storage fails the task.
+    """
+    schema = pa.schema(dict.fromkeys(["run_id", "fingerprint", "damage"], pa.string()))
+    systems = FileSystems()
+    for batch in batches:
+        found = [row | _inspect(*systems.resolve(row["location"])) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+
+def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each row's `source` to its `target`."""
+    systems = FileSystems()
+    for batch in batches:
+        for row in batch.to_pylist():
+            _copy(*systems.resolve(row["source"]), *systems.resolve(row["target"]))
+        yield batch
+
+
 def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each row's `source` to its `target`, and add `failure`: why not, or null."""
     systems = FileSystems()
@@ -81,15 +111,73 @@ def move_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("failure", pa.array(failures, pa.string()))
 
 
+class _HashedStream:
+    """Hashes what is read through it, and remembers whether the storage failed."""
+
+    closed = False
+
+    def __init__(self, stream: pa.NativeFile):
+        self.digest = hashlib.sha256()
+        self.failed = False
+        self._stream = stream
+
+    def read(self, size: int) -> bytes:
+        self.failed = True
+        chunk = self._stream.read(size)
+        self.failed = False
+        self.digest.update(chunk)
+        return chunk
+
+    def close(self) -> None:
+        self.closed = True
+
+
+def _inspect(system: fs.FileSystem, path: str) -> dict[str, str]:
+    try:
+        stored = system.open_input_stream(path, compression=None)
+    except (FileNotFoundError, PermissionError) as error:
+        if system.get_file_info(path.rpartition("/")[0]).type != fs.FileType.Directory:
+            raise
+        return {"damage": f"The file cannot be opened: {error}"}
+    with stored:
+        hashed, codec = _HashedStream(stored), CODECS.get(path.rpartition(".")[2])
+        content = pa.CompressedInputStream(pa.PythonFile(hashed, "r"), codec) if codec else hashed
+        try:
+            while content.read(_CHUNK_BYTES):
+                pass
+        except OSError as error:
+            if hashed.failed:
+                raise
+            return {"damage": f"The {codec} archive is damaged: {error}"}
+    return {"fingerprint": hashed.digest.hexdigest()}
+
+
 def _move(source: str, target: str, size: int, systems: FileSystems) -> None:
+    """Rename a file. Across file systems it is copied, and the original set aside, not deleted."""
     system, origin = systems.resolve(source)
     target_system, destination = systems.resolve(target)
-    if not system.equals(target_system):
-        raise OSError("the archive is on another file system")
+    is_far = not system.equals(target_system)
+    aside = f"{origin.rpartition('/')[0]}/{COPIED_FOLDER}/{destination.rpartition('/')[2]}"
+    renamed = aside if is_far else destination
     # Targets are unique to an attempt, so one that exists was moved before a task was retried.
-    if system.get_file_info(destination).is_file:
+    if system.get_file_info(renamed).is_file:
         return
     if system.get_file_info(origin).size != size:
         raise OSError("it has changed or gone since it was listed")
-    system.create_dir(destination.rpartition("/")[0])
-    system.move(origin, destination)
+    if is_far:
+        _copy(system, origin, target_system, destination)
+    system.create_dir(renamed.rpartition("/")[0])
+    system.move(origin, renamed)
+
+
+def _copy(system: fs.FileSystem, origin: str, target_system: fs.FileSystem, target: str) -> None:
+    """Copy the bytes as they are, under a name that listings skip until the copy is whole."""
+    unfinished = f"{target}.{uuid.uuid4().hex[:8]}{IN_FLIGHT_SUFFIX}"
+    target_system.create_dir(target.rpartition("/")[0])
+    with (
+        system.open_input_stream(origin, compression=None) as reader,
+        target_system.open_output_stream(unfinished, compression=None) as writer,
+    ):
+        while chunk := reader.read(_CHUNK_BYTES):
+            writer.write(chunk)
+    target_system.move(unfinished, target)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -37,8 +38,8 @@ _LINE_ORDER = (
 class FolderLanding(Landing):
     """Folders on a file system that every executor can reach.
 
-    `root` is put before the paths that contracts name, so the same contracts and the same
-    registry entries work wherever the area is mounted. A large backlog is read batch by batch:
+    `root` is put before the paths that contracts name, unless they are URLs, so the same contracts
+    and registry entries work wherever the area is mounted. A large backlog is read batch by batch:
     `files_per_batch` bounds the list of paths from which Spark plans a scan, and
     `bytes_per_batch` the work that a run loses if it dies before a commit.
     """
@@ -68,6 +69,27 @@ class FolderLanding(Landing):
         ]
         return union_all(scans or [empty_frame(self.spark, StructType.fromDDL(LINE_COLUMNS))])
 
+    def inspect(self, contract: Contract, attempts: Pinned) -> DataFrame:
+        location = F.concat(F.lit(self._location(contract.landing_folder)), "file_name")
+        return (
+            attempts.frame.select("run_id", location.alias("location"))
+            .repartition(self.spark.sparkContext.defaultParallelism, "run_id")
+            .mapInArrow(
+                file_tasks.inspect_files, "run_id string, fingerprint string, damage string"
+            )
+        )
+
+    def restore(self, contract: Contract, files: DataFrame, root: str) -> FolderLanding:
+        """Copy each `archived_name` back to its `file_name`, in the new landing folder `root`."""
+        restored = _SingleFolder(self.spark, root, *astuple(self.batch_limits))
+        archive, landing = self._location(contract.archive_folder), contract.landing_folder
+        copies = files.select(
+            F.concat(F.lit(archive), "archived_name").alias("source"),
+            F.concat(F.lit(restored._location(landing)), "file_name").alias("target"),
+        ).repartition(self.spark.sparkContext.defaultParallelism, "target")
+        pin(copies.mapInArrow(file_tasks.copy_files, copies.schema))
+        return restored
+
     def archive(self, contracts: Sequence[Contract], attempts: DataFrame) -> Pinned:
         """Move files to `<archive_path>/<file name>.<run id>`, from the executors.
 
@@ -139,7 +161,15 @@ class FolderLanding(Landing):
             return reader.load(paths)
 
     def _location(self, folder: str) -> str:
-        return self._files.qualified(self._root + folder).rstrip("/") + "/"
+        path = folder if "://" in folder else self._root + folder
+        return self._files.qualified(path).rstrip("/") + "/"
+
+
+class _SingleFolder(FolderLanding):
+    """A landing area of one dataset, whose files lie in the root whatever its contract says."""
+
+    def _location(self, folder: str) -> str:
+        return super()._location("/")
 
 
 def _has_file_source(contract: Contract) -> bool:

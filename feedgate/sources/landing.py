@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.columns import CORRUPT_RECORD, RUN_ID, SOURCE_FILE
+from feedgate.contracts.loading import BrokenContract
 from feedgate.contracts.model import Contract, FileFormat, ReadMode
 from feedgate.functions.names import quoted, value_for
 from feedgate.functions.text import literal_pattern
@@ -18,7 +19,9 @@ from feedgate.sources.batching import BatchLimits, in_batches
 from feedgate.sources.parsing import parse_json_documents, parse_records
 from feedgate.sources.records import (
     file_texts,
+    foreign_headers,
     line_texts,
+    lines_of_whole_files,
     texts_in_declared_order,
     texts_of_whole_files,
 )
@@ -65,6 +68,14 @@ class Landing(ABC):
         `line_no` orders a file's lines and may have gaps.
         """
 
+    @abstractmethod
+    def inspect(self, contract: Contract, attempts: Pinned) -> DataFrame:
+        """Read the files of some attempts in one pass; for each `run_id` one row.
+
+        `fingerprint` is equal for equal content. `damage` says why a file cannot be read at all,
+        such as a cut archive, and is null if it can.
+        """
+
     @abstractmethod
     def _lines_of(self, folder: str, files: Pinned) -> DataFrame:
         """The `lines` of at least the files that `_source_file` names."""
@@ -73,7 +84,7 @@ class Landing(ABC):
     def _contents_of(self, folder: str, files: Pinned) -> DataFrame:
         """At least the files that `_source_file` names, whole, as `BLOB_COLUMNS`."""
 
-    def landed_files(self, contracts: Sequence[Contract]) -> DataFrame:
+    def landed_files(self, contracts: Sequence[Contract | BrokenContract]) -> DataFrame:
         """The files in the contracts' landing folders, hidden or not, each with its `dataset`."""
         datasets: dict[str, list[str]] = {}
         for contract in contracts:
@@ -119,6 +130,15 @@ class Landing(ABC):
             names = [*names, CORRUPT_RECORD]
         return rows.selectExpr(*map(quoted, names), *lineage)
 
+    def foreign_headers(self, contract: Contract, files: Pinned) -> DataFrame:
+        """`file_path` and `header` of at least those files whose header names no declared field."""
+        folder, named = contract.landing_folder, files.select(**{SOURCE_FILE: "file_path"})
+        if contract.needs_whole_files:
+            lines = lines_of_whole_files(self._contents_of(folder, named), named, contract)
+        else:
+            lines = self._lines_of(folder, named)
+        return foreign_headers(lines, contract)
+
     def _parse(self, contract: Contract, files: Pinned, listed_bytes: int) -> DataFrame:
         """All records of the files, malformed or not, each with the columns of its file's row."""
         folder = contract.landing_folder

@@ -35,17 +35,18 @@ def file_texts(contents: DataFrame, files: Pinned, encoding: str = "UTF-8") -> D
         return wanted.withColumn(TEXT, F.decode("file_bytes", encoding)).drop("file_bytes")
 
 
+def lines_of_whole_files(contents: DataFrame, files: Pinned, contract: Contract) -> DataFrame:
+    """The records of the wanted delimited files in the shape of `lines`, headers included."""
+    records = _records_of_whole_files(contents, files, contract)
+    return records.withColumnsRenamed({SOURCE_FILE: "file_path", TEXT: "line_text"})
+
+
 def texts_of_whole_files(contents: DataFrame, files: Pinned, contract: Contract) -> DataFrame:
     """Decode the wanted delimited files and cut them into the `_text`s of their records."""
-    whole = F.col(TEXT)
-    split = split_records(whole, contract.delimiter) if contract.multiline else split_lines(whole)
-    filled = F.filter(split, lambda record: ~is_blank(record))
-    records = file_texts(contents, files, contract.encoding).select(
-        *files.frame.columns, F.posexplode(filled).alias("line_no", TEXT)
-    )
     if contract.bind_by_name:
-        lines = records.withColumnsRenamed({SOURCE_FILE: "file_path", TEXT: "line_text"})
+        lines = lines_of_whole_files(contents, files, contract)
         return texts_in_declared_order(lines, files, contract)
+    records = _records_of_whole_files(contents, files, contract)
     return records.where("line_no > 0") if contract.has_header else records
 
 
@@ -80,6 +81,24 @@ def texts_in_declared_order(lines: DataFrame, files: Pinned, contract: Contract)
     )
 
 
+def foreign_headers(lines: DataFrame, contract: Contract) -> DataFrame:
+    """`file_path` and `header` of the files whose first line names none of the declared fields.
+
+    Such a file has another delimiter, or no header. Read by name it would be all nulls.
+    """
+    unbound = _header_layouts(lines, contract).where(F.array_max("_places") < 0)
+    return unbound.selectExpr(f"{SOURCE_FILE} AS file_path", "_header AS header")
+
+
+def _records_of_whole_files(contents: DataFrame, files: Pinned, contract: Contract) -> DataFrame:
+    whole = F.col(TEXT)
+    split = split_records(whole, contract.delimiter) if contract.multiline else split_lines(whole)
+    filled = F.filter(split, lambda record: ~is_blank(record))
+    return file_texts(contents, files, contract.encoding).select(
+        *files.frame.columns, F.posexplode(filled).alias("line_no", TEXT)
+    )
+
+
 def _of_files(lines: DataFrame, files: Pinned) -> DataFrame:
     texts = lines.selectExpr(f"file_path AS {SOURCE_FILE}", "line_no", f"line_text AS {TEXT}")
     return lookup_join(texts, files, [SOURCE_FILE])
@@ -110,5 +129,6 @@ def _in_declared_order(contract: Contract) -> Column:
         for number in range(len(contract.cell_fields))
     ]
     # A record that does not fit its own header gets one cell too many, and so stays malformed.
-    surplus = F.when(F.size("_cells") != F.col("_width"), _EMPTY_CELL)
+    is_misfit = (F.size("_cells") != F.col("_width")) | (F.array_max("_places") < 0)
+    surplus = F.when(is_misfit, _EMPTY_CELL)
     return F.concat_ws(contract.delimiter, *taken, surplus)

@@ -6,7 +6,7 @@ import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +20,43 @@ from feedgate.storage.tables import Store, Table
 # Formats that are only files, without a log through which Spark could replace a table safely.
 FILE_FORMATS = ("parquet", "orc")
 
+_SESSION_CATALOG = "spark_catalog"
 _VERSION_SUFFIX = re.compile(r"\.v[0-9a-f]{32}\Z")
 
 
 class CatalogStore(Store):
     """Catalog tables of one format: parquet, orc, or a table format that the cluster provides.
 
-    Names without a schema, such as those of the system tables, go to `namespace`. Tables that
-    already exist are continued. Unless the format has transactions, one run may write at a time.
+    Names without a schema, such as those of the system tables, go to `namespace`. `targets` maps
+    the catalog and schema that contracts name, such as `lake.intake`, to those to use instead.
+    Tables that already exist are continued. Unless the format has transactions, one run may write
+    at a time.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        table_format: str = "parquet",
+        targets: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
-        self._namespace = namespace
+        self._schemas = {"": namespace, **(targets or {})}
         self._format = table_format.lower()
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
     def table(self, name: str) -> CatalogTable:
-        qualified = name if "." in name else f"{self._namespace}.{name}"
+        schema, _, table = name.rpartition(".")
+        qualified = f"{self._schemas.get(schema, schema)}.{table}"
         return CatalogTable(self.spark, qualified, self._format, self._locks[qualified.lower()])
 
+    def check_names(self, names: Iterable[str]) -> None:
+        for name in (self.table(name).name for name in names):
+            catalog, *rest = name.split(".")
+            is_built_in = len(rest) < 2 or catalog.lower() == _SESSION_CATALOG
+            if not (is_built_in or self.spark.conf.get(f"spark.sql.catalog.{catalog}", None)):
+                raise WriteRefused(f"{name}: the session has no catalog {catalog}")
+
 
 class CatalogTable(Table):
     """Datasets that share a table take turns at writing it."""

@@ -41,6 +41,11 @@ class Files:
         system, target = self._resolve(f"{escape_glob(folder)}/{pattern}")
         return sorted(match.getPath().toString() for match in system.globStatus(target) or [])
 
+    def files_below(self, folder: str) -> Iterator[str]:
+        """Full paths of the files in a folder and in its subfolders at any depth."""
+        for path in self.glob(folder, "*"):
+            yield from [path] if self.is_file(path) else self.files_below(path)
+
     def make_folder(self, path: str) -> None:
         system, target = self._resolve(path)
         system.mkdirs(target)

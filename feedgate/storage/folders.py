@@ -1,42 +1,57 @@
 """Tables as plain folders of Parquet files, for clusters without a catalog or a table format.
 
 The table `lake.intake.orders` lives in `<root>/lake/intake/orders/v<version>/<write>/`. Every
-write is an ordinary Parquet write to a folder of its own, and counts once Spark has left its
-`_SUCCESS` marker there. Appending adds a folder to the newest version; replacing starts the next
-version. Nothing is overwritten or removed, so a job that dies leaves the table as it was.
+write is an ordinary Parquet write to a folder of its own, which is moved into place once it is
+complete. Appending adds a folder to the newest version; replacing starts the next version. Nothing
+is overwritten or removed, so a job that dies leaves the table as it was.
+
+A version's `_columns` folder states the columns of its writes, so that appending never has to look
+at earlier data. A table that is merged by key is cut into buckets, under `_merges`. A merge writes
+the buckets it touches anew, and of each bucket the newest folder counts.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgate.functions.names import column
 from feedgate.operators.frames import union_all
 from feedgate.storage.files import Files, escape_glob
 from feedgate.storage.tables import Store, Table
 
-SUCCESS_MARKER = "_SUCCESS"
+DEFAULT_MERGE_BUCKETS = 16
 
-# Spark writes this file even if there are no rows.
-_FIRST_FILE = "part-00000-*"
+_WRITE_PREFIX = "write-"
 
 
 class FolderStore(Store):
     """The tables below one root folder.
 
     `adopted` maps table names to Parquet data that already exists elsewhere. Such a table starts
-    with those rows, which are neither copied nor changed.
+    with those rows, which are neither copied nor changed. The larger merged tables are compared
+    with their batches, the more `merge_buckets` pay off; the number may be changed at any time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, adopted: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        adopted: Mapping[str, str] | None = None,
+        merge_buckets: int = DEFAULT_MERGE_BUCKETS,
+    ):
         self.spark = spark
         self.files = Files(spark)
         self.root = root.rstrip("/")
+        self.merge_buckets = merge_buckets
         self._adopted = dict(adopted or {})
 
     def table(self, name: str) -> FolderTable:
@@ -45,7 +60,7 @@ class FolderStore(Store):
 
 
 class FolderTable(Table):
-    """Any number of jobs may append at once; replacing needs a single writer.
+    """Any number of jobs may append at once; replacing and merging need a single writer.
 
     A DataFrame that has been read is not changed by later writes.
     """
@@ -55,61 +70,124 @@ class FolderTable(Table):
     def __init__(self, store: FolderStore, name: str, folder: str, adopted: str | None):
         super().__init__(store.spark, name)
         self._files = store.files
+        self._merge_buckets = store.merge_buckets
         self._folder = folder
         self._adopted = adopted
 
     def exists(self) -> bool:
-        return self._adopted is not None or bool(self._newest()[1])
+        return self._adopted is not None or bool(self._versions())
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        version, writes = self._newest()
-        return self._write(rows, version, writes, write_id)
+        return self._write(rows, write_id, starts_version=False)
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        version, writes = self._newest()
-        return self._write(rows, version + 1, writes, write_id)
+        return self._write(rows, write_id, starts_version=True)
+
+    def rewrite(
+        self,
+        keys: DataFrame,
+        rewritten: Callable[[DataFrame], DataFrame],
+        write_id: str | None = None,
+    ) -> None:
+        version, name = self._newest(), _write_name(write_id)
+        place = self._place(version)
+        if self._files.exists(f"{place}/{name}") or self._files.glob(place, f"_merges/*.{name}"):
+            return
+        layout = f"bucket_{_digest([keys.dtypes, self._merge_buckets])}"
+        bucket = F.pmod(F.xxhash64(*map(column, keys.columns)), F.lit(self._merge_buckets))
+        held, touched = self._buckets(version), None
+        if held and all(each.startswith(layout) for each in held) and not self._has_writes(version):
+            numbers = keys.select(bucket).distinct().collect()
+            touched = [held[each] for (n,) in numbers if (each := f"{layout}={n}") in held]
+        if touched is not None and len(touched) < len(held):
+            rows = rewritten(self._scan(touched, self.columns()))
+        else:
+            rows, version = rewritten(self.read()), version + 1
+        writer = rows.withColumn(layout, bucket).hint("rebalance", layout).write.partitionBy(layout)
+        number = len(self._files.glob(self._place(version), "_merges/*"))
+        self._publish(writer, rows.schema, version, f"_merges/{number:010d}.{name}")
+
+    def columns(self) -> StructType:
+        version = self._newest()
+        notes = self._files.glob(self._place(version), "_columns/*.json")
+        schemas = [StructType.fromJson(json.loads(self._files.read_text(note))) for note in notes]
+        if self._adopted and version == 0:
+            reader = self._spark.read.option("mergeSchema", True)
+            schemas.insert(0, reader.parquet(escape_glob(self._adopted)).schema)
+        fields = {}
+        for field in (field for schema in schemas for field in schema):
+            fields.setdefault(field.name.lower(), field)
+        return StructType(list(fields.values()))
 
     def superseded_folders(self) -> list[str]:
-        """The versions that have been replaced. They can go once no running job reads them."""
-        newest, _ = self._newest()
-        return [folder for number, folder in self._versions() if number < newest]
+        """The versions and buckets that have been replaced. They can go once no job reads them."""
+        buckets = self._files.glob(self._place(self._newest()), "_merges/*/bucket_*")
+        current = set(self._buckets(self._newest()).values())
+        return self._versions()[:-1] + [folder for folder in buckets if folder not in current]
 
     def _read(self, columns: StructType | None) -> DataFrame | None:
-        version, writes = self._newest()
+        if not self.exists():
+            return None
+        version, columns = self._newest(), columns or self.columns()
         parts = []
         if self._adopted and version == 0:
-            found = columns or self._merged_schema([escape_glob(self._adopted)])
-            parts.append(self._scan([self._adopted], found))
-        if writes:
-            # The files of one write share their columns, so one footer of each write is enough.
-            firsts = [f"{escape_glob(write)}/{_FIRST_FILE}" for write in writes]
-            parts.append(self._scan(writes, columns or self._merged_schema(firsts)))
-        return union_all(parts) if parts else None
-
-    def _versions(self) -> list[tuple[int, str]]:
-        folders = self._files.glob(self._folder, "v" + "[0-9]" * 10)
-        return [(int(folder.rpartition("/v")[2]), folder) for folder in folders]
-
-    def _newest(self) -> tuple[int, list[str]]:
-        """The newest version that has a finished write, and the folders of its finished writes."""
-        for number, folder in reversed(self._versions()):
-            if markers := self._files.glob(folder, f"*/{SUCCESS_MARKER}"):
-                return number, [marker.rpartition("/")[0] for marker in markers]
-        return 0, []
-
-    def _write(
-        self, rows: DataFrame, version: int, finished: Sequence[str], write_id: str | None
-    ) -> DataFrame:
-        suffix = "." + quote(write_id or uuid.uuid4().hex, safe="")
-        folder = next((path for path in finished if path.endswith(suffix)), None)
-        if folder is None:
-            folder = f"{self._folder}/v{version:010d}/{time.time_ns()}{suffix}"
-            marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            marked.parquet(folder)
-        return self._scan([folder], rows.schema)
-
-    def _merged_schema(self, patterns: Sequence[str]) -> StructType:
-        return self._spark.read.option("mergeSchema", True).parquet(*patterns).schema
+            parts.append(self._spark.read.schema(columns).parquet(escape_glob(self._adopted)))
+        if self._files.exists(self._place(version)):
+            folders = [self._place(version), *self._buckets(version).values()]
+            parts.append(self._scan(folders, columns))
+        return union_all(parts)
+
+    def _versions(self) -> list[str]:
+        return self._files.glob(self._folder, "v" + "[0-9]" * 10)
+
+    def _newest(self) -> int:
+        return max((int(folder.rpartition("/v")[2]) for folder in self._versions()), default=0)
+
+    def _place(self, version: int) -> str:
+        return f"{self._folder}/v{version:010d}"
+
+    def _has_writes(self, version: int) -> bool:
+        return bool(self._files.glob(self._place(version), f"{_WRITE_PREFIX}*"))
+
+    def _buckets(self, version: int) -> dict[str, str]:
+        """The newest folder of each bucket."""
+        folders = self._files.glob(self._place(version), "_merges/*/bucket_*")
+        return {folder.rpartition("/")[2]: folder for folder in folders}
+
+    def _write(self, rows: DataFrame, write_id: str | None, starts_version: bool) -> DataFrame:
+        version, name = self._newest(), _write_name(write_id)
+        if write_id is None or not self._files.exists(f"{self._place(version)}/{name}"):
+            version += starts_version
+            self._publish(rows.write, rows.schema, version, name)
+        return self._scan([f"{self._place(version)}/{name}"], rows.schema)
+
+    def _publish(
+        self, writer: DataFrameWriter, columns: StructType, version: int, name: str
+    ) -> None:
+        """Write out of sight, then show the write, or the version it starts, with one rename."""
+        place, unfinished = self._place(version), f"{self._folder}/_unfinished/{uuid.uuid4().hex}"
+        if version and not self._files.exists(place):
+            writer.parquet(f"{unfinished}/{name}")
+            self._note_columns(unfinished, columns)
+            self._files.rename(unfinished, place)
+        else:
+            writer.parquet(unfinished)
+            self._note_columns(place, columns)
+            self._files.rename(unfinished, f"{place}/{name}")
+
+    def _note_columns(self, place: str, columns: StructType) -> None:
+        note = columns.toNullable().json()
+        if not self._files.glob(place, f"_columns/*-{_digest(note)}.json"):
+            self._files.create_text(f"{place}/_columns/{time.time_ns()}-{_digest(note)}.json", note)
 
     def _scan(self, folders: Sequence[str], columns: StructType) -> DataFrame:
-        return self._spark.read.schema(columns).parquet(*map(escape_glob, folders))
+        reader = self._spark.read.schema(columns).option("recursiveFileLookup", True)
+        return reader.parquet(*map(escape_glob, folders))
+
+
+def _write_name(write_id: str | None) -> str:
+    return _WRITE_PREFIX + quote(write_id or uuid.uuid4().hex, safe="")
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(json.dumps(value).encode()).hexdigest()[:16]

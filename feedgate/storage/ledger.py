@@ -2,6 +2,9 @@
 
 All three are append-only, and one run id links the rows of one attempt at one file. The
 registry's PROCESSED event is an attempt's last write and its commit point.
+
+A path usually stands for one delivery. Where a path is loaded again on purpose, a fourth table
+says which delivery an attempt belongs to, and whether that replaces the earlier ones.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from feedgate.storage.tables import Store
 AUDIT = "ingestion_audit"
 ERROR_LOG = "ingestion_errors"
 REGISTRY = "ingestion_file_registry"
+DELIVERIES = "ingestion_deliveries"
 
 # Values of `status` in the registry and the audit, and of `error_type` in the error log.
 DISCOVERED = "DISCOVERED"
@@ -66,6 +70,10 @@ SYSTEM_SCHEMAS = {
     table: StructType([StructField(*column) for column in columns.items()])
     for table, columns in _COLUMNS.items()
 }
+DELIVERY_COLUMNS = (
+    "run_id string, dataset string, file_path string, delivery bigint, fingerprint string, "
+    "replaces boolean"
+)
 
 
 class Ledger:
@@ -82,6 +90,15 @@ class Ledger:
         """A system table; empty if nothing has been logged yet."""
         return self._store.table(table).read(SYSTEM_SCHEMAS[table])
 
+    def deliveries(self) -> DataFrame:
+        """The `DELIVERY_COLUMNS` of the attempts that have them; any other is at delivery 0."""
+        return self._store.table(DELIVERIES).read(StructType.fromDDL(DELIVERY_COLUMNS))
+
+    def record_deliveries(self, attempts: DataFrame) -> None:
+        """Note which deliveries some attempts are at. It has no effect until they commit."""
+        columns = StructType.fromDDL(DELIVERY_COLUMNS)
+        self._store.table(DELIVERIES).append(attempts.to(columns))
+
     def create_missing(self) -> list[str]:
         """Create the tables that do not exist, empty, and return their names."""
         missing = [name for name in SYSTEM_SCHEMAS if not self._store.table(name).exists()]
@@ -89,11 +106,12 @@ class Ledger:
             self._store.table(name).append(empty_frame(self._store.spark, SYSTEM_SCHEMAS[name]))
         return missing
 
-    def record_start(self, attempts: DataFrame) -> None:
+    def record_start(self, attempts: DataFrame, write_id: str | None = None) -> None:
         """Register attempts before any of their rows is stored."""
         self._append(
             REGISTRY,
             attempts,
+            write_id,
             status=f"'{DISCOVERED}'",
             discovered_at="now()",
             processed_at="NULL",
@@ -103,8 +121,12 @@ class Ledger:
         self, outcomes: DataFrame, any_failed: bool, write_id: str | None = None
     ) -> None:
         """Audit attempts, log their failures, and only then commit them in the registry."""
-        logs = [self._record_audit, self._record_errors] if any_failed else [self._record_audit]
+        logs = [self.record_audit, self.record_errors] if any_failed else [self.record_audit]
         run_concurrently(self._store.spark, [partial(log, outcomes, write_id) for log in logs])
+        self.record_end(outcomes, write_id)
+
+    def record_end(self, outcomes: DataFrame, write_id: str | None = None) -> None:
+        """The registry's part of `record_outcomes`."""
         self._append(
             REGISTRY,
             outcomes,
@@ -114,7 +136,8 @@ class Ledger:
             processed_at="if(failure IS NULL, now(), NULL)",
         )
 
-    def _record_audit(self, outcomes: DataFrame, write_id: str | None) -> None:
+    def record_audit(self, outcomes: DataFrame, write_id: str | None = None) -> None:
+        """The audit's part of `record_outcomes`."""
         self._append(
             AUDIT,
             outcomes,
@@ -125,7 +148,8 @@ class Ledger:
             message="failure",
         )
 
-    def _record_errors(self, outcomes: DataFrame, write_id: str | None) -> None:
+    def record_errors(self, outcomes: DataFrame, write_id: str | None = None) -> None:
+        """The error log's part of `record_outcomes`."""
         self._append(
             ERROR_LOG,
             outcomes.where("failure IS NOT NULL"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ class Store(ABC):
     def table(self, name: str) -> Table:
         """The table of a name such as `lake.intake.orders`, whether or not it exists yet."""
 
+    def check_names(self, names: Iterable[str]) -> None:
+        """Raise `WriteRefused` if any of these tables could never be created here."""
+
 
 class Table(ABC):
     """One table. Its columns may be added to, but keep their types."""
@@ -68,6 +72,22 @@ class Table(ABC):
             raise FileNotFoundError(f"Table {self.name} does not exist")
         return empty_frame(self._spark, columns)
 
+    def columns(self) -> StructType:
+        """The columns of a table that exists."""
+        return self.read().schema
+
+    def rewrite(
+        self,
+        keys: DataFrame,
+        rewritten: Callable[[DataFrame], DataFrame],
+        write_id: str | None = None,
+    ) -> None:
+        """In one step, put `rewritten(part)` in place of a part that has all rows of these keys.
+
+        The part is the whole table, unless the table can tell where the keys lie.
+        """
+        self.replace(rewritten(self.read()), write_id)
+
     def compact(self) -> None:
         """Rewrite many small appends as few well-sized files."""
         self.replace(self.read().hint("rebalance"))
@@ -76,7 +96,7 @@ class Table(ABC):
         """Fail if appending these columns would give a stored column a second type."""
         if not self.exists():
             return
-        stored = {name.lower(): type_name for name, type_name in self.read().dtypes}
+        stored = {field.name.lower(): field.dataType.simpleString() for field in self.columns()}
         for field in columns:
             declared = field.dataType.simpleString()
             kept = stored.get(field.name.lower(), declared)

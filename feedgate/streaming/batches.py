@@ -23,6 +23,11 @@ class Progress:
     interval: str | None = None
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Inside a handler, the id of its stream, which stays the same across restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+
+
 def for_each_batch(
     stream: DataFrame,
     progress: Progress,
@@ -36,8 +41,7 @@ def for_each_batch(
     """
 
     def handle_named(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        handle(batch, f"{query_id}-{number}")
+        handle(batch, f"{stream_id(batch)}-{number}")
 
     when = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_named)

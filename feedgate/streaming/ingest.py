@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,58 +14,73 @@ from feedgate.errors import ContractError
 from feedgate.functions.names import quoted
 from feedgate.operators.frames import count_by
 from feedgate.operators.joins import lookup_join
-from feedgate.operators.registry import DELIVERY_MARK
 from feedgate.plans.layers import Layers
 from feedgate.sources.landing import is_data_path
 from feedgate.sources.parsing import TEXT, parse_records
 from feedgate.storage.ledger import Ledger
-from feedgate.storage.scratch import pin
-from feedgate.streaming.batches import Progress, for_each_batch
+from feedgate.storage.scratch import Pinned, pin
+from feedgate.streaming.batches import Progress, for_each_batch, stream_id
+
+# How many lines of each file every batch has brought.
+STREAMED_LINES = "ingestion_streamed_lines"
 
 
 def ingest_lines(
-    lines: DataFrame, layers: Layers, progress: Progress, only_files: DataFrame | None = None
+    lines: DataFrame, layers: Layers, progress: Progress, manifest: Callable[[], DataFrame]
 ) -> StreamingQuery:
     """Parse, validate and store a stream of `file_path` and `line_text`.
 
-    Lines count if their file is a data file of the contract's landing folder and one of
-    `only_files`, if given. Each batch's part of a file is a delivery of its own: it has a run
-    id, an audit row and a PROCESSED event, and is the scope of dedup within a file. Batch runs
-    therefore leave a file alone once the stream has begun it.
+    `manifest` is asked for every batch, and lists the files to load as file_path, file_size and
+    line_count; a file must be listed before its lines arrive. A file has one run id. It is
+    DISCOVERED with its first line, audited batch by batch, and PROCESSED with its last line. Until
+    then `Layers.committed` hides its rows and a batch run may take it over. A contract's dedup
+    within a file only sees one batch at a time.
     """
-    contract = layers.contract
+    contract, ledger = layers.contract, Ledger(layers.store)
     _check_streamable(contract)
-    wanted = None if only_files is None else pin(only_files.select("file_path").distinct())
 
     def store(batch: DataFrame, write_id: str) -> None:
-        if wanted is not None:
-            batch = lookup_join(batch, wanted, ["file_path"], "left_semi")
-        # A replayed batch gets the same run ids.
-        run_id = F.concat(F.md5(SOURCE_FILE), F.lit(DELIVERY_MARK + write_id))
-        records = _records(batch, contract).withColumns({INGEST_TS: F.now(), RUN_ID: run_id})
+        attempts = _attempts(batch, manifest(), layers, write_id)
+        texts = batch.selectExpr(f"file_path AS {SOURCE_FILE}", f"line_text AS {TEXT}")
+        lineage = attempts.select(**{SOURCE_FILE: "file_path", RUN_ID: "run_id"})
+        records = _records(lookup_join(texts, lineage, [SOURCE_FILE]), contract)
+        ledger.record_start(attempts.frame.where("lines_so_far = lines"), f"{write_id}-start")
         stored = layers.bronze.append(records, write_id)
         rejected = layers.distribute(stored, write_id)
-        outcomes = count_by(SOURCE_FILE, record_count=stored, invalid_count=rejected).withColumns(
-            {
-                "run_id": run_id,
-                "dataset": F.lit(contract.dataset),
-                "file_path": F.col(SOURCE_FILE),
-                "file_name": F.substring_index(SOURCE_FILE, "/", -1),
-                "file_size": F.lit(None),
-                "failure": F.lit(None),
-            }
-        )
-        Ledger(layers.store).record_outcomes(outcomes, any_failed=False, write_id=write_id)
+        counts = count_by(RUN_ID, record_count=stored, invalid_count=rejected)
+        outcomes = attempts.frame.join(counts.withColumnRenamed(RUN_ID, "run_id"), "run_id", "left")
+        ledger.record_audit(outcomes.fillna(0, ["record_count", "invalid_count"]), write_id)
+        is_last = "lines_so_far >= line_count AND lines_so_far - lines < line_count"
+        ledger.record_end(attempts.frame.where(is_last), write_id)
 
     return for_each_batch(lines.where(is_data_path(contract.landing_folder)), progress, store)
 
 
-def _records(lines: DataFrame, contract: Contract) -> DataFrame:
-    texts = lines.selectExpr(f"file_path AS {SOURCE_FILE}", f"line_text AS {TEXT}")
+def _attempts(batch: DataFrame, manifest: DataFrame, layers: Layers, write_id: str) -> Pinned:
+    """The listed files that a batch has `lines` of, each with its `lines_so_far` in all batches."""
+    listed = manifest.select("file_path", "file_size", "line_count")
+    arrived = batch.groupBy("file_path").agg(F.count("*").alias("lines")).join(listed, "file_path")
+    # A file gets the same run id in every batch, replayed ones included.
+    run_id = F.md5(F.concat(F.lit(stream_id(batch)), "file_path"))
+    attempts = pin(arrived.withColumn("run_id", run_id))
+    tally = layers.store.table(STREAMED_LINES)
+    tally.append(attempts.frame.select("run_id", "lines"), write_id)
+    earlier = lookup_join(tally.read(), attempts.select("run_id"), ["run_id"], "left_semi")
+    totals = earlier.groupBy("run_id").agg(F.sum("lines").alias("lines_so_far"))
+    described = {
+        "dataset": F.lit(layers.contract.dataset),
+        "file_name": F.substring_index("file_path", "/", -1),
+        "failure": F.lit(None).cast("string"),
+    }
+    return pin(attempts.frame.join(totals, "run_id").withColumns(described))
+
+
+def _records(texts: DataFrame, contract: Contract) -> DataFrame:
     records = parse_records(texts, contract)
     if contract.read_mode == ReadMode.DROPMALFORMED:
         records = records.where(f"{CORRUPT_RECORD} IS NULL")
-    return records.selectExpr(*map(quoted, contract.record_schema.names), SOURCE_FILE)
+    fields = map(quoted, contract.record_schema.names)
+    return records.selectExpr(*fields, SOURCE_FILE, f"now() AS {INGEST_TS}", RUN_ID)
 
 
 def _check_streamable(contract: Contract) -> None:

@@ -109,3 +109,13 @@ def test_a_write_that_has_to_be_repeatable_is_refused(spark, store):
     with pytest.raises(WriteRefused, match="repeated write"):
         store.table("numbers").append(spark.range(1), "batch-1")
     assert not store.table("numbers").exists()
+
+
+def test_an_unknown_catalog_is_refused_up_front_unless_it_is_mapped(spark, site, store, schema):
+    site.land({"a": "id,name\n1,Ana"})
+    with pytest.raises(WriteRefused, match="no catalog lake"):
+        ingest([contract()], site.landing, store)
+    assert not spark.catalog.databaseExists(schema)
+    mapped = CatalogStore(spark, schema, targets={"lake.intake": schema})
+    ingest([contract()], site.landing, mapped)
+    assert bag(spark.table(f"{schema}.feed_silver"), "name") == {"Ana": 1}

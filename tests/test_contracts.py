@@ -104,7 +104,7 @@ def test_dedup_needs_keys_and_an_exactly_named_order_column(keys, order, active)
         ({"validations": [{"col": "ids", "rule": "not_null"}]}, "unknown column ids"),
         ({"ingestion": {"dedup_keys": ["key"], "dedup_order_col": "id"}}, "unknown column key"),
         ({"ingestion": {"silver_mode": "upsert"}}, "needs dedup_keys"),
-        ({"ingestion": {"defer_merges_below": "10%"}}, "from 0 to 1"),
+        ({"ingestion": {"dedup_scope": "batch"}}, "use silver_mode"),
         (
             {"ingestion": dict(silver_mode="history", dedup_keys=["id"], dedup_order_col="name")},
             "needs a time field",
@@ -134,6 +134,12 @@ def test_only_json_files_directly_in_the_folder_are_active(spark, tmp_path):
     assert [feed.dataset for feed in metadata.contracts()] == ["first", "second"]
 
 
+def test_drafts_are_found_at_any_depth(spark, tmp_path):
+    (tmp_path / "drafts/2026").mkdir(parents=True)
+    (tmp_path / "drafts/2026/bad.json").write_text("unfinished")
+    assert MetadataFolder.read(spark, str(tmp_path)).text("drafts/2026/bad.json") == "unfinished"
+
+
 def test_a_folder_without_contracts_is_an_error(spark, tmp_path):
     metadata = MetadataFolder.read(spark, str(tmp_path / "missing"))
     with pytest.raises(ContractError, match="holds no contract"):

@@ -24,7 +24,8 @@ from feedgate.contracts.starters import starter_contract
 from feedgate.monitoring.failures import disagreements
 from feedgate.plans.batch import pending_batches
 from feedgate.storage.ledger import AUDIT, ERROR_LOG, REGISTRY
-from tests.support import bag, captured, contract, document
+from feedgate.storage.scratch import pin, written
+from tests.support import bag, captured, contract, document, plan_of, session_settings
 
 GOOD = "id,name\n1,Ana\n,Bo\n"
 MALFORMED = "id,name\n2,Cy\nthree,Di\n"
@@ -123,13 +124,12 @@ def test_each_file_is_loaded_once_and_an_idle_run_writes_nothing(site):
     assert site.logged(AUDIT, "record_count") == Counter([("a", 2), ("empty", 0), ("it's new", 2)])
 
 
-@pytest.mark.parametrize(("scope", "kept"), [("file", {"new", "other"}), ("batch", {"new"})])
-def test_dedup_keeps_the_latest_valid_row_within_its_scope(site, scope, kept):
-    dedup = {"dedup_keys": ["id"], "dedup_order_col": "day", "dedup_scope": scope}
+def test_dedup_keeps_the_latest_valid_row_of_each_file(site):
+    dedup = {"dedup_keys": ["id"], "dedup_order_col": "day"}
     feed = contract("id:int name:string! day:int", header=False, ingestion=dedup)
     site.land({"a": "1,old,1\n1,new,3\n1,undated,\n1,,9", "b": "1,other,2"})
     site.ingest(feed)
-    assert bag(site.layers(feed).silver.read(), "name") == Counter(kept)
+    assert bag(site.layers(feed).silver.read(), "name") == Counter(["new", "other"])
     assert site.logged(AUDIT, "valid_count") == {("a", 3): 1, ("b", 1): 1}
 
 
@@ -144,7 +144,7 @@ class TestBadFile:
         site.land({"a": GOOD, bad_name: bad_content, "c": GOOD})
         result = site.ingest(feed)
         assert (result.processed_files, result.failed_files) == (2, 1)
-        cause = "Mode FAILFAST met 1 malformed" if mode == "FAILFAST" else "java.io.EOFException"
+        cause = "Mode FAILFAST met 1 malformed" if mode == "FAILFAST" else "The gzip archive is"
         assert result.first_failure.startswith(f"/landing/feed/{bad_name}: {cause}")
         assert [files_in(site.layers(feed).stored(layer)) for layer in Layer] == [{"a", "c"}] * 3
         assert site.logged(AUDIT, *COUNTS)[bad_name, "FAILED", 0, 0, 0] == 1
@@ -342,17 +342,33 @@ def test_batches_end_at_their_size_limit_and_commit_one_by_one(spark, site):
     assert committed == [2, 4, 5]
 
 
-@pytest.mark.parametrize(("reloads", "seen"), [(False, ["Ana"]), (True, ["Ana", "Flora"])])
-def test_a_new_delivery_under_an_old_path_is_loaded_on_request_and_once(site, reloads, seen):
-    layers = site.layers(contract(ingestion={"load_redeliveries": reloads}))
-    site.land({"daily": GOOD})
-    site.ingest(layers.contract)
-    site.land({"daily": "id,name\n6,Flora\n"})
-    rivals = [batch for _ in range(2) for batch in pending_batches([layers], site.landing)]
-    for batch in rivals:
-        batch.commit(batch.store())
-    assert site.ingest(layers.contract).processed_files == 0
-    assert bag(layers.committed()[Layer.SILVER], "name") == Counter(seen)
+def test_broken_contracts_are_logged_while_the_others_load(spark, site):
+    unknown_function = [{"rule": "expr", "expression": "nope(id)"}]
+    texts = {
+        "feed": json.dumps(document()),
+        "typo": json.dumps(document(dataset="typo", file_format="fixd")),
+        "idle": json.dumps(document(dataset="idle", validations=unknown_function)),
+        "cut": '{"dataset": ',
+    }
+    for name, text in texts.items():
+        (site.root / f"{name}.json").write_text(text)
+    metadata = MetadataFolder.read(spark, str(site.root))
+    site.land({"a": GOOD})
+    site.land({"b": GOOD, "_hidden": GOOD}, "typo")
+    results = {result.dataset: result for result in run(metadata, site.landing, site.store)}
+    assert results["feed"] == DatasetResult("feed", 1, 0, 2, 1)
+    assert "fixd" in results["typo"].first_failure and "nope" in results["idle"].first_failure
+    assert site.logged(AUDIT, "status") == {("a", "SUCCESS"): 1, ("b", "FAILED"): 1}
+    assert site.logged(ERROR_LOG) == Counter(["b", "idle.json", "cut.json"])
+
+
+def test_only_the_range_of_pending_paths_is_scanned(spark, site):
+    sound = captured(spark, {name: GOOD for name in "abc"}, "feed")
+    landing = replace(sound, line_table=written(sound.line_table, str(site.root / "lines")))
+    files = pin(sound.listing.where("file_name > 'a'").selectExpr("*", "file_name AS run_id"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(landing.records(contract(header=False), files))
+    assert "GreaterThanOrEqual(file_path,/landing/feed/b)" in plan
 
 
 def test_moves_that_a_run_left_undone_are_caught_up_except_for_newer_deliveries(site):

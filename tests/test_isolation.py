@@ -1,43 +1,89 @@
-"""Finding the unreadable files of a batch. The failures are made up for the tests."""
+"""Unreadable files fail alone. The damage and the failures are made up for the tests."""
 
+import gzip
+from collections import Counter
+
+import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from feedgate import FolderLanding, Layer, Outage, ingest
+from feedgate.sources import file_tasks
+from feedgate.storage.ledger import AUDIT, ERROR_LOG
+from tests.support import bag, contract
+
+TEXT = b"id,name\n1,Ana\n2,Bo\n"
+WHOLE = gzip.compress(TEXT)
+READABLE = {
+    "whole": WHOLE,
+    "split in mid-line": gzip.compress(TEXT[:11]) + gzip.compress(TEXT[11:]),
+    "no text": gzip.compress(b""),
+    "no bytes": b"",
+}
+UNREADABLE = {
+    "cut in the header": WHOLE[:5],
+    "cut in the data": WHOLE[:20],
+    "cut in the trailer": WHOLE[:-3],
+    "cut in a later member": WHOLE + WHOLE[:1],
+    "wrong checksum": WHOLE[:-8] + bytes(4) + WHOLE[-4:],
+    "text after the end": WHOLE + b"more",
+    "plain text": TEXT,
+}
+
+
+def inspected(path):
+    batch = pa.record_batch({"run_id": ["r"], "location": [f"file:{path}"]})
+    return next(file_tasks.inspect_files([batch])).to_pylist()[0]
 
-from feedgate.plans.isolation import read_failures
-from feedgate.storage.scratch import pin
-from tests.support import bag
 
-RUN_IDS = {str(number) for number in range(32)}
+@pytest.mark.parametrize("name", READABLE | UNREADABLE)
+def test_an_archive_must_consist_of_whole_members(tmp_path, name):
+    (tmp_path / "a.gz").write_bytes((READABLE | UNREADABLE)[name])
+    assert (inspected(tmp_path / "a.gz")["damage"] is None) == (name in READABLE)
 
 
-@pytest.fixture
-def isolate(spark):
-    """Search a batch with these bad files; returns the blamed ones and the number of reads."""
-    attempts = pin(spark.range(0, len(RUN_IDS), 1, 1).selectExpr("string(id) AS run_id"))
+def test_a_missing_file_is_at_fault_but_a_missing_folder_is_an_outage(tmp_path):
+    assert "cannot be opened" in inspected(tmp_path / "gone")["damage"]
+    with pytest.raises(FileNotFoundError):
+        inspected(tmp_path / "unmounted/a")
 
-    def search(bad):
-        reads = []
 
-        def read(group):
-            reads.append(set(bag(group.frame)))
-            if reads[-1] & bad:
-                raise PySparkException("unreadable")
-            return group.frame
+def test_good_files_load_among_any_number_of_bad_ones_in_as_many_jobs(spark, site):
+    def jobs_for(dataset, bad):
+        site.land({f"{n}.gz": WHOLE[:20] if n < bad else WHOLE for n in range(bad + 50)}, dataset)
+        spark.sparkContext.setJobGroup(f"{site.root}-{dataset}", dataset)
+        result = site.ingest(contract(dataset=dataset))
+        assert (result.processed_files, result.failed_files, result.records) == (50, bad, 100)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{site.root}-{dataset}"))
 
-        blamed = attempts.frame.where(read_failures(read, attempts, patience=12) == "unreadable")
-        return set(bag(blamed)), len(reads)
+    jobs_for("first", 1)
+    assert 0 < jobs_for("many", 950) <= jobs_for("few", 10)
 
-    return search
 
+def test_an_outage_blames_no_file_and_holds_up_no_other_dataset(spark, site):
+    class Failing(FolderLanding):
+        def records(self, feed, *arguments):
+            is_reachable = F.col("_source_file").contains("/feed/")
+            return super().records(feed, *arguments).where(F.isnull(F.assert_true(is_reachable)))
 
-def test_exactly_the_bad_files_are_blamed_however_long_the_search(isolate):
-    bad = {"1", "7", "12", "20", "21", "30"}
-    blamed, reads = isolate(bad)
-    assert blamed == bad
-    assert reads > 24
+    feeds = [contract(dataset="unreachable"), contract()]
+    for feed in feeds:
+        site.land({"a": TEXT}, feed.dataset)
+    with pytest.raises(Outage, match="unreachable"):
+        ingest(feeds, Failing(spark, str(site.root)), site.store)
+    assert bag(site.ledger.read(AUDIT), "dataset", "status") == {("feed", "SUCCESS"): 1}
+    assert site.ingest(feeds[0]).processed_files == 1
 
 
-def test_an_outage_fails_every_file_without_reading_each(isolate):
-    blamed, reads = isolate(RUN_IDS)
-    assert blamed == RUN_IDS
-    assert reads < 24
+@pytest.mark.parametrize("mode", ["PERMISSIVE", "DROPMALFORMED", "FAILFAST"])
+def test_a_header_that_names_no_field_fails_its_file(site, mode):
+    feed = contract("id:int name:string", bind_by_name=True, mode=mode)
+    site.land({"swapped": "name,id\nAna,1", "semicolons": "id;name\n2;Bo", "headerless": "3,Cy"})
+    site.ingest(feed)
+    assert bag(site.layers(feed).stored(Layer.BRONZE), "id", "name") == {(1, "Ana"): 1}
+    assert site.logged(ERROR_LOG, "error_message") == Counter(
+        [
+            ("semicolons", "The header names no declared field: id;name"),
+            ("headerless", "The header names no declared field: 3,Cy"),
+        ]
+    )

@@ -103,23 +103,24 @@ def test_an_insert_only_merge_adds_one_row_per_unknown_key(spark, either_join, s
     )
 
 
-def test_small_batches_wait_for_a_rewrite_without_readers_noticing(spark, site, either_join):
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, site, either_join):
     table = site.store.table("current")
-    current = CurrentTable(table, ["key"], ["day"], defer_below=0.2, totals={"seen": F.sum("seen")})
+    current = CurrentTable(table, ["key"], ["day"], totals={"seen": F.sum("seen")})
     first = [(key, 1, "first") for key in range(20)]
-    batches = [first, [(1, 2, "new"), (2, 0, "late")], [(1, 3, "newer")], [(None, 0, "added")]]
-    merged, rewrites = [], []
+    batches = [first, [(1, 2, "new"), (2, 0, "late")], [(1, 3, "newer")], [(None, 0, "add")], []]
+    merged, files = [], []
     for number, batch in enumerate(batches):
         merged += batch
         changes = local_frame(spark, batch, VERSION_COLUMNS).selectExpr("*", "1L AS seen")
         for _ in range(2):
             current.merge(changes, f"batch-{number}")
         sizes = Counter(key for key, *_ in merged)
-        assert bag(current.read(), "key", "day", "note", "seen") == Counter(
+        assert bag(table.read(), "key", "day", "note", "seen") == Counter(
             (*row, sizes[key]) for key, row in latest_by_hand(merged).items()
         )
-        rewrites.append(len(table.superseded_folders()))
-    assert rewrites == [0, 0, 0, 1]
+        files.append(set(table.read().inputFiles()))
+    assert len(files[0]) > 8
+    assert [len(after - before) for before, after in zip(files[1:], files[2:])] == [1, 1, 0]
 
 
 SPEC = HistorySpec(["key"], "time", ["state"], arrival="arrival")
@@ -183,7 +184,7 @@ def test_a_late_report_splits_a_stored_version_even_after_a_stop(spark, either_j
     history = HistoryTable(store, "history", SPEC)
     history.merge(report_frame(spark, first))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(FolderTable, "replace", stop)
+        patched.setattr(FolderTable, "rewrite", stop)
         history.merge(report_frame(spark, late))
     assert bag(history.read()) == history_by_hand(first)
     for _ in range(2):
@@ -192,15 +193,14 @@ def test_a_late_report_splits_a_stored_version_even_after_a_stop(spark, either_j
     assert store.table("history_observations").read().count() == len(first + late)
 
 
-def test_deferred_reports_are_read_at_once_and_stored_when_there_are_enough(spark, site):
+def test_the_stored_history_is_up_to_date_after_every_batch(spark, site):
     first = timed([(key, step, 0, "a") for key in range(10) for step in (0, 20)])
-    history = HistoryTable(site.store, "history", SPEC, defer_below=0.2)
+    history = HistoryTable(site.store, "history", SPEC)
     history.merge(report_frame(spark, first))
     late = timed([(0, 10, 1, "late"), (10, 5, 1, "new")])
-    for count, stored in ((1, first), (2, first + late)):
-        history.merge(report_frame(spark, [late[count - 1]]))
-        assert bag(history.read()) == history_by_hand(first + late[:count])
-        assert bag(site.store.table("history").read()) == history_by_hand(stored)
+    for count, report in enumerate(late, start=1):
+        history.merge(report_frame(spark, [report]))
+        assert bag(site.store.table("history").read()) == history_by_hand(first + late[:count])
 
 
 @pytest.mark.parametrize("blocks", [1, 3, 1000])

@@ -50,6 +50,7 @@ STATEMENTS = {
     files.registry_state: files_sql.FILE_STATES,
     files.archive_manifest: files_sql.ARCHIVE_MOVES,
     ingestion.ingest_all_datasets: ingestion_sql.ALL_FILE_COUNTS,
+    ingestion.ingest_catalog_tables: ingestion_sql.CATALOG_TABLE_COUNTS,
     ingestion.ingest_one_dataset: ingestion_sql.TRANSFER_COUNTS,
     ingestion.ingest_customer_delimited: ingestion_sql.CUSTOMER_OUTCOMES,
     ingestion.ingest_account_fixed: ingestion_sql.ACCOUNT_OUTCOMES,

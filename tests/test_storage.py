@@ -3,7 +3,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -76,6 +76,16 @@ def test_adopted_data_is_extended_and_replaced_without_being_touched(spark, tmp_
     assert set(existing.iterdir()) == files
 
 
+def test_appending_looks_at_no_earlier_data(spark, table):
+    (earlier,) = table.append(spark.range(0, 1, 1, 1)).inputFiles()
+    # Deliberately spoiled, so that any look at it would fail.
+    Path(unquote(urlparse(earlier).path)).write_text("no Parquet")
+    with pytest.raises(SchemaConflict):
+        table.check_accepts(spark.range(1).selectExpr("'x' AS id").schema)
+    assert bag(table.append(spark.range(5, 6).selectExpr("id", "'new' AS note"))) == {(5, "new"): 1}
+    assert table.columns().names == ["id", "note"]
+
+
 def test_a_table_name_cannot_lead_out_of_the_store(spark, tmp_path):
     FolderStore(spark, str(tmp_path / "store")).table("../../out/side").append(spark.range(1))
     assert [path.name for path in tmp_path.iterdir()] == ["store"]

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from feedgate import ContractError, Layer, Validator
 from feedgate.operators.frames import local_frame
 from feedgate.storage.folders import FolderTable
-from feedgate.storage.ledger import AUDIT
+from feedgate.storage.ledger import AUDIT, REGISTRY
 from feedgate.streaming.batches import Progress
 from feedgate.streaming.ingest import ingest_lines
 from feedgate.streaming.quality import track_daily_quality
@@ -16,6 +16,11 @@ from feedgate.streaming.upsert import upsert_rows
 from tests.support import at, bag, contract
 
 
+def manifest(spark, **line_counts):
+    files = [(f"/landing/feed/{name}", 99, count) for name, count in line_counts.items()]
+    return lambda: local_frame(spark, files, "file_path string, file_size long, line_count long")
+
+
 @pytest.fixture
 def stream(spark, tmp_path, monkeypatch):
     """Deliver batches one by one. The second dies once, just after it has written `dies_after`."""
@@ -38,8 +43,9 @@ def stream(spark, tmp_path, monkeypatch):
             local_frame(spark, rows, columns).write.mode("append").parquet(inbox)
             if number == 1:
                 with monkeypatch.context() as patched:
-                    patched.setattr(FolderTable, "append", dying(FolderTable.append, dies_after))
-                    patched.setattr(FolderTable, "replace", dying(FolderTable.replace, dies_after))
+                    for name in ("append", "replace", "rewrite"):
+                        write = dying(getattr(FolderTable, name), dies_after)
+                        patched.setattr(FolderTable, name, write)
                     with pytest.raises(StreamingQueryException, match="made-up crash"):
                         resume()
             resume()
@@ -48,11 +54,12 @@ def stream(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("dies_after", ["bronze", "silver", "audit", "registry"])
-def test_streamed_lines_are_stored_and_audited_once(site, stream, dies_after):
+def test_streamed_lines_are_stored_and_audited_once(spark, site, stream, dies_after):
+    listed = manifest(spark, a=2, b=3)
     layers = site.layers(contract(header=False, mode="DROPMALFORMED"))
     strays = ["/landing/feed/_hidden", "/landing/feed/k=v/below", "/landing/other/a"]
     stream(
-        lambda lines, progress: ingest_lines(lines, layers, progress),
+        lambda lines, progress: ingest_lines(lines, layers, progress, listed),
         "file_path string, line_text string",
         [
             [("/landing/feed/a", "1,Ana"), *[(path, "9,stray") for path in strays]],
@@ -73,17 +80,34 @@ def test_streamed_lines_are_stored_and_audited_once(site, stream, dies_after):
         [("a", 1, 0), ("a", 1, 0), ("b", 0, 1), ("b", 1, 0)]
     )
     assert bag(layers.bronze.read(), "_run_id") == bag(site.ledger.read(AUDIT), "run_id")
+    assert site.logged(REGISTRY, "status", "file_size") == Counter(
+        (name, status, 99) for name in "ab" for status in ("DISCOVERED", "PROCESSED")
+    )
+
+
+def test_a_half_streamed_file_is_left_to_the_next_batch_run(spark, site, stream):
+    layers, listed = site.layers(contract(header=False)), manifest(spark, a=3)
+    stream(
+        lambda lines, progress: ingest_lines(lines, layers, progress, listed),
+        "file_path string, line_text string",
+        [[("/landing/feed/a", "1,Ana")]],
+        dies_after=None,
+    )
+    assert site.logged(REGISTRY, "status") == {("a", "DISCOVERED"): 1}
+    site.land({"a": "1,Ana\n2,Bo\n3,Cy"})
+    site.ingest(layers.contract)
+    assert bag(layers.committed()[Layer.SILVER], "name") == Counter(["Ana", "Bo", "Cy"])
 
 
 def test_feeds_that_need_whole_files_are_not_streamed(spark, site):
     with pytest.raises(ContractError, match="need whole files"):
-        ingest_lines(spark.range(0), site.layers(contract(header=True)), Progress("unused"))
+        ingest_lines(spark.range(0), site.layers(contract(header=True)), Progress("unused"), list)
 
 
 def test_a_stream_does_not_pass_over_the_write_mode(spark, site):
     guarded = site.layers(contract(header=False, ingestion={"write_mode": "error"}))
     with pytest.raises(ContractError, match="only append"):
-        ingest_lines(spark.range(0), guarded, Progress("unused"))
+        ingest_lines(spark.range(0), guarded, Progress("unused"), list)
 
 
 @pytest.mark.parametrize("dies_after", ["silver", "quarantine"])
