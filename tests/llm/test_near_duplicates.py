@@ -48,7 +48,8 @@ def plain_classes(texts: list[str]) -> list[int]:
         are_equal = texts[pair[0]] == texts[pair[1]]
         return are_equal or 0 < 0.8 * (one | other).total() <= (one & other).total()
 
-    return plain_components(len(texts), filter(is_link, itertools.combinations(range(len(texts)), 2)))
+    pairs = itertools.combinations(range(len(texts)), 2)
+    return plain_components(len(texts), filter(is_link, pairs))
 
 
 def test_samples_agree_as_often_as_vectors_are_similar():
