@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 
 from feedgate.operators.dedup import latest_per_key
-from feedgate.operators.frames import empty_frame, widened
+from feedgate.operators.frames import widened
 from feedgate.operators.merge import upsert_latest
 from feedgate.storage.scratch import pin
 from feedgate.storage.tables import Table
@@ -34,7 +34,5 @@ class CurrentTable:
             target = widened(stored, changes.schema)
             return upsert_latest(target, latest, self.keys, self.order_by, **self.totals)
 
-        if not self.table.exists():
-            self.table.replace(merged(empty_frame(changes.sparkSession, changes.schema)), write_id)
-        elif latest.rows:
+        if latest.rows or not self.table.exists():
             self.table.rewrite(latest.select(*self.keys).frame, merged, write_id)

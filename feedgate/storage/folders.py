@@ -102,7 +102,7 @@ class FolderTable(Table):
         if touched is not None and len(touched) < len(held):
             rows = rewritten(self._scan(touched, self.columns()))
         else:
-            rows, version = rewritten(self.read()), version + 1
+            rows, version = rewritten(self._everything()), version + 1
         writer = rows.withColumn(layout, bucket).hint("rebalance", layout).write.partitionBy(layout)
         number = len(self._files.glob(self._place(version), "_merges/*"))
         self._publish(writer, rows.schema, version, f"_merges/{number:010d}.{name}")

@@ -84,9 +84,10 @@ class Table(ABC):
     ) -> None:
         """In one step, put `rewritten(part)` in place of a part that has all rows of these keys.
 
-        The part is the whole table, unless the table can tell where the keys lie.
+        The part is the whole table, unless the table can tell where the keys lie. That of a
+        missing table has neither rows nor columns.
         """
-        self.replace(rewritten(self.read()), write_id)
+        self.replace(rewritten(self._everything()), write_id)
 
     def compact(self) -> None:
         """Rewrite many small appends as few well-sized files."""
@@ -102,3 +103,6 @@ class Table(ABC):
             kept = stored.get(field.name.lower(), declared)
             if kept != declared:
                 raise SchemaConflict(f"{self.name} stores {field.name} as {kept}, not {declared}")
+
+    def _everything(self) -> DataFrame:
+        return self.read(None if self.exists() else StructType())

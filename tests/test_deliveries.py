@@ -73,7 +73,8 @@ def test_an_archive_may_lie_on_another_file_system(tmp_path, monkeypatch):
 
     monkeypatch.setattr(file_tasks.FileSystems, "resolve", with_far_archive)
     (tmp_path / "a.gz").write_bytes(b"bytes")
-    move = pa.record_batch({"source": [f"file:{tmp_path}/a.gz"], "target": ["far"], "file_size": [5]})
+    source = f"file:{tmp_path}/a.gz"
+    move = pa.record_batch({"source": [source], "target": ["far"], "file_size": [5]})
     assert [batch["failure"].null_count for batch in file_tasks.move_files([move, move])] == [1, 1]
     assert far.open_input_stream("archive/a.gz.r1", compression=None).read() == b"bytes"
     assert [path.name for path in tmp_path.iterdir()] == [file_tasks.COPIED_FOLDER]

@@ -34,7 +34,8 @@ def test_every_feeds_dialect_is_recognised(drafts):
 
 def test_fields_have_the_real_names_and_kinds_of_type(drafts):
     for _, drafted, real in drafts:
-        usual, rare = drafted.fields[: len(real.cell_fields)], drafted.fields[len(real.cell_fields) :]
+        declared = len(real.cell_fields)
+        usual, rare = drafted.fields[:declared], drafted.fields[declared:]
         assert [*map(family, usual)] == [*map(family, real.cell_fields)], real.dataset
         assert all(field.nullable and real.file_format == FileFormat.JSON for field in rare)
         if real.file_format != FileFormat.FIXED and real.header:
