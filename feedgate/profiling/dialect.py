@@ -33,20 +33,26 @@ _COLUMN_NAME = re.compile(r"(?!.*\d{3})[^\W\d][\w .-]*")
 
 @dataclass(frozen=True)
 class Dialect:
-    """A file format with its settings. `width` is in cells if delimited, else in characters."""
+    """A file format with its settings. `width` is in cells if delimited, else in characters.
+
+    `width_support` is the share of a fixed-width feed's lines that have just that width.
+    """
 
     file_format: FileFormat
     width: int = 0
     delimiter: str = ","
     encoding: str = "UTF-8"
     multiline: bool = False
+    width_support: float = 1.0
 
     def settings(self) -> dict[str, Any]:
         """The dialect as keys of a contract."""
         settings: dict[str, Any] = {"file_format": self.file_format.value}
         if self.file_format == FileFormat.DELIMITED:
             settings |= {"delimiter": self.delimiter, "encoding": self.encoding}
-        if self.file_format != FileFormat.FIXED:
+        if self.file_format == FileFormat.FIXED:
+            settings["width_support"] = round(self.width_support, 3)
+        else:
             settings["multiline"] = self.multiline
         return settings
 
@@ -65,7 +71,7 @@ def sniff(lines: DataFrame) -> Dialect | None:
     delimiter = max(DELIMITERS, key=support)
     is_delimited = support(delimiter) >= max(_MIN_DELIMITER_SUPPORT, support("length"))
     if not is_delimited and support("length") > 0.5:
-        return Dialect(FileFormat.FIXED, votes["length"].usual)
+        return Dialect(FileFormat.FIXED, votes["length"].usual, width_support=support("length"))
     return Dialect(
         FileFormat.DELIMITED,
         votes[delimiter].usual + 1 if is_delimited else 1,

@@ -98,7 +98,9 @@ def draft_contract(
     if not fields:
         return None
     records = landing.scan(Contract.from_dict(document))
-    profiles = _profile_fields(records.drop(SOURCE_FILE, RAW_LINE))
+    # Lines of another width may have another layout, so they speak for a type but not against it.
+    fit_percent = round(_FIT_PERCENT * dialect.width_support)
+    profiles = _profile_fields(records.drop(SOURCE_FILE, RAW_LINE), fit_percent)
     profiled = [(field, profiles[field["name"]]) for field in fields if field["name"] in profiles]
     for field, profile in profiled:
         field |= _declaration(field, profile)
@@ -135,14 +137,14 @@ def _structure(landing: Landing, folder: str, lines: DataFrame, dialect: Dialect
     return settings | {"schema": [{"name": name, "type": "string"} for name in names]}
 
 
-def _profile_fields(texts: DataFrame) -> Mapping[str, Row]:
+def _profile_fields(texts: DataFrame, fit_percent: int) -> Mapping[str, Row]:
     """One summary per field that has any value, from a single read of the files."""
     cells = texts.unpivot([], None, "column_name", "text")
     counts = checkpointed(cells.groupBy("column_name", "text").count())
     filled = counts.where("text <> ''")
     shape = F.mask("text", *map(F.lit, _SHAPE_CLASSES))
     summary = counts.groupBy("column_name").agg(F.sum("count").alias("record_count"))
-    types = propose_types(filled, "column_name", _CANDIDATE_TYPES, _FIT_PERCENT, weight="count")
+    types = propose_types(filled, "column_name", _CANDIDATE_TYPES, fit_percent, weight="count")
     shapes = _usual(filled, shape, "shapes", percent=_PATTERN_PERCENT, max_values=1)
     summary = (
         summary.join(types, "column_name")
