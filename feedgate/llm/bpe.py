@@ -60,6 +60,7 @@ def encode(
 
     A null or empty text has no ids. Of equally ranked merges the leftmost goes first. Each row is
     encoded by itself, so repeated rows stay, and a text may be as long as a task can hold.
+    Letters and digits are those of the Unicode version that the `regex` package knows.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     pattern = vocabulary.pattern
