@@ -13,7 +13,7 @@ from feedgate.contracts.model import Contract
 from feedgate.contracts.rules import REGEX, Rule
 from feedgate.errors import ContractError
 from feedgate.operators.frames import empty_frame
-from feedgate.session import contract_semantics
+from feedgate.session import with_contract_semantics
 
 IS_VALID = "_is_valid"
 
@@ -72,11 +72,12 @@ class Validator:
             if rule.kind.prepare:
                 checked = rule.kind.prepare(checked, rule)
         helpers = [] if checked is rows else set(checked.columns) - set(rows.columns)
-        with contract_semantics(rows.sparkSession):
-            if keep is not None:
-                checked = checked.where(keep)
-            if added:
-                checked = checked.withColumns(added)
+
+        def judged(prepared: DataFrame) -> DataFrame:
+            kept = prepared if keep is None else prepared.where(keep)
+            return kept.withColumns(added) if added else kept
+
+        checked = with_contract_semantics(checked, judged)
         return checked.drop(*helpers) if helpers else checked
 
 

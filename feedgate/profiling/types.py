@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import is_blank, split_cells, unquote
-from feedgate.session import contract_semantics
+from feedgate.session import with_contract_semantics
 
 # A leading zero marks a code, not a number.
 WHOLE_NUMBER = r"[+-]?(0|[1-9][0-9]*)"
@@ -57,8 +57,8 @@ def propose_types(
     """
     fitting = [F.expr(f"sum(if({test}, {weight}, 0)) AS `{t}`") for t, test in candidates.items()]
     filled = cells.where("text <> ''")
-    with contract_semantics(cells.sparkSession):
-        counts = filled.groupBy(by).agg(F.expr(f"sum({weight}) AS filled_count"), *fitting)
+    sums = [F.expr(f"sum({weight}) AS filled_count"), *fitting]
+    counts = with_contract_semantics(filled, lambda rows: rows.groupBy(by).agg(*sums))
     proposal = "named_struct('proposed_type', '{}', 'fit_count', `{}`)".format
     choices = " ".join(
         f"WHEN 100 * `{name}` >= {percent} * filled_count THEN {proposal(name, name)}"

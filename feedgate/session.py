@@ -6,11 +6,11 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -98,29 +98,38 @@ def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 _exchange(spark, _suspended.pop(scope))
 
 
-def contract_semantics(spark: SparkSession) -> AbstractContextManager[None]:
-    """Scope in which plans are built from a contract.
+def with_contract_semantics(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step whose expressions come from a contract, under `CONTRACT_SETTINGS`.
 
-    Spark binds strictness and time zone to an expression when it is analysed, so a plan built
-    here stays lenient however late it runs.
+    Spark binds strictness and time zone to an expression when it is analysed. The step is analysed
+    in a private copy of the session, so it stays lenient however late it runs, and the caller's
+    settings are never touched.
     """
-    # Expressions take their settings from the thread's active session; new threads have none.
-    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-    return held_settings(spark, CONTRACT_SETTINGS)
+    spark = rows.sparkSession
+    lenient = spark._jsparkSession.cloneSession()
+    for key, value in CONTRACT_SETTINGS.items():
+        lenient.conf().set(key, value)
+    in_session = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows
+    built = step(DataFrame(in_session(lenient, rows._jdf.logicalPlan()), spark))
+    return DataFrame(in_session(spark._jsparkSession, built._jdf.logicalPlan()), spark)
 
 
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 
-    Every step is allowed to finish before the first failure is raised. The steps share one scope
-    of `contract_semantics`, because Spark may reject a plan if settings change while it is being
-    analysed.
+    Every step is allowed to finish before the first failure is raised.
     """
     steps = list(steps)
     if len(steps) == 1:
         return [steps[0]()]
-    with contract_semantics(spark), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+
+    def in_session(step: Callable[[], Result]) -> Result:
+        # Expressions take their settings from the thread's active session; new threads have none.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), s) for s in steps]
     return [future.result() for future in futures]
 
 

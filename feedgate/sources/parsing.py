@@ -17,7 +17,7 @@ from feedgate.columns import CORRUPT_RECORD, RAW_LINE
 from feedgate.contracts.model import Contract, Field, FileFormat
 from feedgate.functions.names import column
 from feedgate.functions.text import is_blank, without_byte_order_mark
-from feedgate.session import contract_semantics
+from feedgate.session import with_contract_semantics
 from feedgate.sources.json_numbers import with_numbers_marked, without_marks
 
 TEXT = "_text"
@@ -130,8 +130,8 @@ def _parse_delimited(texts: DataFrame, contract: Contract) -> DataFrame:
 def _parse_fixed_width(texts: DataFrame, contract: Contract) -> DataFrame:
     cells = {field: fixed_width_cell(RAW_LINE, field) for field in contract.cell_fields}
     values = {field.name: _typed(cell, field, contract) for field, cell in cells.items()}
-    with contract_semantics(texts.sparkSession):
-        rows = texts.withColumnRenamed(TEXT, RAW_LINE).withColumns(values)
+    raw = texts.withColumnRenamed(TEXT, RAW_LINE)
+    rows = with_contract_semantics(raw, lambda lines: lines.withColumns(values))
     if not contract.keeps_corrupt_records:
         return rows
     any_lost = F.lit(False)

@@ -21,7 +21,7 @@ from feedgate.functions.text import (
 )
 from feedgate.operators.joins import lookup_join
 from feedgate.operators.lines import first_lines
-from feedgate.session import contract_semantics
+from feedgate.session import with_contract_semantics
 from feedgate.sources.parsing import REARRANGED, TEXT
 from feedgate.storage.scratch import Pinned, pin
 
@@ -31,8 +31,8 @@ _EMPTY_CELL = '""'
 def file_texts(contents: DataFrame, files: Pinned, encoding: str = "UTF-8") -> DataFrame:
     """Decode the wanted rows of `file_path` and `file_bytes` into each file's whole `_text`."""
     wanted = lookup_join(contents.withColumnRenamed("file_path", SOURCE_FILE), files, [SOURCE_FILE])
-    with contract_semantics(contents.sparkSession):
-        return wanted.withColumn(TEXT, F.decode("file_bytes", encoding)).drop("file_bytes")
+    text = F.decode("file_bytes", encoding).alias(TEXT)
+    return with_contract_semantics(wanted, lambda rows: rows.select("*", text)).drop("file_bytes")
 
 
 def lines_of_whole_files(contents: DataFrame, files: Pinned, contract: Contract) -> DataFrame:

@@ -1,38 +1,28 @@
 """Session settings under concurrent use."""
 
-from threading import Barrier
-
 import pytest
 
-from feedgate.session import contract_semantics, run_concurrently
+from feedgate.session import held_settings, run_concurrently, with_contract_semantics
+from tests.support import at, bag, session_settings
 
 ANSI = "spark.sql.ansi.enabled"
 
 
-def test_one_step_does_not_change_the_settings_under_another(spark):
-    together = Barrier(2, timeout=30)
-
-    def builds_a_plan():
-        together.wait()
-        with contract_semantics(spark):
-            together.wait()
-            together.wait()
+def test_contract_steps_are_lenient_while_the_session_stays_strict(spark):
+    def step(rows):
+        assert spark.conf.get(ANSI) == "true"
+        return rows.selectExpr("int('x' || id)", "timestamp('2026-01-0' || (id + 1))")
 
-    def watches():
-        before = spark.conf.get(ANSI)
-        together.wait()
-        together.wait()
-        during = spark.conf.get(ANSI)
-        together.wait()
-        return before, during
+    def job():
+        assert spark.conf.get(ANSI) == "true"
+        return bag(with_contract_semantics(spark.range(1), step))
 
-    _, (before, during) = run_concurrently(spark, [builds_a_plan, watches])
-    assert before == during
-    assert spark.conf.get(ANSI) == "true"
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert run_concurrently(spark, [job, job]) == [{(None, at("2026-01-01")): 1}] * 2
 
 
 def test_overlapping_scopes_hold_until_the_last_one_closes(spark):
-    first, second = contract_semantics(spark), contract_semantics(spark)
+    first, second = (held_settings(spark, {ANSI: "false"}) for _ in range(2))
     first.__enter__()
     with second:
         first.__exit__(None, None, None)
