@@ -1,16 +1,26 @@
-"""Ways to keep a large table out of a shuffle without trusting a size estimate."""
+"""Planning joins and shuffles by measured sizes instead of estimates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import fits_broadcast
-from feedgate.storage.scratch import Pinned
+from feedgate.storage.scratch import Pinned, pin
 
 _FILTER_WORDS = 2**18
+_PARTITION_BYTES = 8 * 2**20
+
+
+def settled(frame: DataFrame, **metrics: Column) -> Pinned:
+    """`pin`, read back in no more partitions than its measured size calls for."""
+    pinned = pin(frame, **metrics)
+    # With a single partition, Spark would run all that follows in one task as well.
+    partitions = pinned.size_in_bytes // _PARTITION_BYTES + 2
+    return replace(pinned, frame=pinned.frame.coalesce(partitions))
 
 
 def join_side(side: Pinned) -> DataFrame:

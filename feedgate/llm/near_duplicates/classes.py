@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
 from feedgate.llm.expressions import text_or_empty, unused_name
+from feedgate.llm.joins import join_side, settled
 from feedgate.llm.near_duplicates.components import relabelled
 from feedgate.llm.near_duplicates.linking import link_classes
 from feedgate.llm.near_duplicates.sampling import band_buckets
 from feedgate.llm.near_duplicates.vectors import shared_vectors
-from feedgate.operators.joins import lookup_join
-from feedgate.storage.scratch import checkpointed, pin, releasing_shuffles, staging
+from feedgate.storage.scratch import checkpointed, releasing_shuffles, staging
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     classes = texts.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.sum("rows").alias("class_size")
     )
-    crowded = pin(classes.where(F.col("class_size") > 1))
-    copied = pin(lookup_join(texts.select("digest", "class"), crowded, ["class"]).drop("class"))
-    return lookup_join(rows, copied, ["digest"], "left").select(
+    crowded = settled(classes.where(F.col("class_size") > 1))
+    copied = texts.join(join_side(crowded), "class").select("digest", "class_id", "class_size")
+    return rows.join(join_side(settled(copied)), "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -94,7 +94,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     """Each row's doc_id and digest; and each digest's smallest doc_id, rows and class."""
     hashed = docs.select("doc_id", _digest().alias("digest"), F.octet_length("text").alias("size"))
     rows = checkpointed(hashed)
-    texts = pin(
+    texts = settled(
         rows.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.max("size").alias("size")
         ),
@@ -115,7 +115,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
         members = band_buckets(vectors, similarity.bands, similarity.band_samples)
         roots = link_classes(members, vectors, similarity.threshold)
     classified = relabelled(texts.frame.withColumn("class", F.col("digest")), "class", roots)
-    return rows, checkpointed(classified)
+    return rows, settled(classified).frame
 
 
 def _digest() -> Column:

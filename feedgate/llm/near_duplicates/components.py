@@ -2,16 +2,38 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.joins import join_side
-from feedgate.storage.scratch import Pinned, pin
+from feedgate.llm.joins import join_side, settled
+from feedgate.storage.scratch import Pinned
 
 LINKS_PER_TASK = 250_000
 
 
+class DisjointSets:
+    """Union-find in which the smallest node of a set is its root."""
+
+    def __init__(self) -> None:
+        self.parents: dict[Any, Any] = {}
+
+    def root(self, node: Any) -> Any:
+        top = node
+        while top in self.parents:
+            top = self.parents[top]
+        while node != top:
+            self.parents[node], node = top, self.parents[node]
+        return top
+
+    def join(self, one: Any, other: Any) -> None:
+        low, high = sorted([self.root(one), self.root(other)])
+        if low != high:
+            self.parents[high] = low
+
+
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Pinned:
     """For `links` (node, root): each node with its component's smallest, that one itself left out.
 
@@ -19,17 +41,17 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     group is reduced to stars. Then every node joins its smallest neighbour, and the links that
     still connect different trees form a smaller graph for the same treatment.
     """
-    counted = pin(links)
+    counted = settled(links)
     groups = max(1, -(-counted.rows // links_per_task))
     dealt = counted.frame.withColumn("group", F.pmod(F.xxhash64("node", "root"), F.lit(groups)))
-    stars = pin(dealt.groupBy("group").applyInArrow(_stars, links.schema.toNullable()))
+    stars = settled(dealt.groupBy("group").applyInArrow(_stars, links.schema.toNullable()))
     if groups == 1:
         return stars
-    trees = _flattened(pin(stars.frame.groupBy("node").agg(F.min("root").alias("root"))))
+    trees = _flattened(settled(stars.frame.groupBy("node").agg(F.min("root").alias("root"))))
     between = relabelled(relabelled(stars.frame, "node", trees), "root", trees)
     crossing = between.where(F.col("node") != F.col("root")).distinct()
     merged = connected_components(crossing, links_per_task)
-    return pin(relabelled(trees.frame, "root", merged).unionByName(merged.frame))
+    return settled(relabelled(trees.frame, "root", merged).unionByName(merged.frame))
 
 
 def relabelled(rows: DataFrame, name: str, roots: Pinned) -> DataFrame:
@@ -43,27 +65,15 @@ def _flattened(trees: Pinned) -> Pinned:
     """Point every node at the top of its tree; each pass halves the height."""
     while True:
         jumped = relabelled(trees.frame.withColumn("before", F.col("root")), "root", trees)
-        moved = pin(jumped, moved=F.count_if(F.col("root") != F.col("before")))
+        moved = settled(jumped, moved=F.count_if(F.col("root") != F.col("before")))
         if not moved.metrics["moved"]:
             return trees
         trees = moved.select("node", "root")
 
 
 def _stars(links: pa.Table) -> pa.Table:
-    parents: dict = {}
-
-    def top(node):
-        path = []
-        while node in parents:
-            path.append(node)
-            node = parents[node]
-        parents.update(dict.fromkeys(path, node))
-        return node
-
+    sets = DisjointSets()
     for ends in zip(links["node"].to_pylist(), links["root"].to_pylist(), strict=True):
-        low, high = sorted(map(top, ends))
-        if low != high:
-            parents[high] = low
-    nodes = list(parents)
-    stars = {"node": nodes, "root": [top(node) for node in nodes]}
+        sets.join(*ends)
+    stars = {"node": list(sets.parents), "root": list(map(sets.root, sets.parents))}
     return pa.table({name: pa.array(ends, links[name].type) for name, ends in stars.items()})

@@ -8,51 +8,39 @@ skipped if it is connected already, or if its weights alone rule it out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.batches import numpy_rows
 from feedgate.llm.expressions import unit_hash
-from feedgate.llm.joins import join_side
+from feedgate.llm.joins import join_side, settled
 from feedgate.llm.near_duplicates.components import connected_components, relabelled
-from feedgate.storage.scratch import Pinned, pin
+from feedgate.llm.near_duplicates.vectors import WEIGHT_UNIT
+from feedgate.llm.near_duplicates.verification import similar_classes
+from feedgate.storage.scratch import Pinned
 
 _FIRST_PIVOTS = 2
-_PIVOT_GROWTH = 16
+_PIVOT_GROWTH = 256
+# A shingle weighs at least one unit, so a slice holds no more than 64 MiB of vectors.
+_SLICE_WEIGHT = 4 * 2**20 * WEIGHT_UNIT
 
 
 def link_classes(members: DataFrame, vectors: DataFrame, threshold: float) -> Pinned:
     """The components (node, root) of the texts that share a bucket and are similar enough."""
-    classes = pin(members.selectExpr("digest AS node", "digest AS root").limit(0))
-    waiting = pin(members.withColumn("class", F.col("digest")))
+    classes = settled(members.selectExpr("digest AS node", "digest AS root").limit(0))
+    waiting = settled(members.withColumn("class", F.col("digest")))
+    weight = F.coalesce(F.avg("shared") * F.approx_count_distinct("digest"), F.lit(0))
     pivots = _FIRST_PIVOTS
-    while (buckets := pin(_open_buckets(waiting.frame))).rows:
-        active = pin(_with_pivots(waiting.frame, buckets, pivots, threshold))
-        links = _verified(_pairs(active, threshold), vectors, threshold)
+    while (buckets := settled(_open_buckets(waiting.frame))).rows:
+        active = settled(_with_pivots(waiting.frame, buckets, pivots, threshold), weight=weight)
+        slices = int(active.metrics["weight"] // _SLICE_WEIGHT) + 1
+        links = similar_classes(active.frame, vectors, slices, threshold)
         classes = connected_components(links.unionByName(classes.frame))
         others = active.frame.where(~F.col("is_pivot")).drop("is_pivot")
-        waiting = pin(relabelled(others.withColumn("class", F.col("digest")), "class", classes))
+        waiting = settled(relabelled(others.withColumn("class", F.col("digest")), "class", classes))
         pivots *= _PIVOT_GROWTH
     return classes
 
 
-def weighted_jaccard(
-    shingles: np.ndarray,
-    weights: np.ndarray,
-    others: np.ndarray,
-    other_weights: np.ndarray,
-    total: int,
-) -> float:
-    """Sum of minima over sum of maxima, for sorted shingles and both texts' `total` weight."""
-    at = np.minimum(np.searchsorted(others, shingles), len(others) - 1)
-    overlap = np.minimum(weights, other_weights[at])[others[at] == shingles].sum()
-    return overlap / (total - overlap)
-
-
 def _open_buckets(members: DataFrame) -> DataFrame:
     """The buckets that hold several classes. `centre` is the member with the least of its own."""
     typical = F.struct((F.col("private") / F.col("shared")).alias("own"), "digest")
@@ -83,53 +71,8 @@ def _with_pivots(members: DataFrame, buckets: Pinned, pivots: int, threshold: fl
     is_pivot = (F.col("digest") == F.col("centre")) | (
         (F.col("class") != F.col("largest")) & is_drawn
     )
-    unshared = F.col("private") + F.col("least_private")
     return (
         members.join(join_side(buckets), "bucket")
-        .where(_could_reach(threshold, F.col("shared"), unshared))
+        .where(F.expr("shared / (shared + private + least_private)") >= threshold)
         .select(*members.columns, is_pivot.alias("is_pivot"))
     )
-
-
-def _pairs(members: Pinned, threshold: float) -> DataFrame:
-    """Each pivot (root) with the members (node) of other classes in its buckets, once."""
-    pivots = members.where("is_pivot").select(
-        "bucket", root="digest", root_class="class", root_shared="shared", root_private="private"
-    )
-    overlap = F.least("shared", "root_shared")
-    unshared = F.expr("abs(shared - root_shared) + private + root_private")
-    return (
-        members.frame.join(join_side(pivots), "bucket")
-        .where(F.col("class") != F.col("root_class"))
-        .where(~F.col("is_pivot") | (F.col("digest") > F.col("root")))
-        .where(_could_reach(threshold, overlap, unshared))
-        .select(F.col("digest").alias("node"), "root")
-        .distinct()
-    )
-
-
-def _could_reach(threshold: float, overlap: Column, unshared: Column) -> Column:
-    return overlap / (overlap + unshared) >= threshold
-
-
-def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose exact similarity reaches the threshold."""
-    parts = ["node_shingles", "node_weights", "root_shingles", "root_weights"]
-
-    def vectors_as(end: str) -> DataFrame:
-        return vectors.select(
-            F.col("digest").alias(end),
-            F.col("shingles").alias(f"{end}_shingles"),
-            F.col("weights").alias(f"{end}_weights"),
-            (F.col("shared") + F.col("private")).alias(f"{end}_total"),
-        ).hint("merge")
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = batch["node_total"].to_numpy() + batch["root_total"].to_numpy()
-            scores = map(weighted_jaccard, *[numpy_rows(batch[part]) for part in parts], totals)
-            yield batch.select(["node", "root"]).filter(np.fromiter(scores, float) >= threshold)
-
-    # A pivot is a hot key. Joined last, its pairs have their full size when Spark splits them.
-    loaded = pairs.join(vectors_as("node"), "node").join(vectors_as("root"), "root")
-    return loaded.mapInArrow(similar, "node string, root string")
