@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.expressions import running
-from feedgate.operators.joins import null_safe_join
-from feedgate.storage.scratch import checkpointed
+from feedgate.llm.joins import settled
+from feedgate.operators.frames import union_all
+from feedgate.operators.joins import lookup_join, null_safe_join
 
 TURNS_PER_PART = 1000
 UNKNOWN_ROLE = "unknown"
 
-_PART = ["conv_id", "part"]
+# A segment is a range of turn numbers, and so bounds what one task sees of a conversation.
+_SEGMENT = ["conv_id", "segment"]
 _TURN_ORDER = ["turn", "role", "content"]
 _PREFIX = ["n_turns", "low", "high"]
 _UNNUMBERED = 2**63 - 1
@@ -44,28 +46,33 @@ def format_chats(
 
     Returns conv_id, part, n_turns, n_copies, text and trained_spans: the code points (start, end)
     of each reply of the trained role with its closing. Of `n_copies` equal conversations the
-    smallest conv_id stays. A conversation is one row for every `turns_per_part` turn numbers it
-    uses, so that no task has to hold an endless one; the parts, numbered from 0, add up to it.
+    smallest conv_id stays. A conversation is one row, part 0, unless it has over `turns_per_part`
+    turns: so that no task has to hold an endless one, it then comes in parts of about that length,
+    which add up to it.
 
     A repeated row counts once. Turns with the same number follow one another by role, then by a
-    hash of their text, and turns without a number come last, in a part of their own. A null role
-    is `unknown`, a null text is empty, and all rows without a conv_id are one conversation. Other
-    columns are ignored, and an empty table gives an empty result.
+    hash of their text, and turns without a number come last. A null role is `unknown`, a null text
+    is empty, and all rows without a conv_id are one conversation. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     clean = _cleaned(turns, turns_per_part)
-    turn = F.struct(*_TURN_ORDER, "text")
-    parts = clean.groupBy(*_PART).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    prefixes = checkpointed(_prefix_hashes(clean))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1
-    numbered = prefixes.select(*_PART).distinct().withColumn("number", number)
-    kept = null_safe_join(numbered, _maximal(prefixes), ["conv_id"], "inner")
-    rendered = F.transform("turns", lambda each: _rendered(each, template))
+    prefixes = settled(_prefix_hashes(clean)).frame
+    part = F.floor((F.min("n_turns") - 1) / turns_per_part)
+    parts = prefixes.groupBy(*_SEGMENT).agg(part.alias("part"))
+    later_parts = settled(parts.where("part > 0"))
+    placed = lookup_join(clean, later_parts, _SEGMENT, "left").fillna(0, "part")
+    texts = placed.select("conv_id", "part", F.struct(*_TURN_ORDER, "text").alias("turn"))
+    kept = null_safe_join(parts.drop("segment"), _maximal(prefixes), ["conv_id"], "inner")
+    # Grouping the verdicts along with the texts spares these a second shuffle.
     return (
-        null_safe_join(parts, kept, _PART, "inner")
-        .withColumn("rendered", rendered)
+        union_all([texts, kept])
+        .groupBy("conv_id", "part")
+        .agg(F.expr("sort_array(collect_set(turn)) AS turns"), F.expr("max(n_copies) AS n_copies"))
+        .where(F.col("n_copies").isNotNull())
+        .withColumn("rendered", F.transform("turns", lambda each: _rendered(each, template)))
         .select(
             "conv_id",
-            F.col("number").alias("part"),
+            "part",
             F.size("turns").cast("long").alias("n_turns"),
             "n_copies",
             F.array_join("rendered", "").alias("text"),
@@ -82,7 +89,8 @@ def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     content = F.md5(F.concat_ws(":", F.length("role"), "role", "text"))
-    return filled.withColumns({"part": F.floor(F.col("turn") / turns_per_part), "content": content})
+    segment = F.floor(F.col("turn") / turns_per_part)
+    return filled.withColumns({"segment": segment, "content": content})
 
 
 def _prefix_hashes(clean: DataFrame) -> DataFrame:
@@ -90,14 +98,14 @@ def _prefix_hashes(clean: DataFrame) -> DataFrame:
 
     The hash rolls on by XOR with `step_low` and `step_high`, which hash a turn with its place.
     """
-    turns = clean.select(*_PART, *_TURN_ORDER).distinct()
+    turns = clean.select(*_SEGMENT, *_TURN_ORDER).distinct()
     counted = _rolled(turns, {"n_turns": F.lit(1)}, F.sum, operator.add)
     halves = ("low", "high")
     stepped = counted.withColumns(
         {f"step_{half}": F.xxhash64(F.lit(half), "n_turns", "content") for half in halves}
     )
     steps = {half: F.col(f"step_{half}") for half in halves}
-    return _rolled(checkpointed(stepped), steps, F.bit_xor, _xor).drop(*_TURN_ORDER)
+    return _rolled(settled(stepped).frame, steps, F.bit_xor, _xor).drop(*_TURN_ORDER)
 
 
 def _rolled(
@@ -106,17 +114,17 @@ def _rolled(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add running aggregates along each conversation: within parts, then carried across them."""
-    in_part = Window.partitionBy(*_PART).orderBy(*_TURN_ORDER)
-    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    across_parts = Window.partitionBy("conv_id").orderBy("part")
-    earlier = across_parts.rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(*_PART).agg(*[aggregate(v).alias(name) for name, v in values.items()])
+    """Add running aggregates along each conversation: within segments, then across them."""
+    in_segment = Window.partitionBy(*_SEGMENT).orderBy(*_TURN_ORDER)
+    so_far = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    across_segments = Window.partitionBy("conv_id").orderBy("segment")
+    earlier = across_segments.rowsBetween(Window.unboundedPreceding, -1)
+    totals = turns.groupBy(*_SEGMENT).agg(*[aggregate(v).alias(name) for name, v in values.items()])
     carried = [F.coalesce(aggregate(F.col(n)).over(earlier), F.lit(0)).alias(n) for n in values]
-    before = totals.select(*_PART, F.struct(*carried).alias("carried"))
+    before = totals.select(*_SEGMENT, F.struct(*carried).alias("carried"))
     within = turns.withColumns({name: aggregate(v).over(so_far) for name, v in values.items()})
     whole = {name: combine(F.col(name), F.col("carried")[name]) for name in values}
-    return null_safe_join(within, before, _PART, "inner").withColumns(whole).drop("carried")
+    return null_safe_join(within, before, _SEGMENT, "inner").withColumns(whole).drop("carried")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ WITH turns AS (
            coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
     FROM conversations
 ), rendered AS (
-    SELECT *, dense_rank() OVER (PARTITION BY conv_id ORDER BY floor(turn / 1000)) - 1 AS part,
+    SELECT *, (rank() OVER (PARTITION BY conv_id ORDER BY floor(turn / 1000)) - 1) // 1000 AS part,
            row_number() OVER (PARTITION BY conv_id
                ORDER BY turn, role, md5(concat_ws(':', length(role), role, text))) AS place,
            '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS piece

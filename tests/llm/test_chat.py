@@ -33,6 +33,7 @@ def test_keeps_what_brute_force_keeps_however_turns_are_numbered_and_split(spark
     result = format_chats(local_frame(spark, rows, COLUMNS), TERSE, turns_per_part=4)
     whole = defaultdict(str)
     for row in sorted(result.collect()):
+        assert row.n_turns < 8
         whole[row.conv_id, row.n_copies] += row.text
     assert whole == {(ids[0], len(ids)): text for text, ids in copies.items()}
     assert not uses_python(result)
@@ -43,7 +44,7 @@ def test_odd_rows_and_the_spans_of_replies(spark):
     rows = [
         (1, 0, "u", "😀?"),
         (1, 0, "u", "😀?"),
-        (1, 1, "a", "yes"),
+        (1, 10**12, "a", "yes"),
         (1, None, "a", None),
         (2, 0, "u", "tie"),
         (2, 0, "a", "tie"),
@@ -57,8 +58,7 @@ def test_odd_rows_and_the_spans_of_replies(spark):
         for conv_id, part, n_turns, _, text, spans in format_chats(turns, TERSE).collect()
     }
     assert found == {
-        (1, 0): (2, "<u>😀?. <a>yes. ", ["yes."]),
-        (1, 1): (1, "<a>. ", ["."]),
+        (1, 0): (3, "<u>😀?. <a>yes. <a>. ", ["yes.", "."]),
         (2, 0): (2, "<a>tie. <u>tie. ", ["tie."]),
         (4, 0): (1, f"<a>{long}. ", [f"{long}."]),
         (None, 0): (1, "<unknown>lost. ", []),
