@@ -14,8 +14,9 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.llm.joins import settled
 from feedgate.operators.joins import lookup_join
-from feedgate.storage.scratch import Pinned, pin
+from feedgate.storage.scratch import Pinned
 
 # Widely used public suffixes of several labels. Pass a full public suffix list for more.
 COMPOUND_SUFFIXES = (
@@ -58,18 +59,18 @@ def host_reputation(
     counts = outcomes.groupBy("host").agg(
         F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    members = pin(_with_ancestors(counts, compound_suffixes))
+    members = settled(_with_ancestors(counts, compound_suffixes))
     levels = []
     for depth in range(1, len(_LEVELS)):
         ancestors = _LEVELS[depth:]
         level = _Level(members, _spread(members.frame, ancestors[0]))
         levels.append(level)
         evidence = [F.sum(level.weight * F.col(name)).alias(name) for name in ("labelled", "bad")]
-        members = pin(members.frame.groupBy(*ancestors).agg(*evidence))
+        members = settled(members.frame.groupBy(*ancestors).agg(*evidence))
 
     beliefs = _updated(members.frame, mean=F.lit(0.5), strength=F.lit(2.0))
     for level, parent in reversed(list(zip(levels, _LEVELS[1:], strict=True))):
-        beliefs = _shrunk(level, pin(beliefs.select(parent, "alpha", "beta")), parent)
+        beliefs = _shrunk(level, settled(beliefs.select(parent, "alpha", "beta")), parent)
     alpha, beta = F.col("alpha"), F.col("beta")
     return beliefs.select(
         "host",

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.names import column
+from feedgate.llm.joins import settled
 from feedgate.llm.reputation import COMPOUND_SUFFIXES, host_reputation
 from feedgate.operators.joins import lookup_join
-from feedgate.storage.scratch import pin
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -75,7 +75,7 @@ def judge_urls(
     labelled = outcomes.select(host.alias("host"), F.col("bad").cast("boolean"))
     seen = labelled.unionByName(pages.select(host.alias("host")), allowMissingColumns=True)
     rates = ["bad_rate", "bad_rate_floor"]
-    hosts = pin(host_reputation(seen, confidence, compound_suffixes).select("host", *rates))
+    hosts = settled(host_reputation(seen, confidence, compound_suffixes).select("host", *rates))
 
     located = pages.withColumns({"host": host, "path": url_path(column(url))}).drop(*rates)
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict == ALLOW, rule.name))
