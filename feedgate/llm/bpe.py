@@ -2,17 +2,16 @@
 
 Words are not encoded one by one. A task gathers the distinct words of its texts and replays the
 vocabulary's merges over all of them at once, the way a tokenizer's training applied them. No text
-is shuffled, and a task merges each word once however often it meets it.
+is shuffled, and a word is merged once per replay however often it occurs.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from heapq import heappop, heappush
-from itertools import accumulate, pairwise
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +24,16 @@ from pyspark.sql import functions as F
 from feedgate.functions.names import column
 from feedgate.llm.batches import bounded, list_array
 from feedgate.llm.expressions import text_or_empty
+from feedgate.llm.merge_replay import MergeTable, replay_merges
 
 # How the common byte-level vocabularies cut a text into words; no merge crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REPLAY_BYTES = 2 * 2**20
+# A replay starts once its distinct words have this many bytes, or its texts this many words.
+_REPLAY_BYTES = 3 * 2**20
+_REPLAY_WORDS = 4 * 2**20
+_TEXTS_PER_BATCH = 256
 _DECODED_IDS = 2**20
-_REMEMBERED_CHARS = 4 * 2**20
-_NONE = -1
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,16 @@ def encode(
     encoded by itself, so repeated rows stay, and a text may be as long as a task can hold.
     Letters and digits are those of the Unicode version that the `regex` package knows.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
-    pattern = vocabulary.pattern
+    table = MergeTable(vocabulary.ranks)
+    pattern = regex.compile(vocabulary.pattern)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(ranks.value, pattern)
-        for texts in bounded(batches, _REPLAY_BYTES):
-            yield encoder.encode(texts.to_pylist())
+        for batch in batches:
+            for words, numbered in _gathered((text.as_py() for text in batch), pattern):
+                encoded = replay_merges(words, table)
+                for start in range(0, len(numbered), _TEXTS_PER_BATCH):
+                    yield _ids_of(numbered[start : start + _TEXTS_PER_BATCH], encoded)
 
     # Otherwise Spark would encode a text again for every use of its ids.
     return docs.withColumn(output, token_ids.asNondeterministic()(text_or_empty(text)))
@@ -89,105 +92,43 @@ def decode(
     @F.arrow_udf("binary")
     def decoded(batch: pa.Array) -> pa.Array:
         slices = bounded([batch], _DECODED_IDS)
-        return pa.concat_arrays([_spelled(lists, shared.value) for lists in slices])
+        return pa.concat_arrays([_bytes_of(lists, shared.value) for lists in slices])
 
     return docs.withColumn(output, decoded(column(ids)))
 
 
-def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> Iterator[array]:
-    """The token ids of each word, from one pass through the merges for all words.
+def _gathered(
+    texts: Iterable[str], pattern: regex.Pattern
+) -> Iterator[tuple[list[bytes], list[np.ndarray]]]:
+    """Runs of texts, each as its distinct words and every text as the numbers of its words."""
+    numbers, words, numbered, size, total = defaultdict(count().__next__), [], [], 0, 0
+    for text in texts:
+        found = _words_of(text, pattern)
+        numbered.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
+        new = [word.encode() for word in islice(reversed(numbers), len(numbers) - len(words))]
+        words += reversed(new)
+        size, total = size + sum(map(len, new)), total + len(found)
+        if size >= _REPLAY_BYTES or total >= _REPLAY_WORDS:
+            yield words, numbered
+            numbers, words, numbered, size, total = defaultdict(count().__next__), [], [], 0, 0
+    yield words, numbered
 
-    The words lie end to end, and a token is known by the position of its first byte. An inverted
-    index lists the positions of every adjacent pair under the rank of the token it would become.
-    Each merge takes the lowest rank's first position, and files anew only the two pairs it touched.
-    """
-    text = b"".join(words)
-    bounds = [0, *accumulate(map(len, words))]
-    following = array("i", range(1, len(text) + 1))
-    preceding = array("i", range(-1, len(text)))
-    for bound in bounds:
-        preceding[bound] = _NONE
-    filed_under = array("i", [_NONE]) * len(text)
-    positions: dict[int, list[int]] = {}
-    due: list[int] = []
-
-    def file_pair(left: int) -> None:
-        right = following[left]
-        ends_word = preceding[right] == _NONE
-        rank = _NONE if ends_word else ranks.get(text[left : following[right]], _NONE)
-        filed_under[left] = rank
-        if rank in positions:
-            heappush(positions[rank], left)
-        elif rank != _NONE:
-            positions[rank] = [left]
-            heappush(due, rank)
-
-    for position in range(len(text)):
-        file_pair(position)
-    while due:
-        rank = due[0]
-        left = heappop(positions[rank])
-        if not positions[rank]:
-            del positions[heappop(due)]
-        if filed_under[left] != rank:
-            continue
-        right = following[left]
-        filed_under[right] = _NONE
-        after = following[left] = following[right]
-        if preceding[after] != _NONE:
-            preceding[after] = left
-        file_pair(left)
-        if preceding[left] != _NONE:
-            file_pair(preceding[left])
-
-    for position, end in pairwise(bounds):
-        ids = array("i")
-        while position < end:
-            ids.append(ranks[text[position : following[position]]])
-            position = following[position]
-        yield ids
-
-
-def _spelled(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+
+def _words_of(text: str, pattern: regex.Pattern) -> list[str]:
+    if pattern.groups:
+        return [match[0] for match in pattern.finditer(text)]
+    return pattern.findall(text, concurrent=False)
+
+
+def _ids_of(numbered: list[np.ndarray], encoded: pa.ListArray) -> pa.ListArray:
+    by_word = encoded.take(np.concatenate(numbered))
+    first_words = np.cumsum([0, *map(len, numbered)])
+    return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+
+
+def _bytes_of(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     pieces = list_array(tokens.take(pc.if_else(known, ids, None)), lengths)
     return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
-
-
-class _Encoder:
-    """Encodes a task's texts, and remembers a bounded amount of words from slice to slice."""
-
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._ranks = ranks
-        self._pattern = regex.compile(pattern)
-        self._packed_ids: dict[str, bytes] = {}
-        self._remembered = 0
-
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        if self._remembered > _REMEMBERED_CHARS:
-            self._packed_ids, self._remembered = {}, 0
-        split = [self._words(text) for text in texts]
-        self._learn(set().union(*split).difference(self._packed_ids))
-        packed = [b"".join(map(self._packed_ids.__getitem__, words)) for words in split]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, [len(text) // ids.itemsize for text in packed])
-
-    def _words(self, text: str) -> list[str]:
-        if self._pattern.groups:
-            return [match[0] for match in self._pattern.finditer(text)]
-        return self._pattern.findall(text, concurrent=False)
-
-    def _learn(self, words: set[str]) -> None:
-        self._remembered += sum(map(len, words))
-        compound = []
-        for word in words:
-            # A word that is a token stays whole, even if no chain of merges leads to it.
-            rank = self._ranks.get(word.encode())
-            if rank is None:
-                compound.append(word)
-            else:
-                self._packed_ids[word] = array("i", [rank]).tobytes()
-        replayed = replay_merges([word.encode() for word in compound], self._ranks)
-        self._packed_ids.update(zip(compound, map(array.tobytes, replayed), strict=True))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -54,10 +53,9 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
 
     @F.arrow_udf("string")
-    def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.astype("<u4").tobytes() for ids in numpy_rows(lists))
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    def ids_sha256(lists: pa.Array) -> pa.Array:
+        packed = (ids.astype("<u4").tobytes() for ids in numpy_rows(lists))
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",

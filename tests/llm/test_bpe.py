@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedgate.llm import bpe, queries
+from feedgate.llm.merge_replay import MergeTable, replay_merges
 from feedgate.operators.frames import local_frame
 from tests.llm.support import plan_of, prose
 
@@ -29,12 +30,12 @@ def tokenizer(ranks, pattern=bpe.SPLIT_PATTERN):
 @settings(max_examples=300)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=4), unique=True),
-    st.lists(st.text("ab", min_size=5, max_size=30), max_size=5),
+    st.lists(st.text("ab", min_size=1, max_size=30), max_size=5),
 )
 def test_replay_is_exact_even_if_a_merge_opens_one_of_lower_rank(tokens, words):
     ranks = SINGLE_BYTES | {token.encode(): 256 + at for at, token in enumerate(tokens)}
-    replayed = bpe.replay_merges([word.encode() for word in words], ranks)
-    assert list(map(list, replayed)) == list(map(tokenizer(ranks).encode_ordinary, words))
+    replayed = replay_merges([word.encode() for word in words], MergeTable(ranks))
+    assert replayed.to_pylist() == list(map(tokenizer(ranks).encode_ordinary, words))
 
 
 def test_odd_texts_encode_and_come_back(spark, vocabulary):
