@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.expressions import unused_name
-from feedgate.llm.joins import join_side
+from feedgate.llm.joins import join_side, settled
 from feedgate.llm.phrase_index import PhraseIndex, term_of, words_of
 from feedgate.storage.files import Files
-from feedgate.storage.scratch import checkpointed, pin, shared_folder
+from feedgate.storage.scratch import shared_folder
 
 WINDOW_WORDS = 10
 SLOP = 2
@@ -48,11 +48,11 @@ def benchmark_overlap(
     a doc_id are indexed as one document and all get its result; a row without a doc_id is judged
     by its own text. Other columns are ignored, and either table may be empty.
     """
-    windows = pin(benchmark_windows(benchmark, window_words))
+    windows = settled(benchmark_windows(benchmark, window_words))
     with _temporary_index(docs) as index:
         matches = index.search(windows.frame, slop)
-        matches = checkpointed(matches.withColumn("exact", F.col("distance") == 0))
-        lengths = checkpointed(index.lengths())
+        matches = settled(matches.withColumn("exact", F.col("distance") == 0)).frame
+        lengths = settled(index.lengths()).frame
     covered = (
         matches.select("doc_id", "exact", F.explode(F.sequence("first", "last")).alias("position"))
         .groupBy("doc_id", "position")
@@ -83,10 +83,11 @@ def drop_contaminated(
 
     With a `slop`, proximity matches remove a row too. Odd rows fare as in `benchmark_overlap`.
     """
-    windows = checkpointed(benchmark_windows(benchmark, window_words))
+    windows = settled(benchmark_windows(benchmark, window_words)).frame
     key = unused_name(docs, "key")
     with _temporary_index(docs) as index:
-        quoting = pin(index.search(windows, slop).select(F.col("doc_id").alias(key)).distinct())
+        matches = index.search(windows, slop)
+        quoting = settled(matches.select(F.col("doc_id").alias(key)).distinct())
     return docs.join(join_side(quoting), _index_key() == F.col(key), "left_anti")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from feedgate.operators.joins import fits_broadcast
 from feedgate.storage.scratch import Pinned, pin
 
 _FILTER_WORDS = 2**18
+# Where in a key's hash the places of its bits begin; the lowest bits choose the word.
+_PLACE_SHIFTS = range(28, 64, 6)
 _PARTITION_BYTES = 8 * 2**20
 
 
@@ -35,13 +38,15 @@ def join_side(side: Pinned) -> DataFrame:
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in `wanted`, and by chance some others, without a shuffle.
 
-    The wanted keys set bits in a table of a fixed 262,144 words, which is what is broadcast. The
-    more keys there are the less it removes, so an exact join has to follow.
+    What is broadcast is a Bloom filter of at most 262,144 words, in which a key sets six bits of
+    one word. Beyond some millions of keys it lets ever more rows through, until the exact join
+    that has to follow shuffles them all, as it would without the filter.
     """
     hashed = F.xxhash64(*on)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
-    place = F.shiftrightunsigned(hashed, 58).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    places = [F.shiftrightunsigned(hashed, shift).bitwiseAND(63) for shift in _PLACE_SHIFTS]
+    each = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), each)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    are_set = [F.col("_bits").bitwiseAND(bit) != 0 for bit in each]
+    return rows.join(F.broadcast(words), [word == F.col("_word"), *are_set], "left_semi")

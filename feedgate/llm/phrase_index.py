@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.joins import join_side, prefiltered
+from feedgate.llm.joins import join_side, prefiltered, settled
 from feedgate.storage.files import escape_glob
-from feedgate.storage.scratch import Pinned, checkpointed, pin
+from feedgate.storage.scratch import Pinned
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -72,8 +72,8 @@ class PhraseIndex:
         Returns phrase, doc_id, the first and last position, and the largest such `distance`,
         which is 0 for the exact phrase.
         """
-        plans = pin(self._rarest_first(phrases))
-        anchors = checkpointed(self._anchors(plans, slop))
+        plans = settled(self._rarest_first(phrases))
+        anchors = settled(self._anchors(plans, slop)).frame
         steps = plans.select("seed", "phrase", "steps")
         probes = anchors.join(join_side(steps), "seed").select(
             "phrase", "doc_id", "anchor", F.size("steps").alias("length"), F.inline("steps")
@@ -134,7 +134,7 @@ class PhraseIndex:
             second["term"].alias("second"),
             second["shift"].alias("shift"),
         )
-        seeds = pin(seeds.distinct())
+        seeds = settled(seeds.distinct())
         rarest = prefiltered(self.postings, seeds.frame, ["term"]).join(join_side(seeds), "term")
         probes = rarest.drop("term").withColumnsRenamed({"position": "anchor", "second": "term"})
         return self._intersect(probes, slop).select("seed", "doc_id", "anchor").distinct()
@@ -149,7 +149,7 @@ class PhraseIndex:
         def block(position: Column) -> Column:
             return F.floor(position / _POSITIONS_PER_BLOCK)
 
-        probes, key = checkpointed(probes), ["term", "doc_id", "block"]
+        probes, key = settled(probes).frame, ["term", "doc_id", "block"]
         spot = F.col("anchor") + F.col("shift")
         blocks = F.sequence(block(spot - slop), block(spot + slop))
         keyed = probes.withColumn("block", F.explode(blocks))
