@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ SAMPLE_ROWS = 2000
 _SPACE = r"\x20\x09-\x0D"
 _WORD = f"[^{_SPACE}]+"
 _WINDOW = 3
+_START_BITS = 31
 
 
 def _count_of(characters: str, text: Column) -> Column:
@@ -35,26 +36,48 @@ def _repeated_lines(text: Column) -> Column:
     return let(F.sort_array(_lines(text)), after_their_equal)
 
 
-def _repeat_words(text: Column) -> Column:
-    """How many words lie in a three-word window that the text holds more than once.
+def _words(text: Column) -> Column:
+    """The words of a text. Splitting at one plain character is quicker than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another one. Items must sort by their key first."""
+
+    def beside_their_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    Sorting brings equal windows together, so a long text costs n log n.
+    return let(F.sort_array(items), beside_their_twin)
+
+
+def _repeated_starts(words: Column) -> Column:
+    """Where the three-word windows begin that occur more than once, in ascending order.
+
+    Sorting brings equal windows together, so a long text costs n log n. Spark sorts numbers far
+    faster than structs. Each window is therefore first packed into one number, a hash above its
+    start, and only those that share a hash are compared by their words.
     """
 
-    def sorted_windows(words: Column) -> Column:
-        def window(word: Column, at: Column) -> Column:
-            hashed = F.xxhash64(word, *[words[at + step] for step in range(1, _WINDOW)])
-            return F.struct(hashed.alias("hash"), at.alias("start"))
+    def packed(word: Column, at: Column) -> Column:
+        hashed = F.xxhash64(word, *[words[at + step] for step in range(1, _WINDOW)])
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(at)
 
-        openers = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
-        return F.sort_array(F.transform(openers, window))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", *[words[start + step] for step in range(_WINDOW)])
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1)["hash"], F.get(windows, at + 1)["hash"]
-            return (window["hash"] == before) | (window["hash"] == after)
+    openers = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW - 1), F.lit(0)))
+    suspects = _with_twin(F.transform(openers, packed), lambda n: F.shiftright(n, _START_BITS))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda window: window["phrase"])
+    return F.sort_array(repeated["start"])
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+
+def _repeat_words(text: Column) -> Column:
+    """How many words lie in a three-word window that the text holds more than once."""
 
     def covered(starts: Column) -> Column:
         added = F.transform(
@@ -62,11 +85,10 @@ def _repeat_words(text: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    return let(let(let(words, sorted_windows), repeated_starts), covered)
+    return let(let(_words(text), _repeated_starts), covered)
 
 
-WORDS = Measure("n_words", lambda text: F.regexp_count(text, F.lit(_WORD)))
+WORDS = Measure("n_words", lambda text: F.size(_words(text)))
 WORD_CHARS = Measure("word_chars", lambda text: F.length(text) - _count_of(_SPACE, text))
 SYMBOLS = Measure("n_symbols", lambda text: _count_of("#*$%&|<>", text))
 DUP_LINES = Measure("n_dup_lines", lambda text: F.size(_repeated_lines(text)))
