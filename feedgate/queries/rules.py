@@ -89,14 +89,16 @@ def rule_expr_cross_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_expr_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose payload is no JSON object, lacks a needed account, or moves more than 200."""
-    amount = "double(get_json_object(payload, '$.amount'))"
+    # A bare cast would also read Java's spellings, such as 300d and 0x1p9.
+    number = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+    amount = f"double(regexp_extract(get_json_object(payload, '$.amount'), r'{number}', 0))"
     conditions = {
         "PAYLOAD_NOT_JSON": "json_object_keys(payload) IS NOT NULL",
         "PAYLOAD_NO_ACCOUNT": (
             "event_type NOT IN ('funds_moved', 'fee_charged')"
             " OR get_json_object(payload, '$.account_id') IS NOT NULL"
         ),
-        "PAYLOAD_OVER_LIMIT": f"abs(nanvl({amount}, 0)) <= 200",
+        "PAYLOAD_OVER_LIMIT": f"abs({amount}) <= 200",
     }
     rules = parse_rules(
         {**_must_hold(condition, message), "col": "payload", "when_not_null": True}
