@@ -15,7 +15,7 @@ from feedgate.contracts.model import Contract, FileFormat, ReadMode
 from feedgate.functions.names import value_for
 from feedgate.operators.frames import empty_frame, local_frame, union_all
 from feedgate.operators.joins import lookup_join
-from feedgate.session import scoped_settings
+from feedgate.session import scoped_settings, with_contract_semantics
 from feedgate.sources import file_tasks, parsing
 from feedgate.sources.batching import BatchLimits
 from feedgate.sources.landing import ENTRY_COLUMNS, LINE_COLUMNS, Landing
@@ -125,6 +125,15 @@ class FolderLanding(Landing):
             _path_of_row(folder).alias("file_path"), content
         )
 
+    def _delimited_lines(self, contract: Contract, files: Pinned) -> DataFrame:
+        """Files in encodings such as Latin-1 are split over tasks too, and decoded line by line."""
+        is_splittable = not contract.multiline and _extends_ascii(contract.encoding)
+        if not (contract.needs_whole_files and is_splittable):
+            return super()._delimited_lines(contract, files)
+        lines = self._lines_of(contract.landing_folder, files)
+        decoded = F.decode(F.col("line_text").cast("binary"), contract.encoding)
+        return with_contract_semantics(lines, lambda raw: raw.withColumn("line_text", decoded))
+
     def _parse(self, contract: Contract, files: Pinned, listed_bytes: int) -> DataFrame:
         if not _has_file_source(contract):
             return super()._parse(contract, files, listed_bytes)
@@ -180,6 +189,15 @@ def _has_file_source(contract: Contract) -> bool:
     return contract.file_format == FileFormat.DELIMITED and not contract.bind_by_name
 
 
+def _extends_ascii(encoding: str) -> bool:
+    """Whether line ends can be found in the bytes of an encoding without decoding them."""
+    plain = bytes(range(128))
+    try:
+        return plain.decode(encoding, "replace") == plain.decode("ascii")
+    except LookupError:
+        return False
+
+
 def _path_of_row(folder: str) -> Column:
     """The listed path of the file that a row comes from; Spark reports it URL-encoded."""
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")

@@ -132,22 +132,23 @@ class Landing(ABC):
 
     def foreign_headers(self, contract: Contract, files: Pinned) -> DataFrame:
         """`file_path` and `header` of at least those files whose header names no declared field."""
-        folder, named = contract.landing_folder, files.select(**{SOURCE_FILE: "file_path"})
+        named = files.select(**{SOURCE_FILE: "file_path"})
+        return foreign_headers(self._delimited_lines(contract, named), contract)
+
+    def _delimited_lines(self, contract: Contract, files: Pinned) -> DataFrame:
+        """The decoded headers and records of at least these delimited files, as `LINE_COLUMNS`."""
+        folder = contract.landing_folder
         if contract.needs_whole_files:
-            lines = lines_of_whole_files(self._contents_of(folder, named), named, contract)
-        else:
-            lines = self._lines_of(folder, named)
-        return foreign_headers(lines, contract)
+            return lines_of_whole_files(self._contents_of(folder, files), files, contract)
+        return self._lines_of(folder, files)
 
     def _parse(self, contract: Contract, files: Pinned, listed_bytes: int) -> DataFrame:
         """All records of the files, malformed or not, each with the columns of its file's row."""
         folder = contract.landing_folder
-        if not contract.needs_whole_files:
-            lines = self._lines_of(folder, files)
-            if contract.bind_by_name:
-                texts = texts_in_declared_order(lines, files, contract)
-            else:
-                texts = line_texts(lines, files, contract.has_header)
+        if contract.bind_by_name:
+            texts = texts_in_declared_order(self._delimited_lines(contract, files), files, contract)
+        elif not contract.needs_whole_files:
+            texts = line_texts(self._lines_of(folder, files), files, contract.has_header)
         elif contract.file_format == FileFormat.DELIMITED:
             texts = texts_of_whole_files(self._contents_of(folder, files), files, contract)
         else:

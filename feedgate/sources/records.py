@@ -43,9 +43,6 @@ def lines_of_whole_files(contents: DataFrame, files: Pinned, contract: Contract)
 
 def texts_of_whole_files(contents: DataFrame, files: Pinned, contract: Contract) -> DataFrame:
     """Decode the wanted delimited files and cut them into the `_text`s of their records."""
-    if contract.bind_by_name:
-        lines = lines_of_whole_files(contents, files, contract)
-        return texts_in_declared_order(lines, files, contract)
     records = _records_of_whole_files(contents, files, contract)
     return records.where("line_no > 0") if contract.has_header else records
 

@@ -283,3 +283,18 @@ def test_json_numbers_keep_their_spelling_in_text_fields(read, multiline, strict
     assert bag(read(feed, f"[{record}]" if multiline else record), "id", "rate", "payload") == {
         ("1.50", 2.5, payload): 1
     }
+
+
+@pytest.mark.parametrize("encoding", ["windows-1252", "GB18030", "UTF-16"])
+def test_files_bound_by_name_are_decoded_as_declared(read, encoding):
+    content = "name,id\r\nZoë €,1\r\n".encode(encoding)
+    assert bag(read(contract(bind_by_name=True, encoding=encoding), content)) == {(1, "Zoë €"): 1}
+
+
+def test_a_large_latin_1_file_bound_by_name_is_split_over_tasks(spark, site):
+    texts = ["name,id", *(f"Ñandú,{number}" for number in range(20_000))]
+    site.land({"big.csv": "\n".join(texts).encode("latin-1")})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        records = site.landing.scan(contract(bind_by_name=True, encoding="ISO-8859-1"))
+        assert len(bag(records, "spark_partition_id()")) > 4
+        assert bag(records, "id", "name") == {(number, "Ñandú"): 1 for number in range(20_000)}
