@@ -20,6 +20,15 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{QUOTED_RUN}|{_INTEGER})*+)({_NUMBER})'
 
 
+def may_be_respelled(cell: Column) -> Column:
+    """Whether a parsed text cell could hold a number that was written differently in the source.
+
+    The parser prints a fraction with a point, an overflow as Infinity, and minus zero as 0.
+    """
+    has_zero = (cell == "0") | cell.contains(":0") | cell.contains(",0") | cell.contains("[0")
+    return cell.contains(".") | cell.contains("Infinity") | has_zero
+
+
 def with_numbers_marked(text: Column) -> Column:
     """A JSON text with all numbers but plain integers as marked strings; null if it has none."""
     marked = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
@@ -28,4 +37,5 @@ def with_numbers_marked(text: Column) -> Column:
 
 def without_marks(cell: Column) -> Column:
     """A text cell that was parsed from `with_numbers_marked`, with its numbers as they were."""
-    return F.regexp_replace(cell, f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1")
+    restored = F.regexp_replace(cell, f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1")
+    return F.when(cell.contains(_MARK), restored).otherwise(cell)

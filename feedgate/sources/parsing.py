@@ -7,7 +7,9 @@ Each function takes rows with the column `_text` and puts the contract's fields
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +20,14 @@ from feedgate.contracts.model import Contract, Field, FileFormat
 from feedgate.functions.names import column
 from feedgate.functions.text import is_blank, without_byte_order_mark
 from feedgate.session import with_contract_semantics
-from feedgate.sources.json_numbers import with_numbers_marked, without_marks
+from feedgate.sources.json_numbers import may_be_respelled, with_numbers_marked, without_marks
 
 TEXT = "_text"
 # An optional column of delimited records: where it is not null, it is parsed instead of the text.
 REARRANGED = "_rearranged"
 
 _BROKEN = "_broken_document"
+_MARKED = "_marked_record"
 _END_KEY = "\ufdd0end"
 
 
@@ -60,11 +63,7 @@ def parse_records(texts: DataFrame, contract: Contract) -> DataFrame:
         return _parse_fixed_width(texts, contract)
     if contract.file_format == FileFormat.DELIMITED:
         return _parse_delimited(texts.where(~is_blank(TEXT)), contract)
-    record = F.from_json(TEXT, parser_schema(contract), parser_options(contract))
-    marked = F.from_json(with_numbers_marked(F.col(TEXT)), _all_as_text(contract))
-    exact = _with_exact_numbers(F.array(record), F.array(marked), parser_schema(contract))
-    records = texts.where(_holds_json()).select("*", F.inline(exact)).drop(TEXT)
-    return without_broken_json(records, contract)
+    return without_broken_json(_parse_json_lines(texts.where(_holds_json()), contract), contract)
 
 
 def without_broken_json(records: DataFrame, contract: Contract) -> DataFrame:
@@ -127,6 +126,23 @@ def _parse_delimited(texts: DataFrame, contract: Contract) -> DataFrame:
     return records.withColumn(CORRUPT_RECORD, as_delivered).drop(TEXT, REARRANGED)
 
 
+def _parse_json_lines(texts: DataFrame, contract: Contract) -> DataFrame:
+    """Only a record with a number in one of its text cells is read a second time."""
+    record = F.from_json(TEXT, parser_schema(contract), parser_options(contract))
+    cells = {field.name: column(field.name) for field in contract.cell_fields if field.is_text}
+    is_suspect = reduce(operator.or_, map(may_be_respelled, cells.values()), F.lit(False))
+    marked = F.from_json(with_numbers_marked(F.col(TEXT)), _all_as_text(contract))
+    exact = {
+        name: F.coalesce(without_marks(F.col(_MARKED)[name]), cell) for name, cell in cells.items()
+    }
+    return (
+        texts.select("*", expand_once(record))
+        .select("*", expand_once(F.struct(F.when(is_suspect, marked).alias(_MARKED))))
+        .withColumns(exact)
+        .drop(TEXT, _MARKED)
+    )
+
+
 def _parse_fixed_width(texts: DataFrame, contract: Contract) -> DataFrame:
     cells = {field: fixed_width_cell(RAW_LINE, field) for field in contract.cell_fields}
     values = {field.name: _typed(cell, field, contract) for field, cell in cells.items()}

@@ -298,3 +298,11 @@ def test_a_large_latin_1_file_bound_by_name_is_split_over_tasks(spark, site):
         records = site.landing.scan(contract(bind_by_name=True, encoding="ISO-8859-1"))
         assert len(bag(records, "spark_partition_id()")) > 4
         assert bag(records, "id", "name") == {(number, "Ñandú"): 1 for number in range(20_000)}
+
+
+def test_a_json_number_keeps_its_spelling_when_it_is_the_only_one_in_its_record(read):
+    numbers = ["-0", "-0.0", "1e3", "1E-7", "1e999", "-1e999", "1e-999", "7", "1" * 30]
+    shapes = ["%s", "[%s]", "[true,%s]", '{"a":%s}']
+    values = [shape % number for shape in shapes for number in numbers]
+    lines = "\n".join(f'{{"id":1,"name":{value}}}' for value in values)
+    assert bag(read(contract(file_format="json"), lines), "name") == Counter(values)
